@@ -1,0 +1,58 @@
+"""Running several fits at once, within a time budget.
+
+A single fit is a long chain of short jobs that leaves most of a cluster idle between them.
+"""
+
+import math
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from itertools import islice
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_concurrently(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    parallelism: int = 4,
+    deadline: float = math.inf,
+    at_least: int = 1,
+) -> Iterator[Result]:
+    """Yield ``work(item)`` for each item as it finishes.
+
+    Once ``time.monotonic`` has passed the deadline and ``at_least`` results are in, nothing more is
+    started and the Spark jobs of unfinished work are cancelled.
+    """
+    tag = f"spendcast-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return work(item)
+
+    waiting, finished = iter(items), 0
+    running: set[Future] = set()
+    with ThreadPoolExecutor(parallelism) as pool:
+        try:
+            while finished < at_least or time.monotonic() < deadline:
+                for item in islice(waiting, parallelism - len(running)):
+                    running.add(pool.submit(inheritable_thread_target(spark)(tagged), item))
+                if not running:
+                    break
+                can_stop = finished >= at_least and math.isfinite(deadline)
+                timeout = deadline - time.monotonic() if can_stop else None
+                done, running = wait(running, timeout, FIRST_COMPLETED)
+                finished += len(done)
+                yield from (future.result() for future in done)
+        finally:
+            # A fit may be between two of its jobs, so cancelling once is not enough.
+            while running:
+                spark.sparkContext.cancelJobsWithTag(tag)
+                running = wait(running, timeout=0.05).not_done

@@ -1,0 +1,181 @@
+"""Penalised logistic models for a whole grid of settings, fitted to their exact optimum.
+
+With an L1 penalty and related features, MLlib's quasi-Newton solver needs hundreds of passes over
+the rows for each setting. Newton's method needs about ten, and one pass serves every setting: the
+tasks sum each one's loss, gradient and curvature, and only those sums are gathered. Curvature
+grows with the square of the number of features, so wide designs are left to MLlib.
+
+The step is the proximal Newton step of Lee, Sun and Saunders (2014), found by the feature-sign
+search of Lee, Battle, Raina and Ng (2006).
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendcast.columns import TRAIN, VALIDATE
+from spendcast.models.encoding import FEATURES
+from spendcast.models.families import L1_SHARES, Candidate
+from spendcast.models.tasks import CLASSIFICATION
+from spendcast.models.training import LABEL, TrainingSet, labelled_vectors
+from spendcast.operators.frames import cached, small_frame
+from spendcast.operators.training_rows import rows_of
+
+MAX_NEWTON_FEATURES = 256
+MAX_PASSES = 100
+# A fit ends when its next step promises less than this share of the objective.
+TOLERANCE = 1e-13
+
+
+@dataclass(frozen=True)
+class Penalty:
+    """A kind of penalty, and the weight of the summed log loss against it."""
+
+    kind: str
+    inverse_strength: float
+
+    def cost(self, weights: np.ndarray) -> float:
+        """The penalty on all weights but the first, which is the intercept."""
+        share, slopes = L1_SHARES[self.kind], weights[1:]
+        return float(share * np.abs(slopes).sum() + (1 - share) * slopes @ slopes / 2)
+
+
+def _as_arrays(vectors: DataFrame) -> DataFrame:
+    return vectors.select(vector_to_array(FEATURES), LABEL)
+
+
+def _summed(arrays: DataFrame, models: Sequence[np.ndarray], derivatives: bool) -> np.ndarray:
+    """One pass. Per model: row count, summed log loss and, on request, gradient and curvature."""
+    width = len(models[0])
+    shape = (len(models), 2 + (width + width * width if derivatives else 0))
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            labels = batch.column(1).to_numpy()
+            inputs = np.ones((len(labels), width))
+            inputs[:, 1:] = batch.column(0).flatten().to_numpy().reshape(-1, width - 1)
+            for total, weights in zip(sums, models):
+                margins = inputs @ weights
+                softplus = np.logaddexp(0, margins)
+                total[:2] += len(labels), (softplus - labels * margins).sum()
+                if derivatives:
+                    chances = np.exp(margins - softplus)
+                    weighted = inputs * np.sqrt(chances * (1 - chances))[:, None]
+                    total[2 : 2 + width] += (chances - labels) @ inputs
+                    total[2 + width :] += (weighted.T @ weighted).ravel()
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = arrays.mapInArrow(sum_partition, "cell bigint, part double")
+    found = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+    totals = np.zeros(math.prod(shape))
+    totals[found["cell"].to_numpy()] = found["total"].to_numpy()
+    return totals.reshape(shape)
+
+
+def _minimise_quadratic(
+    curvature: np.ndarray, linear: np.ndarray, l1: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """The x that minimises ``x @ curvature @ x / 2 + linear @ x + l1 @ abs(x)``."""
+    point, signs = start.copy(), np.sign(start)
+    for _ in range(50 * len(point)):
+        active = (signs != 0) | (l1 == 0)
+        goal = np.zeros_like(point)
+        goal[active] = np.linalg.solve(
+            curvature[np.ix_(active, active)], -(linear + l1 * signs)[active]
+        )
+        flips = np.flatnonzero((l1 > 0) & (goal * signs < 0))
+        if flips.size:
+            reach = point[flips] / (point - goal)[flips]
+            point += reach.min() * (goal - point)
+            point[flips[reach.argmin()]] = signs[flips[reach.argmin()]] = 0
+            continue
+        point, slope = goal, curvature @ goal + linear
+        pull = np.where(active, 0, np.abs(slope) - l1 * (1 + 1e-9))
+        if pull.max() <= 0:
+            break
+        signs[pull.argmax()] = -np.sign(slope[pull.argmax()])
+    return point
+
+
+class _NewtonFit:
+    """One setting's progress: the best weights so far, and those to try in the next pass."""
+
+    def __init__(self, penalty: Penalty, width: int) -> None:
+        self.penalty = penalty
+        self.best = self.trial = np.zeros(width)
+        self.objective = math.inf
+        self.is_done = False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the sums at the trial weights; halve the step if it did harm, else take another."""
+        width, scaled = len(self.trial), sums * self.penalty.inverse_strength
+        objective = scaled[1] + self.penalty.cost(self.trial)
+        margin = TOLERANCE * max(1.0, objective)
+        if objective > self.objective + margin:
+            self.trial = (self.best + self.trial) / 2
+            return
+        self.best, self.objective = self.trial, objective
+        gradient, curvature = scaled[2 : 2 + width], scaled[2 + width :].reshape(width, width)
+        # Damping makes the step unique where features repeat, and does not move the optimum.
+        curvature = curvature + np.eye(width) * 1e-10 * max(1.0, curvature.max())
+        share, is_slope = L1_SHARES[self.penalty.kind], np.arange(width) > 0
+        self.trial = _minimise_quadratic(
+            curvature + np.diag((1 - share) * is_slope),
+            gradient - curvature @ self.best,
+            share * is_slope,
+            self.best,
+        )
+        saving = self.penalty.cost(self.best) - self.penalty.cost(self.trial)
+        self.is_done = saving - gradient @ (self.trial - self.best) <= margin
+
+
+def _fit_by_newton(arrays: DataFrame, width: int, grid: Sequence[Penalty]) -> list[np.ndarray]:
+    fits = [_NewtonFit(penalty, width) for penalty in grid]
+    for _ in range(MAX_PASSES):
+        unfinished = [fit for fit in fits if not fit.is_done]
+        if not unfinished:
+            return [fit.trial for fit in fits]
+        trials = [fit.trial for fit in unfinished]
+        for fit, sums in zip(unfinished, _summed(arrays, trials, derivatives=True)):
+            fit.advance(sums)
+    raise RuntimeError(f"The logistic fits did not converge in {MAX_PASSES} passes")
+
+
+def _fit_by_mllib(training: TrainingSet, penalty: Penalty) -> np.ndarray:
+    params = {"penalty": penalty.kind, "inverse_strength": penalty.inverse_strength}
+    model = training.fit(Candidate("logistic", params | {"max_iter": 5000, "tolerance": TOLERANCE}))
+    return np.append(model.fitted.intercept, model.fitted.coefficients.toArray())
+
+
+def penalty_search(
+    table: DataFrame, grid: Sequence[Penalty], max_newton_features: int = MAX_NEWTON_FEATURES
+) -> DataFrame:
+    """Per setting, the minimum of its objective on TRAIN and its mean log loss on VALIDATE."""
+    training = TrainingSet.of(rows_of(table, TRAIN), CLASSIFICATION)
+    feature_count = len(training.encoding.names)
+    with cached(_as_arrays(training.vectors)) as arrays:
+        if feature_count <= max_newton_features:
+            models = _fit_by_newton(arrays, feature_count + 1, grid)
+        else:
+            models = [_fit_by_mllib(training, penalty) for penalty in grid]
+        train_losses = _summed(arrays, models, derivatives=False)[:, 1]
+    held_out = labelled_vectors(rows_of(table, VALIDATE), CLASSIFICATION, training.encoding)
+    validation = _summed(_as_arrays(held_out), models, derivatives=False)
+    rows = [
+        (
+            penalty.kind,
+            f"{penalty.inverse_strength:g}",
+            penalty.inverse_strength * train_loss + penalty.cost(weights),
+            loss / count if count else None,
+        )
+        for penalty, weights, train_loss, (count, loss) in zip(grid, models, train_losses, validation)
+    ]
+    schema = "penalty string, inverse_strength string, objective double, validate_log_loss double"
+    return small_frame(table.sparkSession, rows, schema)
