@@ -1,4 +1,4 @@
-"""References to columns whose names come from a user's table."""
+"""Addressing columns whose names come from a user's table."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

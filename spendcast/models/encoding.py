@@ -1,8 +1,8 @@
 """Turning feature columns into vectors, by statistics and categories of the training rows alone."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.names import named
 from spendcast.functions.numbers import finite_or_null, spread_of
-from spendcast.operators.joins import broadcast_if_small
-from spendcast.operators.ranking import GROUP_SIZE, POSITION, with_position
+from spendcast.operators.concurrency import together
+from spendcast.operators.joins import BROADCAST_BYTES, BROADCAST_ROWS, salted_join
+from spendcast.operators.ranking import POSITION, with_position
 from spendcast.operators.training_rows import FeatureColumns
+from spendcast.sources.scratch import checkpointed
 
 FEATURES = "_features"
-# A text column with more categories than this is hashed into this many indicators instead.
+# A text column whose categories pass either limit is hashed into a fixed number of indicators.
 MAX_CATEGORIES = 4096
+MAX_CATEGORY_BYTES = 4 * 1024 * 1024
 
 
 class Scale(NamedTuple):
@@ -64,6 +67,10 @@ def without_first_categories(categories: DataFrame) -> DataFrame:
     return with_first.where(~F.col("category").eqNullSafe(F.col("first"))).drop("first")
 
 
+def _text_bytes() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length("category")))
+
+
 def fit_scales(train: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
     """The mean and population deviation of each column's values that are present."""
     number = F.col("number")
@@ -84,45 +91,49 @@ def standardize(table: DataFrame, train: DataFrame) -> DataFrame:
     return table.withColumns({name: scale.apply(named(name)) for name, scale in scales.items()})
 
 
-def with_indicator_slots(table: DataFrame, train: DataFrame) -> DataFrame:
+def _with_slot(rows: DataFrame, name: str, slots: DataFrame, is_small: bool) -> DataFrame:
+    """Look up one text column. As a struct, the key also matches the null category."""
+    keyed = rows.withColumn("_key", F.struct(named(name).alias("category")))
+    lookup = slots.select(F.struct("category").alias("_key"), F.col("slot").alias(f"{name}_slot"))
+    if is_small:
+        return keyed.join(F.broadcast(lookup), "_key", "left").drop("_key")
+    counted = keyed.groupBy("_key").agg(F.count("*").alias("_rows")).join(lookup, "_key", "left")
+    return checkpointed(salted_join(keyed, counted, ["_key"], "_rows").drop("_key"))
+
+
+def with_indicator_slots(
+    table: DataFrame, train: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Add ``<column>_slot``, the number of each text feature's indicator, and ``indicator_count``.
 
     A slot is null for the first category and for unseen ones. The categories stay a table, so
-    there may be any number of them.
+    there may be any number of them: few and short ones are broadcast, others joined with salt.
     """
     names = FeatureColumns.of(table).text
     categories = without_first_categories(text_cells(train, names).distinct())
-    slots = with_position(categories, [], ["index", F.asc_nulls_last("category")])
-    indicator_count = slots.agg(F.zeroifnull(F.max(GROUP_SIZE))).scalar()
-
-    def add_slot(rows: DataFrame, index: int) -> DataFrame:
-        name = names[index]
-        lookup = slots.where(F.col("index") == index).select(
-            F.col("category").alias("_category"), (F.col(POSITION) - 1).alias(f"{name}_slot")
-        )
-        matches = named(name).eqNullSafe(F.col("_category"))
-        return rows.join(broadcast_if_small(lookup), matches, "left").drop("_category")
+    numbered = with_position(categories, [], ["index", F.asc_nulls_last("category")])
+    slots = numbered.withColumn("slot", F.col(POSITION) - 1)
+    count, size = slots.agg(F.count("*"), _text_bytes()).collect()[0]
+    is_small = count <= broadcast_rows and size <= BROADCAST_BYTES
+    for index, name in enumerate(names):
+        table = _with_slot(table, name, slots.where(F.col("index") == index), is_small)
+    return table.withColumn("indicator_count", F.lit(count).cast("long"))
 
-    return reduce(add_slot, range(len(names)), table).withColumn("indicator_count", indicator_count)
 
-
-def _fit_categories(
-    train: DataFrame, names: Sequence[str], limit: int
-) -> dict[str, list[str]]:
-    """The indicator names, in order, of the text columns that have at most ``limit`` categories."""
-    if not names:
-        return {}
+def _fit_categories(train: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """The indicator names, in order, of the text columns whose categories are few and short."""
     categories = text_cells(train, names).distinct()
-    indicator = indicator_name(name_at_index(names), F.col("category"))
-    found = categories.withColumn("name", indicator).limit(limit * len(names) + 1).collect()
-    if len(found) > limit * len(names):
-        narrow = categories.groupBy("index").count().where(F.col("count") <= limit).collect()
-        return _fit_categories(train, [names[index] for index, _ in sorted(narrow)], limit)
-    found.sort(key=lambda row: (row.category is None, row.category))
-    per_column = {
-        name: [row.name for row in found if row["index"] == index] for index, name in enumerate(names)
-    }
-    return {name: every[1:] for name, every in per_column.items() if len(every) <= limit}
+    fits = (F.count("*") <= limit) & (_text_bytes() <= MAX_CATEGORY_BYTES)
+    narrow = categories.groupBy("index").agg(fits.alias("fits")).where("fits")
+    found = (
+        categories.join(F.broadcast(narrow), "index", "left_semi")
+        .withColumn("name", indicator_name(name_at_index(names), F.col("category")))
+        .collect()
+    )
+    indicators = defaultdict(list)
+    for index, _, name in sorted(found, key=lambda row: (row.category is None, row.name)):
+        indicators[names[index]].append(name)
+    return {column: every[1:] for column, every in indicators.items()}
 
 
 @dataclass(frozen=True)
@@ -149,13 +160,17 @@ class Encoding:
         Hashing does that for wide columns without leaving out any row or value.
         """
         columns = FeatureColumns.of(train, excluded)
-        exact = _fit_categories(train, columns.text, max_categories)
+        scales, exact = together(
+            train.sparkSession,
+            lambda: fit_scales(train, columns.numeric),
+            lambda: _fit_categories(train, columns.text, max_categories),
+        )
         hashed = {name: max_categories for name in columns.text if name not in exact}
         indicators = {
             name: exact[name] if name in exact else [f"{name}#{n}" for n in range(hashed[name])]
             for name in columns.text
         }
-        return cls(fit_scales(train, columns.numeric), indicators, hashed)
+        return cls(scales, indicators, hashed)
 
     @classmethod
     def fit_selected(cls, train: DataFrame, names: Collection[str]) -> Self:

@@ -53,18 +53,20 @@ class Candidate:
         """Every parameter, defaults included."""
         return FAMILIES[self.family] | dict(self.params)
 
+    def require_fit_for(self, task: Task) -> None:
+        """Raise unless the family can learn ``task``. Trees can learn either."""
+        if {"linear": REGRESSION, "logistic": CLASSIFICATION}.get(self.family, task) != task:
+            raise ValueError(f"A {self.family} model cannot do {task.mode}")
+
     def estimator(self, task: Task, row_count: int, seed: int = DEFAULT_SEED) -> Estimator:
         """The estimator that learns ``task`` from ``row_count`` training rows."""
+        self.require_fit_for(task)
         params = self.all_params
-        if self.family == "forest":
-            return _forest(task, params, seed)
-        if self.family in TREE_FAMILIES:
-            return _boosted(task, params, seed)
-        if (self.family, task) == ("linear", REGRESSION):
+        if self.family == "linear":
             return LinearRegression(fitIntercept=params["fit_intercept"], regParam=params["ridge"])
-        if (self.family, task) == ("logistic", CLASSIFICATION):
+        if self.family == "logistic":
             return _logistic(params, row_count)
-        raise ValueError(f"A {self.family} model cannot do {task.mode}")
+        return (_forest if self.family == "forest" else _boosted)(task, params, seed)
 
 
 def _logistic(params: Mapping[str, Any], row_count: int) -> Estimator:

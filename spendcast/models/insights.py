@@ -83,7 +83,7 @@ def what_if_curves(
         name: F.when(point["feature"] == name, point["feature_value"]).otherwise(named(name))
         for name in columns
     }
-    variants = spread_if_small(rows, *WINDOW_KEY).withColumn(
+    variants = spread_if_small(rows).withColumn(
         "_point", F.explode(F.array(*points).cast(point_type))
     )
     return (

@@ -120,10 +120,10 @@ def mutual_information_scores(train: DataFrame, columns: FeatureColumns, target:
     def information(counts: Sequence[Column], total: Column) -> Column:
         """What one bin of a feature adds, given its rows in each of the target's bins."""
         terms = (
-            F.when(count > 0, count * F.log((count / total) / (size / rows))).otherwise(0.0)
+            F.when(count > 0, count / rows * F.log((count / total) / (size / rows))).otherwise(0.0)
             for count, size in zip(counts, sizes)
         )
-        return sum(terms, F.lit(0.0)) / rows
+        return sum(terms, F.lit(0.0))
 
     inside = information(outcomes, F.count("*"))
     outside = information([n - count for n, count in zip(sizes, outcomes)], rows - F.count("*"))

@@ -23,8 +23,6 @@ LABEL = "_label"
 # Iterative fits launch hundreds of jobs, so a task must be worth starting, yet fit in memory.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
-# Declaring both classes keeps a classifier two-sided even if training saw only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,8 @@ class Model:
         """Add the raw prediction: a value, or for classifiers the probability of label 1."""
         scored = self.fitted.transform(self.encoding.transform(table))
         if self.task == CLASSIFICATION:
-            prediction = vector_to_array(F.col(self.fitted.getProbabilityCol()))[1]
+            # A forest that never saw label 1 has no probability for it.
+            prediction = F.zeroifnull(F.get(vector_to_array(self.fitted.getProbabilityCol()), 1))
         else:
             prediction = F.col(self.fitted.getPredictionCol())
         return scored.select(*map(named, table.columns), prediction.alias(output or self.task.output))
@@ -54,9 +53,7 @@ class Model:
 
 def labelled_vectors(train: DataFrame, task: Task, encoding: Encoding) -> DataFrame:
     """Each row as a feature vector and the label of ``task``."""
-    metadata = _TWO_CLASSES if task == CLASSIFICATION else {}
-    label = F.col(task.target).cast("double").alias(LABEL, metadata=metadata)
-    return encoding.transform(train).select(FEATURES, label)
+    return encoding.transform(train).select(FEATURES, F.col(task.target).cast("double").alias(LABEL))
 
 
 def _fit(estimator: Estimator, vectors: DataFrame) -> Transformer:

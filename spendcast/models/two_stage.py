@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from spendcast.columns import RETURN_PROBABILITY, TRAIN, VALIDATE
 from spendcast.models.families import Candidate
-from spendcast.models.parallel import run_concurrently
-from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
+from spendcast.models.tasks import CLASSIFICATION, REGRESSION
 from spendcast.models.training import Model, TrainingSet
+from spendcast.operators.concurrency import together
 from spendcast.operators.frames import small_frame
 from spendcast.operators.training_rows import rows_of
 
@@ -32,14 +32,13 @@ class TwoStageModel:
         cls, table: DataFrame, returns: Candidate = RETURN_MODEL, value: Candidate = VALUE_MODEL
     ) -> Self:
         """Fit the classifier on all TRAIN rows, and the regressor on those labelled 1."""
-
-        def fit_stage(task: Task) -> tuple[Task, Model]:
-            is_value = task == REGRESSION
-            train = rows_of(table, TRAIN, only_returning=is_value)
-            return task, TrainingSet.of(train, task).fit(value if is_value else returns)
-
-        stages = dict(run_concurrently(table.sparkSession, fit_stage, [CLASSIFICATION, REGRESSION]))
-        return cls(stages[CLASSIFICATION], stages[REGRESSION])
+        everyone, returning = rows_of(table, TRAIN), rows_of(table, TRAIN, only_returning=True)
+        stages = together(
+            table.sparkSession,
+            lambda: TrainingSet.of(everyone, CLASSIFICATION).fit(returns),
+            lambda: TrainingSet.of(returning, REGRESSION).fit(value),
+        )
+        return cls(*stages)
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``return_probability``, ``value_if_returning`` and their product, ``expected_value``."""

@@ -1,6 +1,6 @@
-"""Running several fits at once, within a time budget.
+"""Running independent chains of Spark jobs side by side, within a time budget.
 
-A single fit is a long chain of short jobs that leaves most of a cluster idle between them.
+A model fit, for one, is a long chain of short jobs that leaves most of a cluster idle between them.
 """
 
 import math
@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from itertools import islice
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -52,7 +52,14 @@ def run_concurrently(
                 finished += len(done)
                 yield from (future.result() for future in done)
         finally:
-            # A fit may be between two of its jobs, so cancelling once is not enough.
+            # The work may be between two of its jobs, so cancelling once is not enough.
             while running:
                 spark.sparkContext.cancelJobsWithTag(tag)
                 running = wait(running, timeout=0.05).not_done
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run all the actions at once, and return their results in the order given."""
+    numbers = range(len(actions))
+    results = dict(run_concurrently(spark, lambda n: (n, actions[n]()), numbers, len(actions)))
+    return [results[number] for number in numbers]

@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from spendcast.functions.names import named
 from spendcast.functions.numbers import round_half_even
 
-# Below this size, Spark reads a table with at most four tasks.
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+# Up to this size, Spark reads a table with a single task.
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
+SMALL_INPUT_TASKS = 8
 
 
 def small_frame(
@@ -59,15 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition a small input by ``keys`` at once; leave any other as it is.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out evenly ahead of costly work; leave any other as it is.
 
-    A table of a few megabytes is read by a task or two, which would then do all the work up to the
-    first shuffle. No key of such a table can overload a task. Larger inputs are already spread, and
-    must be aggregated before they are shuffled.
+    A table of a few megabytes is read by one task, which would then do all the work up to the first
+    shuffle while the other cores wait. Larger inputs are spread by their scan.
     """
-    if rows.isStreaming:
-        return rows
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(min(SMALL_INPUT_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.names import named
+from spendcast.functions.names import named, quoted
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -41,14 +41,13 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     row_count: str,
-    how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``rows`` to a lookup of any size, splitting each hot key over as many tasks as it needs.
 
     The lookup's column ``row_count`` says how many of ``rows`` carry each key. Only the entries of
     hot keys are copied, and only the bounded list of those keys is broadcast. A row's salt is a
-    hash of its content, so a retried task sends it to the same place.
+    hash of its content and its partition, so exact copies spread too and a retry salts alike.
     """
     pieces = F.ceil(F.col(row_count) / rows_per_task)
     hot_keys = (
@@ -57,7 +56,8 @@ def salted_join(
         .orderBy(F.desc("_pieces"), *keys)
         .limit(HOT_KEYS)
     )
-    salt = F.pmod(F.xxhash64(*map(named, rows.columns)), F.coalesce("_pieces", F.lit(1)))
+    lot = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    salt = F.pmod(lot, F.coalesce("_pieces", F.lit(1)))
     salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_pieces", "_salt", row_count)
+    return salted.join(copies, [*keys, "_salt"]).drop("_pieces", "_salt", row_count)

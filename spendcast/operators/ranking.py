@@ -58,26 +58,26 @@ def with_running_totals(
     sliced = checkpointed(
         rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    # One struct as the key of both the join and the window lets them share a shuffle.
-    part = F.struct(*groups, _SLICE)
     in_group = Window.partitionBy(*groups)
     earlier_slices = in_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*groups, _SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            part.alias("_part"),
+            *groups,
+            _SLICE,
             *(F.sum(name).over(earlier_slices).alias(f"running_{name}") for name in amounts),
             *(F.sum(name).over(in_group).alias(f"total_{name}") for name in amounts),
         )
     )
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)
         for name in amounts
     }
-    joined = sliced.withColumn("_part", part).join(carried, "_part")
-    return joined.withColumns(running).drop("_part", _SLICE)
+    joined = join_on_groups(sliced, broadcast_if_small(carried), [*groups, _SLICE])
+    return joined.withColumns(running).drop(_SLICE)
 
 
 def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -15,25 +15,25 @@ from spendcast.operators.frames import shuffle_partitions, stacked
 from spendcast.operators.transactions import CUSTOMER, DAY, SPEND, DayRange
 from spendcast.settings import Settings
 
+AGE = "_age"
 UNTIL = "_until"
 
 
 def _or_zero(total: Column) -> Column:
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+    return F.zeroifnull(total.cast("double"))
+
+
+def opening_days(days: DataFrame, days_lookahead: int) -> DataFrame:
+    """Each customer's first day and the days of its lookahead, with their ``AGE`` since that day."""
+    age = F.datediff(DAY, F.min(DAY).over(Window.partitionBy(CUSTOMER)))
+    return days.withColumn(AGE, age).where(F.col(AGE) <= days_lookahead)
 
 
 def first_days(days: DataFrame, days_lookahead: int) -> DataFrame:
     """Each customer's earliest row, with the ``future_value`` spent in the days after it."""
-    history = Window.partitionBy(CUSTOMER)
-    return (
-        days.withColumn("_age", F.datediff(DAY, F.min(DAY).over(history)))
-        .where(F.col("_age") <= days_lookahead)
-        .withColumn(
-            FUTURE_VALUE, _or_zero(F.sum(F.when(F.col("_age") > 0, F.col(SPEND))).over(history))
-        )
-        .where(F.col("_age") == 0)
-        .drop("_age")
-    )
+    later_spend = F.sum(F.when(F.col(AGE) > 0, F.col(SPEND))).over(Window.partitionBy(CUSTOMER))
+    opening = opening_days(days, days_lookahead).withColumn(FUTURE_VALUE, _or_zero(later_spend))
+    return opening.where(F.col(AGE) == 0).drop(AGE)
 
 
 def _smallest_units(rows: DataFrame) -> dict[str, float]:
@@ -117,5 +117,5 @@ def return_days(days_lookahead: int) -> Column:
     Rows without a customer or a day have no returns.
     """
     ahead = Window.partitionBy(CUSTOMER).orderBy(F.unix_date(DAY)).rangeBetween(1, days_lookahead)
-    returns = F.coalesce(F.count(DAY).over(ahead), F.lit(0))
+    returns = F.zeroifnull(F.count(DAY).over(ahead))
     return F.when(F.col(CUSTOMER).isNotNull(), returns).otherwise(0)

@@ -44,6 +44,11 @@ class FeatureColumns:
         )
 
 
+def with_split_from(table: DataFrame, column: str) -> DataFrame:
+    """``table`` with its splits taken from ``column``."""
+    return table if column == SPLIT else table.drop(SPLIT).withColumnRenamed(column, SPLIT)
+
+
 def rows_of(table: DataFrame, *splits: str, only_returning: bool = False) -> DataFrame:
     """The rows whose split is exactly one of ``splits``, optionally only those labelled 1."""
     rows = table.where(F.col(SPLIT).isin(*splits))

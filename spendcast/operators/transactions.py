@@ -12,7 +12,6 @@ from spendcast.columns import CUSTOMER_ID
 from spendcast.functions.dates import calendar_day
 from spendcast.functions.names import named
 from spendcast.functions.numbers import nan_as_null
-from spendcast.operators.frames import spread_if_small
 from spendcast.settings import Settings
 
 # Working names, chosen not to clash with a log's own columns.
@@ -117,9 +116,8 @@ def bind_roles(log: DataFrame, settings: Settings) -> DataFrame:
 
 def role_rows(log: DataFrame, settings: Settings, extra: Sequence[Column] = ()) -> DataFrame:
     """The roles under their working names. The id keeps its type, which is cheaper to shuffle."""
-    customer = named(settings.customer_id_column)
-    return spread_if_small(log, customer).select(
-        customer.alias(CUSTOMER),
+    return log.select(
+        named(settings.customer_id_column).alias(CUSTOMER),
         day_of(log, settings.date_column).alias(DAY),
         present(log, settings.value_column).alias(SPEND),
         *extra,
@@ -128,7 +126,7 @@ def role_rows(log: DataFrame, settings: Settings, extra: Sequence[Column] = ())
 
 def purchases(log: DataFrame, settings: Settings, extra: Sequence[Column] = ()) -> DataFrame:
     """The rows that have both a customer and a day, which are all that windows can see."""
-    return role_rows(log, settings, extra).where(F.col(CUSTOMER).isNotNull() & F.col(DAY).isNotNull())
+    return role_rows(log, settings, extra).where(F.isnotnull(CUSTOMER) & F.isnotnull(DAY))
 
 
 def customer_days(rows: DataFrame, *extra: Column) -> DataFrame:

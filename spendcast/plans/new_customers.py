@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spendcast.models.auto import DEFAULT_BUDGET_SECONDS
+from spendcast.operators.concurrency import together
 from spendcast.plans.evaluation import evaluate_model
 from spendcast.plans.features import build_feature_table, run_data_checks
 from spendcast.plans.scoring import batch_score
@@ -22,8 +23,16 @@ def transactions_to_predictions(
     Every stage leaves its table in the warehouse. Returns what was added to the prediction log.
     """
     history = run_data_checks(log, settings, warehouse).history
-    training = build_feature_table(log, settings, warehouse, "train_first_purchase", history)
-    model_id = train_model(training, warehouse, settings, budget_seconds=budget_seconds).model_id
-    evaluate_model(training, warehouse, model_id)
-    scoring = build_feature_table(log, settings, warehouse, "score_first_purchase", history)
+
+    def learn() -> str:
+        training = build_feature_table(log, settings, warehouse, "train_first_purchase", history)
+        model_id = train_model(training, warehouse, settings, budget_seconds=budget_seconds).model_id
+        evaluate_model(training, warehouse, model_id)
+        return model_id
+
+    model_id, scoring = together(
+        warehouse.spark,
+        learn,
+        lambda: build_feature_table(log, settings, warehouse, "score_first_purchase", history),
+    )
     return batch_score(scoring, warehouse, model_id)

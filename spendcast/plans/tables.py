@@ -5,6 +5,7 @@ BAD_ORDER_LINES = "bad_order_lines"
 ORDERS = "orders"
 WEB_TRANSACTIONS = "web_transactions"
 TRANSACTIONS = "transactions"
+SYNTHETIC_TRANSACTIONS = "synthetic_transactions"
 
 DATA_SUMMARY = "data_summary"
 TRAINING = "training_table"

@@ -3,10 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendcast.columns import ACTUAL_VALUE
-from spendcast.functions.numbers import zero_if_missing
 from spendcast.plans import tables
 from spendcast.plans.scoring import read_log
 from spendcast.queries.inputs import SHOP, WINDOW_BOUNDS, save_small_model, service_predictions
@@ -48,7 +45,7 @@ def stream_daily_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures of the arriving transactions, with repeated deliveries merged."""
     log, warehouse = _arriving(spark, data_dir, "transaction_log"), Warehouse.scratch(spark)
     daily_checks.follow_daily_checks(log, SHOP, warehouse).awaitTermination()
-    return warehouse.read(daily_checks.DAILY_CHECKS)
+    return daily_checks.read_daily_checks(warehouse)
 
 
 def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +69,4 @@ def stream_realized_value(spark: SparkSession, data_dir: str) -> DataFrame:
     log, warehouse = _arriving(spark, data_dir, "transaction_log"), Warehouse.scratch(spark)
     predictions = service_predictions(spark, data_dir)
     customers.follow_realized_value(log, predictions, SHOP, warehouse).awaitTermination()
-    totals = warehouse.read(customers.REALIZED_VALUE).drop(customers.BATCH_ID)
-    return totals.withColumn(ACTUAL_VALUE, zero_if_missing(F.col(ACTUAL_VALUE)))
+    return customers.read_realized_value(warehouse)

@@ -17,12 +17,12 @@ from spendcast.columns import (
 )
 from spendcast.models import insights, least_squares
 from spendcast.models.families import L1_SHARES, Candidate
-from spendcast.models.parallel import run_concurrently
 from spendcast.models.penalty_grid import Penalty, penalty_search
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
 from spendcast.models.training import Model, TrainingSet
 from spendcast.models.tuning import TuningSettings
 from spendcast.operators.class_metrics import DECISION_THRESHOLD
+from spendcast.operators.concurrency import run_concurrently
 from spendcast.operators.frames import stacked
 from spendcast.operators.training_rows import rows_of
 from spendcast.plans import training

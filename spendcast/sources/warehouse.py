@@ -2,8 +2,10 @@
 
 import logging
 import re
+import threading
 from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ _STAGED = "__staged"
 # No table name holds a dash, so this folder cannot clash with a table's.
 _FILES_FOLDER = "job-files"
 _TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
+# A session has one current namespace for all its threads.
+_CURRENT_NAMESPACE = threading.Lock()
 
 
 def _checked(name: str) -> str:
@@ -41,9 +45,9 @@ class Warehouse:
         self.namespace = _checked(namespace)
         is_new = not spark.catalog.databaseExists(self.namespace)
         if is_new:
-            clause = f"LOCATION {str(location)!r}" if location else ""
+            clause = f"LOCATION {files.qualified(spark, str(location))!r}" if location else ""
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} {clause}")
-        self.location = spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(self.namespace).locationUri).rstrip("/")
         if is_new:
             for entry in filter(_NAME.fullmatch, files.list_names(spark, self.location)):
                 self._attach(entry)
@@ -80,24 +84,25 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """A SQL query in which plain table names mean this warehouse's tables."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.namespace)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        with _CURRENT_NAMESPACE:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.namespace)
+            try:
+                return self.spark.sql(statement)
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content, and return the table as read back.
 
         An existing table gives way only once the new one is complete. So ``rows`` may be derived
         from the table itself, and a failed write leaves the table as it was.
         """
         if self.exists(name):
-            self._create(name + _STAGED, rows)
+            self._create(name + _STAGED, rows, partition_by)
             self._promote(name)
         else:
-            self._create(name, rows)
+            self._create(name, rows, partition_by)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -139,7 +144,7 @@ class Warehouse:
         return is_marked and files.read_text(self.spark, marker) == version
 
     def drop(self, *names: str) -> None:
-        """Drop tables from the catalog. A missing one is no error; an external one keeps its files."""
+        """Drop tables. A missing one is no error, and an external one keeps its files."""
         for name in names:
             self._drop(name + _STAGED)
             self._drop(name)
@@ -165,9 +170,13 @@ class Warehouse:
                 raise
             logger.warning("Folder %s holds no finished table", self._folder(name))
             return
-        if any(column.isPartition for column in catalog.listColumns(table)):
+        if self._partition_columns(name):
             catalog.recoverPartitions(table)
 
+    def _partition_columns(self, name: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(self.identifier(name))
+        return [column.name for column in columns if column.isPartition]
+
     def _create(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.format("parquet").mode("overwrite").options(**_TABLE_OPTIONS)
         if files.list_names(self.spark, self._folder(name)):
@@ -179,12 +188,12 @@ class Warehouse:
         staged = name + _STAGED
         self._drop(name)
         is_managed = self.spark.catalog.getTable(self.identifier(staged)).tableType == "MANAGED"
-        if is_managed and not files.exists(self.spark, self._folder(name)):
-            self.spark.sql(
-                f"ALTER TABLE {self.identifier(staged)} RENAME TO {self.identifier(name)}"
-            )
+        partition_by = self._partition_columns(staged)
+        # A rename moves only a managed table's folder, and not every catalog moves partitions along.
+        if is_managed and not partition_by and not files.exists(self.spark, self._folder(name)):
+            self.spark.sql(f"ALTER TABLE {self.identifier(staged)} RENAME TO {self.identifier(name)}")
         else:
-            self._create(name, self.read(staged))
+            self._create(name, self.read(staged), partition_by)
             self._drop(staged)
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:

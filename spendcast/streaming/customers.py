@@ -17,11 +17,11 @@ from spendcast.columns import (
     FUTURE_VALUE,
     WINDOW_DATE,
 )
-from spendcast.functions.numbers import exceeds
+from spendcast.functions.numbers import exceeds, zero_if_missing
 from spendcast.operators.backtest import with_period_spend
 from spendcast.operators.feature_tables import lay_out
 from spendcast.operators.features import FeatureSet
-from spendcast.operators.timeline import first_days
+from spendcast.operators.timeline import AGE, first_days, opening_days
 from spendcast.operators.transactions import (
     CUSTOMER,
     DAY,
@@ -36,38 +36,40 @@ from spendcast.settings import Settings
 from spendcast.sources.scratch import checkpointed
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.arrivals import for_each_batch
+from spendcast.streaming.state import (
+    BATCH_ID,
+    BATCHES_PER_COMPACTION,
+    Ledger,
+    accumulate,
+    of_touched_customers,
+)
 
 NEW_CUSTOMERS = "new_customers"
 CURRENT_FEATURES = "current_features"
 REALIZED_VALUE = "realized_value"
-BATCH_ID = "batch_id"
-
-
-def _add_to_ledger(days: DataFrame, warehouse: Warehouse, table: str, batch_id: int) -> DataFrame:
-    """Record a batch's customer-days, in place of any earlier attempt, and return the ledger."""
-    ledger = f"{table}_ledger"
-    warehouse.replace_partitions(ledger, days.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID)
-    return warehouse.read(ledger).where(F.col(BATCH_ID) <= batch_id)
-
-
-def _of_touched_customers(ledger: DataFrame, batch_id: int) -> DataFrame:
-    touched = ledger.where(F.col(BATCH_ID) == batch_id).select(CUSTOMER)
-    return ledger.join(touched, CUSTOMER, "left_semi")
 
 
 def follow_new_customers(
-    log: DataFrame, settings: Settings, warehouse: Warehouse, interval: str | None = None
+    log: DataFrame,
+    settings: Settings,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    compact_every: int = BATCHES_PER_COMPACTION,
 ) -> StreamingQuery:
     """Keep each customer's first day, what they spent on it, and their value in the lookahead."""
 
+    def merged(days: DataFrame) -> DataFrame:
+        return days.groupBy(CUSTOMER, DAY).agg(F.sum(ROWS).alias(ROWS), F.sum(SPEND).alias(SPEND))
+
+    def condensed(days: DataFrame) -> DataFrame:
+        # A first day can only move earlier, so a day beyond its lookahead never counts again.
+        return opening_days(merged(days), settings.days_lookahead).drop(AGE)
+
+    ledger = Ledger(warehouse, f"{NEW_CUSTOMERS}_ledger", condensed, compact_every)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = customer_days(purchases(batch, settings))
-        ledger = _add_to_ledger(arrived, warehouse, NEW_CUSTOMERS, batch_id)
-        days = (
-            _of_touched_customers(ledger, batch_id)
-            .groupBy(CUSTOMER, DAY)
-            .agg(F.sum(ROWS).alias(ROWS), F.sum(SPEND).alias(SPEND))
-        )
+        recorded = ledger.add(customer_days(purchases(batch, settings)), batch_id)
+        days = merged(of_touched_customers(recorded, batch_id))
         rows = first_days(days, settings.days_lookahead).select(
             F.col(CUSTOMER).cast("string").alias(CUSTOMER_ID),
             F.col(DAY).alias(WINDOW_DATE),
@@ -82,7 +84,11 @@ def follow_new_customers(
 
 
 def follow_scoring_features(
-    log: DataFrame, settings: Settings, warehouse: Warehouse, interval: str | None = None
+    log: DataFrame,
+    settings: Settings,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    compact_every: int = BATCHES_PER_COMPACTION,
 ) -> StreamingQuery:
     """Keep the scoring table of the newest day seen so far.
 
@@ -93,22 +99,27 @@ def follow_scoring_features(
     if features.of_rows(mergeable=False):
         raise ValueError("Streamed features can use only avg, max, min, sum and count")
 
+    def condensed(days: DataFrame) -> DataFrame:
+        lookback = DayRange.of(days, F.col(DAY)).final_days(settings.days_lookback)
+        return days.where(lookback.holds(F.col(DAY))).groupBy(CUSTOMER, DAY).agg(*features.of_parts())
+
+    ledger = Ledger(warehouse, f"{CURRENT_FEATURES}_ledger", condensed, compact_every)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Rows without a customer stay in the ledger, because they too can move the last day.
-        dated = role_rows(batch, settings, features.inputs).where(F.col(DAY).isNotNull())
-        arrived = dated.groupBy(CUSTOMER, DAY).agg(*features.of_rows())
-        ledger = _add_to_ledger(arrived, warehouse, CURRENT_FEATURES, batch_id)
-        history = DayRange.of(ledger, F.col(DAY))
-        earlier = DayRange.of(ledger.where(F.col(BATCH_ID) < batch_id), F.col(DAY))
+        dated = role_rows(batch, settings, features.inputs).where(F.isnotnull(DAY))
+        recorded = ledger.add(dated.groupBy(CUSTOMER, DAY).agg(*features.of_rows()), batch_id)
+        history = DayRange.of(recorded, F.col(DAY))
+        earlier = DayRange.of(recorded.where(F.col(BATCH_ID) < batch_id), F.col(DAY))
         lookback = history.final_days(settings.days_lookback)
-        visible = ledger.where(F.col(CUSTOMER).isNotNull() & lookback.holds(F.col(DAY)))
+        visible = recorded.where(F.isnotnull(CUSTOMER) & lookback.holds(F.col(DAY)))
 
         def feature_rows(days: DataFrame) -> DataFrame:
             merged = features.finish(days.groupBy(CUSTOMER).agg(*features.of_parts()))
             return lay_out(merged.withColumn(DAY, history.end), settings, features)
 
         if len(earlier) and earlier.last == history.last:
-            changed = feature_rows(_of_touched_customers(visible, batch_id))
+            changed = feature_rows(of_touched_customers(visible, batch_id))
             warehouse.upsert(CURRENT_FEATURES, changed, [CUSTOMER_ID])
         else:
             warehouse.replace(CURRENT_FEATURES, feature_rows(visible))
@@ -125,23 +136,19 @@ def follow_realized_value(
 ) -> StreamingQuery:
     """Keep, for each of a fixed set of predictions, the transactions and spend in its period.
 
-    These totals only add up, so they need no ledger. Each row notes the last batch that it holds,
-    which is how a replayed batch is recognised.
+    These totals only ever add up, so they need no ledger.
     """
     predictions = checkpointed(predictions)
+    merges = {COUNT_TRANSACTIONS: F.sum, ACTUAL_VALUE: F.sum}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals = with_period_spend(predictions, batch, settings).withColumn(BATCH_ID, F.lit(batch_id))
-        if warehouse.exists(REALIZED_VALUE):
-            stored = warehouse.read(REALIZED_VALUE)
-            if not stored.where(F.col(BATCH_ID) == batch_id).isEmpty():
-                return
-            sums = (F.sum(name).alias(name) for name in (COUNT_TRANSACTIONS, ACTUAL_VALUE))
-            totals = (
-                stored.unionByName(totals)
-                .groupBy(*predictions.columns)
-                .agg(*sums, F.max(BATCH_ID).alias(BATCH_ID))
-            )
-        warehouse.replace(REALIZED_VALUE, totals)
+        spend = with_period_spend(predictions, batch, settings)
+        accumulate(warehouse, REALIZED_VALUE, spend, predictions.columns, merges, batch_id)
 
     return for_each_batch(log, warehouse, REALIZED_VALUE, apply, interval)
+
+
+def read_realized_value(warehouse: Warehouse) -> DataFrame:
+    """The totals so far, with an actual value of 0 where no transaction had a value."""
+    totals = warehouse.read(REALIZED_VALUE).drop(BATCH_ID)
+    return totals.withColumn(ACTUAL_VALUE, zero_if_missing(F.col(ACTUAL_VALUE)))

@@ -10,6 +10,7 @@ from spendcast.session import preferring
 from spendcast.settings import Settings
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming.arrivals import for_each_batch
+from spendcast.streaming.state import BATCH_ID, accumulate
 
 DAILY_CHECKS = "daily_checks"
 # A repeat may come at any time, so the state holds every distinct transaction and outgrows memory.
@@ -19,42 +20,65 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MERGES = {
+    "number_of_rows": F.sum,
+    "number_of_customers": F.sum,
+    "number_of_transactions": F.sum,
+    "number_of_refunds": F.sum,
+    "value_sum": F.sum,
+    "value_min": F.min,
+    "value_max": F.max,
+}
 
 
-def daily_figures(log: DataFrame, settings: Settings) -> DataFrame:
-    """Per day, the figures of the distinct transactions and the exact number of customers.
+def _new_facts(log: DataFrame, settings: Settings) -> DataFrame:
+    """Each distinct transaction, and each customer's visit on a day, in the batch that brings it.
 
-    A stream cannot count distinct values. So each row states two facts, its transaction and its
-    customer's visit on that day, and one deduplication passes each fact on only once. The state
-    is keyed by fact, so a hot customer's is spread over the cluster like any other.
+    An aggregate remembers the facts where ``dropDuplicates`` could have, because it merges copies
+    and a hot customer's visits before the shuffle. ``current_timestamp`` is the batch's own time,
+    which the checkpoint keeps for a replay.
     """
     rows = role_rows(log, settings, [named(settings.date_column).alias("moment")])
     is_transaction = F.col("is_transaction")
     facts = (
-        rows.where(F.col(DAY).isNotNull())
+        rows.where(F.isnotnull(DAY))
         .withColumn("is_transaction", F.explode(F.lit([True, False])))
         .withColumns({name: F.when(is_transaction, F.col(name)) for name in ("moment", SPEND)})
-        .dropDuplicates()
     )
+    return (
+        facts.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*facts.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+    )
+
+
+def _per_day(facts: DataFrame) -> DataFrame:
+    is_transaction = F.col("is_transaction")
     return facts.groupBy(F.col(DAY).alias("tx_date")).agg(
         F.count_if(is_transaction).alias("number_of_rows"),
-        F.count_if(~is_transaction & F.col(CUSTOMER).isNotNull()).alias("number_of_customers"),
+        F.count_if(~is_transaction & F.isnotnull(CUSTOMER)).alias("number_of_customers"),
         F.count_if(F.col(SPEND) > 0).alias("number_of_transactions"),
         F.count_if(F.col(SPEND) < 0).alias("number_of_refunds"),
-        F.sum(SPEND).cast("double").alias("value_sum"),
-        F.min(SPEND).cast("double").alias("value_min"),
-        F.max(SPEND).cast("double").alias("value_max"),
+        F.sum(SPEND).alias("value_sum"),
+        F.min(SPEND).alias("value_min"),
+        F.max(SPEND).alias("value_max"),
     )
 
 
 def follow_daily_checks(
     log: DataFrame, settings: Settings, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Update the stored days that each batch touches."""
+    """Keep each day's figures, counting a repeated transaction once however late it comes again."""
 
-    def store_days(days: DataFrame, _: int) -> None:
-        warehouse.upsert(DAILY_CHECKS, days, ["tx_date"])
+    def apply(facts: DataFrame, batch_id: int) -> None:
+        accumulate(warehouse, DAILY_CHECKS, _per_day(facts), ["tx_date"], _MERGES, batch_id)
 
-    figures = daily_figures(log, settings)
     with preferring(log.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(figures, warehouse, DAILY_CHECKS, store_days, interval)
+        return for_each_batch(_new_facts(log, settings), warehouse, DAILY_CHECKS, apply, interval)
+
+
+def read_daily_checks(warehouse: Warehouse) -> DataFrame:
+    """The figures so far, with amounts as doubles."""
+    amounts = {name: F.col(name).cast("double") for name in _MERGES if name.startswith("value_")}
+    return warehouse.read(DAILY_CHECKS).drop(BATCH_ID).withColumns(amounts)
