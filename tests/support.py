@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -74,3 +75,19 @@ def assert_rows(found: DataFrame, expected: Iterable[Sequence], tolerance: float
     """A frame holds exactly the given rows."""
     wanted = small_frame(found.sparkSession, expected, found.schema.toNullable())
     assert_tables_match(found.toArrow(), wanted.toArrow(), tolerance)
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The chance that a random positive outscores a random negative, from the rank sum."""
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def rmse(errors: pd.Series | np.ndarray) -> float:
+    """The root of the mean square."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A small result as a pandas frame."""
+    return rows.toArrow().to_pandas()
