@@ -13,6 +13,7 @@ from datetime import date
 from functools import cached_property
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.columns import SPLIT
@@ -375,8 +376,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command, _ = COMMANDS[options.command]
     try:
         result = command(Run(build_session(f"spendcast {options.command}"), options))
-    except (ValueError, LookupError, FileNotFoundError) as error:
-        print(f"spendcast {options.command}: {type(error).__name__}: {error}", file=sys.stderr)
+    except (ValueError, LookupError, FileNotFoundError, AnalysisException) as error:
+        reason = str(error).strip().partition("\n")[0]
+        print(f"spendcast {options.command}: {type(error).__name__}: {reason}", file=sys.stderr)
         return 1
     if result is not None and options.show > 0:
         result.show(options.show, truncate=60, vertical=len(result.columns) > 8)

@@ -19,7 +19,6 @@ from spendcast.sources.scratch import unique_name
 from spendcast.sources.warehouse import Warehouse
 
 _CARD = "card.json"
-_ESTIMATOR = "estimator"
 
 
 class ModelNotFoundError(LookupError):
@@ -55,12 +54,14 @@ class ModelStore:
         model_id = model_id or unique_name(f"{model.task.mode}_{datetime.now(UTC):%Y%m%d_%H%M%S}")
         if self.exists(model_id):
             raise FileExistsError(f"A model {model_id} is already saved in {self.root}")
-        model.fitted.write().overwrite().save(self._path(model_id, _ESTIMATOR))
+        folder = unique_name("estimator")
+        model.fitted.save(self._path(model_id, folder))
         card = {
             "mode": model.task.mode,
             "family": model.family,
             "params": model.params,
             "estimator": type(model.fitted).__name__,
+            "estimator_folder": folder,
             "encoding": asdict(model.encoding),
             "settings": settings and asdict(settings),
             "notes": dict(notes or {}),
@@ -87,7 +88,7 @@ class ModelStore:
         card = self.card(model_id)
         task = task_named(card["mode"])
         model_class = getattr(regression if task == REGRESSION else classification, card["estimator"])
-        fitted = model_class.load(self._path(model_id, _ESTIMATOR))
+        fitted = model_class.load(self._path(model_id, card["estimator_folder"]))
         encoding = Encoding.from_mapping(card["encoding"])
         return Model(task, encoding, fitted, card["family"], card["params"])
 

@@ -10,15 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DecimalType,
-    FloatType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from spendcast.functions.names import named
 from spendcast.functions.numbers import nan_as_null, spread_of
@@ -32,8 +24,9 @@ FIRST_SEEN = "_first_seen"
 LAST_SEEN = "_last_seen"
 ROLE_TYPES = {"numeric": NumericType, "boolean": BooleanType, "text": StringType}
 _SPREADS = ("std", "stddev", "stddev_pop", "stddev_samp", "var_pop", "var_samp", "variance")
+_PLAIN_TYPES = {"decimal": "double", "float": "double", "byte": "long", "short": "long", "integer": "long"}
 
-Aggregate = Callable[[Column], Column]
+Aggregate = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -106,9 +99,9 @@ def _numeric_transform(name: str) -> Transform:
     if name in NUMERIC_TRANSFORMS:
         return NUMERIC_TRANSFORMS[name]
 
-    def of_rows(number: Column) -> Column:
-        result = F.call_function(name, number)
-        return spread_of(number, result) if name in _SPREADS else result
+    def of_rows(column: str) -> Column:
+        result = F.call_function(name, column)
+        return spread_of(F.col(column), result) if name in _SPREADS else result
 
     return Transform((Statistic(name, of_rows),))
 
@@ -163,7 +156,7 @@ class FeatureSet:
     def of_rows(self, mergeable: bool | None = None) -> list[Column]:
         """The statistics as aggregates over rows: all, or only those that are (not) mergeable."""
         return [
-            statistic.of_rows(F.col(source)).alias(name)
+            statistic.of_rows(source).alias(name)
             for name, (statistic, source) in self._statistics.items()
             if mergeable in (None, statistic.of_parts is not None)
         ]
@@ -173,7 +166,7 @@ class FeatureSet:
         merged = []
         for name, (statistic, _) in self._statistics.items():
             if statistic.of_parts is not None:
-                total = statistic.of_parts(F.col(name))
+                total = statistic.of_parts(name)
                 total = total if frame is None else total.over(frame)
                 merged.append(statistic.after_merge(total).alias(name))
         return merged
@@ -181,11 +174,9 @@ class FeatureSet:
     def finish(self, statistics: DataFrame) -> DataFrame:
         """Add the features. Money is summed exactly and becomes a double only here."""
         table = statistics.withColumns(self._features)
-        plain_types = {}
-        for name in self._features:
-            data_type = table.schema[name].dataType
-            if isinstance(data_type, (DecimalType, FloatType)):
-                plain_types[name] = named(name).cast("double")
-            elif isinstance(data_type, IntegralType):
-                plain_types[name] = named(name).cast("long")
-        return table.withColumns(plain_types)
+        widened = {
+            field.name: named(field.name).cast(_PLAIN_TYPES[field.dataType.typeName()])
+            for field in table.schema
+            if field.name in self._features and field.dataType.typeName() in _PLAIN_TYPES
+        }
+        return table.withColumns(widened)

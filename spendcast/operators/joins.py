@@ -60,4 +60,4 @@ def salted_join(
     salt = F.pmod(lot, F.coalesce("_pieces", F.lit(1)))
     salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"]).drop("_pieces", "_salt", row_count)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_pieces", "_salt", row_count)

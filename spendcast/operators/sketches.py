@@ -1,7 +1,6 @@
 """Estimates from fixed-size sketches, for when an exact figure is not worth its shuffle."""
 
 from collections.abc import Sequence
-from operator import le, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from spendcast.settings import Settings
 LOG_REGISTERS = 14
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 10_000
-# Ranks are read off a grid of 2**10 - 1 quantiles.
-GRID_BITS = 10
+# Ranks are read off a grid of 2**9 quantiles.
+GRID_BITS = 9
 
 
 def _distinct_sketch(value: Column) -> Column:
@@ -145,37 +144,42 @@ def _with_grid_ranks(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Add ``<value>_rank``: the points of ``<value>_grid`` below the value plus those not above it.
 
     Equal values share a rank, and a mass of ties lands in the middle of the points it covers. The
-    two binary searches are unrolled into projections, so they run as generated code.
+    binary search is unrolled into projections, so it runs as generated code.
     """
-    searches = {
-        f"{value}_{side}": (F.col(value), F.col(f"{value}_grid"), compare)
-        for value in values
-        for side, compare in (("below", lt), ("through", le))
-    }
-    rows = rows.withColumns({name: F.lit(0) for name in searches})
-    for bit in reversed(range(GRID_BITS)):
+    rows = rows.withColumns({f"{value}_at": F.lit(0) for value in values})
+    for step in (2**bit for bit in reversed(range(GRID_BITS))):
         moves = {}
-        for name, (value, grid, compare) in searches.items():
-            found = F.col(name)
-            passes = compare(F.get(grid, found + (2**bit - 1)), value)
-            moves[name] = found + passes.cast("int") * 2**bit
+        for value in values:
+            at = F.col(f"{value}_at")
+            probe = at.bitwiseOR(step)
+            moves[f"{value}_at"] = F.when(F.get(f"{value}_grid", probe) <= F.col(value), probe).otherwise(at)
         rows = rows.withColumns(moves)
-    return rows.withColumns(
-        {f"{value}_rank": F.col(f"{value}_below") + F.col(f"{value}_through") for value in values}
+    for value in values:
+        at = F.col(f"{value}_at")
+        is_on_grid = F.get(f"{value}_grid", at) == F.col(value)
+        below = F.when(is_on_grid, F.get(f"{value}_below", at)).otherwise(at + 1)
+        rows = rows.withColumn(f"{value}_rank", below + at + 1)
+    return rows
+
+
+def _rank_grids(pairs: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group and value, evenly spaced quantiles, and how many of them lie below each one."""
+    last = 2**GRID_BITS - 1
+    points = F.expr("array({})".format(", ".join(f"{point / last}D" for point in range(last + 1))))
+    grids = pairs.groupBy(*groups).agg(
+        *(F.percentile_approx(value, points, QUANTILE_ACCURACY).alias(f"{value}_grid") for value in values)
     )
 
+    def points_below(grid: str) -> Column:
+        return F.transform(grid, lambda point: F.array_position(grid, point) - 1)
+
+    return grids.withColumns({f"{value}_below": points_below(f"{value}_grid") for value in values})
+
 
 def approx_ranking_metrics(scores: DataFrame, columns: ScoreColumns = BY_MODEL) -> DataFrame:
     """Spearman correlation and normalised Gini to within 0.01, from two scans and no sort."""
     pairs = columns.pairs(scores).drop(*columns.key)
-    steps = 2**GRID_BITS - 2
-    points = F.expr("array({})".format(", ".join(f"{step / steps}D" for step in range(steps + 1))))
-    grids = pairs.groupBy(*columns.groups).agg(
-        *(
-            F.percentile_approx(value, points, QUANTILE_ACCURACY).alias(f"{value}_grid")
-            for value in (ACTUAL, PREDICTED)
-        )
-    )
+    grids = _rank_grids(pairs, columns.groups, [ACTUAL, PREDICTED])
     with_grids = join_on_groups(pairs, broadcast_if_small(grids, max_rows=1000), columns.groups)
     actual_rank, predicted_rank = f"{ACTUAL}_rank", f"{PREDICTED}_rank"
     actual_varies, predicted_varies = (F.min(value) < F.max(value) for value in (ACTUAL, PREDICTED))

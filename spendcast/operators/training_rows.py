@@ -87,13 +87,13 @@ def split_summary(table: DataFrame) -> DataFrame:
         F.count_if(F.col(FUTURE_CLASS) == 1).alias("returns"),
     )
     rows = F.sum("rows")
-    # A customer has at most four memberships, and the summary has at most four rows.
+    # A customer has at most four memberships.
     return (
         memberships.withColumn("splits", F.count("*").over(Window.partitionBy(CUSTOMER_ID)))
         .groupBy("split_name")
         .agg(
             rows.alias("row_count"),
-            (rows / F.sum(rows).over(Window.partitionBy())).alias("row_share"),
+            (rows / table.count()).alias("row_share"),
             F.count(CUSTOMER_ID).alias("customers"),
             F.count_if(F.col("splits") > 1).alias("shared_customers"),
             (F.sum("value") / rows).alias("mean_future_value"),

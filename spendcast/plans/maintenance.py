@@ -38,7 +38,8 @@ def _figures(table: DataFrame) -> Column:
 def _with_status(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     before = F.col("_before")
     status = F.when(before.isNull(), "added").when(before == _figures(fresh), "same")
-    earlier = stored.select(*WINDOW_KEY, _figures(stored).alias("_before"))
+    # Daily rows compress so well that their size on disk would tempt Spark to broadcast them.
+    earlier = stored.select(*WINDOW_KEY, _figures(stored).alias("_before")).hint("merge")
     return (
         fresh.join(earlier, list(WINDOW_KEY), "left")
         .withColumn(ROW_STATUS, status.otherwise("changed"))

@@ -1,13 +1,11 @@
 """A catalog namespace of Parquet tables, with writes that are safe to repeat."""
 
-import logging
 import re
 import threading
 from collections.abc import Sequence
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.names import quoted
@@ -15,13 +13,14 @@ from spendcast.operators.frames import cached
 from spendcast.sources import files
 from spendcast.sources.scratch import shared_folder, unique_name
 
-logger = logging.getLogger(__name__)
-
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _STAGED = "__staged"
 # No table name holds a dash, so this folder cannot clash with a table's.
 _FILES_FOLDER = "job-files"
-_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
+# What Spark leaves in the folder of a finished table, and of a write that was cut short.
+_FINISHED_MARKS = ("_SUCCESS", "_spark_metadata/0")
+_UNFINISHED_MARK = "_temporary"
+_DROPPED_MARK = "_DROPPED"
 # A session has one current namespace for all its threads.
 _CURRENT_NAMESPACE = threading.Lock()
 
@@ -36,21 +35,16 @@ class Warehouse:
     """The tables and files of one project. Each table expects one writer at a time.
 
     The namespace is created if it is missing. Without a metastore, a new session starts with an
-    empty catalog; tables that earlier sessions left at ``location`` are then attached again as
-    external tables.
+    empty catalog, so tables that earlier sessions left at ``location`` are attached as external
+    tables when they are first used. A folder that is not such a table is never written over.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
         self.namespace = _checked(namespace)
-        is_new = not spark.catalog.databaseExists(self.namespace)
-        if is_new:
-            clause = f"LOCATION {files.qualified(spark, str(location))!r}" if location else ""
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} {clause}")
+        clause = f"LOCATION {files.qualified(spark, str(location))!r}" if location else ""
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} {clause}")
         self.location = unquote(spark.catalog.getDatabase(self.namespace).locationUri).rstrip("/")
-        if is_new:
-            for entry in filter(_NAME.fullmatch, files.list_names(spark, self.location)):
-                self._attach(entry)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "scratch") -> Self:
@@ -68,9 +62,9 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table is there. A replacement that stopped half way is finished first."""
-        if self._in_catalog(name):
+        if self._find(name):
             return True
-        if self._in_catalog(name + _STAGED):
+        if self._find(name + _STAGED):
             self._promote(name)
             return True
         return False
@@ -84,6 +78,8 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """A SQL query in which plain table names mean this warehouse's tables."""
+        for entry in filter(_NAME.fullmatch, files.list_names(self.spark, self.location)):
+            self.exists(entry.removesuffix(_STAGED))
         with _CURRENT_NAMESPACE:
             previous = self.spark.catalog.currentDatabase()
             self.spark.catalog.setCurrentDatabase(self.namespace)
@@ -99,6 +95,7 @@ class Warehouse:
         from the table itself, and a failed write leaves the table as it was.
         """
         if self.exists(name):
+            self._drop(name + _STAGED)
             self._create(name + _STAGED, rows, partition_by)
             self._promote(name)
         else:
@@ -118,7 +115,9 @@ class Warehouse:
         This is the way to append when a run may be retried: the retry replaces its own rows.
         """
         if self.exists(name):
-            self._aligned(name, rows).write.insertInto(self.identifier(name), overwrite=True)
+            writer = self._aligned(name, rows).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._folder(name), mode="overwrite", partitionBy=partition_by)
+            self.spark.catalog.recoverPartitions(self.identifier(name))
         else:
             self._create(name, rows, [partition_by])
 
@@ -135,60 +134,63 @@ class Warehouse:
 
     def mark_finished(self, name: str, run: str, version: str = "") -> None:
         """Note that ``run`` wrote all its rows. The note lies in the table and goes with it."""
-        files.write_text(self.spark, self._marker(name, run), version)
+        files.write_text(self.spark, self._run_mark(name, run), version)
 
     def is_finished(self, name: str, run: str, version: str = "") -> bool:
         """Whether ``run`` was marked as finished, last with this ``version``."""
-        marker = self._marker(name, run)
-        is_marked = files.exists(self.spark, marker) and self.exists(name)
-        return is_marked and files.read_text(self.spark, marker) == version
+        mark = self._run_mark(name, run)
+        is_marked = files.exists(self.spark, mark) and self.exists(name)
+        return is_marked and files.read_text(self.spark, mark) == version
 
     def drop(self, *names: str) -> None:
-        """Drop tables. A missing one is no error, and an external one keeps its files."""
+        """Drop tables from the catalog. A missing one is no error; an external one keeps its files."""
         for name in names:
             self._drop(name + _STAGED)
             self._drop(name)
 
-    def _in_catalog(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.identifier(name))
-
     def _folder(self, name: str) -> str:
         return f"{self.location}/{_checked(name)}"
 
-    def _marker(self, name: str, run: str) -> str:
+    def _run_mark(self, name: str, run: str) -> str:
         return f"{self._folder(name)}/_finished/{run}"
 
-    def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+    def _has(self, name: str, *marks: str) -> bool:
+        return any(files.exists(self.spark, f"{self._folder(name)}/{mark}") for mark in marks)
 
-    def _attach(self, name: str) -> None:
+    def _find(self, name: str) -> bool:
+        """Whether the catalog has the table, or has it now that its folder is attached."""
         catalog, table = self.spark.catalog, self.identifier(name)
-        try:
-            catalog.createTable(table, self._folder(name), "parquet", **_TABLE_OPTIONS)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            logger.warning("Folder %s holds no finished table", self._folder(name))
-            return
+        if catalog.tableExists(table):
+            return True
+        if not self._has(name, *_FINISHED_MARKS) or self._has(name, _DROPPED_MARK):
+            return False
+        catalog.createTable(table, self._folder(name), "parquet")
         if self._partition_columns(name):
             catalog.recoverPartitions(table)
+        return True
 
     def _partition_columns(self, name: str) -> list[str]:
         columns = self.spark.catalog.listColumns(self.identifier(name))
         return [column.name for column in columns if column.isPartition]
 
     def _create(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.format("parquet").mode("overwrite").options(**_TABLE_OPTIONS)
-        if files.list_names(self.spark, self._folder(name)):
-            # The catalog accepts a folder that is already in use only for an external table.
-            writer = writer.option("path", self._folder(name))
+        writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
+        if self._has(name, _DROPPED_MARK, _UNFINISHED_MARK):
+            # The catalog accepts a folder with leftovers only for an external table.
+            writer = writer.mode("overwrite").option("path", self._folder(name))
         writer.saveAsTable(self.identifier(name), partitionBy=list(partition_by))
 
+    def _drop(self, name: str) -> None:
+        if self._find(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+            if files.exists(self.spark, self._folder(name)):
+                files.write_text(self.spark, f"{self._folder(name)}/{_DROPPED_MARK}", "")
+
     def _promote(self, name: str) -> None:
         staged = name + _STAGED
-        self._drop(name)
         is_managed = self.spark.catalog.getTable(self.identifier(staged)).tableType == "MANAGED"
         partition_by = self._partition_columns(staged)
+        self._drop(name)
         # A rename moves only a managed table's folder, and not every catalog moves partitions along.
         if is_managed and not partition_by and not files.exists(self.spark, self._folder(name)):
             self.spark.sql(f"ALTER TABLE {self.identifier(staged)} RENAME TO {self.identifier(name)}")
@@ -197,7 +199,7 @@ class Warehouse:
             self._drop(staged)
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = self.spark.table(self.identifier(name)).columns
-        if sorted(stored) != sorted(rows.columns):
-            raise ValueError(f"Table {name} has the columns {stored}, not {rows.columns}")
-        return rows.select(*map(quoted, stored))
+        stored = self.spark.table(self.identifier(name)).schema
+        if sorted(stored.names) != sorted(rows.columns):
+            raise ValueError(f"Table {name} has the columns {stored.names}, not {rows.columns}")
+        return rows.to(stored)

@@ -111,6 +111,9 @@ _FAULTS = {
             (7, "line_text || ','"),
             (11, "' '"),
             (13, "repeat(',', 14)"),
+            (19, "repeat(',', 14) || '12f'"),
+            (23, "',,99999999999999999999' || repeat(',', 12)"),
+            (29, "',,+7' || repeat(',', 12) || '-.5e1'"),
             (17, """'#1,"",1,2,,"a""b"," \\,",,,,,,,,'"""),
         )
     ],

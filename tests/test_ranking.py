@@ -50,7 +50,7 @@ def test_descriptions_match_pandas(spark, numbers):
 
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
-    lookup = rows.groupBy("key").count().withColumn("double", F.col("key") * 2).hint("merge")
+    lookup = rows.groupBy("key").count().withColumn("double", F.col("key") * 2)
     joined = salted_join(rows, lookup, ["key"], "count", rows_per_task=100)
     found = to_pandas(joined.withColumn("task", F.spark_partition_id()))
     assert sorted(found.id) == list(range(9000))
