@@ -14,7 +14,7 @@ from spendcast.functions.names import named
 from spendcast.models.encoding import numeric_cells
 from spendcast.models.training import Model
 from spendcast.operators.distributions import describe
-from spendcast.operators.frames import spread_if_small
+from spendcast.operators.frames import shuffle_partitions
 
 # Rows swap values within random groups of about this size.
 SHUFFLE_GROUP_ROWS = 1000
@@ -83,7 +83,8 @@ def what_if_curves(
         name: F.when(point["feature"] == name, point["feature_value"]).otherwise(named(name))
         for name in columns
     }
-    variants = spread_if_small(rows).withColumn(
+    # Each row is scored once per point, which is worth a shuffle to spread evenly.
+    variants = rows.repartition(shuffle_partitions(rows.sparkSession), *WINDOW_KEY).withColumn(
         "_point", F.explode(F.array(*points).cast(point_type))
     )
     return (

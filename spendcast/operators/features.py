@@ -1,19 +1,20 @@
 """Which features a log's columns give, and the aggregates that compute them.
 
 Training and scoring tables are built from the same ``FeatureSet``, so they cannot drift apart.
-The default features derive from five statistics that can be computed per day and merged later.
+Features derive, where they can, from statistics that are computed per day and merged later.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from spendcast.functions.names import named
-from spendcast.functions.numbers import nan_as_null, spread_of
+from spendcast.functions.numbers import nan_as_null
 from spendcast.functions.text import joined_in_order
 from spendcast.operators.transactions import DAY, ROWS
 from spendcast.settings import Settings
@@ -23,7 +24,6 @@ logger = logging.getLogger(__name__)
 FIRST_SEEN = "_first_seen"
 LAST_SEEN = "_last_seen"
 ROLE_TYPES = {"numeric": NumericType, "boolean": BooleanType, "text": StringType}
-_SPREADS = ("std", "stddev", "stddev_pop", "stddev_samp", "var_pop", "var_samp", "variance")
 _PLAIN_TYPES = {"decimal": "double", "float": "double", "byte": "long", "short": "long", "integer": "long"}
 
 Aggregate = Callable[[str], Column]
@@ -47,6 +47,27 @@ class Transform:
     finish: Callable[..., Column] = lambda statistic: statistic
 
 
+def _moments(count: Column, mean: Column, squares: Column) -> Column:
+    """How many numbers there are, their mean, and their summed squared distance from it."""
+    return F.struct(count.cast("double").alias("count"), mean.alias("mean"), squares.alias("squares"))
+
+
+def _moments_of_rows(column: str) -> Column:
+    number, count = F.col(column).cast("double"), F.count(column)
+    return F.when(count > 0, _moments(count, F.avg(number), F.var_pop(number) * count))
+
+
+def _pooled_moments(parts: Column) -> Column:
+    """The update of Chan, Golub and LeVeque (1979), which never subtracts two large sums."""
+
+    def pool(seen: Column, part: Column) -> Column:
+        count, gap = seen["count"] + part["count"], part["mean"] - seen["mean"]
+        shift = gap * (part["count"] / count)
+        return _moments(count, seen["mean"] + shift, seen["squares"] + part["squares"] + gap * shift * seen["count"])
+
+    return F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), pool)
+
+
 COUNT = Statistic("count", F.count, F.sum)
 SUM = Statistic("sum", F.sum, F.sum)
 MIN = Statistic("min", F.min, F.min)
@@ -54,6 +75,19 @@ MAX = Statistic("max", F.max, F.max)
 VALUES = Statistic(
     "values", F.collect_set, F.collect_list, lambda sets: F.array_distinct(F.flatten(sets))
 )
+MOMENTS = Statistic("moments", _moments_of_rows, F.collect_list, _pooled_moments)
+
+
+def _spread(lost_degrees: int, power: float) -> Transform:
+    """A variance, or its root, that is exactly 0 for equal values."""
+
+    def finish(moments: Column, lowest: Column, highest: Column) -> Column:
+        squares = F.when(lowest == highest, 0.0).otherwise(moments["squares"])
+        degrees = moments["count"] - lost_degrees
+        return F.when(degrees > 0, (squares / degrees) ** power)
+
+    return Transform((MOMENTS, MIN, MAX), finish)
+
 
 NUMERIC_TRANSFORMS = {
     "avg": Transform((SUM, COUNT), lambda total, count: F.try_divide(total.cast("double"), count)),
@@ -61,6 +95,10 @@ NUMERIC_TRANSFORMS = {
     "min": Transform((MIN,)),
     "sum": Transform((SUM,)),
     "count": Transform((COUNT,)),
+    "var_pop": _spread(0, 1.0),
+    "stddev_pop": _spread(0, 0.5),
+    **dict.fromkeys(("variance", "var_samp"), _spread(1, 1.0)),
+    **dict.fromkeys(("std", "stddev", "stddev_samp"), _spread(1, 0.5)),
 }
 TEXT_TRANSFORMS = {
     "n_distinct": Transform((VALUES,), lambda values: F.size(values).cast("long")),
@@ -95,15 +133,8 @@ def detect_column_roles(schema: StructType, settings: Settings) -> dict[str, lis
 
 
 def _numeric_transform(name: str) -> Transform:
-    """A default transform, or else whichever aggregate Spark knows by that name."""
-    if name in NUMERIC_TRANSFORMS:
-        return NUMERIC_TRANSFORMS[name]
-
-    def of_rows(column: str) -> Column:
-        result = F.call_function(name, column)
-        return spread_of(F.col(column), result) if name in _SPREADS else result
-
-    return Transform((Statistic(name, of_rows),))
+    """A mergeable transform, or else whichever aggregate Spark knows by that name."""
+    return NUMERIC_TRANSFORMS.get(name) or Transform((Statistic(name, partial(F.call_function, name)),))
 
 
 def _text_transform(name: str) -> Transform:

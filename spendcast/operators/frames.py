@@ -14,10 +14,6 @@ from pyspark.sql.types import StructType
 from spendcast.functions.names import named
 from spendcast.functions.numbers import round_half_even
 
-# Up to this size, Spark reads a table with a single task.
-SMALL_INPUT_BYTES = 4 * 1024 * 1024
-SMALL_INPUT_TASKS = 8
-
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
@@ -58,14 +54,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before any are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out evenly ahead of costly work; leave any other as it is.
-
-    A table of a few megabytes is read by one task, which would then do all the work up to the first
-    shuffle while the other cores wait. Larger inputs are spread by their scan.
-    """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(min(SMALL_INPUT_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

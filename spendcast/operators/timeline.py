@@ -40,7 +40,7 @@ def _smallest_units(rows: DataFrame) -> dict[str, float]:
     """For each money column, how many of its smallest units make one.
 
     A frame adds each day many times over. Whole numbers of cents add exactly as doubles, and
-    several times faster than wide decimals do.
+    faster than wide decimals do.
     """
     return {
         field.name: 10.0**field.dataType.scale

@@ -34,4 +34,5 @@ def unique_name(label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that retries and reuse see the same rows."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Under their old identities, the columns could not be told from their sources in a later join.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -20,7 +20,7 @@ from spendcast.columns import (
 from spendcast.functions.numbers import exceeds, zero_if_missing
 from spendcast.operators.backtest import with_period_spend
 from spendcast.operators.feature_tables import lay_out
-from spendcast.operators.features import FeatureSet
+from spendcast.operators.features import NUMERIC_TRANSFORMS, FeatureSet
 from spendcast.operators.timeline import AGE, first_days, opening_days
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -97,7 +97,7 @@ def follow_scoring_features(
     """
     features = FeatureSet(log.schema, settings)
     if features.of_rows(mergeable=False):
-        raise ValueError("Streamed features can use only avg, max, min, sum and count")
+        raise ValueError(f"Streamed features can use only these aggregates: {list(NUMERIC_TRANSFORMS)}")
 
     def condensed(days: DataFrame) -> DataFrame:
         lookback = DayRange.of(days, F.col(DAY)).final_days(settings.days_lookback)

@@ -34,11 +34,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_slices(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes session settings until the end of the test."""
+    before: dict[str, str] = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_slices(configure: Callable[[str, str], None]) -> None:
     """Keep small shuffles spread over all their tasks, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")

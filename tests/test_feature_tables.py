@@ -163,6 +163,15 @@ def test_money_is_summed_exactly_and_undated_customers_get_labels(frame):
     assert_rows(found, [("1", 1.0, 0), ("2", 0.0, 0)], tolerance=0)
 
 
+def test_deviations_keep_their_precision_far_from_zero(frame):
+    values = {"wide": [1e9 + 0.25, 1e9 + 0.5, 1e9 + 1.5], "flat": [0.1] * 3, "single": [None, None, 2.0]}
+    rows = [(who, day(f"01-0{n}"), x) for who, each in values.items() for n, x in enumerate([*each, 0.0], start=1)]
+    settings = Settings(days_lookback=2, days_lookahead=1, numeric_transforms=("stddev",))
+    table = feature_table(frame(rows, "customer_id string, date date, value double"), settings, "train_rolling")
+    expected = [("wide", statistics.stdev(values["wide"])), ("flat", 0.0), ("single", None)]
+    assert_rows(table.select("customer_id", "stddev_value"), expected, tolerance=1e-14)
+
+
 def test_roles_follow_types_and_names_may_hold_anything(frame):
     schema = "who int, `paid on` string, `net.amount` float, customer_id boolean, tags array<int>, note string"
     log = frame([(1, "2024-01-01", 2.5, True, [1], "x")], schema)

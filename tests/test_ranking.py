@@ -64,3 +64,11 @@ def test_only_a_lookup_within_the_limit_is_marked_for_broadcast(spark, limit, is
     checked = broadcast_if_small(lookup, limit)
     assert (checked is not lookup) == is_broadcast
     assert checked.count() == 10
+
+
+def test_ranked_rows_can_be_joined_back_to_their_source(spark, numbers, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = as_frame(spark, numbers)
+    sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
+    joined = sizes.join(describe(rows, ["group"], "value", QUARTILES), "group").collect()
+    assert [row["size"] == row["count"] for row in joined] == [True] * 3
