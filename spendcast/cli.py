@@ -193,9 +193,9 @@ def build_first_orders(run: Run) -> DataFrame:
     return retail.first_order_training_table(run.source, run.regions, run.warehouse).table
 
 
-@_command(INPUT, SETTINGS, ARRIVAL, _argument("--since", "when the table was built", required=True))
+@_command(INPUT, SETTINGS, ARRIVAL, _argument("--since", "when the last refresh ran", required=True))
 def refresh(run: Run) -> DataFrame:
-    """Merge new and late transactions into the stored daily training table."""
+    """Build a daily training table, or merge new and late transactions into it."""
     arrived = run.source.where(named(run.options.arrival_column) >= run.options.since)
     return maintenance.refresh_training_table(run.source, arrived, run.settings, run.warehouse)
 

@@ -1,6 +1,7 @@
 """A transaction log seen through its three roles: who bought, on which day, for how much."""
 
-from collections.abc import Sequence
+from calendar import monthrange
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -41,6 +42,17 @@ class DayRange:
         """The range between two calendar dates."""
         return cls((first - _EPOCH).days, (last - _EPOCH).days)
 
+    @classmethod
+    def around(cls, ranges: Iterable[Self]) -> Self:
+        """The shortest range that holds all days of the given ones."""
+        filled = [each for each in ranges if len(each)]
+        if not filled:
+            return cls(0, -1)
+        return cls(min(each.first for each in filled), max(each.last for each in filled))
+
+    def __and__(self, other: Self) -> Self:
+        return type(self)(max(self.first, other.first), min(self.last, other.last))
+
     def __len__(self) -> int:
         return max(0, self.last - self.first + 1)
 
@@ -68,8 +80,13 @@ class DayRange:
         return type(self)(self.first + head, self.last - tail)
 
     def padded(self, head: int, tail: int) -> Self:
-        """The range with ``head`` more days before it and ``tail`` more after it."""
-        return self.trimmed(-head, -tail)
+        """The range with ``head`` more days before it and ``tail`` more after it. Empty stays empty."""
+        return self.trimmed(-head, -tail) if len(self) else self
+
+    def whole_months(self) -> Self:
+        """The range widened to the start of its first month and the end of its last."""
+        first, last = _EPOCH + timedelta(days=self.first), self.last_date
+        return self.padded(first.day - 1, monthrange(last.year, last.month)[1] - last.day)
 
     def outside(self, other: Self) -> list[Self]:
         """The parts of the range that lie before and after ``other``."""

@@ -19,6 +19,9 @@ from spendcast.settings import Settings
 from spendcast.sources.scratch import checkpointed
 from spendcast.sources.warehouse import Warehouse
 
+ADDED, CHANGED, SAME = "added", "changed", "same"
+WINDOW_MONTH = "window_month"
+_REFRESH = "refresh"
 # Figures that agree to this many decimals count as unchanged.
 _COMPARED_DECIMALS = 6
 
@@ -37,47 +40,69 @@ def _figures(table: DataFrame) -> Column:
 
 def _with_status(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     before = F.col("_before")
-    status = F.when(before.isNull(), "added").when(before == _figures(fresh), "same")
+    status = F.when(before.isNull(), ADDED).when(before == _figures(fresh), SAME)
     # Daily rows compress so well that their size on disk would tempt Spark to broadcast them.
     earlier = stored.select(*WINDOW_KEY, _figures(stored).alias("_before")).hint("merge")
     return (
         fresh.join(earlier, list(WINDOW_KEY), "left")
-        .withColumn(ROW_STATUS, status.otherwise("changed"))
+        .withColumn(ROW_STATUS, status.otherwise(CHANGED))
         .drop("_before")
     )
 
 
-def refresh_training_table(
-    log: DataFrame, arrived: DataFrame, settings: Settings, warehouse: Warehouse
-) -> DataFrame:
-    """Bring the stored rolling training table up to date with a log that has grown.
-
-    ``arrived`` are the rows of ``log`` that came after the table was built. New calendar days are
-    built for everyone. The stored days are built again only for customers with an arrived row that
-    those windows can see; all other stored rows are carried over. ``row_status`` marks each row as
-    added, changed or the same.
-    """
-    if settings.max_windows_per_customer:
-        raise ValueError("A table of sampled windows cannot be refreshed; build it again")
-    stored = warehouse.read(tables.TRAINING).drop(ROW_STATUS)
-    calendar = training_calendar(history_of(log, settings), settings)
+def _merged_months(
+    log: DataFrame, arrived: DataFrame, stored: DataFrame, settings: Settings, calendar: DayRange
+) -> tuple[DataFrame, DayRange]:
+    """The new content of the months that arrived rows or new calendar days reach, and those months."""
     covered = DayRange.of(stored, F.col(WINDOW_DATE))
-
+    new_days = calendar.outside(covered)
+    reach = covered
     if not settings.trigger_date_column:
-        seen = covered.padded(settings.days_lookback, settings.days_lookahead)
-        arrived = arrived.where(seen.holds(day_of(arrived, settings.date_column)))
+        day = day_of(arrived, settings.date_column)
+        arrived = arrived.where(covered.padded(settings.days_lookback, settings.days_lookahead).holds(day))
+        reach = DayRange.of(arrived, day).padded(settings.days_lookahead, settings.days_lookback)
+    months = DayRange.around([reach, *new_days]).whole_months()
+    stored = stored.where(months.holds(F.col(WINDOW_MONTH))).drop(WINDOW_MONTH)
+
     customer = named(settings.customer_id_column)
     affected = checkpointed(arrived.select(customer).dropna().distinct())
     affected_ids = affected.select(customer.cast("string").alias(CUSTOMER_ID))
-
-    rebuilt = training_rows_on(log, settings, covered, customers=affected)
+    rebuilt = training_rows_on(log, settings, covered & months, customers=affected)
     parts = [
         _with_status(rebuilt, stored.join(affected_ids, CUSTOMER_ID, "left_semi")),
-        stored.join(affected_ids, CUSTOMER_ID, "left_anti").withColumn(ROW_STATUS, F.lit("same")),
+        stored.join(affected_ids, CUSTOMER_ID, "left_anti").withColumn(ROW_STATUS, F.lit(SAME)),
+        *(training_rows_on(log, settings, days).withColumn(ROW_STATUS, F.lit(ADDED)) for days in new_days),
     ]
-    for new_days in calendar.outside(covered):
-        parts.append(training_rows_on(log, settings, new_days).withColumn(ROW_STATUS, F.lit("added")))
-    return warehouse.replace(tables.TRAINING, stacked(parts))
+    return stacked(parts), months
+
+
+def refresh_training_table(log: DataFrame, arrived: DataFrame, settings: Settings, warehouse: Warehouse) -> DataFrame:
+    """Bring a rolling training table up to date with a log that has grown; the first call builds it.
+
+    ``arrived`` are the rows of ``log`` that came since the last call. The table is stored by month,
+    and only the months that these rows can reach are written again. Within them, new days are built
+    for everyone, stored days only for the customers concerned, and the other rows are carried over.
+    After a refresh that was cut short, the next one trusts no stored row.
+
+    Returns the whole table, with ``row_status`` saying which rows this call added or changed.
+    """
+    if settings.max_windows_per_customer:
+        raise ValueError("A table of sampled windows cannot be refreshed; build it again")
+    table = tables.REFRESHED_TRAINING
+    calendar = rewritten = training_calendar(history_of(log, settings), settings)
+    if not warehouse.exists(table):
+        rows = training_rows_on(log, settings, calendar).withColumn(ROW_STATUS, F.lit(ADDED))
+    else:
+        stored = warehouse.read(table).drop(ROW_STATUS)
+        if warehouse.is_finished(table, _REFRESH):
+            rows, rewritten = _merged_months(log, arrived, stored, settings, calendar)
+        else:
+            rows = _with_status(training_rows_on(log, settings, calendar), stored.drop(WINDOW_MONTH))
+        warehouse.mark_unfinished(table, _REFRESH)
+    warehouse.replace_partitions(table, rows.withColumn(WINDOW_MONTH, F.trunc(WINDOW_DATE, "month")), WINDOW_MONTH)
+    warehouse.mark_finished(table, _REFRESH)
+    status = F.when(rewritten.holds(F.col(WINDOW_DATE)), F.col(ROW_STATUS)).otherwise(SAME)
+    return warehouse.read(table).withColumn(ROW_STATUS, status).drop(WINDOW_MONTH)
 
 
 def month_ends(year: int) -> list[date]:

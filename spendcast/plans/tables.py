@@ -9,6 +9,7 @@ SYNTHETIC_TRANSACTIONS = "synthetic_transactions"
 
 DATA_SUMMARY = "data_summary"
 TRAINING = "training_table"
+REFRESHED_TRAINING = "refreshed_training_table"
 SCORING = "scoring_table"
 SCORING_HISTORY = "scoring_history"
 

@@ -182,8 +182,8 @@ def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     log, warehouse = _log(spark, data_dir), Warehouse.scratch(spark)
     left_out = (*WINDOW_BOUNDS, FUTURE_CLASS, SPLIT, DAYS_SINCE_LAST, DAYS_SINCE_FIRST)
     settings = replace(SPEND_ONLY, exclude_columns=left_out)
-    build_feature_table(log.where(loaded_before_2025()), settings, warehouse, "train_rolling")
-    arrived = log.where(~loaded_before_2025())
+    initial, arrived = log.where(loaded_before_2025()), log.where(~loaded_before_2025())
+    maintenance.refresh_training_table(initial, initial, settings, warehouse)
     table = maintenance.refresh_training_table(log, arrived, settings, warehouse)
     return table.select(*WINDOW_KEY, COUNT_TRANSACTIONS, "sum_value", FUTURE_VALUE, ROW_STATUS)
 

@@ -132,11 +132,15 @@ class Warehouse:
             untouched = self.read(name).join(rows, list(keys), "left_anti")
             return self.replace(name, rows.unionByName(untouched))
 
-    def mark_finished(self, name: str, run: str, version: str = "") -> None:
+    def mark_finished(self, name: str, run: str, version: str = "1") -> None:
         """Note that ``run`` wrote all its rows. The note lies in the table and goes with it."""
         files.write_text(self.spark, self._run_mark(name, run), version)
 
-    def is_finished(self, name: str, run: str, version: str = "") -> bool:
+    def mark_unfinished(self, name: str, run: str) -> None:
+        """Withdraw the note that ``run`` has finished, before it writes again."""
+        files.write_text(self.spark, self._run_mark(name, run), "")
+
+    def is_finished(self, name: str, run: str, version: str = "1") -> bool:
         """Whether ``run`` was marked as finished, last with this ``version``."""
         mark = self._run_mark(name, run)
         is_marked = files.exists(self.spark, mark) and self.exists(name)

@@ -1,12 +1,16 @@
 """The command line, from invented transactions to logged predictions."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from spendcast import cli
+from spendcast.models.tuning import TuningSettings
 from spendcast.plans import tables
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 @pytest.fixture
 def run(warehouse):
@@ -26,6 +30,34 @@ def test_from_a_log_to_daily_predictions(run, warehouse, tmp_path):
     assert not warehouse.exists(tables.PREDICTIONS)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("load-transactions {data}/transaction_log.parquet --settings {examples}/shop.yaml", tables.TRANSACTIONS),
+        ("flatten-events {data}/web_events.parquet --spec {examples}/events.yaml", tables.WEB_TRANSACTIONS),
+        ("prepare-orders {data}/retail_orders.parquet --regions {regions}", tables.ORDERS),
+        ("load-predictions {data}/service_predictions.parquet", tables.CURRENT_PREDICTIONS),
+        ("backfill {data}/transaction_log.parquet 2024-05-31 --settings {examples}/shop.yaml", tables.SCORING_HISTORY),
+        ("stream-events {data}/web_events.parquet", "streamed_web_transactions"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_commands_store_their_tables_with_the_example_settings(run, warehouse, folders, tmp_path, line, table):
+    pytest.importorskip("yaml")
+    regions = tmp_path / "regions.json"
+    regions.write_text(json.dumps({"75": {"code": "R1"}}))
+    places = {"data": folders["small"], "examples": EXAMPLES, "regions": regions}
+    assert run(*(word.format(**places) for word in line.split())) == 0
+    assert not warehouse.read(table).isEmpty()
+
+
+def test_the_example_search_is_the_full_one(spark):
+    pytest.importorskip("yaml")
+    search = TuningSettings.load(spark, str(EXAMPLES / "search.yaml"))
+    assert (search.n_trials, search.timeout, search.random_state, search.trees) == (50, 3600, 42, (100, 1000))
+
+
 def test_a_mistake_gets_one_line_and_a_failing_status(run, capsys):
     assert run("show", "missing") == 1
     assert capsys.readouterr().err.startswith("spendcast show: LookupError: There is no table missing")

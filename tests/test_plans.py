@@ -49,7 +49,7 @@ def test_no_plan_crosses_tables_or_calls_python(spark, folders, table, plan_of):
     log = table("transaction_log")
     for rows in (
         feature_tables.label_table(log, SHOP),
-        feature_tables.rolling_training_table(log, replace(LEADS, numeric_transforms=("stddev",))),
+        feature_tables.rolling_training_table(log, replace(LEADS, numeric_transforms=("skewness",))),
         checks.future_purchase_dates(log, SHOP),
         backtest.prediction_errors(service_predictions(spark, folders["small"]), log, SHOP),
         prepare_orders(table("retail_orders"), table("department_regions")),
