@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -21,6 +22,8 @@ FEATURES = "_features"
 # A text column whose categories pass either limit is hashed into a fixed number of indicators.
 MAX_CATEGORIES = 4096
 MAX_CATEGORY_BYTES = 4 * 1024 * 1024
+# Trees keep a bin for every row and indicator, however sparse, so they get a lower limit.
+MAX_TREE_CATEGORIES = 64
 
 
 class Scale(NamedTuple):
@@ -230,15 +233,18 @@ class Encoding:
         slot = F.pmod(F.xxhash64(named(column)), F.lit(self.hashed[column]))
         return F.concat(F.lit(f"{column}#"), slot.cast("string"))
 
-    def transform(self, table: DataFrame) -> DataFrame:
-        """Add the feature vector. Unseen categories switch no indicator on."""
-        parts = {
+    @cached_property
+    def _scaled_numbers(self) -> dict[str, Column]:
+        return {
             f"_scaled{index}": scale.apply(named(name))
             for index, (name, scale) in enumerate(self.scales.items())
         }
-        inputs = list(parts)
-        encoded = table.withColumns(parts)
-        if vocabulary := self.names[len(parts) :]:
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        """Add the feature vector. Unseen categories switch no indicator on."""
+        inputs = list(self._scaled_numbers)
+        encoded = table.withColumns(self._scaled_numbers)
+        if vocabulary := self.names[len(inputs) :]:
             switched_on = F.array(*map(self.indicator_of, self.indicators))
             lookup = CountVectorizerModel.from_vocabulary(vocabulary, "_names", "_indicators")
             encoded = lookup.transform(encoded.withColumn("_names", switched_on))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from spendcast.columns import COUNT_TRANSACTIONS, DAYS_SINCE_LAST, WINDOW_KEY
 from spendcast.functions.names import named
-from spendcast.models.encoding import FEATURES, Encoding
-from spendcast.models.families import DEFAULT_SEED, Candidate
+from spendcast.models.encoding import FEATURES, MAX_TREE_CATEGORIES, Encoding
+from spendcast.models.families import DEFAULT_SEED, TREE_FAMILIES, Candidate
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Report, Task
 from spendcast.sources.scratch import checkpointed
 
@@ -90,6 +90,11 @@ class TrainingSet:
         placed = train.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
         return cls(task, encoding, checkpointed(labelled_vectors(placed, task, encoding)), row_count)
 
+    @classmethod
+    def for_trees(cls, train: DataFrame, task: Task) -> Self:
+        """Encode the given rows narrowly enough for forests and boosted trees."""
+        return cls.of(train, task, Encoding.fit(train, max_categories=MAX_TREE_CATEGORIES))
+
     def keeping(self, names: Collection[str]) -> Self:
         """The same rows with only the named encoded features."""
         wanted = set(names)
@@ -108,6 +113,12 @@ class TrainingSet:
         return Model(self.task, self.encoding, _fit(estimator, self.vectors), type(estimator).__name__)
 
 
+def fit_model(train: DataFrame, task: Task, candidate: Candidate) -> Model:
+    """Encode the training rows as suits one model, and fit it."""
+    encoded = TrainingSet.for_trees if candidate.family in TREE_FAMILIES else TrainingSet.of
+    return encoded(train, task).fit(candidate)
+
+
 def recency_frequency_value_model(train: DataFrame, value_column: str = "value") -> Model:
     """The classic small model: least squares on recency, frequency and past spend."""
     encoding = Encoding.unscaled([DAYS_SINCE_LAST, COUNT_TRANSACTIONS, f"sum_{value_column}"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendcast.columns import RETURN_PROBABILITY, TRAIN, VALIDATE
 from spendcast.models.families import Candidate
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION
-from spendcast.models.training import Model, TrainingSet
+from spendcast.models.training import Model, fit_model
 from spendcast.operators.concurrency import together
 from spendcast.operators.frames import small_frame
 from spendcast.operators.training_rows import rows_of
@@ -35,8 +35,8 @@ class TwoStageModel:
         everyone, returning = rows_of(table, TRAIN), rows_of(table, TRAIN, only_returning=True)
         stages = together(
             table.sparkSession,
-            lambda: TrainingSet.of(everyone, CLASSIFICATION).fit(returns),
-            lambda: TrainingSet.of(returning, REGRESSION).fit(value),
+            lambda: fit_model(everyone, CLASSIFICATION, returns),
+            lambda: fit_model(returning, REGRESSION, value),
         )
         return cls(*stages)
 

@@ -65,7 +65,7 @@ def _pooled_moments(parts: Column) -> Column:
         shift = gap * (part["count"] / count)
         return _moments(count, seen["mean"] + shift, seen["squares"] + part["squares"] + gap * shift * seen["count"])
 
-    return F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), pool)
+    return F.when(F.size(parts) > 0, F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), pool))
 
 
 COUNT = Statistic("count", F.count, F.sum)

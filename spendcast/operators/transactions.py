@@ -118,8 +118,7 @@ def history_of(log: DataFrame, settings: Settings) -> DayRange:
 
 def bind_roles(log: DataFrame, settings: Settings) -> DataFrame:
     """Every row of the log, with its role columns as ``customer_id`` (text), ``date``, ``value``."""
-    roles = (settings.customer_id_column, settings.date_column, settings.value_column)
-    others = [name for name in log.columns if name not in roles]
+    others = [name for name in log.columns if name not in settings.role_columns]
     clashes = {CUSTOMER_ID, "date", "value"}.intersection(others)
     if clashes:
         raise ValueError(f"Columns {sorted(clashes)} have a role's name but not its role")

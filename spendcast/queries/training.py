@@ -19,7 +19,7 @@ from spendcast.models import insights, least_squares
 from spendcast.models.families import L1_SHARES, Candidate
 from spendcast.models.penalty_grid import Penalty, penalty_search
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
-from spendcast.models.training import Model, TrainingSet
+from spendcast.models.training import Model, TrainingSet, fit_model
 from spendcast.models.tuning import TuningSettings
 from spendcast.operators.class_metrics import DECISION_THRESHOLD
 from spendcast.operators.concurrency import run_concurrently
@@ -53,7 +53,7 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(table: DataFrame, task: Task, candidate: Candidate) -> Model:
-    return TrainingSet.of(rows_of(table, TRAIN), task).fit(candidate)
+    return fit_model(rows_of(table, TRAIN), task, candidate)
 
 
 def _scored(model: Model, table: DataFrame, split: str = VALIDATE) -> DataFrame:
@@ -67,7 +67,7 @@ def _with_class(scored: DataFrame) -> DataFrame:
 
 
 def _scored_by_presets(table: DataFrame, task: Task, presets: Mapping[str, Candidate]) -> DataFrame:
-    rows = TrainingSet.of(rows_of(table, TRAIN), task)
+    rows = TrainingSet.for_trees(rows_of(table, TRAIN), task)
 
     def score(preset: str) -> DataFrame:
         return _scored(rows.fit(presets[preset]), table).select(F.lit(preset).alias("preset"), "*")

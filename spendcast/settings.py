@@ -93,3 +93,8 @@ class Settings(StoredSettings):
             raise ValueError("max_windows_per_customer must be at least 1")
         if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", self.holdout_month):
             raise ValueError("holdout_month must have the form yyyy-MM")
+
+    @property
+    def role_columns(self) -> tuple[str, str, str]:
+        """The names of the customer, date and value columns."""
+        return self.customer_id_column, self.date_column, self.value_column

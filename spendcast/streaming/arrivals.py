@@ -52,5 +52,8 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat."""
+    """Hand each batch of new or changed rows to ``apply``, which must be safe to repeat.
+
+    What ``apply`` selects does not reach the scan, so ``rows`` should hold only the columns it needs.
+    """
     return _writer(rows, warehouse, table, interval).outputMode("update").foreachBatch(apply).start()

@@ -17,6 +17,7 @@ from spendcast.columns import (
     FUTURE_VALUE,
     WINDOW_DATE,
 )
+from spendcast.functions.names import named
 from spendcast.functions.numbers import exceeds, zero_if_missing
 from spendcast.operators.backtest import with_period_spend
 from spendcast.operators.feature_tables import lay_out
@@ -68,7 +69,7 @@ def follow_new_customers(
     ledger = Ledger(warehouse, f"{NEW_CUSTOMERS}_ledger", condensed, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        recorded = ledger.add(customer_days(purchases(batch, settings)), batch_id)
+        recorded = ledger.add(customer_days(batch), batch_id)
         days = merged(of_touched_customers(recorded, batch_id))
         rows = first_days(days, settings.days_lookahead).select(
             F.col(CUSTOMER).cast("string").alias(CUSTOMER_ID),
@@ -80,7 +81,7 @@ def follow_new_customers(
         )
         warehouse.upsert(NEW_CUSTOMERS, rows, [CUSTOMER_ID])
 
-    return for_each_batch(log, warehouse, NEW_CUSTOMERS, apply, interval)
+    return for_each_batch(purchases(log, settings), warehouse, NEW_CUSTOMERS, apply, interval)
 
 
 def follow_scoring_features(
@@ -106,9 +107,7 @@ def follow_scoring_features(
     ledger = Ledger(warehouse, f"{CURRENT_FEATURES}_ledger", condensed, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Rows without a customer stay in the ledger, because they too can move the last day.
-        dated = role_rows(batch, settings, features.inputs).where(F.isnotnull(DAY))
-        recorded = ledger.add(dated.groupBy(CUSTOMER, DAY).agg(*features.of_rows()), batch_id)
+        recorded = ledger.add(batch.groupBy(CUSTOMER, DAY).agg(*features.of_rows()), batch_id)
         history = DayRange.of(recorded, F.col(DAY))
         earlier = DayRange.of(recorded.where(F.col(BATCH_ID) < batch_id), F.col(DAY))
         lookback = history.final_days(settings.days_lookback)
@@ -124,7 +123,9 @@ def follow_scoring_features(
         else:
             warehouse.replace(CURRENT_FEATURES, feature_rows(visible))
 
-    return for_each_batch(log, warehouse, CURRENT_FEATURES, apply, interval)
+    # Rows without a customer stay in the ledger, because they too can move the last day.
+    dated = role_rows(log, settings, features.inputs).where(F.isnotnull(DAY))
+    return for_each_batch(dated, warehouse, CURRENT_FEATURES, apply, interval)
 
 
 def follow_realized_value(
@@ -145,7 +146,8 @@ def follow_realized_value(
         spend = with_period_spend(predictions, batch, settings)
         accumulate(warehouse, REALIZED_VALUE, spend, predictions.columns, merges, batch_id)
 
-    return for_each_batch(log, warehouse, REALIZED_VALUE, apply, interval)
+    roles = log.select(*map(named, settings.role_columns))
+    return for_each_batch(roles, warehouse, REALIZED_VALUE, apply, interval)
 
 
 def read_realized_value(warehouse: Warehouse) -> DataFrame:

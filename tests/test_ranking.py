@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spendcast.operators.distributions import QUARTILES, describe
@@ -72,3 +73,17 @@ def test_ranked_rows_can_be_joined_back_to_their_source(spark, numbers, configur
     sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
     joined = sizes.join(describe(rows, ["group"], "value", QUARTILES), "group").collect()
     assert [row["size"] == row["count"] for row in joined] == [True] * 3
+
+
+def test_positions_survive_the_loss_of_every_task_once(spark):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_on_the_first_attempt, rows.schema)
+
+    ranked = with_position(unreliable(spark.range(0, 5000, 1, 2)), [], [F.desc("id")])
+    expected = [(key, 5000 - key, 5000) for key in range(5000)]
+    assert_rows(unreliable(ranked.select("id", "position", "group_size")), expected)
