@@ -30,10 +30,12 @@ def permutation_importance(model: Model, held_out: DataFrame) -> DataFrame:
     columns = list(dict.fromkeys(model.encoding.sources.values()))
     groups = max(1, math.ceil(held_out.count() / SHUFFLE_GROUP_ROWS))
     lot = F.xxhash64(*WINDOW_KEY)
-    ring = Window.partitionBy(F.pmod(lot, F.lit(groups))).orderBy(lot, *WINDOW_KEY)
+    ring = Window.partitionBy("_group").orderBy(lot, *WINDOW_KEY)
     own = F.struct(*map(named, columns))
+    # A fixed number of tasks, because each row is about to be scored once per column.
+    grouped = held_out.withColumn("_group", F.pmod(lot, F.lit(groups)))
     variants = (
-        model.predict(held_out, "_unshuffled")
+        model.predict(grouped.repartition(shuffle_partitions(held_out.sparkSession), "_group"), "_unshuffled")
         .withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
         .withColumn("_feature", F.explode(F.lit(columns)))
     )

@@ -1,7 +1,7 @@
-"""Penalised logistic models for a whole grid of settings, fitted to their exact optimum.
+"""Penalised logistic models fitted to their exact optimum, for one setting or a whole grid.
 
-With an L1 penalty and related features, MLlib's quasi-Newton solver needs hundreds of passes over
-the rows for each setting. Newton's method needs about ten, and one pass serves every setting: the
+With related features, MLlib's quasi-Newton solver needs hundreds of passes over the rows to reach
+the optimum of each setting. Newton's method needs about ten, and one pass serves every setting: the
 tasks sum each one's loss, gradient and curvature, and only those sums are gathered. Curvature
 grows with the square of the number of features, so wide designs are left to MLlib.
 
@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.columns import TRAIN, VALIDATE
+from spendcast.columns import RETURN_PROBABILITY, TRAIN, VALIDATE
 from spendcast.models.encoding import FEATURES
 from spendcast.models.families import L1_SHARES, Candidate
 from spendcast.models.tasks import CLASSIFICATION
@@ -154,18 +154,33 @@ def _fit_by_mllib(training: TrainingSet, penalty: Penalty) -> np.ndarray:
     return np.append(model.fitted.intercept, model.fitted.coefficients.toArray())
 
 
+def optimal_weights(
+    training: TrainingSet, grid: Sequence[Penalty], max_newton_features: int = MAX_NEWTON_FEATURES
+) -> list[np.ndarray]:
+    """Per setting, the intercept followed by the weights of the encoded features."""
+    feature_count = len(training.encoding.names)
+    if feature_count > max_newton_features:
+        return [_fit_by_mllib(training, penalty) for penalty in grid]
+    with cached(_as_arrays(training.vectors)) as arrays:
+        return _fit_by_newton(arrays, feature_count + 1, grid)
+
+
+def with_optimal_probability(rows: DataFrame, train: DataFrame, penalty: Penalty) -> DataFrame:
+    """Add the probability of label 1 under the model that is optimal on ``train``."""
+    training = TrainingSet.of(train, CLASSIFICATION)
+    intercept, *slopes = optimal_weights(training, [penalty])[0].tolist()
+    terms = F.zip_with(vector_to_array(FEATURES), F.lit(slopes), lambda value, slope: value * slope)
+    margin = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    return training.encoding.transform(rows).withColumn(RETURN_PROBABILITY, 1 / (1 + F.exp(-margin))).drop(FEATURES)
+
+
 def penalty_search(
     table: DataFrame, grid: Sequence[Penalty], max_newton_features: int = MAX_NEWTON_FEATURES
 ) -> DataFrame:
     """Per setting, the minimum of its objective on TRAIN and its mean log loss on VALIDATE."""
     training = TrainingSet.of(rows_of(table, TRAIN), CLASSIFICATION)
-    feature_count = len(training.encoding.names)
-    with cached(_as_arrays(training.vectors)) as arrays:
-        if feature_count <= max_newton_features:
-            models = _fit_by_newton(arrays, feature_count + 1, grid)
-        else:
-            models = [_fit_by_mllib(training, penalty) for penalty in grid]
-        train_losses = _summed(arrays, models, derivatives=False)[:, 1]
+    models = optimal_weights(training, grid, max_newton_features)
+    train_losses = _summed(_as_arrays(training.vectors), models, derivatives=False)[:, 1]
     held_out = labelled_vectors(rows_of(table, VALIDATE), CLASSIFICATION, training.encoding)
     validation = _summed(_as_arrays(held_out), models, derivatives=False)
     rows = [

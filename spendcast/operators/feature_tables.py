@@ -170,7 +170,7 @@ def training_rows_on(
     When windows are sampled, ``extra`` may also name the ``SAMPLE_COLUMNS``. They look into the
     future, so they are left out unless asked for.
     """
-    features = FeatureSet(log.schema, settings)
+    features = FeatureSet(log.schema, settings, for_merging=True)
     seen = calendar.padded(settings.days_lookback, settings.days_lookahead)
     rows = purchases(log, settings, features.inputs).where(seen.holds(F.col(DAY)))
     days = _day_statistics(rows, features.of_rows(mergeable=True))

@@ -104,6 +104,8 @@ TEXT_TRANSFORMS = {
     "n_distinct": Transform((VALUES,), lambda values: F.size(values).cast("long")),
     "unique_list": Transform((VALUES,), joined_in_order),
 }
+# Where no list is wanted and nothing is merged, texts are counted without being gathered.
+_COUNTED_IN_PLACE = {"n_distinct": Transform((Statistic("distinct", F.count_distinct),))}
 
 
 def detect_column_roles(schema: StructType, settings: Settings) -> dict[str, list[str]]:
@@ -147,10 +149,11 @@ class FeatureSet:
     """The features of one log: ``<transform>_<column>``, plus recency and frequency.
 
     Select ``inputs`` from the log, aggregate them with ``of_rows``, optionally merge such results
-    with ``of_parts``, and turn the statistics into features with ``finish``.
+    with ``of_parts``, and turn the statistics into features with ``finish``. Say ``for_merging``
+    if they will be merged.
     """
 
-    def __init__(self, schema: StructType, settings: Settings) -> None:
+    def __init__(self, schema: StructType, settings: Settings, for_merging: bool = False) -> None:
         self.inputs: list[Column] = []
         self._features: dict[str, Column] = {}
         self._statistics: dict[str, tuple[Statistic, str]] = {
@@ -163,6 +166,8 @@ class FeatureSet:
             names = settings.text_transforms if is_text else settings.numeric_transforms
             lookup = _text_transform if is_text else _numeric_transform
             transforms = {name.lower(): lookup(name.lower()) for name in names}
+            if transforms.keys() == _COUNTED_IN_PLACE.keys() and not for_merging:
+                transforms = _COUNTED_IN_PLACE
             for column in columns:
                 value = nan_as_null(named(column), schema[column].dataType)
                 if role != "numeric":

@@ -9,7 +9,7 @@ from spendcast.columns import COUNT_TRANSACTIONS, CUSTOMER_ID, WINDOW_DATE
 from spendcast.functions.names import named
 from spendcast.functions.numbers import floor_div
 from spendcast.operators.distributions import QUARTILES
-from spendcast.operators.frames import side_by_side
+from spendcast.operators.frames import shuffle_partitions, side_by_side
 from spendcast.operators.joins import broadcast_if_small, join_on_groups
 from spendcast.operators.scores import ACTUAL, BY_MODEL, PREDICTED, ScoreColumns
 from spendcast.operators.transactions import CUSTOMER, DAY, SPEND, history_of, purchases, role_rows
@@ -28,6 +28,11 @@ def _distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), LOG_REGISTERS)
 
 
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """Bound the number of quantile sketches, since one task must merge all those of a group."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def _quartiles(number: Column, prefix: str) -> list[Column]:
     found = F.percentile_approx(number.cast("double"), list(QUARTILES.values()), QUANTILE_ACCURACY)
     return [found[index].alias(f"{prefix}_{name}") for index, name in enumerate(QUARTILES)]
@@ -39,7 +44,7 @@ def approx_summary(log: DataFrame, settings: Settings) -> DataFrame:
     The customers are counted exactly, since their row counts have to be found anyway.
     """
     rows = role_rows(log, settings)
-    values = rows.agg(
+    values = _in_few_parts(rows).agg(
         F.count("*").alias("number_of_rows"),
         F.count_if(F.col(SPEND) > 0).alias("number_of_transactions"),
         *_quartiles(F.col(SPEND), settings.value_column),
@@ -117,7 +122,7 @@ def approx_thresholds(
     """Per group, an estimate of the prediction that opens each top tier, and exactly what it selects."""
     pairs = columns.pairs(scores)
     fractions = [1 - percent / 100 for percent in top_percents]
-    cuts = pairs.groupBy(*columns.groups).agg(
+    cuts = _in_few_parts(pairs).groupBy(*columns.groups).agg(
         F.percentile_approx(PREDICTED, fractions, QUANTILE_ACCURACY).alias("cuts")
     )
 
@@ -166,7 +171,7 @@ def _rank_grids(pairs: DataFrame, groups: Sequence[str], values: Sequence[str])
     """Per group and value, evenly spaced quantiles, and how many of them lie below each one."""
     last = 2**GRID_BITS - 1
     points = F.expr("array({})".format(", ".join(f"{point / last}D" for point in range(last + 1))))
-    grids = pairs.groupBy(*groups).agg(
+    grids = _in_few_parts(pairs).groupBy(*groups).agg(
         *(F.percentile_approx(value, points, QUANTILE_ACCURACY).alias(f"{value}_grid") for value in values)
     )
 

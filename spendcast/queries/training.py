@@ -17,7 +17,7 @@ from spendcast.columns import (
 )
 from spendcast.models import insights, least_squares
 from spendcast.models.families import L1_SHARES, Candidate
-from spendcast.models.penalty_grid import Penalty, penalty_search
+from spendcast.models.logistic import Penalty, penalty_search, with_optimal_probability
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
 from spendcast.models.training import Model, TrainingSet, fit_model
 from spendcast.models.tuning import TuningSettings
@@ -34,7 +34,6 @@ BOOSTING_PRESETS = {
     "depthwise": Candidate("boosted_depthwise"),
     "leafwise": Candidate("boosted_leafwise"),
 }
-CONVERGED_LOGISTIC = Candidate("logistic", {"max_iter": 1000, "tolerance": 1e-14})
 EXPLAINED_FOREST = Candidate("forest", {"trees": 40, "max_depth": 6})
 PENALTY_GRID = [Penalty(kind, strength) for kind in L1_SHARES for strength in (0.1, 1, 10)]
 # A short search with small ensembles. TuningSettings' defaults give the full one.
@@ -100,7 +99,8 @@ def feature_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation rows' probability of return, from a penalised logistic model."""
     table = _table(spark, data_dir)
-    return _scored(_fit(table, CLASSIFICATION, CONVERGED_LOGISTIC), table)
+    scored = with_optimal_probability(rows_of(table, VALIDATE), rows_of(table, TRAIN), Penalty("l2", 1))
+    return scored.select(*WINDOW_KEY, FUTURE_CLASS, RETURN_PROBABILITY)
 
 
 def logistic_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def follow_scoring_features(
     When that day moves on, everyone's window moves, and the table is rebuilt from the ledger's
     last days. Until then, only the customers in a batch change.
     """
-    features = FeatureSet(log.schema, settings)
+    features = FeatureSet(log.schema, settings, for_merging=True)
     if features.of_rows(mergeable=False):
         raise ValueError(f"Streamed features can use only these aggregates: {list(NUMERIC_TRANSFORMS)}")
 

@@ -151,12 +151,12 @@ def descend(inputs, labels, inverse_strength, l1_share):
     return weights, inverse_strength * log_losses(inputs, labels, weights).sum() + penalty
 
 
-@of(training.logistic_regression, tables=("awkward",))
+@of(training.logistic_regression, tables=("medium", "awkward"))
 def test_logistic_probabilities_are_those_of_the_optimum(query, result, splits):
     train, validate = splits["TRAIN"], splits["VALIDATE"]
     weights, _ = descend(design(train, train), train[FUTURE_CLASS], 1, 0)
     found = in_key_order(result.to_pandas(), validate).return_probability
-    np.testing.assert_allclose(found, 1 / (1 + np.exp(-design(validate, train) @ weights)), atol=1e-6)
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-design(validate, train) @ weights)), atol=1e-9)
 
 
 @of(training.logistic_penalty_search, tables=("awkward",))

@@ -13,7 +13,7 @@ from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TEST, TRAIN, VA
 from spendcast.models import insights
 from spendcast.models.auto import auto_train
 from spendcast.models.families import TREE_FAMILIES, Candidate
-from spendcast.models.penalty_grid import Penalty, penalty_search
+from spendcast.models.logistic import Penalty, penalty_search
 from spendcast.models.store import ModelNotFoundError, ModelStore
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION
 from spendcast.models.training import TrainingSet

@@ -14,6 +14,7 @@ from spendcast.operators.transactions import customer_days, history_of, purchase
 from spendcast.queries.inputs import LEADS, SHOP, service_predictions
 from spendcast.sources.datasets import read_table
 from tests.samples import TEN_DAYS, day
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -57,6 +58,13 @@ def test_no_plan_crosses_tables_or_calls_python(spark, folders, table, plan_of):
         assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(rows))
 
 
+def test_distinct_texts_are_counted_without_gathering_them_when_no_list_is_wanted(table, plan_of):
+    log = table("transaction_log")
+    counted = feature_tables.latest_scoring_table(log, replace(SHOP, text_transforms=("n_distinct",)))
+    assert "collect_" not in plan_of(counted)
+    assert_same_rows(counted, feature_tables.latest_scoring_table(log, SHOP).drop("unique_list_channel"))
+
+
 def test_flattening_reads_only_the_nested_fields_it_needs(table, plan_of):
     plan = plan_of(flatten_events(table("web_events")))
     assert steps(plan, "Exchange") == 0
