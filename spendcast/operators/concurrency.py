@@ -61,5 +61,5 @@ def run_concurrently(
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all the actions at once, and return their results in the order given."""
     numbers = range(len(actions))
-    results = dict(run_concurrently(spark, lambda n: (n, actions[n]()), numbers, len(actions)))
+    results = dict(run_concurrently(spark, lambda n: (n, actions[n]()), numbers, max(1, len(actions))))
     return [results[number] for number in numbers]

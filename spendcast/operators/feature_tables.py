@@ -28,7 +28,7 @@ from spendcast.functions.numbers import exceeds
 from spendcast.functions.splits import split_by_customer, split_by_holdout_month
 from spendcast.functions.text import joined_in_order
 from spendcast.operators import timeline
-from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet
+from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
 from spendcast.operators.joins import salted_join
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -107,7 +107,7 @@ def first_purchase_training_table(
     log: DataFrame, settings: Settings, history: DayRange | None = None
 ) -> DataFrame:
     """One labelled row per new customer, from their first day, with one month held out."""
-    features = FeatureSet(log.schema, settings)
+    features = FeatureSet(log.schema, settings, vocabularies=find_vocabularies(log, settings))
     split = split_by_holdout_month(F.col(CUSTOMER), F.col(DAY), settings.holdout_month)
     firsts = _first_purchases(log, settings, features, history)
     return lay_out(firsts.withColumns(_labels(settings, split)), settings, features, LABELS)
@@ -118,7 +118,7 @@ def first_purchase_scoring_table(
 ) -> DataFrame:
     """One unlabelled row per new customer, however recent, from their first day."""
     settings = replace(settings, require_full_lookahead=False)
-    features = FeatureSet(log.schema, settings)
+    features = FeatureSet(log.schema, settings, vocabularies=find_vocabularies(log, settings))
     return lay_out(_first_purchases(log, settings, features, history), settings, features)
 
 
@@ -170,7 +170,7 @@ def training_rows_on(
     When windows are sampled, ``extra`` may also name the ``SAMPLE_COLUMNS``. They look into the
     future, so they are left out unless asked for.
     """
-    features = FeatureSet(log.schema, settings, for_merging=True)
+    features = FeatureSet(log.schema, settings, for_merging=True, vocabularies=find_vocabularies(log, settings))
     seen = calendar.padded(settings.days_lookback, settings.days_lookahead)
     rows = purchases(log, settings, features.inputs).where(seen.holds(F.col(DAY)))
     days = _day_statistics(rows, features.of_rows(mergeable=True))

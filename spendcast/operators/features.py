@@ -1,13 +1,12 @@
 """Which features a log's columns give, and the aggregates that compute them.
 
 Training and scoring tables are built from the same ``FeatureSet``, so they cannot drift apart.
-Features derive, where they can, from statistics that are computed per day and merged later.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +14,19 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from spendcast.functions.names import named
 from spendcast.functions.numbers import nan_as_null
-from spendcast.functions.text import joined_in_order
+from spendcast.functions.transforms import (
+    COUNT,
+    COUNTED_IN_PLACE,
+    MAX,
+    MAX_FLAGGED_TEXTS,
+    MIN,
+    Statistic,
+    Transform,
+    as_flags,
+    numeric_transform,
+    text_transform,
+)
+from spendcast.operators.concurrency import together
 from spendcast.operators.transactions import DAY, ROWS
 from spendcast.settings import Settings
 
@@ -26,87 +37,6 @@ LAST_SEEN = "_last_seen"
 ROLE_TYPES = {"numeric": NumericType, "boolean": BooleanType, "text": StringType}
 _PLAIN_TYPES = {"decimal": "double", "float": "double", "byte": "long", "short": "long", "integer": "long"}
 
-Aggregate = Callable[[str], Column]
-
-
-@dataclass(frozen=True)
-class Statistic:
-    """An aggregate over rows and, if there is one, the aggregate that merges its partial results."""
-
-    name: str
-    of_rows: Aggregate
-    of_parts: Aggregate | None = None
-    after_merge: Callable[[Column], Column] = lambda merged: merged
-
-
-@dataclass(frozen=True)
-class Transform:
-    """A feature of one column, as a function of that column's statistics."""
-
-    statistics: tuple[Statistic, ...]
-    finish: Callable[..., Column] = lambda statistic: statistic
-
-
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    """How many numbers there are, their mean, and their summed squared distance from it."""
-    return F.struct(count.cast("double").alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _moments_of_rows(column: str) -> Column:
-    number, count = F.col(column).cast("double"), F.count(column)
-    return F.when(count > 0, _moments(count, F.avg(number), F.var_pop(number) * count))
-
-
-def _pooled_moments(parts: Column) -> Column:
-    """The update of Chan, Golub and LeVeque (1979), which never subtracts two large sums."""
-
-    def pool(seen: Column, part: Column) -> Column:
-        count, gap = seen["count"] + part["count"], part["mean"] - seen["mean"]
-        shift = gap * (part["count"] / count)
-        return _moments(count, seen["mean"] + shift, seen["squares"] + part["squares"] + gap * shift * seen["count"])
-
-    return F.when(F.size(parts) > 0, F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), pool))
-
-
-COUNT = Statistic("count", F.count, F.sum)
-SUM = Statistic("sum", F.sum, F.sum)
-MIN = Statistic("min", F.min, F.min)
-MAX = Statistic("max", F.max, F.max)
-VALUES = Statistic(
-    "values", F.collect_set, F.collect_list, lambda sets: F.array_distinct(F.flatten(sets))
-)
-MOMENTS = Statistic("moments", _moments_of_rows, F.collect_list, _pooled_moments)
-
-
-def _spread(lost_degrees: int, power: float) -> Transform:
-    """A variance, or its root, that is exactly 0 for equal values."""
-
-    def finish(moments: Column, lowest: Column, highest: Column) -> Column:
-        squares = F.when(lowest == highest, 0.0).otherwise(moments["squares"])
-        degrees = moments["count"] - lost_degrees
-        return F.when(degrees > 0, (squares / degrees) ** power)
-
-    return Transform((MOMENTS, MIN, MAX), finish)
-
-
-NUMERIC_TRANSFORMS = {
-    "avg": Transform((SUM, COUNT), lambda total, count: F.try_divide(total.cast("double"), count)),
-    "max": Transform((MAX,)),
-    "min": Transform((MIN,)),
-    "sum": Transform((SUM,)),
-    "count": Transform((COUNT,)),
-    "var_pop": _spread(0, 1.0),
-    "stddev_pop": _spread(0, 0.5),
-    **dict.fromkeys(("variance", "var_samp"), _spread(1, 1.0)),
-    **dict.fromkeys(("std", "stddev", "stddev_samp"), _spread(1, 0.5)),
-}
-TEXT_TRANSFORMS = {
-    "n_distinct": Transform((VALUES,), lambda values: F.size(values).cast("long")),
-    "unique_list": Transform((VALUES,), joined_in_order),
-}
-# Where no list is wanted and nothing is merged, texts are counted without being gathered.
-_COUNTED_IN_PLACE = {"n_distinct": Transform((Statistic("distinct", F.count_distinct),))}
-
 
 def detect_column_roles(schema: StructType, settings: Settings) -> dict[str, list[str]]:
     """Sort a log's columns into numeric, boolean and text, unless the settings already do.
@@ -125,24 +55,26 @@ def detect_column_roles(schema: StructType, settings: Settings) -> dict[str, lis
         *settings.ignore_columns,
     }
     candidates = [field for field in schema if field.name not in left_out]
-    skipped = [f.name for f in candidates if not isinstance(f.dataType, tuple(ROLE_TYPES.values()))]
-    if skipped:
-        logger.info("Columns whose types give no features: %s", ", ".join(skipped))
     return {
         role: [field.name for field in candidates if isinstance(field.dataType, data_type)]
         for role, data_type in ROLE_TYPES.items()
     }
 
 
-def _numeric_transform(name: str) -> Transform:
-    """A mergeable transform, or else whichever aggregate Spark knows by that name."""
-    return NUMERIC_TRANSFORMS.get(name) or Transform((Statistic(name, partial(F.call_function, name)),))
+def find_vocabularies(log: DataFrame, settings: Settings) -> dict[str, list[str]]:
+    """All values of those text features that have few, such as a sales channel.
+
+    Their sets can be kept as bits. That costs this pass over their columns, and in return keeps the
+    far larger aggregation by customer and day in generated code, which ``collect_set`` does not.
+    """
 
+    def some_values(column: str) -> list[str]:
+        values = log.select(named(column).cast("string").alias("text")).dropna().distinct()
+        return [row.text for row in values.limit(MAX_FLAGGED_TEXTS + 1).collect()]
 
-def _text_transform(name: str) -> Transform:
-    if name not in TEXT_TRANSFORMS:
-        raise ValueError(f"Unknown text transform {name!r}; use {list(TEXT_TRANSFORMS)}")
-    return TEXT_TRANSFORMS[name]
+    columns = detect_column_roles(log.schema, settings)["text"] if settings.text_transforms else []
+    found = together(log.sparkSession, *(partial(some_values, column) for column in columns))
+    return {column: values for column, values in zip(columns, found) if len(values) <= MAX_FLAGGED_TEXTS}
 
 
 class FeatureSet:
@@ -150,10 +82,16 @@ class FeatureSet:
 
     Select ``inputs`` from the log, aggregate them with ``of_rows``, optionally merge such results
     with ``of_parts``, and turn the statistics into features with ``finish``. Say ``for_merging``
-    if they will be merged.
+    if they will be merged. ``vocabularies`` change the speed, never the result.
     """
 
-    def __init__(self, schema: StructType, settings: Settings, for_merging: bool = False) -> None:
+    def __init__(
+        self,
+        schema: StructType,
+        settings: Settings,
+        for_merging: bool = False,
+        vocabularies: Mapping[str, list[str]] | None = None,
+    ) -> None:
         self.inputs: list[Column] = []
         self._features: dict[str, Column] = {}
         self._statistics: dict[str, tuple[Statistic, str]] = {
@@ -161,18 +99,23 @@ class FeatureSet:
             FIRST_SEEN: (MIN, DAY),
             LAST_SEEN: (MAX, DAY),
         }
-        for role, columns in detect_column_roles(schema, settings).items():
-            is_text = role == "text"
-            names = settings.text_transforms if is_text else settings.numeric_transforms
-            lookup = _text_transform if is_text else _numeric_transform
-            transforms = {name.lower(): lookup(name.lower()) for name in names}
-            if transforms.keys() == _COUNTED_IN_PLACE.keys() and not for_merging:
-                transforms = _COUNTED_IN_PLACE
-            for column in columns:
-                value = nan_as_null(named(column), schema[column].dataType)
-                if role != "numeric":
-                    value = value.cast("string" if is_text else "long")
-                self._add(column, value, transforms)
+        roles = detect_column_roles(schema, settings)
+        used = {*settings.role_columns, *chain(*roles.values())}
+        if skipped := [name for name in schema.names if name not in used]:
+            logger.info("Columns that give no features: %s", ", ".join(skipped))
+        of_numbers = {name: numeric_transform(name) for name in map(str.lower, settings.numeric_transforms)}
+        of_texts = {name: text_transform(name) for name in map(str.lower, settings.text_transforms)}
+        only_counts = of_texts.keys() == COUNTED_IN_PLACE.keys() and not for_merging
+        for column in roles["numeric"]:
+            self._add(column, nan_as_null(named(column), schema[column].dataType), of_numbers)
+        for column in roles["boolean"]:
+            self._add(column, named(column).cast("long"), of_numbers)
+        for column in roles["text"]:
+            text = named(column).cast("string")
+            if vocabularies and column in vocabularies:
+                self._add(column, *as_flags(text, of_texts, vocabularies[column]))
+            else:
+                self._add(column, text, COUNTED_IN_PLACE if only_counts else of_texts)
         if not self._features:
             raise ValueError("No features found: the log has no numeric, boolean or text column")
 

@@ -19,9 +19,10 @@ from spendcast.columns import (
 )
 from spendcast.functions.names import named
 from spendcast.functions.numbers import exceeds, zero_if_missing
+from spendcast.functions.transforms import NUMERIC_TRANSFORMS
 from spendcast.operators.backtest import with_period_spend
 from spendcast.operators.feature_tables import lay_out
-from spendcast.operators.features import NUMERIC_TRANSFORMS, FeatureSet
+from spendcast.operators.features import FeatureSet
 from spendcast.operators.timeline import AGE, first_days, opening_days
 from spendcast.operators.transactions import (
     CUSTOMER,

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, RECENCY_FREQUENCY, SPLIT, WINDOW_KEY
+from spendcast.functions.transforms import MAX_FLAGGED_TEXTS
 from spendcast.operators import windows
 from spendcast.operators.feature_tables import LABELS, feature_table, label_table
-from spendcast.operators.features import detect_column_roles
+from spendcast.operators.features import detect_column_roles, find_vocabularies
 from spendcast.queries.features import sample_monthly_windows
 from spendcast.settings import Settings
 from tests.samples import LOG_SCHEMA, TEN_DAYS, boundary_log, day
@@ -172,6 +173,17 @@ def test_deviations_keep_their_precision_far_from_zero(frame):
     assert_rows(table.select("customer_id", "stddev_value"), expected, tolerance=1e-14)
 
 
+@pytest.mark.parametrize("count", [0, MAX_FLAGGED_TEXTS, MAX_FLAGGED_TEXTS + 1])
+def test_text_features_are_whole_on_both_sides_of_the_vocabulary_limit(frame, count):
+    texts = [f"t{number:02}" for number in range(count)]
+    rows = [("a", day(f"01-0{1 + number % 2}"), 1.0, text) for number, text in enumerate([None, *texts, *texts])]
+    log = frame([*rows, ("a", day("01-03"), 1.0, None)], "customer_id string, date date, value double, tag string")
+    settings = Settings(days_lookback=1, days_lookahead=1)
+    assert ("tag" in find_vocabularies(log, settings)) == (count <= MAX_FLAGGED_TEXTS)
+    table = feature_table(log, settings, "train_rolling")
+    assert_rows(table.select("n_distinct_tag", "unique_list_tag"), [(count, " ".join(texts) or None)])
+
+
 def test_roles_follow_types_and_names_may_hold_anything(frame):
     schema = "who int, `paid on` string, `net.amount` float, customer_id boolean, tags array<int>, note string"
     log = frame([(1, "2024-01-01", 2.5, True, [1], "x")], schema)
