@@ -56,6 +56,10 @@ class Warehouse:
         """The table's name in the catalog."""
         return f"{quoted(self.namespace)}.{quoted(_checked(name))}"
 
+    def folder(self, name: str) -> str:
+        """Where the table's files lie."""
+        return f"{self.location}/{_checked(name)}"
+
     def file_path(self, *parts: str) -> str:
         """A path for what is not a table: settings, models and stream checkpoints."""
         return "/".join([self.location, _FILES_FOLDER, *parts])
@@ -116,7 +120,7 @@ class Warehouse:
         """
         if self.exists(name):
             writer = self._aligned(name, rows).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._folder(name), mode="overwrite", partitionBy=partition_by)
+            writer.parquet(self.folder(name), mode="overwrite", partitionBy=partition_by)
             self.spark.catalog.recoverPartitions(self.identifier(name))
         else:
             self._create(name, rows, [partition_by])
@@ -152,14 +156,11 @@ class Warehouse:
             self._drop(name + _STAGED)
             self._drop(name)
 
-    def _folder(self, name: str) -> str:
-        return f"{self.location}/{_checked(name)}"
-
     def _run_mark(self, name: str, run: str) -> str:
-        return f"{self._folder(name)}/_finished/{run}"
+        return f"{self.folder(name)}/_finished/{run}"
 
     def _has(self, name: str, *marks: str) -> bool:
-        return any(files.exists(self.spark, f"{self._folder(name)}/{mark}") for mark in marks)
+        return any(files.exists(self.spark, f"{self.folder(name)}/{mark}") for mark in marks)
 
     def _find(self, name: str) -> bool:
         """Whether the catalog has the table, or has it now that its folder is attached."""
@@ -168,7 +169,7 @@ class Warehouse:
             return True
         if not self._has(name, *_FINISHED_MARKS) or self._has(name, _DROPPED_MARK):
             return False
-        catalog.createTable(table, self._folder(name), "parquet")
+        catalog.createTable(table, self.folder(name), "parquet")
         if self._partition_columns(name):
             catalog.recoverPartitions(table)
         return True
@@ -181,14 +182,14 @@ class Warehouse:
         writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
         if self._has(name, _DROPPED_MARK, _UNFINISHED_MARK):
             # The catalog accepts a folder with leftovers only for an external table.
-            writer = writer.mode("overwrite").option("path", self._folder(name))
+            writer = writer.mode("overwrite").option("path", self.folder(name))
         writer.saveAsTable(self.identifier(name), partitionBy=list(partition_by))
 
     def _drop(self, name: str) -> None:
         if self._find(name):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
-            if files.exists(self.spark, self._folder(name)):
-                files.write_text(self.spark, f"{self._folder(name)}/{_DROPPED_MARK}", "")
+            if files.exists(self.spark, self.folder(name)):
+                files.write_text(self.spark, f"{self.folder(name)}/{_DROPPED_MARK}", "")
 
     def _promote(self, name: str) -> None:
         staged = name + _STAGED
@@ -196,7 +197,7 @@ class Warehouse:
         partition_by = self._partition_columns(staged)
         self._drop(name)
         # A rename moves only a managed table's folder, and not every catalog moves partitions along.
-        if is_managed and not partition_by and not files.exists(self.spark, self._folder(name)):
+        if is_managed and not partition_by and not files.exists(self.spark, self.folder(name)):
             self.spark.sql(f"ALTER TABLE {self.identifier(staged)} RENAME TO {self.identifier(name)}")
         else:
             self._create(name, self.read(staged), partition_by)

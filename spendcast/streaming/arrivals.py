@@ -42,7 +42,8 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append every row exactly once to a table that only this stream writes."""
     writer = _writer(rows, warehouse, table, interval)
-    return writer.toTable(warehouse.identifier(table), format="parquet")
+    # As an external table, it can be taken up again by a session whose catalog does not know it.
+    return writer.toTable(warehouse.identifier(table), format="parquet", path=warehouse.folder(table))
 
 
 def for_each_batch(

@@ -14,6 +14,8 @@ from spendcast.queries import ingest_sql, scoring_sql, streams_sql
 from spendcast.queries.inputs import SHOP, WINDOW_BOUNDS, save_small_model, service_predictions
 from spendcast.sources import schemas
 from spendcast.sources.datasets import read_table, table_path
+from spendcast.sources.scratch import unique_name
+from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming import customers, daily_checks, ingest
 from spendcast.streaming.arrivals import arriving_files
 from tests.support import assert_matches_sql
@@ -57,9 +59,12 @@ def replay(spark, data_dir, warehouse, tmp_path, monkeypatch):
     return run
 
 
-def test_web_events(replay, warehouse, data_dir):
-    replay("web_events", lambda events: ingest.follow_web_events(events, warehouse))
-    assert_matches_sql(warehouse.read(ingest.STREAMED_WEB_TRANSACTIONS), data_dir, ingest_sql.FLAT_SHOP_EVENTS)
+def test_web_events_with_an_empty_catalog_at_each_start(spark, replay, warehouse, data_dir):
+    def reopened():
+        return Warehouse(spark, unique_name("later"), warehouse.location)
+
+    replay("web_events", lambda events: ingest.follow_web_events(events, reopened()))
+    assert_matches_sql(reopened().read(ingest.STREAMED_WEB_TRANSACTIONS), data_dir, ingest_sql.FLAT_SHOP_EVENTS)
 
 
 def test_orders(spark, replay, warehouse, data_dir):
