@@ -26,7 +26,7 @@ class Statistic:
     name: str
     of_rows: Aggregate
     of_parts: Aggregate | None = None
-    after_merge: Callable[[Column], Column] = lambda merged: merged
+    after_merge: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)

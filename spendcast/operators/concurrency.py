@@ -9,16 +9,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from itertools import islice
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def run_concurrently(
+def run_concurrently[Item, Result](
     spark: SparkSession,
     work: Callable[[Item], Result],
     items: Iterable[Item],

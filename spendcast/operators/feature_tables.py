@@ -29,6 +29,7 @@ from spendcast.functions.splits import split_by_customer, split_by_holdout_month
 from spendcast.functions.text import joined_in_order
 from spendcast.operators import timeline
 from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
+from spendcast.operators.frames import shuffle_partitions
 from spendcast.operators.joins import salted_join
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -51,6 +52,7 @@ from spendcast.settings import Settings
 
 LABELS = (FUTURE_VALUE, FUTURE_CLASS, SPLIT)
 SAMPLE_COLUMNS = ("window_no", "eligible_windows")
+BUSY_WINDOW_ROWS = 1000
 # When the scoring of a day starts, on the following day.
 NIGHTLY_RUN = time(1)
 
@@ -181,6 +183,11 @@ def training_rows_on(
     else:
         windows = timeline.constant_spans(days, calendar, settings, features)
     windows = windows.where(F.col(ROWS) > 0)
+    if features.gathers_texts:
+        # A hot customer's long lists are costly to sort and write, so their windows are spread out.
+        busy_day = F.when(F.col(ROWS) > BUSY_WINDOW_ROWS, F.col(DAY))
+        windows = windows.repartition(shuffle_partitions(log.sparkSession), CUSTOMER, busy_day)
+    windows = features.settle(windows)
     if unmergeable := features.of_rows(mergeable=False):
         windows = _with_row_statistics(windows, rows, settings, unmergeable)
     labels = _labels(settings, split_by_customer(F.col(CUSTOMER)))
@@ -304,10 +311,13 @@ def latest_free_text_table(log: DataFrame, settings: Settings, column: str) -> D
     )
 
 
-def with_plain_names(table: DataFrame) -> DataFrame:
-    """Strip ``avg_`` and ``unique_list_`` from the features of windows that hold one transaction."""
+def single_purchase_scoring_table(firsts: DataFrame, settings: Settings) -> DataFrame:
+    """Scoring rows from one transaction per customer, without the prefixes ``avg_`` and ``unique_list_``."""
 
     def plain(name: str) -> str:
         return name.removeprefix("avg_" if name.startswith("avg_") else "unique_list_")
 
+    features = FeatureSet(firsts.schema, settings)
+    days = _day_statistics(purchases(firsts, settings, features.inputs), features.of_rows())
+    table = lay_out(features.finish(days), settings, features)
     return table.toDF(*map(plain, table.columns))

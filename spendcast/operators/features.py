@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
@@ -20,6 +20,7 @@ from spendcast.functions.transforms import (
     MAX,
     MAX_FLAGGED_TEXTS,
     MIN,
+    VALUES,
     Statistic,
     Transform,
     as_flags,
@@ -80,8 +81,8 @@ def find_vocabularies(log: DataFrame, settings: Settings) -> dict[str, list[str]
 class FeatureSet:
     """The features of one log: ``<transform>_<column>``, plus recency and frequency.
 
-    Select ``inputs`` from the log, aggregate them with ``of_rows``, optionally merge such results
-    with ``of_parts``, and turn the statistics into features with ``finish``. Say ``for_merging``
+    Select ``inputs`` from the log, aggregate them with ``of_rows``, optionally ``merge`` such
+    results, and turn the statistics into features with ``finish``. Say ``for_merging``
     if they will be merged. ``vocabularies`` change the speed, never the result.
     """
 
@@ -132,6 +133,11 @@ class FeatureSet:
         """The generated feature names, in table order."""
         return list(self._features)
 
+    @property
+    def gathers_texts(self) -> bool:
+        """Whether some statistic is a set of texts, whose size depends on the customer."""
+        return any(statistic is VALUES for statistic, _ in self._statistics.values())
+
     def of_rows(self, mergeable: bool | None = None) -> list[Column]:
         """The statistics as aggregates over rows: all, or only those that are (not) mergeable."""
         return [
@@ -140,15 +146,19 @@ class FeatureSet:
             if mergeable in (None, statistic.of_parts is not None)
         ]
 
-    def of_parts(self, frame: WindowSpec | None = None) -> list[Column]:
-        """The mergeable statistics as aggregates over partial results, per group or per frame."""
-        merged = []
-        for name, (statistic, _) in self._statistics.items():
-            if statistic.of_parts is not None:
-                total = statistic.of_parts(name)
-                total = total if frame is None else total.over(frame)
-                merged.append(statistic.after_merge(total).alias(name))
-        return merged
+    def of_parts(self) -> dict[str, Column]:
+        """The mergeable statistics as aggregates over partial results, which ``settle`` must follow."""
+        return {name: each.of_parts(name) for name, (each, _) in self._statistics.items() if each.of_parts}
+
+    def settle(self, merged: DataFrame) -> DataFrame:
+        """Reduce the lists that ``of_parts`` gathered, such as several days' sets, to one statistic each."""
+        return merged.withColumns(
+            {name: each.after_merge(F.col(name)) for name, (each, _) in self._statistics.items() if each.after_merge}
+        )
+
+    def merge(self, parts: DataFrame, *keys: str) -> DataFrame:
+        """Merge partial results per key."""
+        return self.settle(parts.groupBy(*keys).agg(*(total.alias(name) for name, total in self.of_parts().items())))
 
     def finish(self, statistics: DataFrame) -> DataFrame:
         """Add the features. Money is summed exactly and becomes a double only here."""

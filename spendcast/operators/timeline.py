@@ -2,7 +2,7 @@
 
 Everything here starts from one row per customer and day, so a customer's share of any task is
 bounded by the calendar however many transactions they have. Range frames slide over those rows;
-transactions are never joined to a calendar.
+transactions are never joined to a calendar. The statistics come back for the caller to settle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,13 +56,14 @@ def _slide(
     by_day = Window.partitionBy(CUSTOMER).orderBy("_day_number")
     lookback = by_day.rangeBetween(-settings.days_lookback, 0)
     lookahead = by_day.rangeBetween(1, settings.days_lookahead)
+    statistics = features.of_parts() if features else {}
     units = _smallest_units(timeline)
     counted = {name: F.rint(F.col(name).cast("double") * per_one) for name, per_one in units.items()}
     slid = timeline.withColumns({**counted, "_day_number": F.unix_date(DAY)}).select(
         CUSTOMER,
         DAY,
         *kept,
-        *(features.of_parts(lookback) if features else ()),
+        *(total.over(lookback).alias(name) for name, total in statistics.items()),
         F.sum(SPEND).over(lookahead).alias(SPEND),
         F.lead(DAY).over(by_day).alias("_next_day"),
     )

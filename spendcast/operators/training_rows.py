@@ -59,11 +59,12 @@ def _by_split(values: dict[str, float]) -> Column:
     return F.coalesce(*(F.when(F.col(SPLIT) == split, value) for split, value in values.items()))
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """Exactly ``size`` rows, with the splits in their proportions, or all if there are fewer.
+def sample_rows(table: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """Exactly ``size`` rows of the valid splits, in their proportions, or all if there are fewer.
 
     Rows are drawn by a hash of their key, so the choice ignores their content and their order.
     """
+    rows = rows_of(table, *SPLITS)
     counts = dict(sorted(rows.groupBy(SPLIT).count().collect()))
     total = sum(counts.values())
     if total <= size:

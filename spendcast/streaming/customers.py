@@ -103,7 +103,7 @@ def follow_scoring_features(
 
     def condensed(days: DataFrame) -> DataFrame:
         lookback = DayRange.of(days, F.col(DAY)).final_days(settings.days_lookback)
-        return days.where(lookback.holds(F.col(DAY))).groupBy(CUSTOMER, DAY).agg(*features.of_parts())
+        return features.merge(days.where(lookback.holds(F.col(DAY))), CUSTOMER, DAY)
 
     ledger = Ledger(warehouse, f"{CURRENT_FEATURES}_ledger", condensed, compact_every)
 
@@ -115,7 +115,7 @@ def follow_scoring_features(
         visible = recorded.where(F.isnotnull(CUSTOMER) & lookback.holds(F.col(DAY)))
 
         def feature_rows(days: DataFrame) -> DataFrame:
-            merged = features.finish(days.groupBy(CUSTOMER).agg(*features.of_parts()))
+            merged = features.finish(features.merge(days, CUSTOMER))
             return lay_out(merged.withColumn(DAY, history.end), settings, features)
 
         if len(earlier) and earlier.last == history.last:

@@ -88,6 +88,19 @@ def test_a_hot_customers_timeline_is_bounded_by_the_calendar(spark):
     assert [row.future_value for row in spans.collect()] == [100_000] * 10
 
 
+def test_a_hot_customers_long_lists_are_built_by_several_tasks(spark):
+    log = spark.range(9000).select(
+        F.lit("hot").alias("customer_id"),
+        F.date_add(F.lit(day("01-01")), (F.col("id") % 60).cast("int")).alias("date"),
+        F.lit(1).alias("value"),
+        F.col("id").cast("string").alias("receipt"),
+    )
+    table = feature_tables.rolling_training_table(log, TEN_DAYS)
+    found = table.select("n_distinct_receipt", F.spark_partition_id().alias("task")).collect()
+    assert [row.n_distinct_receipt for row in found] == [11 * 150] * 40
+    assert len({row.task for row in found}) > 4
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_copies_of_one_order_are_sorted_by_several_tasks(spark):
     copies = spark.range(0, 8000, 1, 8).selectExpr("'a' AS customer_id", "'x' AS order_date", "1 AS order_number")
