@@ -14,7 +14,7 @@ from spendcast.functions.names import named
 from spendcast.models.encoding import numeric_cells
 from spendcast.models.training import Model
 from spendcast.operators.distributions import describe
-from spendcast.operators.frames import shuffle_partitions
+from spendcast.operators.frames import spread_by
 
 # Rows swap values within random groups of about this size.
 SHUFFLE_GROUP_ROWS = 1000
@@ -32,10 +32,9 @@ def permutation_importance(model: Model, held_out: DataFrame) -> DataFrame:
     lot = F.xxhash64(*WINDOW_KEY)
     ring = Window.partitionBy("_group").orderBy(lot, *WINDOW_KEY)
     own = F.struct(*map(named, columns))
-    # A fixed number of tasks, because each row is about to be scored once per column.
     grouped = held_out.withColumn("_group", F.pmod(lot, F.lit(groups)))
     variants = (
-        model.predict(grouped.repartition(shuffle_partitions(held_out.sparkSession), "_group"), "_unshuffled")
+        model.predict(spread_by(grouped, "_group"), "_unshuffled")
         .withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
         .withColumn("_feature", F.explode(F.lit(columns)))
     )
@@ -85,10 +84,7 @@ def what_if_curves(
         name: F.when(point["feature"] == name, point["feature_value"]).otherwise(named(name))
         for name in columns
     }
-    # Each row is scored once per point, which is worth a shuffle to spread evenly.
-    variants = rows.repartition(shuffle_partitions(rows.sparkSession), *WINDOW_KEY).withColumn(
-        "_point", F.explode(F.array(*points).cast(point_type))
-    )
+    variants = spread_by(rows, *WINDOW_KEY).withColumn("_point", F.explode(F.array(*points).cast(point_type)))
     return (
         model.predict(variants.withColumns(changes), "_prediction")
         .groupBy("_point.feature", "_point.percentile", "_point.feature_value")

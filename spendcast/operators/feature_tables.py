@@ -29,7 +29,7 @@ from spendcast.functions.splits import split_by_customer, split_by_holdout_month
 from spendcast.functions.text import joined_in_order
 from spendcast.operators import timeline
 from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
-from spendcast.operators.frames import shuffle_partitions
+from spendcast.operators.frames import spread_by
 from spendcast.operators.joins import salted_join
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -186,7 +186,7 @@ def training_rows_on(
     if features.gathers_texts:
         # A hot customer's long lists are costly to sort and write, so their windows are spread out.
         busy_day = F.when(F.col(ROWS) > BUSY_WINDOW_ROWS, F.col(DAY))
-        windows = windows.repartition(shuffle_partitions(log.sparkSession), CUSTOMER, busy_day)
+        windows = spread_by(windows, CUSTOMER, busy_day)
     windows = features.settle(windows)
     if unmergeable := features.of_rows(mergeable=False):
         windows = _with_row_statistics(windows, rows, settings, unmergeable)

@@ -6,13 +6,17 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendcast.functions.names import named
 from spendcast.functions.numbers import round_half_even
+from spendcast.session import preferring
+
+# Lets adaptive execution merge small partitions before they are cached.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def small_frame(
@@ -44,7 +48,8 @@ def with_rounded_doubles(rows: DataFrame, decimals: int) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
+    with preferring(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -54,3 +59,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before any are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are about to multiply, or to cost far more than their size suggests.
+
+    Adaptive execution goes by size alone, and would leave a few megabytes to a single task. This
+    uses every core, and up to the session's number of tasks as the estimated size grows.
+    """
+    spark = rows.sparkSession
+    megabytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >> 20
+    tasks = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, megabytes))
+    return rows.repartition(tasks, *keys)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from spendcast.columns import FUTURE_VALUE
 from spendcast.operators.features import FeatureSet
-from spendcast.operators.frames import shuffle_partitions, stacked
+from spendcast.operators.frames import spread_by, stacked
 from spendcast.operators.transactions import CUSTOMER, DAY, SPEND, DayRange
 from spendcast.settings import Settings
 
@@ -97,8 +97,7 @@ def constant_spans(
     moments = F.array(day, *(F.when(calendar.holds(change), change) for change in changes))
     measures = [name for name in days.columns if name not in (CUSTOMER, DAY)]
     timeline = (
-        # A fixed number of tasks, because spans grow into many more rows than are shuffled here.
-        days.repartition(shuffle_partitions(days.sparkSession), CUSTOMER)
+        spread_by(days, CUSTOMER)
         .withColumn("_opens", is_first_row)
         .select(CUSTOMER, *measures, F.posexplode(moments).alias("_marker", DAY))
         .where(day.isNotNull())

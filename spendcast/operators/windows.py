@@ -17,6 +17,7 @@ from spendcast.columns import (
 )
 from spendcast.functions.dates import days_between
 from spendcast.functions.names import named
+from spendcast.operators.frames import spread_by
 from spendcast.operators.transactions import CUSTOMER, DAY, DayRange, day_of, history_of, purchases
 from spendcast.settings import Settings
 
@@ -84,7 +85,7 @@ def calendar_windows(log: DataFrame, settings: Settings) -> DataFrame:
     if settings.trigger_date_column:
         return _as_windows(trigger_dates(log, settings, calendar), settings)
     every_date = F.explode(days_between(calendar.start, calendar.end, settings.window_stride))
-    return _as_windows(_customers(log, settings).withColumn(DAY, every_date), settings)
+    return _as_windows(spread_by(_customers(log, settings), CUSTOMER).withColumn(DAY, every_date), settings)
 
 
 def latest_windows(log: DataFrame, settings: Settings) -> DataFrame:

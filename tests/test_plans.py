@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import backtest, checks, feature_tables
 from spendcast.operators.events import flatten_events
+from spendcast.operators.frames import spread_by
 from spendcast.operators.orders import prepare_orders, sort_by_customer_and_date
 from spendcast.operators.timeline import constant_spans
 from spendcast.operators.transactions import customer_days, history_of, purchases
@@ -106,3 +107,9 @@ def test_copies_of_one_order_are_sorted_by_several_tasks(spark):
     copies = spark.range(0, 8000, 1, 8).selectExpr("'a' AS customer_id", "'x' AS order_date", "1 AS order_number")
     tasks = sort_by_customer_and_date(copies).select(F.spark_partition_id().alias("task")).toArrow()
     assert len(set(tasks["task"].to_pylist())) > 4
+
+
+def test_spreading_uses_every_core_and_grows_with_the_input(spark, configure, plan_of):
+    configure("spark.sql.shuffle.partitions", "5000")
+    for rows, tasks in ((10, spark.sparkContext.defaultParallelism), (10**12, 5000)):
+        assert re.search(rf"hashpartitioning\(\S+, {tasks}\)", plan_of(spread_by(spark.range(rows), "id")))
