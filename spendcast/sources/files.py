@@ -51,16 +51,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a UTF-8 file, creating its folders."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, creating its folders."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a UTF-8 file, creating its folders."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_mapping(spark: SparkSession, path: str) -> dict[str, Any]:
     """Parse a JSON file or, judging by its extension, a YAML file."""
     text = read_text(spark, path)
