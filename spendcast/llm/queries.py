@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm import licenses, mixing, quality, simhash
+from spendcast.llm import (
+    decontamination,
+    extraction,
+    licenses,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    presets,
+    quality,
+    simhash,
+    toxicity,
+)
 from spendcast.sources.datasets import read_table
 
-TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
-
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, as 16 hex digits, and its group of near copies."""
@@ -15,9 +24,22 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, its largest overlap, and what was found."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    findings = F.transform("leaks", lambda leak: F.format_string("%s of item %d", leak["kind"], leak["item_id"]))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.zeroifnull(F.array_max("leaks.overlap")).alias("overlap"),
+        F.array_join(findings, ", ").alias("findings"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
-    return mixing.plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).usage()
+    return mixing.plan_mix(read_table(spark, data_dir, "documents"), presets.TRAINING_MIX).usage()
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +56,44 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under PPM and under word frequencies, learnt from four folds of five."""
+    scores = lm_scoring.score_documents(read_table(spark, data_dir, "documents"), ~presets.in_fold(1))
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
+
+
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, and report each one's place, length and checksum from the files."""
+    return presets.write_and_verify_tokens(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that the corpus has already shown."""
+    return line_dedup.delete_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, its quality, and whether to keep it."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms and nearest examples behind it."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, presets.toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        presets.in_fold(presets.TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.to_json(F.struct("terms", "neighbours")).alias("evidence"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, by a model trained on the pages that mark up their article."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extraction.extract_main_text(pages, extraction.train_extractor(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")

@@ -1,6 +1,7 @@
 """Run vectorised Python over a DataFrame, in pieces of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
@@ -21,6 +22,8 @@ from spendcast.sources.scratch import shared_folder, unique_name
 
 # Working arrays take some tens of times the size of the piece that they describe.
 PIECE_BYTES = 1 << 20
+_BAND_CELLS = 4096
+_BANDS = "start long, cells binary"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -87,3 +90,31 @@ def map_pieces(
 ) -> DataFrame:
     """Turn each piece of ``rows`` into the columns of ``schema``."""
     return map_partitions(rows, lambda partition: map(work, partition), schema, piece_bytes)
+
+
+def sum_over_pieces(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays that ``work`` makes of all pieces.
+
+    Each task adds up its own. Bands of those sums are then added by other tasks, so only the one
+    final array is collected, however many tasks there were.
+    """
+    size = math.prod(shape)
+
+    def add_pieces(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        cells = np.ravel(sum(map(work, partition), np.zeros(shape)))
+        for start in range(0, size if cells.any() else 0, _BAND_CELLS):
+            yield [start], [cells[start : start + _BAND_CELLS].tobytes()]
+
+    def add_bands(partition: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        sums: dict[int, np.ndarray] = {}
+        for band in (band for piece in partition for band in piece.to_pylist()):
+            sums[band["start"]] = sums.get(band["start"], 0) + np.frombuffer(band["cells"])
+        yield list(sums), [cells.tobytes() for cells in sums.values()]
+
+    bands = map_partitions(rows, add_pieces, _BANDS).repartition("start")
+    total = np.zeros(size)
+    for start, cells in map_partitions(bands, add_bands, _BANDS).collect():
+        total[start : start + _BAND_CELLS] = np.frombuffer(cells)
+    return total.reshape(shape)
