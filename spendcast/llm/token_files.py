@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendcast.llm import simple8b
-from spendcast.llm.arrays import from_binary, offsets_of, sums_of, to_binary
+from spendcast.llm.arrays import from_binary, from_lists, offsets_of, sums_of, to_binary
 from spendcast.llm.documents import document_id, whole_text
 from spendcast.llm.tasks import map_partitions
 from spendcast.llm.words import spaced_words
@@ -35,7 +35,7 @@ _WRITER_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 40
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 32
 
 
 class _Encoder:
@@ -47,19 +47,22 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Several words share a call, which halves its cost, and the offsets tell their ids apart."""
         ids: list[int] = []
-        ends = [0]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        return np.array(ids, "<u4"), np.diff(ends)
+        places: list[int] = []
+        starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            line, before = " ".join(words[first : first + _WORDS_PER_CALL]), int(starts[first])
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids += encoding.ids
+            places += [before + start for start, _ in encoding.offsets]
+        return np.array(ids, "<u4"), np.diff(np.searchsorted(np.array(places, np.int64), starts))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
-        return self._ids(texts.to_pylist())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same, asking the tokenizer only about words that are not remembered."""
@@ -70,7 +73,7 @@ class _Encoder:
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         coded = list(map(self._known.get, distinct))
         new = [place for place, ids in enumerate(coded) if ids is None]
-        fresh = to_binary(*self._ids([distinct[place] for place in new]))
+        fresh = to_binary(*self._ids_of_words([distinct[place] for place in new]))
         for place, ids in zip(new, fresh.to_numpy(zero_copy_only=False)):
             coded[place] = ids
             if len(distinct[place]) <= _LONGEST_REMEMBERED:
