@@ -2,7 +2,8 @@
 
 Abuse is a few words in a long text, so over all words the nearest examples would merely share its
 topic. Vectors therefore keep the terms that the labels single out (Yang and Pedersen, 1997). A
-term is a plain word or its first letters, which carry over to inflections that no example has.
+term is a plain word or its first letters, which carry over to inflections that no example has. One
+more term pools the whole text, so that a stray marked word in a long text stays near clean examples.
 
 The examples are a bounded sample of the labelled rows, and their index goes to every executor.
 Document frequencies cover the whole corpus, and every text is scored where it lies, unshuffled.
@@ -10,6 +11,7 @@ Document frequencies cover the whole corpus, and every text is scored where it l
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,16 @@ from spendcast.sources.scratch import checkpointed
 
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 4096
-NEIGHBOURS = 15
+NEIGHBOURS = 9
 THRESHOLD = 0.5
 _STEM_LENGTHS = (4, 6)
 _MAX_CANDIDATES = 1 << 16
-# Chance gives a term this log-likelihood ratio less than once in 500 tries.
+# A log-likelihood ratio that independent uses reach by chance less than once in 500 tries.
 _MIN_EVIDENCE = 6.0
+_USES_PER_EXAMPLE = 3
 _NOMINATIONS = 8
+# Added to every distance, so that an identical example does not outvote all others.
+_DISTANCE_FLOOR = 0.1
 
 
 def _forms(words: Words) -> pa.Array:
@@ -61,18 +66,21 @@ def term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return _term_counts(plain_words(texts), terms)
 
 
-def _queries(vectors: SparseRows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The number, terms and weights of each vector that has a term."""
-    starts = offsets_of(vectors.lengths)
-    for row in np.flatnonzero(vectors.lengths):
-        entries = slice(starts[row], starts[row + 1])
-        yield row, vectors.columns[entries], vectors.values[entries]
+def text_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows:
+    """Unit TF-IDF vectors over ``terms`` and the pooled term.
+
+    Like the length of a vector over all words, the pooled count grows with the root of their number.
+    """
+    words = plain_words(texts)
+    marked = _term_counts(words, terms)
+    ends = np.cumsum(marked.lengths)
+    counts = np.insert(marked.values.astype(float), ends, np.sqrt(words.counts + 1))
+    return SparseRows(np.insert(marked.columns, ends, len(terms)), counts, marked.lengths + 1, len(idf)).weighted(idf)
 
 
-def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
-    """The toxic share of votes weighted by squared cosine. One neutral vote keeps far neighbours modest."""
-    weights = cosines * cosines
-    return float(weights @ labels / (weights.sum() + 1))
+def _each_vector(vectors: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start, stop in pairwise(offsets_of(vectors.lengths).tolist()):
+        yield vectors.columns[start:stop], vectors.values[start:stop]
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -81,32 +89,44 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms and their weights, the indexed examples, and the line that turns votes into log odds."""
+    """The terms and their weights, the indexed examples, and the line that turns votes into log odds.
+
+    Examples with equal vectors are one entry, with their smallest id, mean label and number of ``copies``.
+    """
 
     terms: pa.Array
     idf: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
+    copies: np.ndarray
     slope: float = 0.0
     intercept: float = -np.inf
 
+    def vote(self, found: np.ndarray, cosines: np.ndarray, without: int = -1) -> float:
+        """The toxic share of the nearest examples, by inverse distance, perhaps ``without`` one of an entry's."""
+        seats = np.diff(np.minimum(offsets_of(self.copies[found] - (found == without)), NEIGHBOURS))
+        weights = seats / (1 - cosines + _DISTANCE_FLOOR) ** 2
+        return float(weights @ self.labels[found] / weights.sum()) if seats.any() else 0.0
+
     def _assess(self, texts: pa.Array) -> pa.StructArray:
-        vectors = term_counts(texts, self.terms).weighted(self.idf)
-        votes, n_found = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        results = [(np.empty(0, np.int64), np.empty(0))]
-        for row, terms, weights in _queries(vectors):
-            found, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
-            votes[row], n_found[row] = _vote(self.labels[found], cosines), len(found)
-            results.append((found, cosines))
-        found, cosines = map(np.concatenate, zip(*results))
+        vectors = text_vectors(texts, self.terms, self.idf)
+        results, known = [], {}
+        for terms, weights in _each_vector(vectors):
+            if (key := terms.tobytes() + weights.tobytes()) not in known:
+                nearest = self.index.nearest(terms, weights, NEIGHBOURS)
+                known[key] = self.vote(*nearest), *nearest
+            results.append(known[key])
+        votes, found, cosines = zip(*results)
+        n_found, found = list(map(len, found)), np.concatenate(found)
         evidence = pa.StructArray.from_arrays(
-            [self.example_ids[found], self.labels[found], cosines], ["example_id", "toxic", "cosine"]
+            [self.example_ids[found], self.copies[found], self.labels[found], np.concatenate(cosines)],
+            ["example_id", "copies", "toxic", "cosine"],
         )
         return pa.StructArray.from_arrays(
             [
-                _logistic(self.slope * votes + self.intercept),
-                to_lists(self.terms.take(vectors.columns), vectors.lengths),
+                _logistic(self.slope * np.array(votes) + self.intercept),
+                to_lists(self.terms.take(vectors.columns[vectors.columns < len(self.terms)]), vectors.lengths - 1),
                 to_lists(evidence, n_found),
             ],
             ["score", "terms", "neighbours"],
@@ -115,12 +135,12 @@ class ToxicityModel:
     def assessment(self, spark: SparkSession, text: Column) -> Column:
         """A struct of the text's ``score``, its marked ``terms`` and its ``neighbours``, nearest first.
 
-        A text without such a term, as a null or blank one, has no neighbours and the lowest score.
-        Equally near examples come in a fixed order.
+        All texts without such a term, null and blank ones among them, get the same score. Equally
+        near examples come in a fixed order.
         """
         supply_library(spark)
         shared = spark.sparkContext.broadcast(self)
-        neighbours = "array<struct<example_id: long, toxic: double, cosine: double>>"
+        neighbours = "array<struct<example_id: long, copies: long, toxic: double, cosine: double>>"
 
         @F.arrow_udf(f"score double, terms array<string>, neighbours {neighbours}")
         def assess(texts: pa.Array) -> pa.Array:
@@ -140,24 +160,26 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _candidate_terms(examples: DataFrame) -> pa.Array:
-    """Terms whose examples are mostly and significantly often toxic, the most surely so first."""
+    """Terms whose uses are mostly, significantly often and in several examples toxic, the surest first."""
 
     def count(piece: pa.RecordBatch) -> tuple:
         words = plain_words(piece["text"])
         terms = pc.unique(_forms(words).drop_null())
         counts = _term_counts(words, terms)
         labels = np.repeat(piece["toxic"].to_numpy(), counts.lengths)
-        return terms, counts.frequencies()[:-1], np.bincount(counts.columns, labels, len(terms))
+        uses = np.minimum(counts.values, _USES_PER_EXAMPLE)
+        return terms, *(np.bincount(counts.columns, weights, len(terms)) for weights in (uses, uses * labels, labels))
 
     usual = examples.agg((F.zeroifnull(F.sum("toxic")) + 1) / (F.count("*") + 2)).first()[0]
     seen, toxic = F.sum("seen"), F.sum("toxic")
     share = toxic / seen
     evidence = toxic * F.ln(share / usual) + F.zeroifnull((seen - toxic) * F.ln((1 - share) / (1 - usual)))
+    is_telling = (share > max(usual, 0.5)) & (evidence >= _MIN_EVIDENCE) & (F.sum("witnesses") >= 2)
     rated = (
-        map_pieces(examples, count, "term string, seen long, toxic double")
+        map_pieces(examples, count, "term string, seen double, toxic double, witnesses double")
         .groupBy("term")
-        .agg(share.alias("share"), evidence.alias("evidence"), (toxic / (seen + 4)).alias("sureness"))
-        .where((F.col("share") > max(usual, 0.5)) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .agg(is_telling.alias("is_telling"), (toxic / (seen + 4)).alias("sureness"))
+        .where("is_telling")
     )
     best = rated.orderBy(F.desc("sureness"), "term").limit(_MAX_CANDIDATES).collect()
     return pa.array([row["term"] for row in best], pa.string())
@@ -179,16 +201,12 @@ def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     return candidates.take(np.argsort(-named, kind="stable")[: min(max_terms, np.count_nonzero(named))])
 
 
-def _calibrated(model: ToxicityModel, vectors: SparseRows, n_examples: int, n_toxic: float) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
     """Fit Platt's (1999) sigmoid to the vote that each example gets from the others."""
-    votes = np.zeros(len(model.labels) + 1)
-    for row, terms, weights in _queries(vectors):
-        found, cosines = model.index.nearest(terms, weights, NEIGHBOURS + 1)
-        others = np.flatnonzero(found != row)[:NEIGHBOURS]
-        votes[row] = _vote(model.labels[found[others]], cosines[others])
-    # The last entry stands for all examples that have no term, and so no vote.
-    counts = np.append(np.ones(len(model.labels)), n_examples - len(model.labels))
-    toxic = np.append(model.labels, n_toxic - model.labels.sum())
+    searches = (model.index.nearest(*vector, NEIGHBOURS + 1) for vector in _each_vector(vectors))
+    votes = [model.vote(*nearest, without=entry) for entry, nearest in enumerate(searches)]
+    counts, toxic = model.copies, model.copies * model.labels
+    n_examples, n_toxic = counts.sum(), toxic.sum()
     softened = toxic * (n_toxic + 1) / (n_toxic + 2) + (counts - toxic) / (n_examples - n_toxic + 2)
     inputs, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(50):
@@ -211,25 +229,26 @@ def fit_toxicity(
     frequencies = sum_over_pieces(
         docs.select(whole_text()), lambda piece: term_counts(piece["text"], terms).frequencies(), (len(terms) + 1,)
     )
-    idf = inverse_frequencies(frequencies)
+    # The pooled term is in every document.
+    idf = inverse_frequencies(np.append(frequencies, frequencies[-1]))
 
     def vectorise(piece: pa.RecordBatch) -> tuple:
-        own = term_counts(piece["text"], terms).weighted(idf)
+        own = text_vectors(piece["text"], terms, idf)
         return piece["doc_id"], piece["toxic"], to_lists(own.columns, own.lengths), to_lists(own.values, own.lengths)
 
-    indexed = (
+    entries = (
         map_pieces(examples, vectorise, "doc_id long, toxic double, terms array<long>, weights array<double>")
-        .where(F.size("terms") > 0)
+        .groupBy("terms", "weights")
+        .agg(F.min("doc_id"), F.avg("toxic"), F.count("*"))
         # Like examples share blocks, which keeps the blocks' bounds tight.
-        .orderBy("terms", "weights", "doc_id")
+        .orderBy("terms", "weights")
         .limit(max_examples)
         .toArrow()
     )
-    ids, toxic, term_lists, weight_lists = (column.combine_chunks() for column in indexed.columns)
-    vectors = SparseRows(from_lists(term_lists)[0], *from_lists(weight_lists), len(terms))
-    model = ToxicityModel(terms, idf, BlockMaxIndex(vectors), ids.to_numpy(), toxic.to_numpy())
-    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    return _calibrated(model, vectors, n_examples, n_toxic) if n_toxic else model
+    term_lists, weight_lists, *facts = (column.combine_chunks() for column in entries.columns)
+    vectors = SparseRows(from_lists(term_lists)[0], *from_lists(weight_lists), len(idf))
+    model = ToxicityModel(terms, idf, BlockMaxIndex(vectors), *(column.to_numpy() for column in facts))
+    return _calibrated(model, vectors) if model.labels.any() else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
