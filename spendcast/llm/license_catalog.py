@@ -25,7 +25,7 @@ PHRASES = {
 
 # The customary notices and characteristic clauses of common public licenses.
 TEMPLATES = (
-    Template("mit", "mit", "Released under the MIT License", "mit"),
+    Template("mit", "mit", "Released under the MIT License", "mit license"),
     Template("mit", "mit", "SPDX-License-Identifier: MIT", "mit"),
     Template(
         "mit",
@@ -48,7 +48,7 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted",
     ),
-    Template("mpl-2", "mpl", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    Template("mpl-2", "mpl", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public"),
     Template("gpl", "gnu", "under the GNU General Public License", "gnu general"),
     Template("gpl-2", "gnu", "under the GNU General Public License, version 2", "version 2"),
     Template("gpl-3", "gnu", "under the GNU General Public License, version 3", "version 3"),
@@ -70,5 +70,5 @@ TEMPLATES = (
     Template("cc-by-nc", "cc", "Creative Commons Attribution-NonCommercial License", "noncommercial"),
     Template("cc0", "cc0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
     Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("all-rights-reserved", "reserved", "All rights reserved"),
+    Template("all-rights-reserved", "reserved", "All rights reserved", "rights reserved"),
 )
