@@ -14,12 +14,11 @@ from spendcast.sources import files
 from spendcast.sources.scratch import shared_folder, unique_name
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_STAGED = "__staged"
+_VERSION = "__v"
 # No table name holds a dash, so this folder cannot clash with a table's.
 _FILES_FOLDER = "job-files"
-# What Spark leaves in the folder of a finished table, and of a write that was cut short.
+# What Spark leaves in the folder of a finished table.
 _FINISHED_MARKS = ("_SUCCESS", "_spark_metadata/0")
-_UNFINISHED_MARK = "_temporary"
 _DROPPED_MARK = "_DROPPED"
 # A session has one current namespace for all its threads.
 _CURRENT_NAMESPACE = threading.Lock()
@@ -34,6 +33,9 @@ def _checked(name: str) -> str:
 class Warehouse:
     """The tables and files of one project. Each table expects one writer at a time.
 
+    A table is stored in numbered versions, and the newest complete one is its content. In the
+    catalog, the table's name is a view of that version.
+
     The namespace is created if it is missing. Without a metastore, a new session starts with an
     empty catalog, so tables that earlier sessions left at ``location`` are attached as external
     tables when they are first used. A folder that is not such a table is never written over.
@@ -57,33 +59,30 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(_checked(name))}"
 
     def folder(self, name: str) -> str:
-        """Where the table's files lie."""
-        return f"{self.location}/{_checked(name)}"
+        """Where the table's files lie now."""
+        return f"{self.location}/{self._current(name) or _checked(name)}"
 
     def file_path(self, *parts: str) -> str:
         """A path for what is not a table: settings, models and stream checkpoints."""
         return "/".join([self.location, _FILES_FOLDER, *parts])
 
     def exists(self, name: str) -> bool:
-        """Whether the table is there. A replacement that stopped half way is finished first."""
-        if self._find(name):
-            return True
-        if self._find(name + _STAGED):
-            self._promote(name)
-            return True
-        return False
+        """Whether the table is there."""
+        return self._current(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table as it is stored now, including what streams and other sessions wrote."""
-        if not self.exists(name):
+        if not (stored := self._current(name)):
             raise LookupError(f"There is no table {name} in {self.namespace}")
-        self.spark.catalog.refreshTable(self.identifier(name))
-        return self.spark.table(self.identifier(name))
+        self.spark.catalog.refreshTable(self.identifier(stored))
+        return self.spark.table(self.identifier(stored))
 
     def sql(self, statement: str) -> DataFrame:
         """A SQL query in which plain table names mean this warehouse's tables."""
-        for entry in filter(_NAME.fullmatch, files.list_names(self.spark, self.location)):
-            self.exists(entry.removesuffix(_STAGED))
+        entries = filter(_NAME.fullmatch, files.list_names(self.spark, self.location))
+        for name in {entry.partition(_VERSION)[0] for entry in entries}:
+            if stored := self._current(name):
+                self._point(name, stored)
         with _CURRENT_NAMESPACE:
             previous = self.spark.catalog.currentDatabase()
             self.spark.catalog.setCurrentDatabase(self.namespace)
@@ -95,21 +94,21 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content, and return the table as read back.
 
-        An existing table gives way only once the new one is complete. So ``rows`` may be derived
-        from the table itself, and a failed write leaves the table as it was.
+        The rows are written once, as a new version. So they may be derived from the table itself,
+        and a failed write leaves the table as it was. The version before stays until the next
+        replacement, for the readers that are still at it.
         """
-        if self.exists(name):
-            self._drop(name + _STAGED)
-            self._create(name + _STAGED, rows, partition_by)
-            self._promote(name)
-        else:
-            self._create(name, rows, partition_by)
+        earlier = list(filter(self._find, self._versions(name)))
+        self._create(name, rows, partition_by)
+        for stored in earlier[1:]:
+            if stored != _checked(name):
+                self._drop(stored)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, matching columns by name. A missing table is created."""
-        if self.exists(name):
-            self._aligned(name, rows).write.insertInto(self.identifier(name))
+        if stored := self._current(name):
+            self._aligned(stored, rows).write.insertInto(self.identifier(stored))
         else:
             self._create(name, rows)
 
@@ -118,10 +117,10 @@ class Warehouse:
 
         This is the way to append when a run may be retried: the retry replaces its own rows.
         """
-        if self.exists(name):
-            writer = self._aligned(name, rows).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder(name), mode="overwrite", partitionBy=partition_by)
-            self.spark.catalog.recoverPartitions(self.identifier(name))
+        if stored := self._current(name):
+            writer = self._aligned(stored, rows).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{self.location}/{stored}", mode="overwrite", partitionBy=partition_by)
+            self.spark.catalog.recoverPartitions(self.identifier(stored))
         else:
             self._create(name, rows, [partition_by])
 
@@ -153,55 +152,65 @@ class Warehouse:
     def drop(self, *names: str) -> None:
         """Drop tables from the catalog. A missing one is no error; an external one keeps its files."""
         for name in names:
-            self._drop(name + _STAGED)
-            self._drop(name)
+            for stored in reversed(self._versions(name)):
+                self._drop(stored)
 
     def _run_mark(self, name: str, run: str) -> str:
         return f"{self.folder(name)}/_finished/{run}"
 
-    def _has(self, name: str, *marks: str) -> bool:
-        return any(files.exists(self.spark, f"{self.folder(name)}/{mark}") for mark in marks)
+    def _numbers(self, name: str) -> list[int]:
+        version = re.compile(rf"{_checked(name)}{_VERSION}(\d+)")
+        found = map(version.fullmatch, files.list_names(self.spark, self.location))
+        return sorted((int(match[1]) for match in found if match), reverse=True)
 
-    def _find(self, name: str) -> bool:
-        """Whether the catalog has the table, or has it now that its folder is attached."""
-        catalog, table = self.spark.catalog, self.identifier(name)
+    def _versions(self, name: str) -> list[str]:
+        """Newest first. Last comes the plain name, under which a stream or another program stores a table."""
+        return [*(f"{_checked(name)}{_VERSION}{number}" for number in self._numbers(name)), _checked(name)]
+
+    def _current(self, name: str) -> str | None:
+        return next(filter(self._find, self._versions(name)), None)
+
+    def _has(self, stored: str, *marks: str) -> bool:
+        return any(files.exists(self.spark, f"{self.location}/{stored}/{mark}") for mark in marks)
+
+    def _find(self, stored: str) -> bool:
+        """Whether the catalog has a version, or has it now that its folder is attached."""
+        catalog, table = self.spark.catalog, self.identifier(stored)
         if catalog.tableExists(table):
             return True
-        if not self._has(name, *_FINISHED_MARKS) or self._has(name, _DROPPED_MARK):
+        if self._has(stored, _DROPPED_MARK) or not self._has(stored, *_FINISHED_MARKS):
             return False
-        catalog.createTable(table, self.folder(name), "parquet")
-        if self._partition_columns(name):
+        catalog.createTable(table, f"{self.location}/{stored}", "parquet")
+        if any(column.isPartition for column in catalog.listColumns(table)):
             catalog.recoverPartitions(table)
         return True
 
-    def _partition_columns(self, name: str) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.identifier(name))
-        return [column.name for column in columns if column.isPartition]
+    def _is_view(self, name: str) -> bool:
+        catalog, table = self.spark.catalog, self.identifier(name)
+        return catalog.tableExists(table) and catalog.getTable(table).tableType == "VIEW"
 
     def _create(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        stored = f"{name}{_VERSION}{max(self._numbers(name), default=0) + 1}"
         writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
-        if self._has(name, _DROPPED_MARK, _UNFINISHED_MARK):
-            # The catalog accepts a folder with leftovers only for an external table.
-            writer = writer.mode("overwrite").option("path", self.folder(name))
-        writer.saveAsTable(self.identifier(name), partitionBy=list(partition_by))
-
-    def _drop(self, name: str) -> None:
-        if self._find(name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
-            if files.exists(self.spark, self.folder(name)):
-                files.write_text(self.spark, f"{self.folder(name)}/{_DROPPED_MARK}", "")
-
-    def _promote(self, name: str) -> None:
-        staged = name + _STAGED
-        is_managed = self.spark.catalog.getTable(self.identifier(staged)).tableType == "MANAGED"
-        partition_by = self._partition_columns(staged)
-        self._drop(name)
-        # A rename moves only a managed table's folder, and not every catalog moves partitions along.
-        if is_managed and not partition_by and not files.exists(self.spark, self.folder(name)):
-            self.spark.sql(f"ALTER TABLE {self.identifier(staged)} RENAME TO {self.identifier(name)}")
-        else:
-            self._create(name, self.read(staged), partition_by)
-            self._drop(staged)
+        writer.saveAsTable(self.identifier(stored), partitionBy=list(partition_by))
+        self._point(name, stored)
+
+    def _point(self, name: str, stored: str) -> None:
+        """Let the table's name in the catalog mean the given version."""
+        definition = f"VIEW {self.identifier(name)} AS SELECT * FROM {self.identifier(stored)}"
+        if self._is_view(name):
+            self.spark.sql(f"ALTER {definition}")
+        elif stored != _checked(name):
+            self._drop(_checked(name))
+            self.spark.sql(f"CREATE {definition}")
+
+    def _drop(self, stored: str) -> None:
+        if self._is_view(stored):
+            self.spark.sql(f"DROP VIEW {self.identifier(stored)}")
+        elif self._find(stored):
+            self.spark.sql(f"DROP TABLE {self.identifier(stored)}")
+            if self._has(stored, *_FINISHED_MARKS):
+                files.write_text(self.spark, f"{self.location}/{stored}/{_DROPPED_MARK}", "")
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         stored = self.spark.table(self.identifier(name)).schema
