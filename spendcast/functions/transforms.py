@@ -97,6 +97,10 @@ TEXT_TRANSFORMS = {
 }
 # Where no list is wanted and nothing is merged, texts are counted without being gathered.
 COUNTED_IN_PLACE = {"n_distinct": Transform((Statistic("distinct", F.count_distinct),))}
+# Where each text reaches a window only once, it is simply counted or listed.
+TEXT_COUNT = Statistic("texts", F.count)
+TEXT_LIST = Statistic("list", F.collect_list)
+ONCE_EACH = {"n_distinct": Transform((TEXT_COUNT,)), "unique_list": Transform((TEXT_LIST,), joined_in_order)}
 
 
 def numeric_transform(name: str) -> Transform:

@@ -30,7 +30,8 @@ from spendcast.functions.text import joined_in_order
 from spendcast.operators import timeline
 from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
 from spendcast.operators.frames import spread_by
-from spendcast.operators.joins import salted_join
+from spendcast.operators.joins import possibly_among, salted_join
+from spendcast.operators.ranking import POSITION, with_position
 from spendcast.operators.transactions import (
     CUSTOMER,
     DAY,
@@ -49,10 +50,11 @@ from spendcast.operators.windows import (
     window_columns,
 )
 from spendcast.settings import Settings
+from spendcast.sources.scratch import checkpointed
 
 LABELS = (FUTURE_VALUE, FUTURE_CLASS, SPLIT)
 SAMPLE_COLUMNS = ("window_no", "eligible_windows")
-BUSY_WINDOW_ROWS = 1000
+TEXTS_PER_PART = 1000
 # When the scoring of a day starts, on the following day.
 NIGHTLY_RUN = time(1)
 
@@ -95,23 +97,27 @@ def lay_out(
 
 
 def _first_purchases(
-    log: DataFrame, settings: Settings, features: FeatureSet, history: DayRange | None
-) -> DataFrame:
-    days = _day_statistics(purchases(log, settings, features.inputs), features.of_rows())
-    firsts = timeline.first_days(days, settings.days_lookahead)
-    if settings.days_lookback or settings.require_full_lookahead:
-        eligible = new_customer_days(_known_history(log, settings, history), settings)
-        firsts = firsts.where(eligible.holds(F.col(DAY)))
-    return features.finish(firsts)
+    log: DataFrame, settings: Settings, history: DayRange | None, firsts: DataFrame
+) -> tuple[DataFrame, FeatureSet]:
+    """Add features to those of the customers' first days that mark a new customer.
+
+    The days are found from the role columns alone, so no other day's features are ever computed.
+    """
+    eligible = new_customer_days(_known_history(log, settings, history), settings)
+    features = FeatureSet(log.schema, settings)
+    rows = purchases(log, settings, features.inputs).where(eligible.holds(F.col(DAY)))
+    firsts = firsts.where(eligible.holds(F.col(DAY)))
+    statistics = rows.join(firsts, [CUSTOMER, DAY]).groupBy(*firsts.columns).agg(*features.of_rows())
+    return features.finish(statistics), features
 
 
 def first_purchase_training_table(
     log: DataFrame, settings: Settings, history: DayRange | None = None
 ) -> DataFrame:
     """One labelled row per new customer, from their first day, with one month held out."""
-    features = FeatureSet(log.schema, settings, vocabularies=find_vocabularies(log, settings))
+    days = timeline.first_days(customer_days(purchases(log, settings)), settings.days_lookahead)
+    firsts, features = _first_purchases(log, settings, history, days.select(CUSTOMER, DAY, FUTURE_VALUE))
     split = split_by_holdout_month(F.col(CUSTOMER), F.col(DAY), settings.holdout_month)
-    firsts = _first_purchases(log, settings, features, history)
     return lay_out(firsts.withColumns(_labels(settings, split)), settings, features, LABELS)
 
 
@@ -120,29 +126,26 @@ def first_purchase_scoring_table(
 ) -> DataFrame:
     """One unlabelled row per new customer, however recent, from their first day."""
     settings = replace(settings, require_full_lookahead=False)
-    features = FeatureSet(log.schema, settings, vocabularies=find_vocabularies(log, settings))
-    return lay_out(_first_purchases(log, settings, features, history), settings, features)
+    days = purchases(log, settings).groupBy(CUSTOMER).agg(F.min(DAY).alias(DAY))
+    firsts, features = _first_purchases(log, settings, history, days)
+    return lay_out(firsts, settings, features)
 
 
 def _with_row_statistics(
-    windows: DataFrame, rows: DataFrame, settings: Settings, statistics: Sequence[Column]
+    windows: DataFrame, rows: DataFrame, until: Column, statistics: Sequence[Column]
 ) -> DataFrame:
-    """Add statistics that cannot be merged from days, such as a median, from the rows themselves.
+    """Add statistics that are not merged from days. A row counts in the windows from its day ``until``.
 
     Windows first meet the active days they cover. The rows then join on customer and day, salted
     where a day is hot, so that no task receives a whole customer.
     """
-    anchor = F.col("_anchor")
-    covered = (
-        windows.select(CUSTOMER, F.col(DAY).alias("_anchor"))
-        .join(customer_days(rows).drop(SPEND), CUSTOMER)
-        .where(F.col(DAY).between(F.date_sub(anchor, settings.days_lookback), anchor))
-        .groupBy(CUSTOMER, DAY, ROWS)
-        .agg(F.collect_list(anchor).alias("_anchors"))
-    )
+    dates = windows.groupBy(CUSTOMER).agg(F.collect_list(DAY).alias("_dates"))
+    days = rows.groupBy(CUSTOMER, DAY).agg(F.count("*").alias(ROWS), F.max(until).alias("_reach"))
+    reached = F.filter("_dates", lambda anchor: anchor.between(F.col(DAY), F.col("_reach")))
+    covered = days.join(dates, CUSTOMER).withColumn("_dates", reached).drop("_reach")
     per_window = (
-        salted_join(rows, covered, [CUSTOMER, DAY], ROWS)
-        .withColumn(DAY, F.explode("_anchors"))
+        spread_by(salted_join(rows, covered, [CUSTOMER, DAY], ROWS), CUSTOMER, F.spark_partition_id())
+        .withColumn(DAY, F.explode(F.filter("_dates", lambda anchor: anchor <= until)))
         .groupBy(CUSTOMER, DAY)
         .agg(*statistics)
     )
@@ -172,24 +175,32 @@ def training_rows_on(
     When windows are sampled, ``extra`` may also name the ``SAMPLE_COLUMNS``. They look into the
     future, so they are left out unless asked for.
     """
-    features = FeatureSet(log.schema, settings, for_merging=True, vocabularies=find_vocabularies(log, settings))
     seen = calendar.padded(settings.days_lookback, settings.days_lookahead)
+    vocabularies = find_vocabularies(log, settings, seen)
+    features = FeatureSet(log.schema, settings, for_merging=True, vocabularies=vocabularies, texts_apart=True)
     rows = purchases(log, settings, features.inputs).where(seen.holds(F.col(DAY)))
+    triggers = trigger_dates(log, settings, calendar) if settings.trigger_date_column else None
+    if customers is not None:
+        rows = possibly_among(rows, customers.toDF(CUSTOMER), CUSTOMER)
+    if triggers is not None:
+        rows = possibly_among(rows, triggers, CUSTOMER)
     days = _day_statistics(rows, features.of_rows(mergeable=True))
     if customers is not None:
         days = days.join(customers.toDF(CUSTOMER), CUSTOMER, "left_semi")
-    if settings.trigger_date_column:
-        windows = timeline.at_dates(days, trigger_dates(log, settings, calendar), settings, features)
+    if triggers is not None:
+        windows = timeline.at_dates(days, triggers, settings, features)
     else:
         windows = timeline.constant_spans(days, calendar, settings, features)
-    windows = windows.where(F.col(ROWS) > 0)
-    if features.gathers_texts:
-        # A hot customer's long lists are costly to sort and write, so their windows are spread out.
-        busy_day = F.when(F.col(ROWS) > BUSY_WINDOW_ROWS, F.col(DAY))
-        windows = spread_by(windows, CUSTOMER, busy_day)
-    windows = features.settle(windows)
-    if unmergeable := features.of_rows(mergeable=False):
-        windows = _with_row_statistics(windows, rows, settings, unmergeable)
+    windows = features.settle(windows.where(F.col(ROWS) > 0))
+    unmergeable, looked_back_on = features.of_rows(mergeable=False), rows.where(F.col(DAY) <= calendar.end)
+    if unmergeable or features.wide_texts:
+        windows = checkpointed(windows)
+    if unmergeable:
+        until = F.date_add(DAY, settings.days_lookback)
+        windows = _with_row_statistics(windows, looked_back_on, until, unmergeable)
+    if features.wide_texts:
+        stays = timeline.text_stays(looked_back_on, features.wide_texts, settings.days_lookback)
+        windows = _with_row_statistics(windows, stays, F.col(timeline.UNTIL), features.of_wide_texts())
     labels = _labels(settings, split_by_customer(F.col(CUSTOMER)))
     windows = features.finish(windows).withColumns(labels)
     if not settings.trigger_date_column:
@@ -214,15 +225,13 @@ def latest_scoring_table(
     history = _known_history(log, settings, history)
     features = FeatureSet(log.schema, settings)
     lookback = history.final_days(settings.days_lookback)
-    current = (
-        purchases(log, settings, features.inputs)
-        .where(lookback.holds(F.col(DAY)))
-        .groupBy(CUSTOMER)
-        .agg(*features.of_rows())
-    )
+    rows = purchases(log, settings, features.inputs).where(lookback.holds(F.col(DAY)))
     if settings.trigger_date_column:
         due = trigger_dates(log, settings, history.final_days())
-        current = current.join(due, CUSTOMER, "left_semi")
+        likely = possibly_among(rows, due, CUSTOMER).groupBy(CUSTOMER).agg(*features.of_rows())
+        current = likely.join(due, CUSTOMER, "left_semi")
+    else:
+        current = rows.groupBy(CUSTOMER).agg(*features.of_rows())
     return lay_out(features.finish(current).withColumn(DAY, history.end), settings, features)
 
 
@@ -291,18 +300,20 @@ def label_table(log: DataFrame, settings: Settings) -> DataFrame:
     return windows.select(*WINDOW_COLUMNS, FUTURE_VALUE, FUTURE_CLASS)
 
 
+def _latest_distinct_texts(log: DataFrame, settings: Settings, column: str) -> DataFrame:
+    lookback = history_of(log, settings).final_days(settings.days_lookback)
+    rows = purchases(log, settings, [named(column).alias("_text")]).where(lookback.holds(F.col(DAY)))
+    return rows.select(CUSTOMER, "_text").distinct()
+
+
 def latest_free_text_table(log: DataFrame, settings: Settings, column: str) -> DataFrame:
     """The two text features of a column with many long values, on the log's last day.
 
     Repeats are removed across the cluster first. Each text then travels to its customer once,
     and a customer's group is no larger than the cell that is returned for it.
     """
-    lookback = history_of(log, settings).final_days(settings.days_lookback)
     return (
-        purchases(log, settings, [named(column).alias("_text")])
-        .where(lookback.holds(F.col(DAY)))
-        .select(CUSTOMER, "_text")
-        .distinct()
+        _latest_distinct_texts(log, settings, column)
         .groupBy(F.col(CUSTOMER).cast("string").alias(CUSTOMER_ID))
         .agg(
             F.count("_text").alias(f"n_distinct_{column}"),
@@ -311,6 +322,21 @@ def latest_free_text_table(log: DataFrame, settings: Settings, column: str) -> D
     )
 
 
+def latest_free_text_parts(
+    log: DataFrame, settings: Settings, column: str, texts_per_part: int = TEXTS_PER_PART
+) -> DataFrame:
+    """The same list of texts in numbered parts of bounded size, so that no cell or task holds it all.
+
+    A customer's parts, joined in order by one space and trimmed, give their whole list. A customer
+    without a text has no part.
+    """
+    texts = with_position(_latest_distinct_texts(log, settings, column).dropna(), [CUSTOMER], ["_text"])
+    part = F.expr(f"({POSITION} - 1) DIV {texts_per_part}").alias("part")
+    return texts.groupBy(F.col(CUSTOMER).cast("string").alias(CUSTOMER_ID), part).agg(
+        F.count("*").alias("n_texts"), F.array_join(F.sort_array(F.collect_list("_text")), " ").alias("texts")
+    )
+
+
 def single_purchase_scoring_table(firsts: DataFrame, settings: Settings) -> DataFrame:
     """Scoring rows from one transaction per customer, without the prefixes ``avg_`` and ``unique_list_``."""
 

@@ -5,10 +5,9 @@ Training and scoring tables are built from the same ``FeatureSet``, so they cann
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
@@ -20,15 +19,14 @@ from spendcast.functions.transforms import (
     MAX,
     MAX_FLAGGED_TEXTS,
     MIN,
-    VALUES,
+    ONCE_EACH,
     Statistic,
     Transform,
     as_flags,
     numeric_transform,
     text_transform,
 )
-from spendcast.operators.concurrency import together
-from spendcast.operators.transactions import DAY, ROWS
+from spendcast.operators.transactions import DAY, ROWS, DayRange, day_of
 from spendcast.settings import Settings
 
 logger = logging.getLogger(__name__)
@@ -62,20 +60,24 @@ def detect_column_roles(schema: StructType, settings: Settings) -> dict[str, lis
     }
 
 
-def find_vocabularies(log: DataFrame, settings: Settings) -> dict[str, list[str]]:
-    """All values of those text features that have few, such as a sales channel.
+def find_vocabularies(log: DataFrame, settings: Settings, days: DayRange | None = None) -> dict[str, list[str]]:
+    """All values, on the given ``days``, of those text features that have few, such as a sales channel.
 
     Their sets can be kept as bits. That costs this pass over their columns, and in return keeps the
     far larger aggregation by customer and day in generated code, which ``collect_set`` does not.
     """
-
-    def some_values(column: str) -> list[str]:
-        values = log.select(named(column).cast("string").alias("text")).dropna().distinct()
-        return [row.text for row in values.limit(MAX_FLAGGED_TEXTS + 1).collect()]
-
-    columns = detect_column_roles(log.schema, settings)["text"] if settings.text_transforms else []
-    found = together(log.sparkSession, *(partial(some_values, column) for column in columns))
-    return {column: values for column, values in zip(columns, found) if len(values) <= MAX_FLAGGED_TEXTS}
+    columns = detect_column_roles(log.schema, settings)["text"]
+    if not (columns and settings.text_transforms):
+        return {}
+    if days is not None:
+        log = log.where(days.holds(day_of(log, settings.date_column)))
+    texts = F.array(*(named(column).cast("string") for column in columns))
+    distinct = log.select(F.posexplode(texts).alias("index", "text")).dropna().distinct()
+    # Spark applies this limit within each task first, so a wide column is never gathered.
+    place = F.row_number().over(Window.partitionBy("index").orderBy("text"))
+    some = distinct.withColumn("place", place).where(F.col("place") <= MAX_FLAGGED_TEXTS + 1).collect()
+    found = {column: [text for own, text, _ in some if own == index] for index, column in enumerate(columns)}
+    return {column: values for column, values in found.items() if len(values) <= MAX_FLAGGED_TEXTS}
 
 
 class FeatureSet:
@@ -84,6 +86,9 @@ class FeatureSet:
     Select ``inputs`` from the log, aggregate them with ``of_rows``, optionally ``merge`` such
     results, and turn the statistics into features with ``finish``. Say ``for_merging``
     if they will be merged. ``vocabularies`` change the speed, never the result.
+
+    With ``texts_apart``, the inputs of texts without a vocabulary are listed in ``wide_texts`` and
+    left out of all that. They are aggregated by ``of_wide_texts`` from rows that hold each once.
     """
 
     def __init__(
@@ -92,8 +97,10 @@ class FeatureSet:
         settings: Settings,
         for_merging: bool = False,
         vocabularies: Mapping[str, list[str]] | None = None,
+        texts_apart: bool = False,
     ) -> None:
         self.inputs: list[Column] = []
+        self.wide_texts: list[str] = []
         self._features: dict[str, Column] = {}
         self._statistics: dict[str, tuple[Statistic, str]] = {
             ROWS: (COUNT, DAY),
@@ -115,35 +122,41 @@ class FeatureSet:
             text = named(column).cast("string")
             if vocabularies and column in vocabularies:
                 self._add(column, *as_flags(text, of_texts, vocabularies[column]))
+            elif texts_apart and of_texts:
+                self.wide_texts.append(self._add(column, text, {name: ONCE_EACH[name] for name in of_texts}))
             else:
                 self._add(column, text, COUNTED_IN_PLACE if only_counts else of_texts)
         if not self._features:
             raise ValueError("No features found: the log has no numeric, boolean or text column")
 
-    def _add(self, column: str, value: Column, transforms: dict[str, Transform]) -> None:
+    def _add(self, column: str, value: Column, transforms: dict[str, Transform]) -> str:
         source = f"_input{len(self.inputs)}"
         self.inputs.append(value.alias(source))
         for name, transform in transforms.items():
             needed = {f"{source}_{each.name}": (each, source) for each in transform.statistics}
             self._statistics.update(needed)
             self._features[f"{name}_{column}"] = transform.finish(*map(F.col, needed))
+        return source
 
     @property
     def names(self) -> list[str]:
         """The generated feature names, in table order."""
         return list(self._features)
 
-    @property
-    def gathers_texts(self) -> bool:
-        """Whether some statistic is a set of texts, whose size depends on the customer."""
-        return any(statistic is VALUES for statistic, _ in self._statistics.values())
-
     def of_rows(self, mergeable: bool | None = None) -> list[Column]:
         """The statistics as aggregates over rows: all, or only those that are (not) mergeable."""
         return [
             statistic.of_rows(source).alias(name)
             for name, (statistic, source) in self._statistics.items()
-            if mergeable in (None, statistic.of_parts is not None)
+            if mergeable in (None, statistic.of_parts is not None) and source not in self.wide_texts
+        ]
+
+    def of_wide_texts(self) -> list[Column]:
+        """The statistics of ``wide_texts``, as aggregates over rows in which no text repeats."""
+        return [
+            statistic.of_rows(source).alias(name)
+            for name, (statistic, source) in self._statistics.items()
+            if source in self.wide_texts
         ]
 
     def of_parts(self) -> dict[str, Column]:

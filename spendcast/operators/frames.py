@@ -65,9 +65,8 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply, or to cost far more than their size suggests.
 
     Adaptive execution goes by size alone, and would leave a few megabytes to a single task. This
-    uses every core, and up to the session's number of tasks as the estimated size grows.
+    uses as many tasks as the session sets for its shuffles or, if it sets none, every core.
     """
     spark = rows.sparkSession
-    megabytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >> 20
-    tasks = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, megabytes))
-    return rows.repartition(tasks, *keys)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(tasks), *keys)

@@ -14,6 +14,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TASK = 100_000
 # A key outside the heaviest 10,000 holds less than 1/10,000 of the rows.
 HOT_KEYS = 10_000
+FILTER_BUCKETS = 1 << 22
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -27,6 +28,18 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, and without a shuffle of them.
+
+    Only the wanted keys' hash buckets are broadcast, and their number is bounded. An exact join
+    must follow, best after the remaining rows have been aggregated.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(FILTER_BUCKETS))
+    keys = wanted.select(named(key).try_cast(rows.schema[key].dataType).alias(key))
+    buckets = keys.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+
+
 def join_on_groups(rows: DataFrame, lookup: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add to each row the columns that ``lookup`` has for its group, where null is a group too."""
     if not groups:

@@ -21,6 +21,7 @@ LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 # Ranks are read off a grid of 2**9 quantiles.
 GRID_BITS = 9
+SKETCHES_PER_CORE = 3
 
 
 def _distinct_sketch(value: Column) -> Column:
@@ -29,8 +30,9 @@ def _distinct_sketch(value: Column) -> Column:
 
 
 def _in_few_parts(rows: DataFrame) -> DataFrame:
-    """Bound the number of quantile sketches, since one task must merge all those of a group."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    """A few quantile sketches for each core and no more, since one task must merge all those of a group."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def _quartiles(number: Column, prefix: str) -> list[Column]:

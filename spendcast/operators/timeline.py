@@ -5,6 +5,8 @@ bounded by the calendar however many transactions they have. Range frames slide
 transactions are never joined to a calendar. The statistics come back for the caller to settle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -111,6 +113,18 @@ def constant_spans(
     )
 
 
+def text_stays(rows: DataFrame, texts: Sequence[str], days_lookback: int) -> DataFrame:
+    """When each of a customer's distinct texts is in their lookback: from a day of its use through ``UNTIL``.
+
+    The stays of one text do not overlap, so a window meets it once. A row holds one of ``texts``,
+    and null in the others. Rows are grouped by customer and text, which the calendar bounds.
+    """
+    alone = (F.struct(*(F.when(F.lit(name == own), F.col(name)).alias(name) for name in texts)) for own in texts)
+    uses = rows.select(CUSTOMER, DAY, F.inline(F.array(*alone))).distinct()
+    next_use = F.lead(DAY).over(Window.partitionBy(CUSTOMER, *texts).orderBy(DAY))
+    return uses.withColumn(UNTIL, F.least(F.date_add(DAY, days_lookback), F.date_sub(next_use, 1)))
+
+
 def return_days(days_lookahead: int) -> Column:
     """Over customer-days: on how many of the following days the customer came back.
 

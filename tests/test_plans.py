@@ -36,10 +36,7 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize(
-    ("kind", "shuffles"),
-    [("train_first_purchase", 2), ("train_rolling", 2), ("score_first_purchase", 2), ("score_latest", 1)],
-)
+@pytest.mark.parametrize(("kind", "shuffles"), [("train_rolling", 2), ("score_latest", 1)])
 def test_a_feature_table_is_one_scan_that_is_aggregated_before_it_is_shuffled(table, plan_of, kind, shuffles):
     plan = plan_of(feature_tables.feature_table(table("transaction_log"), SHOP, kind))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, shuffles)
@@ -47,6 +44,20 @@ def test_a_feature_table_is_one_scan_that_is_aggregated_before_it_is_shuffled(ta
     assert "search_text" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("kind", ["train_first_purchase", "score_first_purchase"])
+def test_first_purchase_features_are_gathered_only_after_the_first_days_are_known(table, plan_of, kind):
+    plan = plan_of(feature_tables.feature_table(table("transaction_log"), SHOP, kind))
+    assert plan.index("collect_set") > re.search(r"^\(\d+\) \w+Join", plan, re.MULTILINE).start()
+    assert ["channel" in schema for schema in re.findall("ReadSchema: .*", plan)] == [True, False]
+
+
+@pytest.mark.parametrize("kind", ["train_rolling", "score_latest"])
+def test_triggered_tables_filter_customers_before_aggregating_them(table, plan_of, configure, kind):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(feature_tables.feature_table(table("transaction_log"), LEADS, kind))
+    assert re.search(r"^\(\d+\) BroadcastHashJoin", plan, re.MULTILINE).start() < plan.index("partial_sum")
+
+
 def test_no_plan_crosses_tables_or_calls_python(spark, folders, table, plan_of):
     log = table("transaction_log")
     for rows in (
@@ -89,7 +100,8 @@ def test_a_hot_customers_timeline_is_bounded_by_the_calendar(spark):
     assert [row.future_value for row in spans.collect()] == [100_000] * 10
 
 
-def test_a_hot_customers_long_lists_are_built_by_several_tasks(spark):
+@pytest.mark.usefixtures("many_slices")
+def test_a_hot_customers_long_lists_are_built_by_several_tasks(spark, plan_of):
     log = spark.range(9000).select(
         F.lit("hot").alias("customer_id"),
         F.date_add(F.lit(day("01-01")), (F.col("id") % 60).cast("int")).alias("date"),
@@ -100,6 +112,9 @@ def test_a_hot_customers_long_lists_are_built_by_several_tasks(spark):
     found = table.select("n_distinct_receipt", F.spark_partition_id().alias("task")).collect()
     assert [row.n_distinct_receipt for row in found] == [11 * 150] * 40
     assert len({row.task for row in found}) > 4
+    assert not re.search(r"collect_\w+\(.*windowspec", plan_of(table))
+    counted = feature_tables.rolling_training_table(log, replace(TEN_DAYS, text_transforms=("n_distinct",)))
+    assert not re.search(r"collect_\w+\(_input", plan_of(counted))
 
 
 @pytest.mark.usefixtures("many_slices")
@@ -109,7 +124,9 @@ def test_copies_of_one_order_are_sorted_by_several_tasks(spark):
     assert len(set(tasks["task"].to_pylist())) > 4
 
 
-def test_spreading_uses_every_core_and_grows_with_the_input(spark, configure, plan_of):
+def test_spreading_uses_the_sessions_number_of_tasks_or_else_every_core(spark, configure, plan_of):
     configure("spark.sql.shuffle.partitions", "5000")
-    for rows, tasks in ((10, spark.sparkContext.defaultParallelism), (10**12, 5000)):
-        assert re.search(rf"hashpartitioning\(\S+, {tasks}\)", plan_of(spread_by(spark.range(rows), "id")))
+    assert re.search(r"hashpartitioning\(\S+, 5000\)", plan_of(spread_by(spark.range(10), "id")))
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\(\S+, {cores}\)", plan_of(spread_by(spark.range(10), "id")))
