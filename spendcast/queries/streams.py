@@ -57,7 +57,7 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     log, warehouse = _arriving(spark, data_dir, "transaction_log"), Warehouse.scratch(spark)
     settings = replace(SHOP, days_lookahead=90)
     customers.follow_new_customers(log, settings, warehouse).awaitTermination()
-    return warehouse.read(customers.NEW_CUSTOMERS)
+    return customers.read_new_customers(warehouse)
 
 
 def stream_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log, warehouse = _arriving(spark, data_dir, "transaction_log"), Warehouse.scratch(spark)
     settings = replace(SHOP, exclude_columns=WINDOW_BOUNDS)
     customers.follow_scoring_features(log, settings, warehouse).awaitTermination()
-    return warehouse.read(customers.CURRENT_FEATURES)
+    return customers.read_scoring_features(warehouse)
 
 
 def stream_realized_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A late row can move a customer's first day or change any window, so each batch is reduced to
 customer-days and added to a ledger. Only the customers that a batch touches are then worked out
-again, from the ledger and by the batch operators. Raw transactions are never read twice.
+again, from the ledger and by the batch operators. Their new rows are appended, and the ``read_``
+functions resolve them against older ones. Raw transactions are never read twice.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from spendcast.functions.transforms import NUMERIC_TRANSFORMS
 from spendcast.operators.backtest import with_period_spend
 from spendcast.operators.feature_tables import lay_out
 from spendcast.operators.features import FeatureSet
+from spendcast.operators.joins import possibly_among
 from spendcast.operators.timeline import AGE, first_days, opening_days
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -42,7 +44,8 @@ from spendcast.streaming.state import (
     BATCH_ID,
     BATCHES_PER_COMPACTION,
     Ledger,
-    accumulate,
+    extend_history,
+    newest_rows,
     of_touched_customers,
 )
 
@@ -68,6 +71,7 @@ def follow_new_customers(
         return opening_days(merged(days), settings.days_lookahead).drop(AGE)
 
     ledger = Ledger(warehouse, f"{NEW_CUSTOMERS}_ledger", condensed, compact_every)
+    table = Ledger(warehouse, NEW_CUSTOMERS, newest_rows, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         recorded = ledger.add(customer_days(batch), batch_id)
@@ -80,11 +84,16 @@ def follow_new_customers(
             FUTURE_VALUE,
             exceeds(F.col(FUTURE_VALUE), settings.return_threshold).cast("long").alias(FUTURE_CLASS),
         )
-        warehouse.upsert(NEW_CUSTOMERS, rows, [CUSTOMER_ID])
+        table.add(rows, batch_id)
 
     return for_each_batch(purchases(log, settings), warehouse, NEW_CUSTOMERS, apply, interval)
 
 
+def read_new_customers(warehouse: Warehouse) -> DataFrame:
+    """Each customer's current row."""
+    return newest_rows(warehouse.read(NEW_CUSTOMERS))
+
+
 def follow_scoring_features(
     log: DataFrame,
     settings: Settings,
@@ -106,11 +115,12 @@ def follow_scoring_features(
         return features.merge(days.where(lookback.holds(F.col(DAY))), CUSTOMER, DAY)
 
     ledger = Ledger(warehouse, f"{CURRENT_FEATURES}_ledger", condensed, compact_every)
+    table = Ledger(warehouse, CURRENT_FEATURES, newest_rows, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         recorded = ledger.add(batch.groupBy(CUSTOMER, DAY).agg(*features.of_rows()), batch_id)
-        history = DayRange.of(recorded, F.col(DAY))
-        earlier = DayRange.of(recorded.where(F.col(BATCH_ID) < batch_id), F.col(DAY))
+        arrived = DayRange.of(recorded.where(F.col(BATCH_ID) == batch_id), F.col(DAY))
+        earlier, history = extend_history(warehouse, CURRENT_FEATURES, arrived, batch_id)
         lookback = history.final_days(settings.days_lookback)
         visible = recorded.where(F.isnotnull(CUSTOMER) & lookback.holds(F.col(DAY)))
 
@@ -119,33 +129,44 @@ def follow_scoring_features(
             return lay_out(merged.withColumn(DAY, history.end), settings, features)
 
         if len(earlier) and earlier.last == history.last:
-            changed = feature_rows(of_touched_customers(visible, batch_id))
-            warehouse.upsert(CURRENT_FEATURES, changed, [CUSTOMER_ID])
+            table.add(feature_rows(of_touched_customers(visible, batch_id)), batch_id)
         else:
-            warehouse.replace(CURRENT_FEATURES, feature_rows(visible))
+            table.restart(feature_rows(visible), batch_id)
 
     # Rows without a customer stay in the ledger, because they too can move the last day.
     dated = role_rows(log, settings, features.inputs).where(F.isnotnull(DAY))
     return for_each_batch(dated, warehouse, CURRENT_FEATURES, apply, interval)
 
 
+def read_scoring_features(warehouse: Warehouse) -> DataFrame:
+    """Each active customer's current row."""
+    return newest_rows(warehouse.read(CURRENT_FEATURES))
+
+
+def _summed_spend(ledger: DataFrame) -> DataFrame:
+    totals = (COUNT_TRANSACTIONS, ACTUAL_VALUE)
+    keys = [named(name) for name in ledger.columns if name not in (*totals, BATCH_ID)]
+    return ledger.groupBy(*keys).agg(*(F.sum(name).cast(ledger.schema[name].dataType).alias(name) for name in totals))
+
+
 def follow_realized_value(
     log: DataFrame,
     predictions: DataFrame,
     settings: Settings,
     warehouse: Warehouse,
     interval: str | None = None,
+    compact_every: int = BATCHES_PER_COMPACTION,
 ) -> StreamingQuery:
     """Keep, for each of a fixed set of predictions, the transactions and spend in its period.
 
-    These totals only ever add up, so they need no ledger.
+    These totals only ever add up, so a batch appends its own and looks at no earlier ones.
     """
     predictions = checkpointed(predictions)
-    merges = {COUNT_TRANSACTIONS: F.sum, ACTUAL_VALUE: F.sum}
+    table = Ledger(warehouse, REALIZED_VALUE, _summed_spend, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spend = with_period_spend(predictions, batch, settings)
-        accumulate(warehouse, REALIZED_VALUE, spend, predictions.columns, merges, batch_id)
+        buyers = batch.select(named(settings.customer_id_column).alias(CUSTOMER_ID))
+        table.add(with_period_spend(possibly_among(predictions, buyers, CUSTOMER_ID), batch, settings), batch_id)
 
     roles = log.select(*map(named, settings.role_columns))
     return for_each_batch(roles, warehouse, REALIZED_VALUE, apply, interval)
@@ -153,5 +174,5 @@ def follow_realized_value(
 
 def read_realized_value(warehouse: Warehouse) -> DataFrame:
     """The totals so far, with an actual value of 0 where no transaction had a value."""
-    totals = warehouse.read(REALIZED_VALUE).drop(BATCH_ID)
+    totals = _summed_spend(warehouse.read(REALIZED_VALUE))
     return totals.withColumn(ACTUAL_VALUE, zero_if_missing(F.col(ACTUAL_VALUE)))

@@ -34,7 +34,7 @@ def follow_orders(
 
 
 def follow_with_scores(
-    features: DataFrame, warehouse: Warehouse, model_id: str, interval: str | None = None
+    features: DataFrame, warehouse: Warehouse, model_id: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Score arriving feature rows with a saved model, into the log that batch scoring also uses."""
     predictions = clipped(load_model(warehouse, model_id).predict(features, PREDICTED_VALUE))

@@ -1,25 +1,31 @@
 """Two ways for a stream to carry state in warehouse tables, both safe when a batch is replayed."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.operators.transactions import CUSTOMER
+from spendcast.columns import CUSTOMER_ID
+from spendcast.operators.transactions import CUSTOMER, DayRange
+from spendcast.sources import files
 from spendcast.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 BATCHES_PER_COMPACTION = 24
+# Up to this many customers are looked up by name, which lets a scan skip the others' pages.
+NAMED_CUSTOMERS = 1000
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Each batch's customer-days in a partition of their own, which a replay simply overwrites.
+    """Each batch's rows in a partition of their own, which a replay simply overwrites.
 
-    Now and then the finished batches are passed through ``condense`` into a single partition. That
-    merges repeated days and drops those that can never matter again, so the ledger does not grow
-    with the age of the stream.
+    A batch so writes no more than it brings. Now and then the finished batches are passed through
+    ``condense`` into a single partition. That merges repeated rows and drops those that can never
+    matter again, so the ledger does not grow with the age of the stream. Within a file, rows are
+    sorted by their first column.
     """
 
     warehouse: Warehouse
@@ -27,26 +33,52 @@ class Ledger:
     condense: Callable[[DataFrame], DataFrame]
     compact_every: int = BATCHES_PER_COMPACTION
 
-    def add(self, days: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return the ledger up to and including it."""
         if batch_id and batch_id % self.compact_every == 0:
-            condensed = self.condense(self._through(batch_id - 1))
-            relabelled = condensed.withColumn(BATCH_ID, F.lit(batch_id - 1))
-            self.warehouse.replace(self.table, relabelled, [BATCH_ID])
-        labelled = days.withColumn(BATCH_ID, F.lit(batch_id))
-        self.warehouse.replace_partitions(self.table, labelled, BATCH_ID)
+            self.restart(self.condense(self._through(batch_id - 1)), batch_id - 1)
+        self.warehouse.replace_partitions(self.table, _labelled(rows, batch_id), BATCH_ID)
         return self._through(batch_id)
 
+    def restart(self, rows: DataFrame, batch_id: int) -> None:
+        """Record a batch that supersedes all earlier ones."""
+        self.warehouse.replace(self.table, _labelled(rows, batch_id), [BATCH_ID])
+
     def _through(self, batch_id: int) -> DataFrame:
         return self.warehouse.read(self.table).where(F.col(BATCH_ID) <= batch_id)
 
 
+def _labelled(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.sortWithinPartitions(rows.columns[0]).withColumn(BATCH_ID, F.lit(batch_id))
+
+
+def newest_rows(ledger: DataFrame) -> DataFrame:
+    """Each customer's row from the last batch that has one."""
+    age = F.row_number().over(Window.partitionBy(CUSTOMER_ID).orderBy(F.desc(BATCH_ID)))
+    return ledger.withColumn("_age", age).where("_age = 1").drop("_age", BATCH_ID)
+
+
 def of_touched_customers(ledger: DataFrame, batch_id: int) -> DataFrame:
     """All the ledger's rows of the customers who have one in the given batch."""
-    touched = ledger.where(F.col(BATCH_ID) == batch_id).select(CUSTOMER)
+    touched = ledger.where(F.col(BATCH_ID) == batch_id).select(CUSTOMER).distinct()
+    few = [customer for (customer,) in touched.limit(NAMED_CUSTOMERS + 1).collect()]
+    if len(few) <= NAMED_CUSTOMERS:
+        return ledger.where(F.col(CUSTOMER).isin(few))
     return ledger.join(touched, CUSTOMER, "left_semi")
 
 
+def extend_history(warehouse: Warehouse, table: str, days: DayRange, batch_id: int) -> tuple[DayRange, DayRange]:
+    """The days that a stream had seen before a batch, and with the batch's own ``days``.
+
+    Batches take turns at two small markers, so a replay still finds that of the batch before it.
+    """
+    previous, own = (warehouse.file_path("streams", f"{table}-days", str(n % 2)) for n in (batch_id - 1, batch_id))
+    before = DayRange(**files.read_mapping(warehouse.spark, previous)) if batch_id else DayRange.around([])
+    history = DayRange.around([before, days])
+    files.write_text(warehouse.spark, own, json.dumps(asdict(history)))
+    return before, history
+
+
 def accumulate(
     warehouse: Warehouse,
     table: str,
@@ -55,7 +87,7 @@ def accumulate(
     merges: Mapping[str, Callable[[str], Column]],
     batch_id: int,
 ) -> None:
-    """Merge a batch's ``additions`` into a table of totals, once however often it is replayed.
+    """Merge a batch's ``additions`` into a small table of totals, once however often it is replayed.
 
     The table is replaced all or nothing, and each row notes the last batch that it holds.
     """

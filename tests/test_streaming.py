@@ -1,7 +1,10 @@
 """Streams reach the batch result whatever the batching, and after being stopped in mid-batch."""
 
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +21,7 @@ from spendcast.sources.scratch import unique_name
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming import customers, daily_checks, ingest
 from spendcast.streaming.arrivals import arriving_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -88,8 +91,8 @@ def test_new_customers(replay, warehouse, data_dir):
     def follow(log):
         return customers.follow_new_customers(log, replace(SHOP, days_lookahead=90), warehouse, compact_every=1)
 
-    replay("transaction_log", follow, "upsert")
-    assert_matches_sql(warehouse.read(customers.NEW_CUSTOMERS), data_dir, streams_sql.NEW_CUSTOMERS)
+    replay("transaction_log", follow, "replace")
+    assert_matches_sql(customers.read_new_customers(warehouse), data_dir, streams_sql.NEW_CUSTOMERS)
 
 
 def test_scoring_features(replay, warehouse, data_dir):
@@ -98,19 +101,42 @@ def test_scoring_features(replay, warehouse, data_dir):
         return customers.follow_scoring_features(log, settings, warehouse, compact_every=2)
 
     replay("transaction_log", follow, "replace_partitions")
-    assert_matches_sql(warehouse.read(customers.CURRENT_FEATURES), data_dir, streams_sql.CURRENT_FEATURES)
+    assert_matches_sql(customers.read_scoring_features(warehouse), data_dir, streams_sql.CURRENT_FEATURES)
     compacted = warehouse.read(f"{customers.CURRENT_FEATURES}_ledger").where("batch_id < 2")
     assert compacted.where(f"batch_id = 0 OR {DAY} < '2024-03-01'").isEmpty() and not compacted.isEmpty()
 
 
 def test_realized_value(spark, replay, warehouse, data_dir):
     def follow(log):
-        return customers.follow_realized_value(log, service_predictions(spark, data_dir), SHOP, warehouse)
+        return customers.follow_realized_value(log, service_predictions(spark, data_dir), SHOP, warehouse, compact_every=2)
 
-    replay("transaction_log", follow, "replace")
+    replay("transaction_log", follow, "replace_partitions")
     assert_matches_sql(customers.read_realized_value(warehouse), data_dir, streams_sql.SPEND_AGAINST_PREDICTIONS)
 
 
+@pytest.mark.parametrize("name", [customers.NEW_CUSTOMERS, customers.CURRENT_FEATURES, customers.REALIZED_VALUE])
+def test_a_batch_of_one_customer_leaves_earlier_files_untouched(spark, warehouse, data_dir, tmp_path, name):
+    def catch_up():
+        log = arriving_files(spark, str(tmp_path), schemas.TRANSACTION_LOG)
+        follow(log, settings=SHOP, warehouse=warehouse).awaitTermination()
+        return set(warehouse.read(name).inputFiles())
+
+    predictions = service_predictions(spark, data_dir)
+    follow = {
+        customers.NEW_CUSTOMERS: customers.follow_new_customers,
+        customers.CURRENT_FEATURES: customers.follow_scoring_features,
+        customers.REALIZED_VALUE: partial(customers.follow_realized_value, predictions=predictions),
+    }[name]
+    log = pq.read_table(table_path(data_dir, "transaction_log"))
+    pq.write_table(log, tmp_path / "0.parquet")
+    before = catch_up()
+    customer = predictions.where("'2025-01-15' BETWEEN lookahead_start AND lookahead_stop").first().customer_id
+    late = {"customer_id": int(customer), "tx_time": datetime(2025, 1, 15), "loaded_at": datetime(2025, 4, 1)}
+    pq.write_table(pa.Table.from_pylist([late], log.schema), tmp_path / "1.parquet")
+    assert catch_up() > before
+    assert_rows(warehouse.read(name).where("batch_id = 1").select("customer_id").distinct(), [(str(customer),)])
+
+
 def test_features_that_cannot_be_merged_are_refused(spark, warehouse, tmp_path):
     log = arriving_files(spark, str(tmp_path), schemas.TRANSACTION_LOG)
     with pytest.raises(ValueError, match="Streamed features"):
