@@ -1,29 +1,23 @@
 """Turning feature columns into vectors, by statistics and categories of the training rows alone."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import Any, NamedTuple, Self
+from typing import NamedTuple, Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.names import named
 from spendcast.functions.numbers import finite_or_null, spread_of
 from spendcast.operators.concurrency import together
-from spendcast.operators.joins import BROADCAST_BYTES, BROADCAST_ROWS, salted_join
+from spendcast.operators.joins import BROADCAST_ROWS, broadcast_if_small, salted_join
 from spendcast.operators.ranking import POSITION, with_position
 from spendcast.operators.training_rows import FeatureColumns
 from spendcast.sources.scratch import checkpointed
 
 FEATURES = "_features"
-# A text column whose categories pass either limit is hashed into a fixed number of indicators.
-MAX_CATEGORIES = 4096
-MAX_CATEGORY_BYTES = 4 * 1024 * 1024
-# Trees keep a bin for every row and indicator, however sparse, so they get a lower limit.
-MAX_TREE_CATEGORIES = 64
 
 
 class Scale(NamedTuple):
@@ -94,14 +88,44 @@ def standardize(table: DataFrame, train: DataFrame) -> DataFrame:
     return table.withColumns({name: scale.apply(named(name)) for name, scale in scales.items()})
 
 
-def _with_slot(rows: DataFrame, name: str, slots: DataFrame, is_small: bool) -> DataFrame:
-    """Look up one text column. As a struct, the key also matches the null category."""
-    keyed = rows.withColumn("_key", F.struct(named(name).alias("category")))
-    lookup = slots.select(F.struct("category").alias("_key"), F.col("slot").alias(f"{name}_slot"))
-    if is_small:
-        return keyed.join(F.broadcast(lookup), "_key", "left").drop("_key")
-    counted = keyed.groupBy("_key").agg(F.count("*").alias("_rows")).join(lookup, "_key", "left")
-    return checkpointed(salted_join(keyed, counted, ["_key"], "_rows").drop("_key"))
+@dataclass(frozen=True)
+class Categories:
+    """A ``table`` that gives a ``code`` to each known ``category`` of the text column at ``index``.
+
+    The categories stay a table, so there may be any number of them. Up to ``broadcast_rows`` short
+    ones are broadcast and more are joined with salt, which changes the plan but no code.
+    """
+
+    columns: tuple[str, ...]
+    table: DataFrame
+    broadcast_rows: int = BROADCAST_ROWS
+
+    @classmethod
+    def slots(cls, train: DataFrame, columns: tuple[str, ...], per_column: bool) -> Self:
+        """Number all but each column's first category from 0, in order, null last."""
+        categories = without_first_categories(text_cells(train, columns).distinct())
+        numbered = with_position(categories, ["index"] * per_column, ["index", F.asc_nulls_last("category")])
+        return cls(columns, numbered.select("index", "category", (F.col(POSITION) - 1).alias("code")))
+
+    @classmethod
+    def frequencies(cls, train: DataFrame, columns: tuple[str, ...]) -> Self:
+        """Code each category by the number of training rows that have it."""
+        counts = text_cells(train, columns).groupBy("index", "category").agg(F.count("*").alias("code"))
+        return cls(columns, checkpointed(counts))
+
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return broadcast_if_small(self.table, self.broadcast_rows)
+
+    def with_code(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Add the code of one column's category, or null. As a struct, the key also matches null."""
+        keyed = rows.withColumn("_key", F.struct(named(column).alias("category")))
+        own = self._lookup.where(F.col("index") == self.columns.index(column))
+        codes = own.select(F.struct("category").alias("_key"), F.col("code").alias(output))
+        if self._lookup is not self.table or rows.isStreaming:
+            return keyed.join(codes, "_key", "left").drop("_key")
+        counted = keyed.groupBy("_key").agg(F.count("*").alias("_rows")).join(codes, "_key", "left")
+        return checkpointed(salted_join(keyed, counted, ["_key"], "_rows").drop("_key"))
 
 
 def with_indicator_slots(
@@ -109,71 +133,55 @@ def with_indicator_slots(
 ) -> DataFrame:
     """Add ``<column>_slot``, the number of each text feature's indicator, and ``indicator_count``.
 
-    A slot is null for the first category and for unseen ones. The categories stay a table, so
-    there may be any number of them: few and short ones are broadcast, others joined with salt.
+    A slot is null for the first category and for unseen ones.
     """
-    names = FeatureColumns.of(table).text
-    categories = without_first_categories(text_cells(train, names).distinct())
-    numbered = with_position(categories, [], ["index", F.asc_nulls_last("category")])
-    slots = numbered.withColumn("slot", F.col(POSITION) - 1)
-    count, size = slots.agg(F.count("*"), _text_bytes()).collect()[0]
-    is_small = count <= broadcast_rows and size <= BROADCAST_BYTES
-    for index, name in enumerate(names):
-        table = _with_slot(table, name, slots.where(F.col("index") == index), is_small)
-    return table.withColumn("indicator_count", F.lit(count).cast("long"))
-
-
-def _fit_categories(train: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """The indicator names, in order, of the text columns whose categories are few and short."""
-    categories = text_cells(train, names).distinct()
-    fits = (F.count("*") <= limit) & (_text_bytes() <= MAX_CATEGORY_BYTES)
-    narrow = categories.groupBy("index").agg(fits.alias("fits")).where("fits")
-    found = (
-        categories.join(F.broadcast(narrow), "index", "left_semi")
-        .withColumn("name", indicator_name(name_at_index(names), F.col("category")))
-        .collect()
-    )
-    indicators = defaultdict(list)
-    for index, _, name in sorted(found, key=lambda row: (row.category is None, row.name)):
-        indicators[names[index]].append(name)
-    return {column: every[1:] for column, every in indicators.items()}
+    slots = Categories.slots(train, FeatureColumns.of(table).text, per_column=False)
+    slots = replace(slots, broadcast_rows=broadcast_rows)
+    for name in slots.columns:
+        table = slots.with_code(table, name, f"{name}_slot")
+    return table.withColumn("indicator_count", F.lit(slots.table.count()).cast("long"))
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fitted recipe for feature vectors: scaled numbers first, then 0/1 indicators.
+    """A fitted recipe for feature vectors: scaled numbers first, then what the text columns give.
+
+    Each way of fitting follows one rule for any number of categories, and an unseen category
+    always gives zeros.
 
     Attributes:
         scales: Per numeric column, how it is scaled.
-        indicators: Per text column, the names of its indicators.
-        hashed: The text columns whose values are hashed, and into how many indicators.
+        indicators: Per text column, the names of the indicators that feature selection chose.
+        categories: The text columns that are encoded in full, and the codes of their categories.
+        slot_counts: If those codes are the slots of indicators, how many each column has.
     """
 
     scales: dict[str, Scale]
     indicators: dict[str, list[str]] = field(default_factory=dict)
-    hashed: dict[str, int] = field(default_factory=dict)
+    categories: Categories | None = None
+    slot_counts: dict[str, int] | None = None
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, excluded: Collection[str] = (), max_categories: int = MAX_CATEGORIES
-    ) -> Self:
+    def fit(cls, train: DataFrame, excluded: Collection[str] = (), for_trees: bool = False) -> Self:
         """Learn the encoding of all feature columns of ``train``.
 
-        A model holds a weight or a set of bins for every indicator, so their number must be bounded.
-        Hashing does that for wide columns without leaving out any row or value.
+        Every category but a column's first gets a sparse 0/1 indicator. Trees would keep a bin for
+        each row and indicator, however sparse, so ``for_trees`` a text column is instead one
+        number: how many training rows have its category.
         """
         columns = FeatureColumns.of(train, excluded)
-        scales, exact = together(
-            train.sparkSession,
-            lambda: fit_scales(train, columns.numeric),
-            lambda: _fit_categories(train, columns.text, max_categories),
-        )
-        hashed = {name: max_categories for name in columns.text if name not in exact}
-        indicators = {
-            name: exact[name] if name in exact else [f"{name}#{n}" for n in range(hashed[name])]
-            for name in columns.text
-        }
-        return cls(scales, indicators, hashed)
+
+        def of_texts() -> tuple[Categories | None, dict[str, int] | None]:
+            if not columns.text:
+                return None, None
+            if for_trees:
+                return Categories.frequencies(train, columns.text), None
+            slots = Categories.slots(train, columns.text, per_column=True)
+            counts = sorted(slots.table.groupBy("index").count().collect())
+            return slots, {columns.text[index]: count for index, count in counts}
+
+        scales, texts = together(train.sparkSession, lambda: fit_scales(train, columns.numeric), of_texts)
+        return cls(scales, {}, *texts)
 
     @classmethod
     def fit_selected(cls, train: DataFrame, names: Collection[str]) -> Self:
@@ -191,48 +199,47 @@ class Encoding:
         """Numeric columns as they are, with 0 for a missing value."""
         return cls({name: Scale() for name in names})
 
-    @classmethod
-    def from_mapping(cls, saved: dict[str, Any]) -> Self:
-        """Rebuild an encoding from its JSON form."""
-        scales = {name: Scale(*scale) for name, scale in saved["scales"].items()}
-        return cls(scales, saved["indicators"], saved["hashed"])
+    @property
+    def _coded_columns(self) -> list[str]:
+        if self.slot_counts is not None:
+            return list(self.slot_counts)
+        return list(self.categories.columns) if self.categories else []
 
     @property
-    def sources(self) -> dict[str, str]:
-        """The encoded features in vector order, each with the column it comes from."""
-        texts = {name: column for column, names in self.indicators.items() for name in names}
-        return {name: name for name in self.scales} | texts
+    def _chosen_indicators(self) -> list[str]:
+        return [name for names in self.indicators.values() for name in names]
+
+    @property
+    def columns(self) -> list[str]:
+        """The table columns that the encoding was fitted on."""
+        return [*self.scales, *self.indicators, *(self.categories.columns if self.categories else ())]
 
     @property
     def names(self) -> list[str]:
-        """The encoded features in vector order."""
-        return list(self.sources)
+        """The features in vector order. A text column that is encoded in full goes by its own name."""
+        return [*self.scales, *self._chosen_indicators, *self._coded_columns]
+
+    @property
+    def width(self) -> int:
+        """The length of a vector."""
+        return sum((self.slot_counts or {}).get(name, 1) for name in self.names)
 
     def keeping(self, names: Collection[str]) -> Self:
-        """The encoding of only the named features, still in their present order."""
+        """Of an encoding of selected features, only the named ones, still in their present order."""
+        if self.categories:
+            raise ValueError("Only an encoding of selected features can be narrowed")
         wanted = set(names)
         indicators = {
             column: kept
             for column, every in self.indicators.items()
             if (kept := [name for name in every if name in wanted])
         }
-        return type(self)(
-            {name: scale for name, scale in self.scales.items() if name in wanted},
-            indicators,
-            {column: slots for column, slots in self.hashed.items() if column in indicators},
-        )
+        return type(self)({name: scale for name, scale in self.scales.items() if name in wanted}, indicators)
 
     def without_constants(self) -> Self:
         """The encoding without the numeric features that did not vary on the training rows."""
         return replace(self, scales={n: scale for n, scale in self.scales.items() if scale.deviation})
 
-    def indicator_of(self, column: str) -> Column:
-        """The name of the indicator that a row's value of a text column would switch on."""
-        if column not in self.hashed:
-            return indicator_name(F.lit(column), named(column))
-        slot = F.pmod(F.xxhash64(named(column)), F.lit(self.hashed[column]))
-        return F.concat(F.lit(f"{column}#"), slot.cast("string"))
-
     @cached_property
     def _scaled_numbers(self) -> dict[str, Column]:
         return {
@@ -240,14 +247,25 @@ class Encoding:
             for index, (name, scale) in enumerate(self.scales.items())
         }
 
+    def _with_text(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        coded = self.categories.with_code(rows, column, "_code")
+        if self.slot_counts is None:
+            return coded.withColumn(output, F.zeroifnull("_code")).drop("_code")
+        # The encoder gives zeros for a last, extra slot. Told their number, it reads no rows to fit.
+        count = self.slot_counts[column]
+        slotted = coded.fillna(count, "_code").withMetadata("_code", {"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+        return OneHotEncoder(inputCol="_code", outputCol=output).fit(slotted).transform(slotted).drop("_code")
+
     def transform(self, table: DataFrame) -> DataFrame:
-        """Add the feature vector. Unseen categories switch no indicator on."""
-        inputs = list(self._scaled_numbers)
-        encoded = table.withColumns(self._scaled_numbers)
-        if vocabulary := self.names[len(inputs) :]:
-            switched_on = F.array(*map(self.indicator_of, self.indicators))
+        """Add the feature vector."""
+        inputs, encoded = list(self._scaled_numbers), table
+        if vocabulary := self._chosen_indicators:
+            switched_on = F.array(*(indicator_name(F.lit(column), named(column)) for column in self.indicators))
             lookup = CountVectorizerModel.from_vocabulary(vocabulary, "_names", "_indicators")
             encoded = lookup.transform(encoded.withColumn("_names", switched_on))
             inputs.append("_indicators")
+        for column in self._coded_columns:
+            inputs.append(f"_text{len(inputs)}")
+            encoded = self._with_text(encoded, column, inputs[-1])
         assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
-        return assembler.transform(encoded).drop("_names", *inputs)
+        return assembler.transform(encoded.withColumns(self._scaled_numbers)).drop("_names", *inputs)

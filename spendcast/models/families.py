@@ -19,15 +19,15 @@ _BOOSTING = {"trees": 100, "learning_rate": 0.1, "row_sampling": 1.0, "column_sa
 # Every family's parameters, with their defaults.
 FAMILIES: dict[str, dict[str, Any]] = {
     # A vanishing ridge picks the smallest weights where features repeat each other.
-    "linear": {"fit_intercept": True, "ridge": 1e-6},
+    "linear": {"fit_intercept": True, "ridge": 1e-8},
     "logistic": {"penalty": "l2", "inverse_strength": 1.0, "max_iter": 100, "tolerance": 1e-6},
     "forest": {"trees": 100, "max_depth": 7, "min_leaf_rows": 5, "features_per_split": "sqrt"},
     "boosted_depthwise": {**_BOOSTING, "max_depth": 3, "min_leaf_weight": 10},
     "boosted_leafwise": {
         **_BOOSTING,
         "learning_rate": 0.05,
-        "max_depth": 6,
-        "max_leaves": 31,
+        "max_depth": 5,
+        "max_leaves": 32,
         "min_leaf_rows": 20,
     },
 }
@@ -50,8 +50,14 @@ class Candidate:
 
     @property
     def all_params(self) -> dict[str, Any]:
-        """Every parameter, defaults included."""
-        return FAMILIES[self.family] | dict(self.params)
+        """Every parameter as it is fitted, defaults included.
+
+        MLlib grows trees level by level, so a leaf limit is kept by lowering the depth.
+        """
+        params = FAMILIES[self.family] | dict(self.params)
+        if "max_leaves" in params:
+            params["max_depth"] = min(params["max_depth"], int(math.log2(params["max_leaves"])))
+        return params
 
     def require_fit_for(self, task: Task) -> None:
         """Raise unless the family can learn ``task``. Trees can learn either."""
@@ -96,18 +102,12 @@ def _forest(task: Task, params: Mapping[str, Any], seed: int) -> Estimator:
 
 
 def _boosted(task: Task, params: Mapping[str, Any], seed: int) -> Estimator:
-    """MLlib grows trees level by level, so a leaf limit is kept by capping the depth.
-
-    Every row weighs 1, so a leaf's weight is its number of rows.
-    """
-    depth = params["max_depth"]
-    if "max_leaves" in params:
-        depth = min(depth, int(math.log2(params["max_leaves"])))
+    """Every row weighs 1, so a leaf's weight is its number of rows."""
     boosted = GBTRegressor if task == REGRESSION else GBTClassifier
     return boosted(
         maxIter=params["trees"],
         stepSize=params["learning_rate"],
-        maxDepth=depth,
+        maxDepth=params["max_depth"],
         minInstancesPerNode=params.get("min_leaf_rows") or params["min_leaf_weight"],
         subsamplingRate=params["row_sampling"],
         featureSubsetStrategy=str(float(params["column_sampling"])),

@@ -27,7 +27,7 @@ def permutation_importance(model: Model, held_out: DataFrame) -> DataFrame:
     ``rmse_increase`` is the rise in root mean squared error, ``importance`` its share of all rises,
     and ``mean_absolute_shift`` how far the shuffle moves a prediction on average.
     """
-    columns = list(dict.fromkeys(model.encoding.sources.values()))
+    columns = model.encoding.columns
     groups = max(1, math.ceil(held_out.count() / SHUFFLE_GROUP_ROWS))
     lot = F.xxhash64(*WINDOW_KEY)
     ring = Window.partitionBy("_group").orderBy(lot, *WINDOW_KEY)

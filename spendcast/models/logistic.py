@@ -3,12 +3,14 @@
 With related features, MLlib's quasi-Newton solver needs hundreds of passes over the rows to reach
 the optimum of each setting. Newton's method needs about ten, and one pass serves every setting: the
 tasks sum each one's loss, gradient and curvature, and only those sums are gathered. Curvature
-grows with the square of the number of features, so wide designs are left to MLlib.
+grows with the square of the number of features, so wide designs are left to MLlib. Whichever
+solver ran, its weights must pass the same test of optimality.
 
 The step is the proximal Newton step of Lee, Sun and Saunders (2014), found by the feature-sign
 search of Lee, Battle, Raina and Ng (2006).
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,13 +26,16 @@ from spendcast.models.encoding import FEATURES
 from spendcast.models.families import L1_SHARES, Candidate
 from spendcast.models.tasks import CLASSIFICATION
 from spendcast.models.training import LABEL, TrainingSet, labelled_vectors
-from spendcast.operators.frames import cached, small_frame
+from spendcast.operators.frames import small_frame
 from spendcast.operators.training_rows import rows_of
 
 MAX_NEWTON_FEATURES = 256
 MAX_PASSES = 100
+MAX_MLLIB_PASSES = 5000
 # A fit ends when its next step promises less than this share of the objective.
 TOLERANCE = 1e-13
+# At an optimum, no weight feels a pull above this, per training row.
+MAX_PULL = 1e-6
 
 
 @dataclass(frozen=True)
@@ -45,34 +50,47 @@ class Penalty:
         share, slopes = L1_SHARES[self.kind], weights[1:]
         return float(share * np.abs(slopes).sum() + (1 - share) * slopes @ slopes / 2)
 
+    def pull(self, weights: np.ndarray, loss_gradient: np.ndarray) -> float:
+        """The steepest descent of the objective along any one weight, in units of the loss; 0 at the optimum."""
+        strength = (np.arange(len(weights)) > 0) / self.inverse_strength
+        l1 = L1_SHARES[self.kind] * strength
+        smooth = loss_gradient + (strength - l1) * weights
+        return float(np.where(weights == 0, np.abs(smooth) - l1, np.abs(smooth + l1 * np.sign(weights))).max())
 
-def _as_arrays(vectors: DataFrame) -> DataFrame:
-    return vectors.select(vector_to_array(FEATURES), LABEL)
 
+def _summed(vectors: DataFrame, models: Sequence[np.ndarray], derivatives: int) -> np.ndarray:
+    """One pass. Per model: row count, summed log loss and as many of gradient and curvature as asked.
 
-def _summed(arrays: DataFrame, models: Sequence[np.ndarray], derivatives: bool) -> np.ndarray:
-    """One pass. Per model: row count, summed log loss and, on request, gradient and curvature."""
+    Vectors stay sparse unless the curvature is wanted.
+    """
     width = len(models[0])
-    shape = (len(models), 2 + (width + width * width if derivatives else 0))
+    shape = (len(models), 2 + sum(width**order for order in range(1, derivatives + 1)))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            labels = batch.column(1).to_numpy()
-            inputs = np.ones((len(labels), width))
-            inputs[:, 1:] = batch.column(0).flatten().to_numpy().reshape(-1, width - 1)
+            labels, values = batch["label"].to_numpy(), batch["values"].flatten().to_numpy()
+            rows, columns = batch["values"].value_parent_indices().to_numpy(), batch["indices"].flatten().to_numpy() + 1
+            if derivatives == 2:
+                dense = np.zeros((len(labels), width))
+                dense[:, 0], dense[rows, columns] = 1, values
             for total, weights in zip(sums, models):
-                margins = inputs @ weights
+                margins = weights[0] + np.bincount(rows, values * weights[columns], len(labels))
                 softplus = np.logaddexp(0, margins)
+                chances = np.exp(margins - softplus)
                 total[:2] += len(labels), (softplus - labels * margins).sum()
                 if derivatives:
-                    chances = np.exp(margins - softplus)
-                    weighted = inputs * np.sqrt(chances * (1 - chances))[:, None]
-                    total[2 : 2 + width] += (chances - labels) @ inputs
+                    total[2] += (chances - labels).sum()
+                    total[2 : 2 + width] += np.bincount(columns, values * (chances - labels)[rows], width)
+                if derivatives == 2:
+                    weighted = dense * np.sqrt(chances * (1 - chances))[:, None]
                     total[2 + width :] += (weighted.T @ weighted).ravel()
-        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
 
-    parts = arrays.mapInArrow(sum_partition, "cell bigint, part double")
+    vector = F.unwrap_udt(FEATURES)
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    entries = vectors.select(indices.alias("indices"), vector["values"].alias("values"), F.col(LABEL).alias("label"))
+    parts = entries.mapInArrow(sum_partition, "cell bigint, part double")
     found = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     totals = np.zeros(math.prod(shape))
     totals[found["cell"].to_numpy()] = found["total"].to_numpy()
@@ -136,40 +154,45 @@ class _NewtonFit:
         self.is_done = saving - gradient @ (self.trial - self.best) <= margin
 
 
-def _fit_by_newton(arrays: DataFrame, width: int, grid: Sequence[Penalty]) -> list[np.ndarray]:
+def _fit_by_newton(vectors: DataFrame, width: int, grid: Sequence[Penalty]) -> list[np.ndarray]:
     fits = [_NewtonFit(penalty, width) for penalty in grid]
     for _ in range(MAX_PASSES):
         unfinished = [fit for fit in fits if not fit.is_done]
         if not unfinished:
-            return [fit.trial for fit in fits]
+            break
         trials = [fit.trial for fit in unfinished]
-        for fit, sums in zip(unfinished, _summed(arrays, trials, derivatives=True)):
+        for fit, sums in zip(unfinished, _summed(vectors, trials, derivatives=2)):
             fit.advance(sums)
-    raise RuntimeError(f"The logistic fits did not converge in {MAX_PASSES} passes")
+    return [fit.trial for fit in fits]
 
 
 def _fit_by_mllib(training: TrainingSet, penalty: Penalty) -> np.ndarray:
     params = {"penalty": penalty.kind, "inverse_strength": penalty.inverse_strength}
-    model = training.fit(Candidate("logistic", params | {"max_iter": 5000, "tolerance": TOLERANCE}))
+    model = training.fit(Candidate("logistic", params | {"max_iter": MAX_MLLIB_PASSES, "tolerance": TOLERANCE}))
     return np.append(model.fitted.intercept, model.fitted.coefficients.toArray())
 
 
 def optimal_weights(
     training: TrainingSet, grid: Sequence[Penalty], max_newton_features: int = MAX_NEWTON_FEATURES
 ) -> list[np.ndarray]:
-    """Per setting, the intercept followed by the weights of the encoded features."""
-    feature_count = len(training.encoding.names)
-    if feature_count > max_newton_features:
-        return [_fit_by_mllib(training, penalty) for penalty in grid]
-    with cached(_as_arrays(training.vectors)) as arrays:
-        return _fit_by_newton(arrays, feature_count + 1, grid)
+    """Per setting, the intercept followed by the weights of the encoded features; an error if not optimal."""
+    if training.encoding.width > max_newton_features:
+        models = [_fit_by_mllib(training, penalty) for penalty in grid]
+    else:
+        models = _fit_by_newton(training.vectors, training.encoding.width + 1, grid)
+    for penalty, weights, sums in zip(grid, models, _summed(training.vectors, models, derivatives=1)):
+        if not penalty.pull(weights, sums[2:]) <= MAX_PULL * training.row_count:
+            raise RuntimeError(f"The logistic fit for {penalty} did not converge")
+    return models
 
 
 def with_optimal_probability(rows: DataFrame, train: DataFrame, penalty: Penalty) -> DataFrame:
     """Add the probability of label 1 under the model that is optimal on ``train``."""
     training = TrainingSet.of(train, CLASSIFICATION)
     intercept, *slopes = optimal_weights(training, [penalty])[0].tolist()
-    terms = F.zip_with(vector_to_array(FEATURES), F.lit(slopes), lambda value, slope: value * slope)
+    vector, weights = F.unwrap_udt(FEATURES), F.from_json(F.lit(json.dumps(slopes)), "array<double>")
+    used = F.coalesce(F.transform(vector["indices"], lambda index: F.get(weights, index)), weights)
+    terms = F.zip_with(vector["values"], used, lambda value, slope: value * slope)
     margin = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
     return training.encoding.transform(rows).withColumn(RETURN_PROBABILITY, 1 / (1 + F.exp(-margin))).drop(FEATURES)
 
@@ -180,9 +203,9 @@ def penalty_search(
     """Per setting, the minimum of its objective on TRAIN and its mean log loss on VALIDATE."""
     training = TrainingSet.of(rows_of(table, TRAIN), CLASSIFICATION)
     models = optimal_weights(training, grid, max_newton_features)
-    train_losses = _summed(_as_arrays(training.vectors), models, derivatives=False)[:, 1]
+    train_losses = _summed(training.vectors, models, derivatives=0)[:, 1]
     held_out = labelled_vectors(rows_of(table, VALIDATE), CLASSIFICATION, training.encoding)
-    validation = _summed(_as_arrays(held_out), models, derivatives=False)
+    validation = _summed(held_out, models, derivatives=0)
     rows = [
         (
             penalty.kind,

@@ -10,15 +10,17 @@ from typing import Any, Self
 from pyspark.ml import classification, regression
 from pyspark.sql import SparkSession
 
-from spendcast.models.encoding import Encoding
-from spendcast.models.tasks import REGRESSION, task_named
+from spendcast.models.encoding import Categories, Encoding, Scale
+from spendcast.models.tasks import REGRESSION, Task, task_named
 from spendcast.models.training import Model
+from spendcast.models.two_stage import TwoStageModel
 from spendcast.settings import Settings
 from spendcast.sources import files
 from spendcast.sources.scratch import unique_name
 from spendcast.sources.warehouse import Warehouse
 
 _CARD = "card.json"
+_STAGES = ("returns", "value")
 
 
 class ModelNotFoundError(LookupError):
@@ -27,9 +29,10 @@ class ModelNotFoundError(LookupError):
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder of models. Each is an MLlib model beside a JSON card that holds its encoding.
+    """A folder of models. Each has a JSON card with its encoding and the settings of its features.
 
-    The card is written last, so a save that was cut short leaves no model behind.
+    The card is written last, so a save that was cut short leaves no model behind. For each task,
+    one model is *active*: the one that scores when no other is named.
     """
 
     spark: SparkSession
@@ -42,7 +45,7 @@ class ModelStore:
 
     def save(
         self,
-        model: Model,
+        model: Model | TwoStageModel,
         model_id: str | None = None,
         settings: Settings | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -54,18 +57,11 @@ class ModelStore:
         model_id = model_id or unique_name(f"{model.task.mode}_{datetime.now(UTC):%Y%m%d_%H%M%S}")
         if self.exists(model_id):
             raise FileExistsError(f"A model {model_id} is already saved in {self.root}")
-        folder = unique_name("estimator")
-        model.fitted.save(self._path(model_id, folder))
-        card = {
-            "mode": model.task.mode,
-            "family": model.family,
-            "params": model.params,
-            "estimator": type(model.fitted).__name__,
-            "estimator_folder": folder,
-            "encoding": asdict(model.encoding),
-            "settings": settings and asdict(settings),
-            "notes": dict(notes or {}),
-        }
+        if isinstance(model, TwoStageModel):
+            card = {"stages": [self._save_part(getattr(model, stage), model_id) for stage in _STAGES]}
+        else:
+            card = self._save_part(model, model_id)
+        card |= {"mode": model.task.mode, "settings": settings and asdict(settings), "notes": dict(notes or {})}
         files.write_text(self.spark, self._path(model_id, _CARD), json.dumps(card, indent=2))
         return model_id
 
@@ -83,14 +79,57 @@ class ModelStore:
             raise ModelNotFoundError(f"There is no model {model_id} in {self.root}")
         return files.read_mapping(self.spark, self._path(model_id, _CARD))
 
-    def load(self, model_id: str) -> Model:
+    def load(self, model_id: str) -> Model | TwoStageModel:
         """A model from its files alone."""
         card = self.card(model_id)
-        task = task_named(card["mode"])
+        if "stages" in card:
+            return TwoStageModel(*(self._load_part(stage, model_id) for stage in card["stages"]))
+        return self._load_part(card, model_id)
+
+    def settings_of(self, model_id: str) -> Settings:
+        """The settings by which a model's training features were built."""
+        if not (saved := self.card(model_id)["settings"]):
+            raise ValueError(f"Model {model_id} was saved without the settings of its features")
+        return Settings.from_mapping(saved)
+
+    def activate(self, model_id: str) -> None:
+        """Make a model the active one of its task. The other task's model stays."""
+        files.write_text(self.spark, self._pointer(self.card(model_id)["mode"]), model_id)
+
+    def active_id(self, task: Task = REGRESSION) -> str:
+        """The id of the task's active model."""
+        if not files.exists(self.spark, self._pointer(task.mode)):
+            raise ModelNotFoundError(f"No {task.mode} model is active; train one first or pass its id")
+        return files.read_text(self.spark, self._pointer(task.mode))
+
+    def _pointer(self, mode: str) -> str:
+        return f"{self.root}-active/{mode}"
+
+    def _save_part(self, model: Model, model_id: str) -> dict[str, Any]:
+        folder, encoding = unique_name("part"), model.encoding
+        model.fitted.save(self._path(model_id, f"{folder}/estimator"))
+        if encoding.categories:
+            encoding.categories.table.write.parquet(self._path(model_id, f"{folder}/categories"))
+        return {
+            "mode": model.task.mode,
+            "family": model.family,
+            "params": model.params,
+            "estimator": type(model.fitted).__name__,
+            "folder": folder,
+            "scales": encoding.scales,
+            "indicators": encoding.indicators,
+            "text_columns": encoding.categories and encoding.categories.columns,
+            "slot_counts": encoding.slot_counts,
+        }
+
+    def _load_part(self, card: Mapping[str, Any], model_id: str) -> Model:
+        task, folder, categories = task_named(card["mode"]), self._path(model_id, card["folder"]), None
+        if card["text_columns"]:
+            categories = Categories(tuple(card["text_columns"]), self.spark.read.parquet(f"{folder}/categories"))
+        scales = {name: Scale(*scale) for name, scale in card["scales"].items()}
+        encoding = Encoding(scales, card["indicators"], categories, card["slot_counts"])
         model_class = getattr(regression if task == REGRESSION else classification, card["estimator"])
-        fitted = model_class.load(self._path(model_id, card["estimator_folder"]))
-        encoding = Encoding.from_mapping(card["encoding"])
-        return Model(task, encoding, fitted, card["family"], card["params"])
+        return Model(task, encoding, model_class.load(f"{folder}/estimator"), card["family"], card["params"])
 
     def _path(self, model_id: str, part: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", model_id):

@@ -1,8 +1,9 @@
 """Fitting models on encoded training rows, and predicting with them."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Transformer
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from spendcast.columns import COUNT_TRANSACTIONS, DAYS_SINCE_LAST, WINDOW_KEY
 from spendcast.functions.names import named
-from spendcast.models.encoding import FEATURES, MAX_TREE_CATEGORIES, Encoding
+from spendcast.models.encoding import FEATURES, Encoding
 from spendcast.models.families import DEFAULT_SEED, TREE_FAMILIES, Candidate
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Report, Task
+from spendcast.operators.concurrency import together
 from spendcast.sources.scratch import checkpointed
 
 LABEL = "_label"
@@ -51,9 +53,9 @@ class Model:
         return figures.collect()[0].asDict()
 
 
-def labelled_vectors(train: DataFrame, task: Task, encoding: Encoding) -> DataFrame:
-    """Each row as a feature vector and the label of ``task``."""
-    return encoding.transform(train).select(FEATURES, F.col(task.target).cast("double").alias(LABEL))
+def labelled_vectors(train: DataFrame, task: Task, encoding: Encoding, *kept: str) -> DataFrame:
+    """Each row as a feature vector and the label of ``task``, followed by any ``kept`` columns."""
+    return encoding.transform(train).select(FEATURES, F.col(task.target).cast("double").alias(LABEL), *kept)
 
 
 def _fit(estimator: Estimator, vectors: DataFrame) -> Transformer:
@@ -80,20 +82,35 @@ class TrainingSet:
         if not row_count:
             raise ValueError("There are no training rows")
         encoding = encoding or Encoding.fit(train)
-        if not encoding.names:
+        if not encoding.width:
             raise ValueError("The training table has no features")
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(
             min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK)),
             math.ceil(row_count / MAX_ROWS_PER_TASK),
         )
-        placed = train.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
-        return cls(task, encoding, checkpointed(labelled_vectors(placed, task, encoding)), row_count)
+        vectors = labelled_vectors(train, task, encoding, *WINDOW_KEY)
+        placed = vectors.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
+        return cls(task, encoding, checkpointed(placed.drop(*WINDOW_KEY)), row_count)
 
     @classmethod
-    def for_trees(cls, train: DataFrame, task: Task) -> Self:
-        """Encode the given rows narrowly enough for forests and boosted trees."""
-        return cls.of(train, task, Encoding.fit(train, max_categories=MAX_TREE_CATEGORIES))
+    def by_family(
+        cls,
+        train: DataFrame,
+        task: Task,
+        families: Collection[str],
+        excluded: Collection[str] = (),
+        keep_constants: bool = True,
+    ) -> dict[str, Self]:
+        """The given rows as each of the model families takes them. The tree families share one set."""
+
+        def encoded(for_trees: bool) -> Self:
+            encoding = Encoding.fit(train, excluded, for_trees)
+            return cls.of(train, task, encoding if keep_constants else encoding.without_constants())
+
+        kinds = list({family in TREE_FAMILIES for family in families})
+        sets = dict(zip(kinds, together(train.sparkSession, *(partial(encoded, kind) for kind in kinds))))
+        return {family: sets[family in TREE_FAMILIES] for family in families}
 
     def keeping(self, names: Collection[str]) -> Self:
         """The same rows with only the named encoded features."""
@@ -115,12 +132,16 @@ class TrainingSet:
 
 def fit_model(train: DataFrame, task: Task, candidate: Candidate) -> Model:
     """Encode the training rows as suits one model, and fit it."""
-    encoded = TrainingSet.for_trees if candidate.family in TREE_FAMILIES else TrainingSet.of
-    return encoded(train, task).fit(candidate)
+    return TrainingSet.by_family(train, task, [candidate.family])[candidate.family].fit(candidate)
 
 
-def recency_frequency_value_model(train: DataFrame, value_column: str = "value") -> Model:
-    """The classic small model: least squares on recency, frequency and past spend."""
-    encoding = Encoding.unscaled([DAYS_SINCE_LAST, COUNT_TRANSACTIONS, f"sum_{value_column}"])
+def least_squares_model(train: DataFrame, columns: Sequence[str]) -> Model:
+    """An unpenalised linear value model of a few numeric columns, fitted in one pass."""
+    encoding = Encoding.unscaled(columns)
     fitted = _fit(LinearRegression(tol=1e-15), labelled_vectors(train, REGRESSION, encoding))
     return Model(REGRESSION, encoding, fitted, "linear", {"fit_intercept": True, "ridge": 0.0})
+
+
+def recency_frequency_value_model(train: DataFrame, value_column: str = "value") -> Model:
+    """The classic small model: least squares on recency, frequency and past spend."""
+    return least_squares_model(train, [DAYS_SINCE_LAST, COUNT_TRANSACTIONS, f"sum_{value_column}"])

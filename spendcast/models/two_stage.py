@@ -1,14 +1,14 @@
 """A value model in two stages: who returns, and how much those who return spend."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.columns import RETURN_PROBABILITY, TRAIN, VALIDATE
 from spendcast.models.families import Candidate
-from spendcast.models.tasks import CLASSIFICATION, REGRESSION
+from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
 from spendcast.models.training import Model, fit_model
 from spendcast.operators.concurrency import together
 from spendcast.operators.frames import small_frame
@@ -26,6 +26,7 @@ class TwoStageModel:
 
     returns: Model
     value: Model
+    task: ClassVar[Task] = REGRESSION
 
     @classmethod
     def fit(
@@ -40,11 +41,11 @@ class TwoStageModel:
         )
         return cls(*stages)
 
-    def predict(self, table: DataFrame) -> DataFrame:
-        """Add ``return_probability``, ``value_if_returning`` and their product, ``expected_value``."""
+    def predict(self, table: DataFrame, output: str = "expected_value") -> DataFrame:
+        """Add ``return_probability``, ``value_if_returning`` and, as ``output``, their product."""
         scored = self.value.predict(self.returns.predict(table), "value_if_returning")
         expected = F.col(RETURN_PROBABILITY) * F.col("value_if_returning")
-        return scored.withColumn("expected_value", expected)
+        return scored.withColumn(output, expected)
 
     def report(self, table: DataFrame) -> DataFrame:
         """Each stage's figures on VALIDATE; the second stage's on the rows labelled 1."""

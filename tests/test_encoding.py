@@ -1,6 +1,7 @@
 """Sampling, encoding and selecting model inputs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ def matrix(encoding, table):
 
 
 def test_numbers_are_scaled_and_the_first_category_is_dropped(table, encoding):
-    assert encoding.names == ["x1", "x2", "noise", "constant", "segment=south", "segment=west", "segment:null"]
+    assert (encoding.names, encoding.width) == (["x1", "x2", "noise", "constant", "segment"], 7)
     numbers = ROWS[["x1", "x2", "noise"]]
     train = numbers[ROWS[SPLIT] == TRAIN]
     indicators = [ROWS.segment == "south", ROWS.segment == "west", ROWS.segment.isna()]
@@ -45,15 +46,30 @@ def test_numbers_are_scaled_and_the_first_category_is_dropped(table, encoding):
 def test_a_selection_encodes_like_the_same_columns_of_the_whole(table, encoding):
     expected = matrix(encoding, table)[:, [1, 5]]
     chosen = ["segment=west", "x2"]
-    np.testing.assert_allclose(matrix(encoding.keeping(chosen), table), expected)
+    wider = Encoding.fit_selected(rows_of(table, TRAIN), ["x1", "segment:null", *chosen])
+    np.testing.assert_allclose(matrix(wider.keeping(chosen), table), expected)
     np.testing.assert_allclose(matrix(Encoding.fit_selected(rows_of(table, TRAIN), chosen), table), expected)
 
 
-def test_a_wide_text_column_is_hashed_and_every_value_keeps_an_indicator(table):
-    wide = table.select("segment", F.col("customer_id").alias("note"))
-    encoding = Encoding.fit(wide, max_categories=8)
-    assert encoding.hashed == {"note": 8}
-    assert (matrix(encoding, wide)[:, -8:].sum(axis=1) == 1).all()
+@pytest.mark.parametrize("count", [10, 65, 5000])
+def test_any_number_of_categories_is_encoded_by_the_same_rule(frame, count):
+    notes = [f"n{number:04}" for number in range(count)]
+    train = frame(zip(notes + notes[:3]), "note string")
+    rows = frame(zip([*notes, "unseen", None]), "note string")
+
+    def entries(encoding):
+        vectors = dict(encoding.transform(rows).collect())
+        return {note: {int(slot): vector[int(slot)] for slot in vector.toArray().nonzero()[0]} for note, vector in vectors.items()}
+
+    nothing = {notes[0]: {}, "unseen": {}, None: {}}
+    assert entries(Encoding.fit(train)) == nothing | {note: {slot: 1} for slot, note in enumerate(notes[1:])}
+    assert entries(Encoding.fit(train, for_trees=True)) == nothing | {note: {0: 1 + (note in notes[:3])} for note in notes}
+
+
+def test_vectors_are_the_same_when_the_categories_are_too_many_to_broadcast(table, encoding):
+    joined = replace(encoding, categories=replace(encoding.categories, broadcast_rows=1))
+    found, expected = (dict(own.transform(table).select("customer_id", FEATURES).collect()) for own in (joined, encoding))
+    assert found == expected
 
 
 def test_slots_are_the_same_when_the_categories_are_too_many_to_broadcast(table):

@@ -2,7 +2,9 @@
 
 import json
 import time
+from collections import Counter
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -10,10 +12,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TEST, TRAIN, VALIDATE
-from spendcast.models import insights
-from spendcast.models.auto import auto_train
+from spendcast.models import insights, logistic
+from spendcast.models.auto import auto_train, search_candidates
+from spendcast.models.encoding import Encoding
 from spendcast.models.families import TREE_FAMILIES, Candidate
 from spendcast.models.logistic import Penalty, penalty_search
+from spendcast.models.named import ModelChoice
 from spendcast.models.store import ModelNotFoundError, ModelStore
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION
 from spendcast.models.training import TrainingSet
@@ -21,8 +25,7 @@ from spendcast.models.tuning import TuningSettings, draw_candidate
 from spendcast.operators.concurrency import run_concurrently, together
 from spendcast.operators.training_rows import rows_of
 from spendcast.plans import tables
-from spendcast.plans.features import load_settings
-from spendcast.plans.training import train_model, train_two_stage, tune_from_file, tune_models
+from spendcast.plans.training import train_model, train_named_model, train_two_stage, tune_from_file, tune_models
 from spendcast.settings import Settings
 from tests.samples import as_frame, planted_rows
 from tests.support import assert_same_rows, assert_tables_match, to_pandas
@@ -58,8 +61,10 @@ def test_a_linear_model_recovers_the_signal_even_for_unseen_categories(table, li
     assert linear.measure(rows_of(table, TEST))["rmse"] < 1e-4
 
 
-def test_any_estimator_can_be_fitted_saved_and_loaded(table, training, warehouse):
-    model = training.keeping(["x1", "segment=west"]).fit_estimator(DecisionTreeRegressor(maxDepth=3))
+def test_any_estimator_can_be_fitted_saved_and_loaded(table, warehouse):
+    train = rows_of(table, TRAIN)
+    selected = TrainingSet.of(train, REGRESSION, Encoding.fit_selected(train, ["x1", "x2", "segment=west"]))
+    model = selected.keeping(["x1", "segment=west"]).fit_estimator(DecisionTreeRegressor(maxDepth=3))
     store = ModelStore.of(warehouse)
     assert store.save(model, "tree") == "tree"
     assert store.ids() == ["tree"]
@@ -87,7 +92,7 @@ def test_a_classifier_that_saw_nobody_return_predicts_zero(table, candidate):
 
 def test_a_leaf_limit_caps_the_depth():
     candidate = Candidate("boosted_leafwise", {"max_depth": 10, "max_leaves": 63})
-    assert candidate.estimator(REGRESSION, 100).getMaxDepth() == 5
+    assert candidate.estimator(REGRESSION, 100).getMaxDepth() == candidate.all_params["max_depth"] == 5
 
 
 @pytest.mark.parametrize(
@@ -103,6 +108,10 @@ def test_a_leaf_limit_caps_the_depth():
         lambda table: TuningSettings(target_column="value"),
         lambda table: TuningSettings(feature_selection_method="chi2"),
         lambda table: TuningSettings(families=("logistic",)),
+        lambda table: ModelChoice("perceptron"),
+        lambda table: ModelChoice("logistic"),
+        lambda table: ModelChoice("forest", target_column="value"),
+        lambda table: ModelChoice("forest", selection="chi2"),
     ],
 )
 def test_impossible_requests_are_refused(table, attempt):
@@ -117,8 +126,32 @@ def test_the_best_family_wins_and_is_recorded_and_test_rows_play_no_part(table,
     assert trained.model.measure(rows_of(table, TEST))["rmse"] < 1e-4
     places = warehouse.read(tables.LEADERBOARDS).select("place", "model_family").collect()
     assert dict(places) == {1: "linear", 2: "forest"}
-    assert load_settings(warehouse) == replace(settings, model_id=trained.model_id)
-    assert Settings.from_mapping(ModelStore.of(warehouse).card(trained.model_id)["settings"]) == settings
+    assert ModelStore.of(warehouse).active_id() == trained.model_id
+    assert ModelStore.of(warehouse).settings_of(trained.model_id) == settings
+
+
+def test_the_automatic_search_never_repeats_itself_and_grows_to_full_size():
+    candidates = list(islice(search_candidates(REGRESSION), 400))
+    families = Counter(candidate.family.partition("_")[0] for candidate in candidates[:12])
+    assert families["linear"] == 1 and min(families["forest"], families["boosted"]) >= 3
+    assert len({(candidate.family, json.dumps(candidate.all_params)) for candidate in candidates}) == 400
+    assert 900 < max(candidate.params.get("trees", 0) for candidate in candidates) <= 1000
+    assert max(candidate.params.get("max_depth", 0) for candidate in candidates) == 20
+
+
+@pytest.mark.parametrize(
+    ("choice", "features"),
+    [
+        (ModelChoice("linear"), ["x1", "x2", "noise", "constant", "segment"]),
+        (ModelChoice("forest", {"trees": 3}, selection="variance"), ["x1", "x2", "noise", "segment"]),
+        (ModelChoice("logistic", {"max_iter": 5}, FUTURE_CLASS, "mutual_info", 2), ["x1", "x2"]),
+    ],
+    ids=["indicators", "frequencies", "selected"],
+)
+def test_a_named_model_is_saved_with_its_encoding_and_selection(table, warehouse, choice, features):
+    trained = train_named_model(table, warehouse, choice, model_id="chosen")
+    assert trained.report.first().features == features
+    assert_same_rows(ModelStore.of(warehouse).load("chosen").predict(table), trained.model.predict(table))
 
 
 @pytest.mark.parametrize("objective", ["maximize-au-prc", "minimize-log-loss"])
@@ -184,12 +217,13 @@ def test_a_search_that_is_out_of_time_still_has_three_trials(table, warehouse):
 
 def test_the_second_stage_learns_from_returning_customers_only(table, warehouse):
     zeroed = table.withColumn(FUTURE_VALUE, F.col(FUTURE_VALUE) * F.col(FUTURE_CLASS))
-    model_id, _ = train_two_stage(zeroed, warehouse)
+    model_id, model = train_two_stage(zeroed, warehouse)
     figures = dict(warehouse.read(tables.STAGE_REPORTS).select("figure", "value").collect())
     assert len(figures) == 8
     assert figures["rmse"] < 1e-4
     assert figures["accuracy"] > 0.9
-    assert ModelStore.of(warehouse).ids() == [f"{model_id}_returns", f"{model_id}_value"]
+    assert ModelStore.of(warehouse).ids() == [model_id]
+    assert_same_rows(ModelStore.of(warehouse).load(model_id).predict(table), model.predict(table))
 
 
 def test_both_ways_of_fitting_a_penalty_grid_agree(spark):
@@ -199,6 +233,14 @@ def test_both_ways_of_fitting_a_penalty_grid_agree(spark):
     assert_tables_match(penalty_search(noisy, grid).toArrow(), by_mllib.toArrow(), tolerance=1e-6)
 
 
+@pytest.mark.parametrize("max_newton_features", [0, 256], ids=["wide", "narrow"])
+def test_a_logistic_fit_that_stops_short_raises_at_any_width(table, monkeypatch, max_newton_features):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    monkeypatch.setattr(logistic, "MAX_MLLIB_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        penalty_search(table, [Penalty("l2", 1)], max_newton_features)
+
+
 def test_insights_find_the_planted_effects(table, linear):
     held_out = rows_of(table, VALIDATE)
     importance = to_pandas(insights.permutation_importance(linear, held_out).sort("importance_rank"))
