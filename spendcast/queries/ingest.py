@@ -8,7 +8,7 @@ from spendcast.operators.profiling import profile_columns
 from spendcast.plans import ingest
 from spendcast.queries.inputs import SHOP, loaded_before_2025
 from spendcast.sources.datasets import read_table
-from spendcast.sources.order_csv import landed_order_lines
+from spendcast.sources.order_csv import parse_landed_orders
 from spendcast.sources.warehouse import Warehouse
 
 SEARCH_AND_CHECKOUT_EVENTS = EventSpec(
@@ -24,8 +24,8 @@ WITHOUT_REFUNDS = "SELECT * FROM working_log WHERE value IS NULL OR value >= 0"
 
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed CSV order files into a typed table, and quarantine lines that do not fit."""
-    lines = landed_order_lines(read_table(spark, data_dir, "order_csv_lines"))
-    return ingest.load_order_lines(lines, Warehouse.scratch(spark))
+    parsed = parse_landed_orders(read_table(spark, data_dir, "order_csv_lines"))
+    return ingest.load_orders(parsed, Warehouse.scratch(spark))
 
 
 def load_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spendcast.plans import ingest, tables
 from spendcast.queries import ingest_sql
 from spendcast.settings import Settings
 from spendcast.sources.datasets import read_table
-from spendcast.sources.order_csv import read_order_lines
+from spendcast.sources.order_csv import ORDER_FIELDS, read_order_files
 from spendcast.sources.regions import read_region_lookup
 from spendcast.sources.synthetic import SEARCH_WORDS, synthetic_transactions
 from tests.samples import TEN_DAYS, boundary_log, day
@@ -24,14 +24,33 @@ from tests.support import assert_matches_sql, assert_rows, assert_same_rows, run
 def test_csv_files_load_like_their_landed_lines(spark, folders, warehouse, tmp_path):
     lines = run_sql(folders["awkward"], "FROM order_csv_lines ORDER BY line_no").to_pandas()
     for name, file in lines.groupby("file_name"):
-        (tmp_path / name).write_text("\r\n".join(["Customer_ID,Order_Date", *file.line_text[1:]]))
-    loaded = ingest.load_order_lines(read_order_lines(spark, str(tmp_path)), warehouse)
+        (tmp_path / name).write_text("\r\n".join([",".join(ORDER_FIELDS), *file.line_text[1:]]))
+    loaded = ingest.load_orders(read_order_files(spark, str(tmp_path)), warehouse)
     # A CSV reader takes a line of blanks for an empty one.
     statement = f"FROM ({ingest_sql.PARSED_ORDER_LINES}) WHERE bad_line IS DISTINCT FROM ' '"
     assert_matches_sql(loaded, folders["awkward"], statement)
     assert warehouse.read(tables.BAD_ORDER_LINES).count() == loaded.dropna(subset="bad_line").count() > 0
 
 
+def test_fields_are_bound_by_each_files_own_header(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "64")
+    (tmp_path / "a.csv").write_text("Customer_ID,Cat1,Total\n" + "A,1,2\n" * 30)
+    (tmp_path / "b [2] 100%.csv").write_text('\ufeffTOTAL,"cat1",Out.let,customer_id\n3,4,"x,y",B\n5,6\n')
+    (tmp_path / "c.csv").write_text("total\n7\n")
+    (tmp_path / "d.csv").write_text("")
+    orders = read_order_files(spark, str(tmp_path))
+    assert orders.columns == [*map(str.lower, ORDER_FIELDS), "out.let", "bad_line"]
+    expected = [("A", 1, 2, None, None)] * 30 + [("B", 4, 3, "x,y", None), (*[None] * 4, "5,6"), (None, None, 7, None, None)]
+    assert_rows(orders.select("customer_id", "cat1", "total", "`out.let`", "bad_line"), expected)
+
+
+@pytest.mark.parametrize("first_line", ["Total,total", "Total,,Cat1", "A17,2024-01-01"])
+def test_a_file_without_a_usable_header_is_refused(spark, tmp_path, first_line):
+    (tmp_path / "orders.csv").write_text(first_line)
+    with pytest.raises(ValueError, match="orders.csv does not start with a header"):
+        read_order_files(spark, str(tmp_path))
+
+
 def test_area_codes_are_cleaned_and_looked_up_in_a_json_object(spark, frame, tmp_path):
     lookup = {"01": {"code": "A"}, "75": {"code": "B", "name": "Capital"}, "97": {"code": "C"}, "2A": {}}
     (tmp_path / "regions.json").write_text(json.dumps(lookup, indent=2))
@@ -129,7 +148,7 @@ def test_failing_sql_raises_and_leaves_the_table(spark, warehouse, statement, me
 
 def test_synthetic_transactions_follow_their_distributions(spark):
     log = to_pandas(synthetic_transactions(spark, 30_000))
-    category = log.categorical_column.str.removeprefix("category_ ").astype(int)
+    category = log.categorical_column.str.removeprefix("aisle-").astype(int)
     assert (len(log), log.date.min(), log.date.max()) == (30_000, "2018-01-01", "2021-01-01")
     assert (log.customer_id.mean(), log.customer_id.var()) == pytest.approx((10_000, 10_000), rel=0.03)
     assert (log.numeric_column.mean(), log.numeric_column.std()) == pytest.approx((5, 5), rel=0.03)
