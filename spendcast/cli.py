@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.columns import SPLIT
 from spendcast.functions.names import named
-from spendcast.models.auto import DEFAULT_BUDGET_SECONDS
+from spendcast.models.auto import DEFAULT_BUDGET_SECONDS, DEFAULT_TRIALS
 from spendcast.models.families import FAMILIES, Candidate
+from spendcast.models.named import ModelChoice
+from spendcast.models.store import ModelStore
 from spendcast.models.tasks import OBJECTIVES, TASKS
+from spendcast.models.tuning import TuningSettings
 from spendcast.operators.backtest import prediction_errors
 from spendcast.operators.events import SHOP_EVENTS, EventSpec
 from spendcast.operators.feature_tables import SCORING_TABLES, TABLE_KINDS
@@ -32,14 +35,16 @@ from spendcast.plans import (
     maintenance,
     new_customers,
     retail,
+    retraining,
     scoring,
+    studies,
     tables,
     training,
 )
 from spendcast.session import build_session
 from spendcast.settings import Settings
-from spendcast.sources import files, schemas
-from spendcast.sources.order_csv import read_order_lines
+from spendcast.sources import schemas
+from spendcast.sources.order_csv import read_order_files
 from spendcast.sources.regions import read_region_lookup
 from spendcast.sources.synthetic import synthetic_transactions
 from spendcast.sources.warehouse import Warehouse
@@ -48,6 +53,13 @@ from spendcast.streaming import ingest as stream_ingest
 from spendcast.streaming.arrivals import arriving_files
 
 Argument = tuple[str, dict[str, Any]]
+# Streams store these batch by batch, so they are read through the functions that resolve them.
+_STREAMED_TABLES = {
+    daily_checks.DAILY_CHECKS: daily_checks.read_daily_checks,
+    customers.NEW_CUSTOMERS: customers.read_new_customers,
+    customers.CURRENT_FEATURES: customers.read_scoring_features,
+    customers.REALIZED_VALUE: customers.read_realized_value,
+}
 
 
 @dataclass
@@ -62,24 +74,21 @@ class Run:
         """The warehouse that the options name."""
         return Warehouse(self.spark, self.options.namespace, self.options.location)
 
+    @property
+    def given_settings(self) -> Settings | None:
+        """The settings from the given file, if there is one."""
+        return Settings.load(self.spark, self.options.settings) if self.options.settings else None
+
     @cached_property
     def settings(self) -> Settings:
-        """The settings from the given file, else those kept with the warehouse, else the defaults."""
-        if self.options.settings:
-            return Settings.load(self.spark, self.options.settings)
-        is_saved = files.exists(self.spark, self.warehouse.file_path(tables.SETTINGS_FILE))
-        return features.load_settings(self.warehouse) if is_saved else Settings()
+        """The given settings, else those of the warehouse's training table, else the defaults."""
+        return self.given_settings or features.training_settings(self.warehouse) or Settings()
 
     @cached_property
     def source(self) -> DataFrame:
         """The command's main input."""
         return self.read(self.options.input)
 
-    @property
-    def model_id(self) -> str | None:
-        """The given model, or else the one that the settings name."""
-        return self.options.model_id or self.settings.model_id
-
     @property
     def regions(self) -> DataFrame:
         """The region lookup from the given file."""
@@ -92,6 +101,8 @@ class Run:
 
     def read(self, source: str) -> DataFrame:
         """A warehouse table or a Parquet path."""
+        if source in _STREAMED_TABLES:
+            return _STREAMED_TABLES[source](self.warehouse)
         is_path = "/" in source or "." in source
         return self.spark.read.parquet(source) if is_path else self.warehouse.read(source)
 
@@ -122,9 +133,12 @@ INPUT = _argument("input", "a warehouse table or a path")
 SETTINGS = _argument("--settings", "JSON or YAML file of column roles and windows")
 REGIONS = _argument("--regions", "JSON file that maps area codes to regions", required=True)
 SPEC = _argument("--spec", "JSON or YAML file that says what to take from each event")
-MODEL_ID = _argument("--model-id", "a saved model; by default the one trained last")
+MODEL_ID = _argument("--model-id", "a saved model; by default the active one")
 ARRIVAL = _argument("--arrival-column", "when each row was loaded", default="loaded_at")
 BUDGET = _argument("--budget", "seconds to train", type=float, default=DEFAULT_BUDGET_SECONDS)
+TRIALS = _argument("--trials", "how many models to try at most", type=int, default=DEFAULT_TRIALS)
+MODE = _argument("--mode", "value or chance of return", choices=TASKS, default="regression")
+SEARCH = _argument("--search", "JSON or YAML file of search settings", required=True)
 STREAM = (
     _argument("input", "the folder in which Parquet files arrive"),
     _argument("--schema", "the files' columns, if they are not those of the standard table"),
@@ -147,8 +161,8 @@ def load_transactions(run: Run) -> DataFrame:
 
 @_command(_argument("input", "a CSV file or a folder of them"))
 def load_orders(run: Run) -> DataFrame:
-    """Parse CSV order files, and quarantine the lines that do not fit."""
-    return ingest.load_order_lines(read_order_lines(run.spark, run.options.input), run.warehouse)
+    """Parse CSV order files by their headers, and quarantine the lines that do not fit."""
+    return ingest.load_orders(read_order_files(run.spark, run.options.input), run.warehouse)
 
 
 @_command(INPUT, REGIONS)
@@ -212,43 +226,63 @@ def backfill(run: Run) -> DataFrame:
     INPUT,
     SETTINGS,
     BUDGET,
-    _argument("--mode", "what to learn", choices=TASKS, default="regression"),
+    TRIALS,
+    MODE,
     _argument("--objective", "how to choose the winner", choices=OBJECTIVES),
     _argument("--family", "try only this family; may be repeated", choices=FAMILIES, action="append"),
     _argument("--split-column", "the column that holds the splits", default=SPLIT),
 )
 def train(run: Run) -> DataFrame:
-    """Train several model families, and save the best as the model that scores."""
+    """Search model families and their parameters, and make the best the active model of its task."""
     options = run.options
     table = with_split_from(run.source, options.split_column)
     candidates = [Candidate(family) for family in options.family or ()]
     return training.train_model(
-        table, run.warehouse, run.settings, options.mode, options.objective, options.budget, candidates
+        table,
+        run.warehouse,
+        run.given_settings,
+        options.mode,
+        options.objective,
+        options.budget,
+        candidates,
+        options.trials,
     ).report
 
 
-@_command(INPUT, _argument("--search", "JSON or YAML file of search settings", required=True))
+@_command(INPUT, SETTINGS, _argument("--model", "JSON or YAML file that names a model and its selection", required=True))
+def train_named(run: Run) -> DataFrame:
+    """Fit one named model on selected features, and make it the active model of its task."""
+    choice = ModelChoice.load(run.spark, run.options.model)
+    return training.train_named_model(run.source, run.warehouse, choice, run.given_settings).report
+
+
+@_command(INPUT, SETTINGS, SEARCH)
 def tune(run: Run) -> DataFrame:
-    """Run or resume a parameter search, and save its best model."""
-    return training.tune_from_file(run.source, run.warehouse, run.options.search).report
+    """Run or resume a parameter search, and make its best the active model of its task."""
+    return training.tune_from_file(run.source, run.warehouse, run.options.search, run.given_settings).report
 
 
-@_command(INPUT)
+@_command(INPUT, SETTINGS)
 def train_two_stage(run: Run) -> DataFrame:
-    """Train and save one model of who returns, and one of what they then spend."""
-    training.train_two_stage(run.source, run.warehouse)
+    """Learn who returns and what they then spend, and make the pair the active value model."""
+    training.train_two_stage(run.source, run.warehouse, run.given_settings)
     return run.warehouse.read(tables.STAGE_REPORTS)
 
 
-@_command(INPUT, SETTINGS, MODEL_ID, _argument("--bins", "prediction bins", type=int, default=10))
+@_command(_argument("model_id", "a saved model"))
+def activate(run: Run) -> None:
+    """Make a saved model the active one of its task again."""
+    ModelStore.of(run.warehouse).activate(run.options.model_id)
+
+
+@_command(INPUT, MODEL_ID, _argument("--bins", "prediction bins", type=int, default=10))
 def evaluate(run: Run) -> DataFrame:
     """Measure a model on a training table's test rows, and log the result."""
-    return evaluation.evaluate_model(run.source, run.warehouse, run.model_id, run.options.bins)
+    return evaluation.evaluate_model(run.source, run.warehouse, run.options.model_id, run.options.bins)
 
 
 @_command(
     INPUT,
-    SETTINGS,
     MODEL_ID,
     _argument("--rounded", "round predictions instead of clipping them", action="store_true"),
     _argument("--run-id", "name the run, so that a retry replaces its rows"),
@@ -256,17 +290,22 @@ def evaluate(run: Run) -> DataFrame:
 def score(run: Run) -> DataFrame:
     """Score a feature table into a prediction log."""
     job = scoring.score_rounded if run.options.rounded else scoring.batch_score
-    return job(run.source, run.warehouse, run.model_id, run.options.run_id)
+    return job(run.source, run.warehouse, run.options.model_id, run.options.run_id)
 
 
 @_command(
     INPUT,
+    MODEL_ID,
+    MODE,
     _argument("--kind", "whom to score", choices=SCORING_TABLES, default="score_latest"),
     _argument("--force", "run again even if the day has been scored", action="store_true"),
 )
 def daily(run: Run) -> DataFrame:
-    """Check a log, build its current features and score them with the saved model."""
-    return scoring.daily_scoring_run(run.source, run.warehouse, run.options.kind, run.options.force)
+    """Check a log, build its current features as a saved model's card says, and score them."""
+    options = run.options
+    return scoring.daily_scoring_run(
+        run.source, run.warehouse, options.kind, options.force, options.mode, options.model_id
+    )
 
 
 @_command(INPUT, _argument("--run-id", "name the delivery, so that a retry replaces its rows"))
@@ -291,11 +330,36 @@ def value_new_customers(run: Run) -> DataFrame:
     return new_customers.transactions_to_predictions(run.source, run.settings, run.warehouse, budget)
 
 
+@_command(INPUT, REGIONS, TRIALS)
+def value_first_orders(run: Run) -> DataFrame:
+    """Go from raw orders to every customer's predicted spend after their first order."""
+    return retail.first_orders_to_predictions(run.source, run.regions, run.warehouse, max_trials=run.options.trials)
+
+
+@_command(INPUT, SETTINGS, SEARCH)
+def tune_and_score(run: Run) -> DataFrame:
+    """Go from a transaction log to a tuned value model and its first scheduled run."""
+    search = TuningSettings.load(run.spark, run.options.search)
+    return studies.tune_and_score(run.source, run.settings, search, run.warehouse)
+
+
+@_command(INPUT, SETTINGS, TRIALS)
+def propensity(run: Run) -> DataFrame:
+    """Go from nested web events to each active visitor's chance of spending."""
+    return studies.events_to_propensity(run.source, run.settings, run.warehouse, run.options.trials)
+
+
+@_command(INPUT, SETTINGS)
+def retrain_monthly(run: Run) -> DataFrame:
+    """Replay a monthly retraining of a linear first-purchase model, and log each month's figures."""
+    return retraining.retrain_monthly(run.source, run.settings, run.warehouse)
+
+
 @_command(_argument("input", "a CSV file or a folder of them"), REGIONS)
 def retail_study(run: Run) -> DataFrame:
     """Go from CSV order files to a trained model and its backtest."""
-    lines = read_order_lines(run.spark, run.options.input)
-    return retail.orders_to_backtest(lines, run.regions, run.warehouse)
+    parsed = read_order_files(run.spark, run.options.input)
+    return retail.orders_to_backtest(parsed, run.regions, run.warehouse)
 
 
 @_command(*STREAM, SPEC)
@@ -312,11 +376,11 @@ def stream_orders(run: Run) -> None:
     stream_ingest.follow_orders(orders, run.regions, run.warehouse, interval).awaitTermination()
 
 
-@_command(*STREAM, SETTINGS, MODEL_ID)
+@_command(*STREAM, MODEL_ID)
 def stream_scores(run: Run) -> None:
     """Score arriving feature rows."""
     rows, interval = run.arriving(schemas.SCORING_WINDOWS), run.options.interval
-    stream_ingest.follow_with_scores(rows, run.warehouse, run.model_id, interval).awaitTermination()
+    stream_ingest.follow_with_scores(rows, run.warehouse, run.options.model_id, interval).awaitTermination()
 
 
 _LOG_FOLLOWERS = {

@@ -1,15 +1,17 @@
 """Jobs that check a transaction log and store its feature tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from spendcast.operators.checks import data_summary, require_suitable
 from spendcast.operators.feature_tables import TRAINING_TABLES, feature_table
+from spendcast.operators.features import detect_column_roles
 from spendcast.operators.frames import with_rounded_doubles
 from spendcast.operators.transactions import DayRange
 from spendcast.plans import tables
 from spendcast.settings import Settings
+from spendcast.sources import files
 from spendcast.sources.warehouse import Warehouse
 
 
@@ -38,16 +40,20 @@ def build_feature_table(
     kind: str = "train_first_purchase",
     history: DayRange | None = None,
 ) -> DataFrame:
-    """Replace the training or the scoring table, whichever ``kind`` is, and return it."""
-    destination = tables.TRAINING if kind in TRAINING_TABLES else tables.SCORING
-    return warehouse.replace(destination, feature_table(log, settings, kind, history))
-
-
-def save_settings(settings: Settings, warehouse: Warehouse) -> None:
-    """Keep the settings with the warehouse, for later jobs that must build the same features."""
-    settings.save(warehouse.spark, warehouse.file_path(tables.SETTINGS_FILE))
-
-
-def load_settings(warehouse: Warehouse) -> Settings:
-    """The settings that an earlier job kept with the warehouse."""
-    return Settings.load(warehouse.spark, warehouse.file_path(tables.SETTINGS_FILE))
+    """Replace the training or the scoring table, whichever ``kind`` is, and return it.
+
+    A training table's settings are kept, with the column roles that were found, for its models.
+    """
+    rows = feature_table(log, settings, kind, history)
+    if kind not in TRAINING_TABLES:
+        return warehouse.replace(tables.SCORING, rows)
+    table = warehouse.replace(tables.TRAINING, rows)
+    resolved = replace(settings, column_roles=detect_column_roles(log.schema, settings))
+    resolved.save(warehouse.spark, warehouse.file_path(tables.SETTINGS_FILE))
+    return table
+
+
+def training_settings(warehouse: Warehouse) -> Settings | None:
+    """The settings by which the warehouse's training table was built, if it has one."""
+    path = warehouse.file_path(tables.SETTINGS_FILE)
+    return Settings.load(warehouse.spark, path) if files.exists(warehouse.spark, path) else None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from spendcast.models.auto import DEFAULT_BUDGET_SECONDS
+from spendcast.models.auto import DEFAULT_BUDGET_SECONDS, DEFAULT_TRIALS
 from spendcast.operators.concurrency import together
 from spendcast.plans.evaluation import evaluate_model
 from spendcast.plans.features import build_feature_table, run_data_checks
@@ -17,6 +17,7 @@ def transactions_to_predictions(
     settings: Settings,
     warehouse: Warehouse,
     budget_seconds: float = DEFAULT_BUDGET_SECONDS,
+    max_trials: int = DEFAULT_TRIALS,
 ) -> DataFrame:
     """Check a log, learn from first purchases, evaluate on the held-out month, and predict.
 
@@ -26,7 +27,7 @@ def transactions_to_predictions(
 
     def learn() -> str:
         training = build_feature_table(log, settings, warehouse, "train_first_purchase", history)
-        model_id = train_model(training, warehouse, settings, budget_seconds=budget_seconds).model_id
+        model_id = train_model(training, warehouse, budget_seconds=budget_seconds, max_trials=max_trials).model_id
         evaluate_model(training, warehouse, model_id)
         return model_id
 

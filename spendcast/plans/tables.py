@@ -25,5 +25,9 @@ BACKTEST_HISTOGRAM = "backtest_histogram"
 PREDICTIONS = "predictions"
 BATCH_PREDICTIONS = "batch_predictions"
 CURRENT_PREDICTIONS = "current_predictions"
+# Classifiers log their ``return_probability`` apart from all values.
+PROBABILITIES = "return_probabilities"
+# Which model made each scheduled run, and from how many rows.
+SCORING_RUNS = "scoring_runs"
 
 SETTINGS_FILE = "settings.json"

@@ -24,7 +24,7 @@ from spendcast.operators.transactions import history_of
 from spendcast.plans import maintenance, retail
 from spendcast.plans.features import build_feature_table
 from spendcast.plans.ingest import store_flat_events
-from spendcast.queries.inputs import LEADS, SHOP, WINDOW_BOUNDS, loaded_before_2025
+from spendcast.queries.inputs import LEADS, SHOP, WEB_VISITORS, WINDOW_BOUNDS, loaded_before_2025
 from spendcast.settings import Settings
 from spendcast.sources.datasets import read_table
 from spendcast.sources.warehouse import Warehouse
@@ -37,8 +37,6 @@ WHOLESALE = Settings(
     ignore_columns=("o_orderkey",),
     holdout_month="1995-09",
 )
-# Four months of web events support a week back and a month ahead.
-WEB_VISITORS = Settings(days_lookback=7, days_lookahead=30, holdout_month="2025-02")
 VALUE_ONLY = replace(SHOP, column_roles={"numeric": ("value",)})
 SPEND_ONLY = replace(VALUE_ONLY, numeric_transforms=("sum",))
 
@@ -138,11 +136,22 @@ def custom_aggregate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_tables.latest_scoring_table(_log(spark, data_dir), settings)
 
 
+def rolling_custom_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily training table with deviations, which merge from days, and medians, which do not."""
+    settings = replace(SHOP, numeric_transforms=("stddev", "median"), text_transforms=())
+    return _stored(_log(spark, data_dir), settings, "train_rolling")
+
+
 def free_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the full list of each active customer's distinct search texts."""
     return feature_tables.latest_free_text_table(_log(spark, data_dir), SHOP, "search_text")
 
 
+def free_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active customer's distinct search texts, in numbered parts of at most a thousand."""
+    return feature_tables.latest_free_text_parts(_log(spark, data_dir), SHOP, "search_text")
+
+
 def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each active customer's number of distinct search texts."""
     return sketches.approx_distinct_feature(_log(spark, data_dir), SHOP, "search_text")

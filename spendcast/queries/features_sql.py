@@ -131,10 +131,20 @@ _SHOP_FEATURES = f"""
 FIRST_PURCHASE_TRAINING = _table(TRANSACTIONS, _first_days(), _SHOP_FEATURES, _by_month("2024-03"))
 ROLLING_TRAINING = _table(TRANSACTIONS, _every_day(), _SHOP_FEATURES, _BY_CUSTOMER)
 TRIGGERED_TRAINING = _table(TRANSACTIONS, _TRAINING_LEADS, _SHOP_FEATURES, _BY_CUSTOMER)
+_DEVIATIONS_AND_MEDIANS = ", ".join(
+    f"""CASE WHEN count({name}) > 1 AND min({name}) = max({name}) THEN 0
+        ELSE stddev_samp({name}::DOUBLE) END AS stddev_{name}, median({name}::DOUBLE) AS median_{name}"""
+    for name in ("value", "quantity", "promo")
+)
+ROLLING_SPREADS = _table(TRANSACTIONS, _every_day(), _DEVIATIONS_AND_MEDIANS, _BY_CUSTOMER)
 FIRST_PURCHASE_SCORING = _table(TRANSACTIONS, _first_days(), _SHOP_FEATURES)
 LATEST_SCORING = _table(TRANSACTIONS, _LAST_DAY, _SHOP_FEATURES)
 TRIGGERED_SCORING = _table(TRANSACTIONS, _DUE_LEADS, _SHOP_FEATURES)
 
+_SHOP_NUMBERS = f"{_numeric(['value'])}, {_numeric(['quantity', 'promo'], 'BIGINT', '::BIGINT')}"
+NEXT_QUARTER_TRAINING = _table(TRANSACTIONS, _every_day(30, 90), _SHOP_NUMBERS, _BY_CUSTOMER, back=30, ahead=90)
+NEXT_QUARTER_SCORING = _table(TRANSACTIONS, _LAST_DAY, _SHOP_NUMBERS, back=30, ahead=90)
+
 _SPAN = "span AS (SELECT min(day) AS first_day, max(day) AS last_day FROM tx)"
 
 WHOLESALE_TRAINING = _table(
@@ -155,19 +165,15 @@ _EVENT_FLAGS = _numeric((f"event_is_{n}" for n in SHOP_EVENTS.event_name), "BIGI
 _EVENT_TEXTS = _text(
     "page_view_page_title", "user_dimension10", *(p.replace(".", "_") for p in SHOP_EVENTS.other)
 )
-WEB_VISITOR_TRAINING = _table(
-    f"""
-    tx AS (
-        SELECT * REPLACE (CAST(value AS DECIMAL(18, 6)) AS value), date AS day
-        FROM ({FLAT_SHOP_EVENTS})
-    ), {_SPAN}
-    """,
-    _first_days(7),
-    f"{_numeric(['value'])}, {_EVENT_FLAGS}, {_EVENT_TEXTS}",
-    _by_month("2025-02"),
-    back=7,
-    ahead=30,
-)
+_VISITS = f"""
+tx AS (
+    SELECT * REPLACE (CAST(value AS DECIMAL(18, 6)) AS value), date AS day FROM ({FLAT_SHOP_EVENTS})
+), {_SPAN}
+"""
+_VISIT_FEATURES = f"{_numeric(['value'])}, {_EVENT_FLAGS}, {_EVENT_TEXTS}"
+WEB_VISITOR_TRAINING = _table(_VISITS, _first_days(7), _VISIT_FEATURES, _by_month("2025-02"), back=7, ahead=30)
+WEB_ROLLING_TRAINING = _table(_VISITS, _every_day(7, 30), _VISIT_FEATURES, _BY_CUSTOMER, back=7, ahead=30)
+WEB_LATEST_SCORING = _table(_VISITS, _LAST_DAY, _VISIT_FEATURES, back=7, ahead=30)
 
 _CATEGORY_VALUES = [f"value_{name}" for name in AMOUNTS]
 
@@ -226,6 +232,18 @@ SPREAD_FEATURES = _last_year(
     )
 )
 SEARCH_TEXT_FEATURES = _last_year(_text("search_text"))
+SEARCH_TEXT_PARTS = f"""
+WITH {TRANSACTIONS}, texts AS (
+    SELECT customer_id, search_text,
+        (row_number() OVER (PARTITION BY customer_id ORDER BY search_text) - 1) // 1000 AS part
+    FROM tx
+    WHERE customer_id IS NOT NULL AND search_text IS NOT NULL AND day >= (SELECT last_day - 365 FROM span)
+    GROUP BY customer_id, search_text
+)
+SELECT CAST(customer_id AS VARCHAR) AS customer_id, part, count(*) AS n_texts,
+    string_agg(search_text, ' ' ORDER BY search_text) AS texts
+FROM texts GROUP BY ALL
+"""
 
 CUSTOMER_SPLITS = f"""
 SELECT DISTINCT CAST(customer_id AS VARCHAR) AS customer_id, {_BUCKET} AS bucket,

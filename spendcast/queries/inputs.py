@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.columns import LOOKAHEAD_START, LOOKAHEAD_STOP, LOOKBACK_START, TRAIN
 from spendcast.models.store import ModelStore
 from spendcast.models.training import recency_frequency_value_model
+from spendcast.models.tuning import TuningSettings
 from spendcast.operators.predictions import resolve_retries, unpack_service_output
 from spendcast.operators.training_rows import rows_of
 from spendcast.settings import Settings
@@ -18,6 +19,12 @@ from spendcast.sources.warehouse import Warehouse
 SHOP = Settings(date_column="tx_time", ignore_columns=("search_text",))
 # Its leads, who are scored ten days after each sign-up or campaign reply.
 LEADS = replace(SHOP, trigger_date_column="lead_date", wait_days=10)
+# Four months of web events support a week back and a month ahead.
+WEB_VISITORS = Settings(days_lookback=7, days_lookahead=30, holdout_month="2025-02")
+# A search with few trials and few trees; every other parameter has its full range.
+SHORT_SEARCH = TuningSettings(n_trials=4, trees=(10, 15), feature_selection=True, feature_selection_method="mutual_info")
+# The end-to-end studies let automatic training try each of its four model families once.
+STUDY_TRIALS = 4
 # The window columns that follow from the window date, which narrow tables leave out.
 WINDOW_BOUNDS = (LOOKBACK_START, LOOKAHEAD_START, LOOKAHEAD_STOP)
 
@@ -35,4 +42,4 @@ def service_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_small_model(warehouse: Warehouse, data_dir: str) -> str:
     """Fit the recency, frequency and value model on the training windows, and return its id."""
     train = rows_of(read_table(warehouse.spark, data_dir, "training_windows"), TRAIN)
-    return ModelStore.of(warehouse).save(recency_frequency_value_model(train))
+    return ModelStore.of(warehouse).save(recency_frequency_value_model(train), settings=SHOP)

@@ -10,6 +10,7 @@ from spendcast.columns import (
     FUTURE_CLASS,
     FUTURE_VALUE,
     RETURN_PROBABILITY,
+    SPLIT,
     TEST,
     TRAIN,
     VALIDATE,
@@ -18,14 +19,15 @@ from spendcast.columns import (
 from spendcast.models import insights, least_squares
 from spendcast.models.families import L1_SHARES, Candidate
 from spendcast.models.logistic import Penalty, penalty_search, with_optimal_probability
+from spendcast.models.named import ModelChoice
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
 from spendcast.models.training import Model, TrainingSet, fit_model
-from spendcast.models.tuning import TuningSettings
 from spendcast.operators.class_metrics import DECISION_THRESHOLD
 from spendcast.operators.concurrency import run_concurrently
 from spendcast.operators.frames import stacked
 from spendcast.operators.training_rows import rows_of
 from spendcast.plans import training
+from spendcast.queries.inputs import SHORT_SEARCH
 from spendcast.settings import Settings
 from spendcast.sources.datasets import read_table
 from spendcast.sources.warehouse import Warehouse
@@ -36,15 +38,6 @@ BOOSTING_PRESETS = {
 }
 EXPLAINED_FOREST = Candidate("forest", {"trees": 40, "max_depth": 6})
 PENALTY_GRID = [Penalty(kind, strength) for kind in L1_SHARES for strength in (0.1, 1, 10)]
-# A short search with small ensembles. TuningSettings' defaults give the full one.
-SHORT_SEARCH = TuningSettings(
-    n_trials=4,
-    feature_selection=True,
-    feature_selection_method="mutual_info",
-    trees=(10, 15),
-    forest_depth=(3, 8),
-    boosted_depth=(3, 4),
-)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +59,11 @@ def _with_class(scored: DataFrame) -> DataFrame:
 
 
 def _scored_by_presets(table: DataFrame, task: Task, presets: Mapping[str, Candidate]) -> DataFrame:
-    rows = TrainingSet.for_trees(rows_of(table, TRAIN), task)
+    rows = TrainingSet.by_family(rows_of(table, TRAIN), task, [candidate.family for candidate in presets.values()])
 
     def score(preset: str) -> DataFrame:
-        return _scored(rows.fit(presets[preset]), table).select(F.lit(preset).alias("preset"), "*")
+        model = rows[presets[preset].family].fit(presets[preset])
+        return _scored(model, table).select(F.lit(preset).alias("preset"), "*")
 
     return stacked(run_concurrently(table.sparkSession, score, presets))
 
@@ -140,6 +134,29 @@ def auto_train_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return _auto_trained(_table(spark, data_dir), "classification")
 
 
+def auto_train_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial of the automatic search for a value model, and the winner's error on the test rows."""
+    table = _table(spark, data_dir)
+    trained, is_best = training.train_model(table, Warehouse.scratch(spark), Settings()), F.col("place") == 1
+    test_rmse = F.lit(trained.model.measure(rows_of(table, TEST))["rmse"]).cast("double")
+    return trained.report.select(
+        "trial",
+        "model_family",
+        "params",
+        "train_rows",
+        *(F.col("figures")[name].alias(name) for name in ("rmse", "mae", "r2")),
+        is_best.alias("is_best"),
+        F.when(is_best, test_rmse).alias("test_rmse"),
+    )
+
+
+def train_named_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out rows' future value, from a saved linear model on the ten features of highest F score."""
+    table, choice = _table(spark, data_dir), ModelChoice("linear", selection="f_regression", n_features=10)
+    model = training.train_named_model(table, Warehouse.scratch(spark), choice, Settings()).model
+    return model.predict(rows_of(table, VALIDATE, TEST)).select(*WINDOW_KEY, SPLIT, FUTURE_VALUE, model.task.output)
+
+
 def tune_regression_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search over tree families and feature counts for the lowest error."""
     return _tuned(_table(spark, data_dir), FUTURE_VALUE)

@@ -60,7 +60,6 @@ class Settings(StoredSettings):
         require_full_lookahead: Leave out new customers whose lookahead passes the end of the log.
         holdout_month: First-purchase windows in this month (yyyy-MM) form the test split.
         return_threshold: Future value above which the class label is 1.
-        model_id: The saved model that scheduled scoring uses.
     """
 
     customer_id_column: str = "customer_id"
@@ -80,7 +79,6 @@ class Settings(StoredSettings):
     require_full_lookahead: bool = False
     holdout_month: str = "2024-03"
     return_threshold: float = RETURN_THRESHOLD
-    model_id: str | None = None
 
     def __post_init__(self) -> None:
         if self.days_lookback < 0 or self.wait_days < 0:

@@ -19,13 +19,14 @@ def run(warehouse):
 
 def test_from_a_log_to_daily_predictions(run, warehouse, tmp_path):
     settings = tmp_path / "settings.json"
-    settings.write_text(json.dumps({"ignore_columns": ["text_column"], "window_stride": "month"}))
+    settings.write_text(json.dumps({"ignore_columns": ["text_column"], "window_stride": "month", "days_lookahead": 90}))
     log = tables.SYNTHETIC_TRANSACTIONS
     assert run("synthesize", "--rows", 3000) == 0
     assert run("build-features", log, "--kind", "train_rolling", "--settings", settings) == 0
-    assert run("train", tables.TRAINING, "--family", "linear", "--settings", settings) == 0
+    assert run("train", tables.TRAINING, "--family", "linear") == 0
     assert run("daily", log) == 0
     assert warehouse.read(tables.PREDICTIONS).count() == warehouse.read(tables.SCORING).count() > 0
+    assert warehouse.read(tables.PREDICTIONS).where("datediff(lookahead_stop, lookahead_start) != 89").isEmpty()
     assert run("drop", tables.PREDICTIONS, "never_there") == 0
     assert not warehouse.exists(tables.PREDICTIONS)
 

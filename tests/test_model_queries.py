@@ -1,12 +1,15 @@
 """The model queries: exact fits against local algebra, and the others by held-out accuracy."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, RESERVED, SPLIT, WINDOW_KEY
+from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, PERIOD_KEY, RESERVED, SPLIT, WINDOW_KEY
 from spendcast.queries import features_sql, scoring, training
-from tests.support import rmse, roc_area, run_sql
+from spendcast.queries.ingest_sql import PARSED_ORDER_LINES
+from tests.support import duckdb_over, rmse, roc_area, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -29,6 +32,21 @@ def in_key_order(rows, split):
     return rows
 
 
+def each_once(rows, expected, key):
+    """The result beside the expected rows, whose keys it must hold exactly. Shared labels must agree."""
+    merged = pd.merge(rows, expected, on=list(key), suffixes=("", "_expected"), validate="1:1")
+    assert len(merged) == len(rows) == len(expected) > 0
+    for label in {FUTURE_VALUE, FUTURE_CLASS} & set(rows) & set(expected):
+        np.testing.assert_allclose(merged[label], merged[f"{label}_expected"], atol=1e-6)
+    return merged
+
+
+def least_squares(train, rows, features):
+    """What the best linear fit on ``train`` predicts for ``rows``, with training means in any gaps."""
+    known, unseen = (own[features].fillna(train[features].mean()).assign(one=1.0).astype(float) for own in (train, rows))
+    return (unseen * np.linalg.lstsq(known, train[FUTURE_VALUE])[0]).sum(axis=1)
+
+
 def assert_beats_the_mean(actual, predicted, splits):
     assert np.isfinite(predicted).all()
     assert rmse(predicted - actual) <= 0.9 * rmse(splits["TRAIN"][FUTURE_VALUE].mean() - actual)
@@ -209,9 +227,83 @@ def test_new_customers_predictions_follow_their_labels(query, result, folders, t
 
 
 @of(scoring.orders_to_backtest)
-def test_the_retail_study_compares_each_test_window_once(query, result):
-    rows = result.to_pandas()
-    assert not rows.duplicated(["customer_id", "lookahead_start"]).any()
+def test_the_retail_study_compares_each_test_window_once(query, result, folders, tables):
+    with duckdb_over(folders[tables]) as connection:
+        connection.execute(f"CREATE OR REPLACE VIEW retail_orders AS FROM ({PARSED_ORDER_LINES}) WHERE bad_line IS NULL")
+        windows = connection.sql(features_sql.RETAIL_TRAINING).to_arrow_table().to_pandas()
+    rows = each_once(result.to_pandas(), windows[windows[SPLIT] == "TEST"], PERIOD_KEY)
+    np.testing.assert_allclose(rows.actual_value, rows.future_value, atol=1e-6)
     assert (rows[~rows.returned].actual_value == 0).all() and not rows.returned.all()
     np.testing.assert_allclose(rows.error, rows.predicted_value - rows.actual_value)
     assert rows.predicted_value.corr(rows.actual_value) > 0
+
+
+@of(training.auto_train_search)
+def test_the_automatic_search_reports_every_trial(query, result, splits):
+    trials = result.sort_by("trial").to_pandas()
+    assert list(trials.trial) == list(range(12)) and set(trials.train_rows) == {len(splits["TRAIN"])}
+    np.testing.assert_allclose(trials.r2, 1 - trials.rmse**2 / splits["VALIDATE"][FUTURE_VALUE].var(ddof=0))
+    [best] = trials[trials.is_best].itertuples()
+    assert best.trial == trials.rmse.idxmin() and best.r2 > 0.3
+    assert list(trials.test_rmse.notna()) == list(trials.is_best)
+
+
+@of(training.train_named_model, tables=("medium", "awkward"))
+def test_the_named_model_is_the_best_fit_on_the_ten_strongest_features(query, result, splits):
+    train, held_out = splits["TRAIN"], pd.concat([splits["VALIDATE"], splits["TEST"]])
+    inputs = pd.DataFrame(design(train, train)[:, 1:])
+    strongest = [0, *(1 + inputs.corrwith(pd.Series(train[FUTURE_VALUE].to_numpy())).abs().nlargest(10).index)]
+    weights = np.linalg.lstsq(design(train, train)[:, strongest], train[FUTURE_VALUE])[0]
+    rows = each_once(result.to_pandas(), held_out.assign(expected=design(held_out, train)[:, strongest] @ weights), WINDOW_KEY)
+    np.testing.assert_allclose(rows.predicted_value, rows.expected, rtol=1e-6, atol=1e-5)
+
+
+@of(scoring.first_orders_to_predictions)
+def test_first_orders_predict_what_follows_them(query, result, folders, tables):
+    labelled = run_sql(folders[tables], features_sql.FIRST_ORDER_TRAINING).to_pandas()
+    rows = each_once(result.to_pandas(), labelled, [*PERIOD_KEY, SPLIT])
+    assert rows.predicted_value.mean() == pytest.approx(rows.future_value.mean(), rel=0.25)
+    assert rows.predicted_value.corr(rows.future_value) > 0.15
+
+
+@of(scoring.monthly_retraining)
+def test_each_month_is_fitted_on_the_labels_complete_before_it(query, result, folders, tables):
+    table = run_sql(folders[tables], features_sql.FIRST_ORDER_TRAINING).to_pandas().round({FUTURE_VALUE: 2})
+    complete = table[table.lookahead_stop <= date(2025, 3, 31)]
+    expected = {}
+    for month, tested in complete.groupby(complete.window_date.map(lambda day: day.replace(day=1))):
+        if len(train := table[table.lookahead_stop < month]) >= 100:
+            predicted, actual = least_squares(train, tested, list(table.filter(like="avg_"))), tested[FUTURE_VALUE]
+            errors, agreement = predicted - actual, predicted.rank().corr(actual.rank())
+            expected[month] = [len(train), len(tested), rmse(errors), errors.abs().mean() / actual.mean(), agreement]
+    found = result.sort_by("run_month").to_pandas().set_index("run_month")
+    assert list(found.index) == list(expected) != []
+    np.testing.assert_allclose(found, list(expected.values()), rtol=1e-6)
+
+
+@of(scoring.saved_settings_to_predictions)
+def test_scoring_rebuilds_the_features_that_training_saw(query, result, folders, tables):
+    table = run_sql(folders[tables], features_sql.NEXT_QUARTER_TRAINING).to_pandas()
+    rows = each_once(result.to_pandas(), run_sql(folders[tables], features_sql.NEXT_QUARTER_SCORING).to_pandas(), PERIOD_KEY)
+    expected = least_squares(table[table[SPLIT] == "TRAIN"], rows, [name for name in table if name not in RESERVED])
+    np.testing.assert_allclose(rows.predicted_value, expected, atol=0.0051)
+
+
+def held_out_and_due(result, folder, training_table, scoring_table):
+    table, due = (run_sql(folder, statement).to_pandas() for statement in (training_table, scoring_table))
+    return each_once(result.to_pandas(), pd.concat([table[table[SPLIT] == "TEST"], due]), WINDOW_KEY)
+
+
+@of(scoring.tuned_lead_scoring)
+def test_a_tuned_model_scores_the_test_leads_and_the_due_ones(query, result, folders, tables):
+    rows = held_out_and_due(result, folders[tables], features_sql.TRIGGERED_TRAINING, features_sql.TRIGGERED_SCORING)
+    assert rows.predicted_value.equals(rows.predicted_value.round(2)) and rows.predicted_value.notna().all()
+    assert rows[[FUTURE_VALUE, "predicted_value"]].dropna().rank().corr().iloc[0, 1] > 0.25
+
+
+@of(scoring.web_events_to_propensity)
+def test_visitors_who_will_spend_get_higher_probabilities(query, result, folders, tables):
+    rows = held_out_and_due(result, folders[tables], features_sql.WEB_ROLLING_TRAINING, features_sql.WEB_LATEST_SCORING)
+    assert rows.return_probability.between(0, 1).all()
+    labelled = rows.dropna(subset=FUTURE_CLASS)
+    assert roc_area(labelled[FUTURE_CLASS], labelled.return_probability) > 0.55
