@@ -68,6 +68,9 @@ TEMPLATES = (
     Template("cc-by-sa", "cc", "Creative Commons Attribution-ShareAlike License", "sharealike"),
     Template("cc-by-nd", "cc", "Creative Commons Attribution-NoDerivatives License", "noderivatives"),
     Template("cc-by-nc", "cc", "Creative Commons Attribution-NonCommercial License", "noncommercial"),
+    Template(
+        "cc-by-nc-sa", "cc", "Creative Commons Attribution-NonCommercial-ShareAlike License", "noncommercial sharealike"
+    ),
     Template("cc0", "cc0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
     Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
     Template("all-rights-reserved", "reserved", "All rights reserved", "rights reserved"),
