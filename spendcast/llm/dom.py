@@ -16,6 +16,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_ADVERT_NAMES = frozenset("ad ads advert advertisement promo sponsored".split())
 _FRAME = frozenset(("html", "head", "body"))
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDS = {
@@ -41,6 +42,7 @@ class Node:
     names: frozenset[str] = frozenset()
     text: str = ""
     link_chars: int = 0
+    links: int = 0
 
 
 class _Open(NamedTuple):
@@ -57,21 +59,25 @@ class _TreeBuilder(HTMLParser):
         self._open = [_Open("", 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._links = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.nodes.append(Node(self._open[-1].node, text=text, link_chars=min(self._link_chars, len(text))))
-        self._parts, self._link_chars = [], 0
+            linked = min(self._link_chars, len(text))
+            self.nodes.append(Node(self._open[-1].node, text=text, link_chars=linked, links=self._links))
+        self._parts, self._link_chars, self._links = [], 0, 0
+
+    def _end_implied(self, tag: str) -> None:
+        """End the elements that a new block ends. It cannot reach out of an element such as ``noscript``."""
+        if not (self._open[-1].unseen and any(self._open_tags[name] for name in _UNSEEN)):
+            while (around := self.nodes[self._open[-1].node].tag) == "p" or around in _ENDS.get(tag, ()):
+                self.handle_endtag(around)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
             return
         if tag in _BLOCKS:
-            while (around := self.nodes[self._open[-1].node].tag) == "p" or around in _ENDS.get(tag, ()):
-                if any(self._open_tags[name] for name in _UNSEEN if self._open[-1].unseen):
-                    break
-                self.handle_endtag(around)
+            self._end_implied(tag)
         _, node, in_link, unseen = self._open[-1]
         is_block = tag in _BLOCKS and not unseen
         if is_block:
@@ -80,12 +86,15 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         values = {name: value or "" for name, value in attrs}
+        naming = " ".join(value for name, value in values.items() if name in ("id", "class", "role", "itemprop"))
+        names, is_link = frozenset(map(str.lower, _NAME_PARTS(naming))), tag == "a" and "href" in values
         if is_block:
-            naming = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop")) if values else ""
-            self.nodes.append(Node(node, tag, frozenset(map(str.lower, _NAME_PARTS(naming)))))
+            self.nodes.append(Node(node, tag, names))
             node = len(self.nodes) - 1
-        unseen = unseen or tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE_STYLE(values.get("style", "")))
-        self._open.append(_Open(tag, node, in_link or (tag == "a" and "href" in values), unseen))
+        is_hidden = tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE_STYLE(values.get("style", "")))
+        is_advert = not (is_block or names.isdisjoint(_ADVERT_NAMES))
+        self._links += is_link
+        self._open.append(_Open(tag, node, in_link or is_link, unseen or is_hidden or is_advert))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,7 +119,7 @@ def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the root first, so that a parent always precedes its children.
 
     Character references are decoded, and white space inside a block becomes one space. Inline
-    markup leaves no trace. End tags may be missing or stray.
+    markup leaves no trace, and an inline advert no text. End tags may be missing or stray.
     """
     builder = _TreeBuilder()
     # Marked sections, which only XML has, are read as the comments that browsers take them for.

@@ -26,8 +26,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote p pre".split())
 _ITEMS = frozenset("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 _TEXT_LEVEL = (_HEADINGS | _PARAGRAPHS | _ITEMS) - {"td"}
-_SMALL_PRINT = re.compile(r"©|copyright|rights reserved|cookie|privacy|subscribe|advertis|sponsored|sign (?:in|up)").search
+_SMALL_PRINT = re.compile(r"©|copyright|rights reserved|cookie|privacy|subscribe|advertis|sponsored|sign (?:in|up)")
 _SMALL_PRINT_CHARS = 300
+_MENU_LINKS, _MENU_PROSE_SHARE = 3, 0.25
 _FURNITURE_DISCOUNT = 0.02
 _CORE_SHARE, _MARKED_SHARE = 0.7, 0.25
 
@@ -48,15 +49,18 @@ def _inherited(nodes: list[Node], own: list[bool]) -> list[bool]:
     return inherited
 
 
-def _furniture(nodes: list[Node], prose: list[float], headlines: list[float]) -> list[bool]:
-    """Whether each node is marked as furniture, unless it merely wraps the article or its headline."""
+def _furniture(nodes: list[Node], chars: np.ndarray, prose: list[float], headlines: list[float]) -> list[bool]:
+    """Whether each node is a list of links or marked as furniture, unless it wraps the article or its headline."""
     in_article = _inherited(nodes, [node.tag == "article" for node in nodes])
-    holds_main = _totals(nodes, [node.tag == "main" or (node.tag == "h1" and own) for node, own in zip(nodes, in_article)])
+    is_main = [node.tag == "main" or (node.tag == "h1" and inside) for node, inside in zip(nodes, in_article)]
+    is_paragraph = [nodes[node.parent].tag in _PARAGRAPHS and 2 * node.link_chars < len(node.text) for node in nodes]
+    holds_main, paragraphs = _totals(nodes, is_main), _totals(nodes, is_paragraph)
     marks = []
-    for place, node in enumerate(nodes):
+    for place, (node, links) in enumerate(zip(nodes, _totals(nodes, [node.links for node in nodes]))):
         by_tag, by_name = node.tag in _FURNITURE_TAGS, node.tag == "form" or not node.names.isdisjoint(_FURNITURE_NAMES)
+        by_links = links >= _MENU_LINKS and prose[place] < _MENU_PROSE_SHARE * chars[place]
         wraps = holds_main[place] or (not by_tag and headlines[place] and 2 * prose[place] > prose[0])
-        marks.append((by_tag or by_name) and not wraps)
+        marks.append((by_tag or by_name or (by_links and not headlines[place] + paragraphs[place])) and not wraps)
     return marks
 
 
@@ -89,7 +93,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     chars = np.array(_totals(nodes, [len(node.text) for node in nodes]))
     unlinked = [len(node.text) - node.link_chars for node in nodes]
     prose, headlines = _totals(nodes, unlinked), _totals(nodes, [node.tag == "h1" for node in nodes])
-    in_furniture = _inherited(nodes, _furniture(nodes, prose, headlines))
+    in_furniture = _inherited(nodes, _furniture(nodes, chars, prose, headlines))
     weight = _totals(nodes, [own * (_FURNITURE_DISCOUNT if aside else 1) for own, aside in zip(unlinked, in_furniture)])
     containers = (place for place, node in enumerate(nodes) if node.tag and node.tag not in _TEXT_LEVEL)
     innermost = max(place for place in containers if weight[place] >= _CORE_SHARE * weight[0])
@@ -103,7 +107,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         *([tag in kind for tag in holders] for kind in (_HEADINGS, _PARAGRAPHS, _ITEMS)),
         is_block * np.minimum(np.log1p(chars) / math.log(_SMALL_PRINT_CHARS), 1),
         is_block * (chars - prose) / np.maximum(chars, 1),
-        [len(node.text) < _SMALL_PRINT_CHARS and bool(_SMALL_PRINT(node.text.lower())) for node in nodes],
+        [len(node.text) < _SMALL_PRINT_CHARS and bool(_SMALL_PRINT.search(node.text.lower())) for node in nodes],
         core,
         *_around(nodes, core),
         in_furniture,

@@ -27,9 +27,11 @@ LAYOUTS = {
     "<div class=sidebar><p>{other}</p>{menu}</div><div class=comment-list>{comments}</div></div>",
     "in one form": "<form id=page><div role=navigation>{menu}</div><article><header>{head}</header>{body}</article>"
     "<div><p>{short}</p></div></form>",
+    "links in the article": "<article>{head}{menu}{body}<div><span class=ad>{short}</span></div></article>",
     "bare": "<div>{menu}</div><div><div>{head}{body}</div><div><h3>More</h3>{menu}</div></div><div>© {short}</div>",
     "table": "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td>{head}{body}<tr><td>Copyright {short}</table>",
 }
+SCRAPS = [*"<>&#/![-;'= x9", *"<p> </p> <li> <td> <tr> <a> <article> <h1> <nav> <svg> </div>".split(), "<p hidden>"]
 
 
 def page_of(layout, seed):
@@ -42,7 +44,7 @@ def page_of(layout, seed):
         "head": f"<h1>{blocks[0]}</h1>",
         "body": "".join(draws.choices(wrappers, (6, 2, 1, 1, 1))[0].format(block) for block in blocks[1:]),
         "menu": f"<ul>{''.join(f'<li><a href=/{n}>{prose((seed, -n), 2)}</a>' for n in range(6))}</ul>",
-        "comments": "".join(f"<article><p>{prose((seed, n, 'said'), 50)}</p></article>" for n in range(draws.randint(0, 30))),
+        "comments": "".join(f"<article><p>{prose((seed, n, 0), 50)}</article>" for n in range(draws.randint(0, 30))),
         "other": prose((seed, "other"), 40),
         "short": prose((seed, "short"), 6),
     }
@@ -75,7 +77,8 @@ def test_marginals_and_gradient_equal_those_of_enumeration():
     chances = np.exp((every * model.weights).sum(axis=(1, 2)))
     chances /= chances.sum()
     assert model.marginals(trees, features)[0] == pytest.approx(np.tensordot(chances, np.eye(3)[labellings], 1))
-    assert model.gradient(trees, features, labellings[777]) == pytest.approx(every[777] - np.tensordot(chances, every, 1))
+    expected_counts = np.tensordot(chances, every, 1)
+    assert model.gradient(trees, features, labellings[777]) == pytest.approx(every[777] - expected_counts)
 
 
 @pytest.mark.parametrize(
@@ -93,7 +96,7 @@ def test_broken_markup_is_read_as_a_browser_shows_it(markup, blocks):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>&#/![-;'= x9", *"<p> </p> <li> <td> <tr> <a> <article> <h1> <nav> <svg> </div>".split(), "<p hidden>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken_to_read(parts):
     ((text, confidence),) = extraction.main_texts(["".join(parts)], extraction.PRIOR)
     assert text == " ".join(text.split()) and 0.5 <= confidence <= 1
@@ -115,8 +118,8 @@ def test_layouts_that_training_never_saw(model, name):
 
 def test_labelled_pages_alone_teach_a_model_without_any_prior(frame):
     blank = TreeModel(np.zeros_like(extraction.PRIOR.weights))
-    labelled = frame([page_of(layout, seed) for layout in LAYOUTS.values() for seed in range(20)], "html string, main string")
-    trained = extraction.train_extractor(labelled, "main", prior=blank)
+    labelled = [page_of(layout, seed) for layout in LAYOUTS.values() for seed in range(20)]
+    trained = extraction.train_extractor(frame(labelled, "html string, main string"), "main", prior=blank)
     assert max(share_extracted(layout, blank) for layout in LAYOUTS.values()) == 0
     assert min(share_extracted(layout, trained) for layout in LAYOUTS.values()) >= 0.95
 
