@@ -56,8 +56,8 @@ _VIEWS = [
 
 
 def _marked_blocks(features: np.ndarray) -> np.ndarray:
-    block, marked, furniture = (features[:, FEATURES.index(name)] > 0 for name in ("block", "in_marked", "in_furniture"))
-    return block & marked & ~furniture
+    holds = dict(zip(FEATURES, features.T > 0))
+    return holds["block"] & holds["in_marked"] & ~holds["in_furniture"]
 
 
 def _quoted_blocks(nodes: list[Node], main_text: str) -> np.ndarray:

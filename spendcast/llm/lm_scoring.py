@@ -92,7 +92,8 @@ def _count_events(texts: DataFrame, order: int) -> DataFrame:
         yield from (flushed(kind) for kind in (_WORD, _GRAM) if pending[kind])
 
     tallies = map_partitions(texts, tally, "kind byte, key long, count long, seen long")
-    return stored(tallies.groupBy("kind", "key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")), "events")
+    totals = tallies.groupBy("kind", "key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+    return stored(totals, "events")
 
 
 def _most_seen(model: DataFrame, limit: int) -> _Lookup:
@@ -122,7 +123,9 @@ def _look_up(events: _Events, lookup: _Lookup) -> tuple[np.ndarray, np.ndarray,
 def _joined_sums(partial: DataFrame, rest: str, model: DataFrame) -> DataFrame:
     """Per ``row``, what the events in the array column ``rest`` add."""
     events = partial.select("row", F.explode(rest).alias("key")).join(model, "key")
-    return events.groupBy("row").agg(F.sum("log10p").alias(f"{rest}_log10p"), F.count_if("known").alias(f"{rest}_known"))
+    return events.groupBy("row").agg(
+        F.sum("log10p").alias(f"{rest}_log10p"), F.count_if("known").alias(f"{rest}_known")
+    )
 
 
 def score_documents(
@@ -148,13 +151,15 @@ def score_documents(
     events = _count_events(texts, order).withColumn("known", F.col("count") > 0)
     words, grams = (events.where(F.col("kind") == kind).drop("kind") for kind in (_WORD, _GRAM))
     n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count_if("known")).first()
-    words = words.withColumn("log10p", F.log10((F.col("count") + _SMOOTHING) / (n_tokens + _SMOOTHING * (n_distinct + 1))))
+    smoothed_total = n_tokens + _SMOOTHING * (n_distinct + 1)
+    words = words.withColumn("log10p", F.log10((F.col("count") + _SMOOTHING) / smoothed_total))
     grams = ppm.with_probabilities(grams.withColumnRenamed("key", "gram"), order)
     grams = stored(grams.withColumnRenamed("gram", "key"), "ppm_model")
     heads = docs.sparkSession.sparkContext.broadcast([_most_seen(model, broadcast_events) for model in (words, grams)])
 
     def score_frequent(piece: pa.RecordBatch) -> tuple:
-        (base, known, rare_words), (score, _, rare_grams) = map(_look_up, own := _events(piece["text"], order), heads.value)
+        own = _events(piece["text"], order)
+        (base, known, rare_words), (score, _, rare_grams) = map(_look_up, own, heads.value)
         sizes = own[_WORD].counts, own[_GRAM].counts
         return piece["doc_id"], piece["training"], *sizes, known, base, score, rare_words, rare_grams
 

@@ -40,7 +40,8 @@ class SparseRows:
     def transposed(self) -> Self:
         """Columns as rows: for term vectors, the posting list of each term."""
         order = np.argsort(self.columns.astype(np.min_scalar_type(self.width)), kind="stable")
-        return type(self)(owners_of(self.lengths)[order], self.values[order], self.frequencies()[:-1], len(self.lengths))
+        rows = owners_of(self.lengths)[order]
+        return type(self)(rows, self.values[order], self.frequencies()[:-1], len(self.lengths))
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """Rows of equal length are multiplied together, few enough at a time to stay in the cache."""

@@ -23,7 +23,9 @@ def prose(seed: object, n_words: int) -> str:
     common = ["the", "of", "and", "to", "in", "is"]
 
     def word() -> str:
-        return draws.choice(common) if draws.random() < 0.3 else "".join(draws.choices(_SYLLABLES, k=draws.randint(2, 4)))
+        if draws.random() < 0.3:
+            return draws.choice(common)
+        return "".join(draws.choices(_SYLLABLES, k=draws.randint(2, 4)))
 
     return " ".join(word() + "." * (draws.random() < 0.08) for _ in range(n_words))
 

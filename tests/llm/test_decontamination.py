@@ -20,7 +20,10 @@ ITEMS = "item_id long, text string"
 def reworded(text, seed, share):
     """A made-up paraphrase: a share of the words is replaced, dropped or given a new neighbour."""
     draws = random.Random(seed)
-    choices = ([word] if draws.random() > share else ["", f"other{at}", f"{word} more{at}"] for at, word in enumerate(text.split()))
+    choices = (
+        [word] if draws.random() > share else ["", f"other{place}", f"{word} more{place}"]
+        for place, word in enumerate(text.split())
+    )
     return " ".join(draws.choice(own) for own in choices)
 
 
@@ -90,20 +93,23 @@ def test_the_query_flags_just_the_documents_that_share_a_long_run_with_an_item(s
         return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
 
     known = set().union(*(runs(row.text) for row in read_table(spark, corpus_dir, "benchmark").collect()))
-    expected = [(row.doc_id, bool(known & runs(row.text))) for row in read_table(spark, corpus_dir, "documents").collect()]
+    docs = read_table(spark, corpus_dir, "documents").collect()
+    expected = [(row.doc_id, bool(known & runs(row.text))) for row in docs]
     assert sum(leaks for _, leaks in expected) > 10
     assert bag(queries.benchmark_leaks(spark, corpus_dir).select("doc_id", "contaminated")) == bag(expected)
 
 
 def test_awkward_rows_and_items(frame, awkward):
-    items = [(None, prose("twice", 60)), (1, prose(("long", 599), 50)), (2, None), (3, "One"), *[(4, prose("no id", 30))] * 2]
+    items = [(None, prose("twice", 60)), (1, prose(("long", 599), 50)), (2, None), (3, "One")]
+    items += [(4, prose("no id", 30))] * 2
     benchmark = with_clashing_columns(frame(items, ITEMS))
     leaking = {6, 7, 8, 10}
     expected = [(row[0], place in leaking, int(place in leaking)) for place, row in enumerate(AWKWARD_ROWS)]
     assert bag(find_leaks(awkward, benchmark).selectExpr("doc_id", "contaminated", "size(leaks)")) == bag(expected)
     kept = drop_contaminated(awkward, benchmark)
     assert kept.columns == awkward.columns
-    assert bag(row[:3] for row in kept.collect()) == bag(row for at, row in enumerate(AWKWARD_ROWS) if at not in leaking)
+    clean = [row for place, row in enumerate(AWKWARD_ROWS) if place not in leaking]
+    assert bag(kept.select("doc_id", "text", "source")) == bag(clean)
 
 
 def test_empty_tables(frame, awkward, empty):

@@ -44,7 +44,7 @@ def test_the_suffix_array_its_prefixes_and_its_repeats(frame, many_slices):
     lcps = [0] + [shared_length(suffixes[left], suffixes[right]) for left, right in zip(order, order[1:])]
     found = suffix_array(frame(symbols, "position long, end long, symbol long"))
     assert sorted(found.collect()) == list(zip(range(len(order)), order, lcps))
-    repeats = [max((shared_length(own, other) for other in suffixes[:at]), default=0) for at, own in enumerate(suffixes)]
+    repeats = [max((shared_length(own, other) for other in suffixes[:n]), default=0) for n, own in enumerate(suffixes)]
     for slice_rows in (1, 7, 10_000):
         assert sorted(longest_repeats(found, slice_rows).collect()) == list(enumerate(repeats))
 

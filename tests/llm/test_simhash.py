@@ -61,7 +61,7 @@ def test_links_are_complete_even_when_blocks_are_split(frame, many_slices, dista
         bits = draws.sample(range(draws.choice((20, 64))), draws.randint(1, distance + 2))
         prints.append(draws.choice(prints) ^ sum(1 << 63 - bit for bit in bits))
     prints = sorted(set(prints), key=signed)
-    found = simhash.fingerprint_roots(frame([(signed(own),) for own in prints], "fingerprint long"), distance, block_size)
+    found = simhash.fingerprint_roots(frame(zip(map(signed, prints)), "fingerprint long"), distance, block_size)
     labels = components_of(prints, distance)
     assert bag(found) == bag((signed(own), signed(prints[label])) for own, label in zip(prints, labels))
 

@@ -16,11 +16,13 @@ from spendcast.llm.token_files import read_tokens, write_tokens
 from spendcast.sources.datasets import read_table
 from tests.llm.corpora import AWKWARD_ROWS, bag, documents
 
-WORD_BPE, BYTE_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def encoded(texts, tokenizer_file):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4").tobytes() for encoding in encodings]
 
 
@@ -73,7 +75,8 @@ def test_the_query_reports_what_the_tokenizer_gives(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(("tokenizer_file", "by_word"), [(WORD_BPE, True), (BYTE_BPE, False)], ids=["words", "whole"])
-def test_awkward_rows_form_one_gapless_stream_in_id_order(spark, awkward, many_slices, tmp_path, tokenizer_file, by_word):
+@pytest.mark.usefixtures("many_slices")
+def test_awkward_rows_form_one_gapless_stream_in_id_order(spark, awkward, tmp_path, tokenizer_file, by_word):
     write_tokens(awkward, str(tmp_path / "tokens"), tokenizer_file, 2, by_word)
     found = read_tokens(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     doc_ids, texts, _ = zip(*AWKWARD_ROWS)

@@ -59,7 +59,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, corpus_dir, tm
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     flipped = F.when(presets.in_fold(0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(table_path(tmp_path, "labels"))
-    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("")}).repartition(5).write.parquet(table_path(tmp_path, "documents"))
+    masked = docs.withColumns({"lang": F.lit("xx"), "source": F.lit("")})
+    masked.repartition(5).write.parquet(table_path(tmp_path, "documents"))
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(queries.toxicity_scores(spark, corpus_dir))
 
 
