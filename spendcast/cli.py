@@ -249,7 +249,7 @@ def train(run: Run) -> DataFrame:
     ).report
 
 
-@_command(INPUT, SETTINGS, _argument("--model", "JSON or YAML file that names a model and its selection", required=True))
+@_command(INPUT, SETTINGS, _argument("--model", "JSON or YAML file that names a model", required=True))
 def train_named(run: Run) -> DataFrame:
     """Fit one named model on selected features, and make it the active model of its task."""
     choice = ModelChoice.load(run.spark, run.options.model)

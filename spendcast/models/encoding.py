@@ -64,10 +64,6 @@ def without_first_categories(categories: DataFrame) -> DataFrame:
     return with_first.where(~F.col("category").eqNullSafe(F.col("first"))).drop("first")
 
 
-def _text_bytes() -> Column:
-    return F.zeroifnull(F.sum(F.octet_length("category")))
-
-
 def fit_scales(train: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
     """The mean and population deviation of each column's values that are present."""
     number = F.col("number")
@@ -253,7 +249,8 @@ class Encoding:
             return coded.withColumn(output, F.zeroifnull("_code")).drop("_code")
         # The encoder gives zeros for a last, extra slot. Told their number, it reads no rows to fit.
         count = self.slot_counts[column]
-        slotted = coded.fillna(count, "_code").withMetadata("_code", {"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+        slots = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+        slotted = coded.fillna(count, "_code").withMetadata("_code", slots)
         return OneHotEncoder(inputCol="_code", outputCol=output).fit(slotted).transform(slotted).drop("_code")
 
     def transform(self, table: DataFrame) -> DataFrame:

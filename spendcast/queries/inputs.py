@@ -22,7 +22,9 @@ LEADS = replace(SHOP, trigger_date_column="lead_date", wait_days=10)
 # Four months of web events support a week back and a month ahead.
 WEB_VISITORS = Settings(days_lookback=7, days_lookahead=30, holdout_month="2025-02")
 # A search with few trials and few trees; every other parameter has its full range.
-SHORT_SEARCH = TuningSettings(n_trials=4, trees=(10, 15), feature_selection=True, feature_selection_method="mutual_info")
+SHORT_SEARCH = TuningSettings(
+    n_trials=4, trees=(10, 15), feature_selection=True, feature_selection_method="mutual_info"
+)
 # The end-to-end studies let automatic training try each of its four model families once.
 STUDY_TRIALS = 4
 # The window columns that follow from the window date, which narrow tables leave out.

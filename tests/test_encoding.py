@@ -58,18 +58,19 @@ def test_any_number_of_categories_is_encoded_by_the_same_rule(frame, count):
     rows = frame(zip([*notes, "unseen", None]), "note string")
 
     def entries(encoding):
-        vectors = dict(encoding.transform(rows).collect())
-        return {note: {int(slot): vector[int(slot)] for slot in vector.toArray().nonzero()[0]} for note, vector in vectors.items()}
+        arrays = ((note, vector.toArray()) for note, vector in encoding.transform(rows).collect())
+        return {note: {slot: array[slot] for slot in np.flatnonzero(array)} for note, array in arrays}
 
     nothing = {notes[0]: {}, "unseen": {}, None: {}}
     assert entries(Encoding.fit(train)) == nothing | {note: {slot: 1} for slot, note in enumerate(notes[1:])}
-    assert entries(Encoding.fit(train, for_trees=True)) == nothing | {note: {0: 1 + (note in notes[:3])} for note in notes}
+    frequencies = {note: {0: 1 + (note in notes[:3])} for note in notes}
+    assert entries(Encoding.fit(train, for_trees=True)) == nothing | frequencies
 
 
 def test_vectors_are_the_same_when_the_categories_are_too_many_to_broadcast(table, encoding):
     joined = replace(encoding, categories=replace(encoding.categories, broadcast_rows=1))
-    found, expected = (dict(own.transform(table).select("customer_id", FEATURES).collect()) for own in (joined, encoding))
-    assert found == expected
+    found, expected = (own.transform(table).select("customer_id", FEATURES) for own in (joined, encoding))
+    assert dict(found.collect()) == dict(expected.collect())
 
 
 def test_slots_are_the_same_when_the_categories_are_too_many_to_broadcast(table):

@@ -40,7 +40,8 @@ def test_fields_are_bound_by_each_files_own_header(spark, configure, tmp_path):
     (tmp_path / "d.csv").write_text("")
     orders = read_order_files(spark, str(tmp_path))
     assert orders.columns == [*map(str.lower, ORDER_FIELDS), "out.let", "bad_line"]
-    expected = [("A", 1, 2, None, None)] * 30 + [("B", 4, 3, "x,y", None), (*[None] * 4, "5,6"), (None, None, 7, None, None)]
+    expected = [("A", 1, 2, None, None)] * 30
+    expected += [("B", 4, 3, "x,y", None), (*[None] * 4, "5,6"), (None, None, 7, None, None)]
     assert_rows(orders.select("customer_id", "cat1", "total", "`out.let`", "bad_line"), expected)
 
 

@@ -43,7 +43,8 @@ def each_once(rows, expected, key):
 
 def least_squares(train, rows, features):
     """What the best linear fit on ``train`` predicts for ``rows``, with training means in any gaps."""
-    known, unseen = (own[features].fillna(train[features].mean()).assign(one=1.0).astype(float) for own in (train, rows))
+    means = train[features].mean()
+    known, unseen = (own[features].fillna(means).assign(one=1.0).astype(float) for own in (train, rows))
     return (unseen * np.linalg.lstsq(known, train[FUTURE_VALUE])[0]).sum(axis=1)
 
 
@@ -229,7 +230,8 @@ def test_new_customers_predictions_follow_their_labels(query, result, folders, t
 @of(scoring.orders_to_backtest)
 def test_the_retail_study_compares_each_test_window_once(query, result, folders, tables):
     with duckdb_over(folders[tables]) as connection:
-        connection.execute(f"CREATE OR REPLACE VIEW retail_orders AS FROM ({PARSED_ORDER_LINES}) WHERE bad_line IS NULL")
+        good_lines = f"FROM ({PARSED_ORDER_LINES}) WHERE bad_line IS NULL"
+        connection.execute(f"CREATE OR REPLACE VIEW retail_orders AS {good_lines}")
         windows = connection.sql(features_sql.RETAIL_TRAINING).to_arrow_table().to_pandas()
     rows = each_once(result.to_pandas(), windows[windows[SPLIT] == "TEST"], PERIOD_KEY)
     np.testing.assert_allclose(rows.actual_value, rows.future_value, atol=1e-6)
@@ -254,7 +256,8 @@ def test_the_named_model_is_the_best_fit_on_the_ten_strongest_features(query, re
     inputs = pd.DataFrame(design(train, train)[:, 1:])
     strongest = [0, *(1 + inputs.corrwith(pd.Series(train[FUTURE_VALUE].to_numpy())).abs().nlargest(10).index)]
     weights = np.linalg.lstsq(design(train, train)[:, strongest], train[FUTURE_VALUE])[0]
-    rows = each_once(result.to_pandas(), held_out.assign(expected=design(held_out, train)[:, strongest] @ weights), WINDOW_KEY)
+    held_out["expected"] = design(held_out, train)[:, strongest] @ weights
+    rows = each_once(result.to_pandas(), held_out, WINDOW_KEY)
     np.testing.assert_allclose(rows.predicted_value, rows.expected, rtol=1e-6, atol=1e-5)
 
 
@@ -284,7 +287,8 @@ def test_each_month_is_fitted_on_the_labels_complete_before_it(query, result, fo
 @of(scoring.saved_settings_to_predictions)
 def test_scoring_rebuilds_the_features_that_training_saw(query, result, folders, tables):
     table = run_sql(folders[tables], features_sql.NEXT_QUARTER_TRAINING).to_pandas()
-    rows = each_once(result.to_pandas(), run_sql(folders[tables], features_sql.NEXT_QUARTER_SCORING).to_pandas(), PERIOD_KEY)
+    latest = run_sql(folders[tables], features_sql.NEXT_QUARTER_SCORING).to_pandas()
+    rows = each_once(result.to_pandas(), latest, PERIOD_KEY)
     expected = least_squares(table[table[SPLIT] == "TRAIN"], rows, [name for name in table if name not in RESERVED])
     np.testing.assert_allclose(rows.predicted_value, expected, atol=0.0051)
 

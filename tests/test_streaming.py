@@ -108,7 +108,8 @@ def test_scoring_features(replay, warehouse, data_dir):
 
 def test_realized_value(spark, replay, warehouse, data_dir):
     def follow(log):
-        return customers.follow_realized_value(log, service_predictions(spark, data_dir), SHOP, warehouse, compact_every=2)
+        predictions = service_predictions(spark, data_dir)
+        return customers.follow_realized_value(log, predictions, SHOP, warehouse, compact_every=2)
 
     replay("transaction_log", follow, "replace_partitions")
     assert_matches_sql(customers.read_realized_value(warehouse), data_dir, streams_sql.SPEND_AGAINST_PREDICTIONS)
