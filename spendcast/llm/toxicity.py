@@ -32,6 +32,8 @@ MAX_TERMS = 4096
 NEIGHBOURS = 9
 THRESHOLD = 0.5
 _STEM_LENGTHS = (4, 6)
+_PASSAGE_WORDS = 400
+_SHINGLE_WORDS, _SKETCHES = 5, 3
 _MAX_CANDIDATES = 1 << 16
 # A log-likelihood ratio that independent uses reach by chance less than once in 500 tries.
 _MIN_EVIDENCE = 6.0
@@ -52,29 +54,40 @@ def _forms(words: Words) -> pa.Array:
     return pa.concat_arrays([distinct, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)])
 
 
-def _term_counts(words: Words, terms: pa.Array) -> SparseRows:
+def _term_counts(words: Words, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """How often each text has each term, and which of all the words have one."""
     numbers = pc.index_in(_forms(words), terms).fill_null(-1).to_numpy()
     by_word = numbers.reshape(1 + len(_STEM_LENGTHS), len(words.distinct))
     places = np.flatnonzero((by_word >= 0).any(axis=0)[words.codes])
     found = by_word[:, words.codes[places]]
     owners = np.broadcast_to(owners_of(words.counts)[places], found.shape)
-    return SparseRows.counting(owners[found >= 0], found[found >= 0], (len(words.counts), len(terms)))
+    return SparseRows.counting(owners[found >= 0], found[found >= 0], (len(words.counts), len(terms))), places
 
 
 def term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
     """How often each text has each of ``terms``."""
-    return _term_counts(plain_words(texts), terms)
+    return _term_counts(plain_words(texts), terms)[0]
 
 
-def text_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows:
-    """Unit TF-IDF vectors over ``terms`` and the pooled term.
+def _pooled_counts(words: Words, marked_places: np.ndarray) -> np.ndarray:
+    """Like the length of a vector over all words, the pooled count is the root of their number.
 
-    Like the length of a vector over all words, the pooled count grows with the root of their number.
+    It is lowered until a text looks as dense as its densest passage, so length cannot hide a burst.
     """
+    owners = owners_of(words.counts)[marked_places]
+    apart = marked_places + _PASSAGE_WORDS * owners
+    densest = np.ones(len(words.counts))
+    np.maximum.at(densest, owners, np.searchsorted(apart, apart + _PASSAGE_WORDS) - np.arange(len(apart)))
+    passages = np.maximum(np.bincount(owners, minlength=len(densest)), 1) / densest
+    return np.minimum(np.sqrt(words.counts + 1), np.sqrt(_PASSAGE_WORDS) * passages)
+
+
+def text_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows:
+    """Unit TF-IDF vectors over ``terms`` and, last, the pooled term."""
     words = plain_words(texts)
-    marked = _term_counts(words, terms)
+    marked, places = _term_counts(words, terms)
     ends = np.cumsum(marked.lengths)
-    counts = np.insert(marked.values.astype(float), ends, np.sqrt(words.counts + 1))
+    counts = np.insert(marked.values.astype(float), ends, _pooled_counts(words, places))
     return SparseRows(np.insert(marked.columns, ends, len(terms)), counts, marked.lengths + 1, len(idf)).weighted(idf)
 
 
@@ -149,6 +162,27 @@ class ToxicityModel:
         return assess(text)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep the first of equally labelled examples that share a MinHash, for a few hashes in turn.
+
+    Near copies of one toxic text would otherwise make all of its words look significant.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    firsts = (
+        examples.withColumn("words", F.split("text", r"\s+"))
+        .withColumn("shingles", F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS))))
+        .selectExpr(
+            "doc_id",
+            "toxic",
+            f"transform(sequence(1, {_SKETCHES}), n -> array_min(transform(shingles, h -> xxhash64(n, h)))) AS sketch",
+        )
+    )
+    for number in range(_SKETCHES):
+        alike = firsts.groupBy("toxic", F.col("sketch")[number])
+        firsts = alike.agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select("toxic", "first.*")
+    return examples.join(F.broadcast(checkpointed(firsts.select("doc_id"))), "doc_id", "left_semi")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct texts of at most ``max_examples`` labelled ids, drawn by hash, with their mean label."""
     usable = labels.select(document_id(), F.col("toxic").cast("double")).where(F.col("toxic").isin(0, 1))
@@ -156,7 +190,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     present = per_id.join(docs.select(document_id()).distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select(document_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
-    return checkpointed(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")))
+    distinct = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"))
+    return _without_near_copies(checkpointed(distinct))
 
 
 def _candidate_terms(examples: DataFrame) -> pa.Array:
@@ -165,7 +200,7 @@ def _candidate_terms(examples: DataFrame) -> pa.Array:
     def count(piece: pa.RecordBatch) -> tuple:
         words = plain_words(piece["text"])
         terms = pc.unique(_forms(words).drop_null())
-        counts = _term_counts(words, terms)
+        counts, _ = _term_counts(words, terms)
         labels = np.repeat(piece["toxic"].to_numpy(), counts.lengths)
         uses = np.minimum(counts.values, _USES_PER_EXAMPLE)
         return terms, *(np.bincount(counts.columns, weights, len(terms)) for weights in (uses, uses * labels, labels))
@@ -188,7 +223,7 @@ def _candidate_terms(examples: DataFrame) -> pa.Array:
 def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """Let each toxic example name its surest few candidates, and keep those named most often.
 
-    Near copies of one toxic text make all of its words look significant, yet name the same few.
+    A harmless word that merely keeps company with abusive ones is seldom among those few.
     """
     candidates = _candidate_terms(examples)
 
@@ -222,7 +257,8 @@ def fit_toxicity(
     """Index a sample of at most ``max_examples`` of the ``docs`` that ``labels`` marks ``toxic`` 1 or 0.
 
     Other labels, and those with a null or unknown ``doc_id``, are ignored. Repeated labels and equal
-    texts are averaged into one example. Without a toxic example, the model scores every text 0.
+    texts are averaged into one example, and near copies are thinned out. Without a toxic example,
+    the model scores every text 0.
     """
     examples = _examples(docs, labels, max_examples)
     terms = _select_terms(examples, max_terms)
