@@ -8,11 +8,12 @@ earlier ``part``s and the first ``offset`` of its own.
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,7 +35,8 @@ _WRITER_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 40
+_TEXT_BYTES_PER_FRAME = 4 << 20
+_MEMORY, _MEMORY_BYTES = pa.schema({"word": pa.string(), "ids": pa.binary()}), 64 << 20
 _WORDS_PER_CALL = 32
 
 
@@ -45,7 +47,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _MEMORY)
 
     def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Several words share a call, which halves its cost, and the offsets tell their ids apart."""
@@ -66,19 +68,18 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same, asking the tokenizer only about words that are not remembered."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = spaced_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        coded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(coded) if ids is None]
-        fresh = to_binary(*self._ids_of_words([distinct[place] for place in new]))
-        for place, ids in zip(new, fresh.to_numpy(zero_copy_only=False)):
-            coded[place] = ids
-            if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[place]] = ids
-        ids, per_word = from_binary(pa.array(coded, pa.large_binary()).take(words.codes), "<u4")
+        # Frequent words turn up early, so the older half is the one worth keeping.
+        while self._known.nbytes > _MEMORY_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        words = spaced_words(texts.cast(pa.string()))
+        uses = pc.index_in(self._known["word"], words.distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(words.distinct), -1)
+        entries[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
+        new = words.distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        coded = to_binary(*self._ids_of_words(new.to_numpy(zero_copy_only=False).tolist()))
+        self._known = pa.concat_batches([self._known, pa.record_batch([new, coded], schema=_MEMORY)])
+        ids, per_word = from_binary(self._known["ids"].take(entries).take(words.codes), "<u4")
         return ids, sums_of(per_word, words.counts)
 
 
@@ -116,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, b
     rows = docs.select(document_id(), whole_text(), F.monotonically_increasing_id().alias("serial"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_parts = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
-    map_partitions(in_parts, frames, FRAMES).write.options(**_WRITER_OPTIONS).parquet(path)
+    map_partitions(in_parts, frames, FRAMES, _TEXT_BYTES_PER_FRAME).write.options(**_WRITER_OPTIONS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
