@@ -123,7 +123,7 @@ def parse_page(html: str) -> list[Node]:
     """
     builder = _TreeBuilder()
     # Marked sections, which only XML has, are read as the comments that browsers take them for.
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html).replace("<![", "<! ["))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
     builder.close()
     builder.end_block()
     return builder.nodes

@@ -36,7 +36,7 @@ AWKWARD_ROWS = [
     (2, "", "books"),
     (3, " \t\r\n\x0b\x0c ", None),
     (4, "One", "books"),
-    (5, "İstanbul ÄÖÜ KK é 日本語。\U0001f600 nul\x00byte \x1c\x85 <|endoftext|> it's", "Ünï"),
+    (5, "İstanbul ÄÖÜ\u00a0K\u212a e\u0301 日本語。\U0001f600 nul\x00byte \x1c\x85 <|endoftext|> it's", "Ünï"),
     (6, "\n".join(prose(("long", line), 50) for line in range(600)), "web"),
     (7, prose("twice", 60), "books"),
     (7, prose("twice", 60), "books"),

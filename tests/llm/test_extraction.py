@@ -133,7 +133,7 @@ def test_awkward_pages_and_an_empty_table(frame):
         *[((3, "u", "<nav><a href=/>Home</a></nav><footer>© nobody</footer>"), "")] * 2,
         ((4, "u", "<div>" * 1500 + "<p>deep down"), "deep down"),
         ((5, "u", "<article><p>" + long_text.replace(". ", ".<p>")), long_text),
-        ((6, "u", "<article>&#" + "9" * 5000 + ";"), "�"),
+        ((6, "u", "<article>&#" + "9" * 5000 + ";"), "\ufffd"),
     ]
     pages = with_clashing_columns(frame([row for row, _ in cases], PAGES))
     found = extraction.extract_main_text(pages, extraction.train_extractor(pages))

@@ -86,7 +86,7 @@ def test_awkward_rows_form_one_gapless_stream_in_id_order(spark, awkward, tmp_pa
 
 
 def test_word_by_word_equals_whole_texts_on_odd_characters(spark, tmp_path):
-    parts = [*" \t\n\x0b\x1c\x85\xa0 ́‍ΣİaZ7.'", "'s", "'ll", "<|endoftext|>", "<|", "한", "ᅡ"]
+    parts = [*" \t\n\x0b\x1c\x85\xa0\u2003\u0301\u200dΣİaZ7.'", "'s", "'ll", "<|endoftext|>", "<|", "한", "\u1161"]
     texts = ["".join(random.Random(number).choices(parts, k=number % 30)) for number in range(2000)]
     write_tokens(documents(spark, enumerate(texts)), str(tmp_path / "tokens"), WORD_BPE, 2, by_word=True)
     found = sorted(read_tokens(spark, str(tmp_path / "tokens")).collect())
