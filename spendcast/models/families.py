@@ -12,6 +12,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION, Task
 
 DEFAULT_SEED = 42
+# Deeper trees are too large to send with every task, so each row then remembers its node.
+SHIPPED_DEPTH = 10
 # The share of a penalty that falls on absolute weights; the rest falls on half their squares.
 L1_SHARES = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
 
@@ -97,6 +99,7 @@ def _forest(task: Task, params: Mapping[str, Any], seed: int) -> Estimator:
         maxDepth=params["max_depth"],
         minInstancesPerNode=params["min_leaf_rows"],
         featureSubsetStrategy=params["features_per_split"],
+        cacheNodeIds=params["max_depth"] > SHIPPED_DEPTH,
         seed=seed,
     )
 
