@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -30,7 +31,7 @@ _SMALL_PRINT = re.compile(r"©|copyright|rights reserved|cookie|privacy|subscrib
 _SMALL_PRINT_CHARS = 300
 _MENU_LINKS, _MENU_PROSE_SHARE = 3, 0.25
 _FURNITURE_DISCOUNT = 0.02
-_CORE_SHARE, _MARKED_SHARE = 0.7, 0.25
+_CORE_SHARE, _RIVAL_SHARE, _MARKED_SHARE = 0.7, 0.5, 0.25
 
 
 def _totals(nodes: list[Node], own: list[float]) -> list[float]:
@@ -78,6 +79,31 @@ def _marked(nodes: list[Node], weight: list[float], headlines: list[float], in_f
     return [claim == best for claim in claims]
 
 
+def _core(nodes: list[Node], weight: list[float], in_furniture: list[bool]) -> int:
+    """The headline's container if that is a whole article, or else the innermost with most of the prose.
+
+    It is one if it rivals the longest run of paragraphs, and no container like it carries on beside it.
+    One of several like sections gives way to their parent.
+    """
+    container_of, direct = [0] * len(nodes), Counter()
+    for place, node in enumerate(nodes):
+        container_of[place] = place if node.tag and node.tag not in _TEXT_LEVEL else container_of[node.parent]
+        if node.text and nodes[node.parent].tag not in _HEADINGS:
+            direct[container_of[place]] += weight[place]
+    bulk = max(place for place in container_of if weight[place] >= _CORE_SHARE * weight[0])
+    headlines = (place for place, node in enumerate(nodes) if node.tag == "h1" and not in_furniture[place])
+    titled, longest = container_of[next(headlines, 0)], max(direct.values(), default=0)
+    while weight[titled] < _RIVAL_SHARE * longest:
+        titled = container_of[nodes[titled].parent]
+
+    def is_continued(own: int) -> bool:
+        return any(prose and place != own and nodes[place] == nodes[own] for place, prose in direct.items())
+
+    core = titled if weight[titled] < weight[bulk] and not is_continued(titled) else bulk
+    is_section = nodes[core].tag == "section" or nodes[core].names
+    return nodes[core].parent if is_section and is_continued(core) else core
+
+
 def _around(nodes: list[Node], chosen: list[bool]) -> tuple[np.ndarray, ...]:
     """Whether each node is in, above or beside the chosen ones; none of these if there are none."""
     inside, holds = np.array(_inherited(nodes, chosen)), np.array(_totals(nodes, chosen)) > 0
@@ -87,7 +113,7 @@ def _around(nodes: list[Node], chosen: list[bool]) -> tuple[np.ndarray, ...]:
 def node_features(nodes: list[Node]) -> np.ndarray:
     """One row of ``FEATURES`` for each node.
 
-    The *core* is the innermost container with most of the page's prose, and needs no markup. The
+    The *core* is where the page's prose and headline place the article, and needs no markup. The
     *marked* elements and the furniture are what the page's own markup declares.
     """
     chars = np.array(_totals(nodes, [len(node.text) for node in nodes]))
@@ -95,9 +121,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     prose, headlines = _totals(nodes, unlinked), _totals(nodes, [node.tag == "h1" for node in nodes])
     in_furniture = _inherited(nodes, _furniture(nodes, chars, prose, headlines))
     weight = _totals(nodes, [own * (_FURNITURE_DISCOUNT if aside else 1) for own, aside in zip(unlinked, in_furniture)])
-    containers = (place for place, node in enumerate(nodes) if node.tag and node.tag not in _TEXT_LEVEL)
-    innermost = max(place for place in containers if weight[place] >= _CORE_SHARE * weight[0])
-    core = [place == innermost for place in range(len(nodes))]
+    core = (np.arange(len(nodes)) == _core(nodes, weight, in_furniture)).tolist()
     is_block = np.array([not node.tag for node in nodes])
     holders = ["" if node.tag else nodes[node.parent].tag for node in nodes]
     columns = (

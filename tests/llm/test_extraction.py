@@ -29,6 +29,9 @@ LAYOUTS = {
     "<div><p>{short}</p></div></form>",
     "links in the article": "<article>{head}{menu}{body}<div><span class=ad>{short}</span></div></article>",
     "bare": "<div>{menu}</div><div><div>{head}{body}</div><div><h3>More</h3>{menu}</div></div><div>© {short}</div>",
+    "meaningless names": "<div class=a>{menu}</div><div class=b><p>{other}</div><div class=c><div class=d>{head}{body}"
+    "</div><div class=e><h3>Said</h3>{remarks}</div></div><div class=f><p>{other}</div><div class=g>{short}</div>",
+    "sections": "<div>{menu}</div><div><section>{head}<p>{opening}</section><section>{rest}</section></div>",
     "table": "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td>{head}{body}<tr><td>Copyright {short}</table>",
 }
 SCRAPS = [*"<>&#/![-;'= x9", *"<p> </p> <li> <td> <tr> <a> <article> <h1> <nav> <svg> </div>".split(), "<p hidden>"]
@@ -40,11 +43,16 @@ def page_of(layout, seed):
     blocks = [prose((seed, number), draws.choice((2, 15, 40, 90))) for number in range(draws.randint(4, 9))]
     blocks += [prose((seed, "last"), 60)]
     wrappers = ["<p>{}</p>", "<p><i>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
+    body = [draws.choices(wrappers, (6, 2, 1, 1, 1))[0].format(block) for block in blocks[1:]]
+    said = [prose((seed, number, "said"), 50) for number in range(draws.randint(0, 30))]
     parts = {
         "head": f"<h1>{blocks[0]}</h1>",
-        "body": "".join(draws.choices(wrappers, (6, 2, 1, 1, 1))[0].format(block) for block in blocks[1:]),
+        "body": "".join(body),
+        "opening": blocks[1],
+        "rest": "".join(body[1:]),
         "menu": f"<ul>{''.join(f'<li><a href=/{n}>{prose((seed, -n), 2)}</a>' for n in range(6))}</ul>",
-        "comments": "".join(f"<article><p>{prose((seed, n, 0), 50)}</article>" for n in range(draws.randint(0, 30))),
+        "comments": "".join(f"<article><p>{text}</article>" for text in said),
+        "remarks": "".join(f"<div class=h><b>someone</b><p>{text}</div>" for text in said),
         "other": prose((seed, "other"), 40),
         "short": prose((seed, "short"), 6),
     }
