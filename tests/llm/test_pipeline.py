@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from spendcast.llm import queries, simhash
 from spendcast.llm.tables import stored
 from spendcast.sources.datasets import read_table, table_path
+from tests.llm.corpora import bag
+from tests.support import data_folder
 
 
 def ids_of(rows):
@@ -29,6 +32,18 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.02)
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_gives_the_same_rows_when_every_task_that_reads_texts_fails_once(spark, stage):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    folder = data_folder("sf0.001")
+    docs = read_table(spark, folder, "documents")
+    assert bag(stage(spark, docs.mapInArrow(fail_once, docs.schema), folder)) == bag(stage(spark, docs, folder))
+
+
 @pytest.mark.parametrize("table", ["awkward", "empty"])
 def test_odd_tables_run_to_the_end(request, spark, corpus_dir, tmp_path, table):
     request.getfixturevalue(table).write.parquet(table_path(tmp_path, "documents"))

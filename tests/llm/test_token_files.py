@@ -3,18 +3,20 @@
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from spendcast.llm import queries, simple8b
+from spendcast.llm import queries, simple8b, token_files
 from spendcast.llm.token_files import read_tokens, write_tokens
 from spendcast.sources.datasets import read_table
-from tests.llm.corpora import AWKWARD_ROWS, bag, documents
+from tests.llm.corpora import AWKWARD_ROWS, bag, documents, prose
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -93,6 +95,14 @@ def test_word_by_word_equals_whole_texts_on_odd_characters(spark, tmp_path):
     assert [bytes(row.ids) for row in found] == encoded(texts, WORD_BPE)
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(token_files, "_MEMORY_BYTES", 2000)
+    encoder = token_files._Encoder(Path(WORD_BPE).read_text("utf-8"))
+    for seed in range(5):
+        texts = pa.array([prose(seed, 300), "", prose(0, 50)])
+        assert all(map(np.array_equal, encoder.by_word(texts), encoder.whole(texts)))
+
+
 def test_an_empty_stream_reads_back_and_is_not_overwritten(spark, empty, tmp_path):
     write_tokens(empty, str(tmp_path / "tokens"), WORD_BPE, 2)
     assert read_tokens(spark, str(tmp_path / "tokens")).collect() == []
