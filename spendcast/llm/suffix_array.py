@@ -4,7 +4,7 @@ The input has one row for each symbol: its ``position``, the ``end`` of its sequ
 non-negative ``symbol``. A sequence takes the consecutive positions up to, but without, its end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
@@ -16,6 +16,7 @@ from spendcast.operators.joins import salted_join
 from spendcast.sources.scratch import checkpointed
 
 SLICE_ROWS = 1 << 17
+_SUFFIXES_PER_TASK = 1 << 21
 # What a suffix shares with itself: more than with any other.
 _WHOLE = 1 << 62
 
@@ -24,19 +25,18 @@ _WHOLE = 1 << 62
 type Intervals = list[tuple[int, int]]
 
 
-def _rank_levels(symbols: DataFrame) -> list[DataFrame]:
+def _rank_levels(symbols: DataFrame, n_ranks: int, saved: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Prefix doubling (Manber and Myers, 1993): level ``k`` ranks suffixes by their first ``2 ** k`` symbols.
 
     Only distinct pairs of ranks are sorted, so a mass of equal suffixes costs one row there. The
     last level is the first that doubling does not refine, and it ranks the whole suffixes.
     """
     in_sequence = Window.partitionBy("end").orderBy("position")
-    ranked = symbols.withColumn("rank", F.col("symbol"))
-    levels, n_ranks = [], symbols.select("symbol").distinct().count()
+    ranked, levels = symbols.withColumn("rank", F.col("symbol")), []
     while True:
-        levels.append(checkpointed(ranked.withColumn("ahead", F.lead("rank", 1 << len(levels), -1).over(in_sequence))))
+        levels.append(saved(ranked.withColumn("ahead", F.lead("rank", 1 << len(levels), -1).over(in_sequence))))
         pairs = levels[-1].groupBy("rank", "ahead").count().orderBy("rank", "ahead")
-        pairs = checkpointed(pairs.withColumn("doubled", F.monotonically_increasing_id()))
+        pairs = saved(pairs.withColumn("doubled", F.monotonically_increasing_id()))
         before, n_ranks = n_ranks, pairs.count()
         if n_ranks == before:
             return levels
@@ -62,17 +62,24 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 
     A suffix comes before those that it begins, and equal ones come in order of position.
     """
-    levels = _rank_levels(symbols)
+    n_suffixes, n_symbols = symbols.agg(F.count("*"), F.count_distinct("symbol")).first()
+    readers = max(symbols.sparkSession.sparkContext.defaultParallelism, n_suffixes // _SUFFIXES_PER_TASK)
+
+    def saved(rows: DataFrame) -> DataFrame:
+        # A session's partitions are sized for texts. These rows are narrow, and each is read several times.
+        return checkpointed(rows).coalesce(readers)
+
+    levels = _rank_levels(symbols, n_symbols, saved)
     ordered = with_offsets(levels[-1].drop("ahead"), ["rank", "position"], index=F.lit(1))
     suffixes = ordered.select("index", F.struct("position", "end", "symbol", "rank").alias("own"))
     previous = suffixes.select((F.col("index") + 1).alias("index"), F.col("own").alias("other"))
-    neighbours = checkpointed(suffixes.join(previous, "index", "left"))
+    neighbours = saved(suffixes.join(previous, "index", "left"))
     evident = F.expr(
         "CASE WHEN own.rank = other.rank THEN own.end - own.position WHEN NOT own.symbol <=> other.symbol THEN 0 END"
     )
     measured = _common_prefixes(neighbours.where(evident.isNull()), levels)
     whole = neighbours.withColumn("lcp", evident).where("lcp IS NOT NULL").unionByName(measured)
-    return checkpointed(whole.select("index", "own.position", "lcp"))
+    return saved(whole.select("index", "own.position", "lcp"))
 
 
 def _close(intervals: Intervals, lcp: int) -> Intervals:
