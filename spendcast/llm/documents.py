@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.names import named
 
-KEY = "key struct<anonymous: boolean, doc_id: long, content: long>"
+_KEY_TYPE = "struct<anonymous: boolean, doc_id: long, content: long>"
+KEY = f"key {_KEY_TYPE}"
 
 
 def document_id() -> Column:
@@ -25,7 +26,8 @@ def row_key(docs: DataFrame) -> Column:
     """
     content = [part for name in docs.columns for part in (named(name).cast("string"), named(name).isNull())]
     fields = F.col("doc_id").isNull().alias("anonymous"), document_id(), F.xxhash64(*content).alias("content")
-    return F.struct(*fields).alias("key")
+    # With one type on both sides, a join on keys can reuse a partitioning by them.
+    return F.struct(*fields).cast(_KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
