@@ -167,20 +167,20 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
     Near copies of one toxic text would otherwise make all of its words look significant.
     """
+
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda shingle: F.xxhash64(F.lit(seed), shingle)))
+
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
     firsts = (
-        examples.withColumn("words", F.split("text", r"\s+"))
+        examples.withColumn("words", F.split("text", " "))
         .withColumn("shingles", F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS))))
-        .selectExpr(
-            "doc_id",
-            "toxic",
-            f"transform(sequence(1, {_SKETCHES}), n -> array_min(transform(shingles, h -> xxhash64(n, h)))) AS sketch",
-        )
+        .select("doc_id", "toxic", F.array(*map(min_hash, range(_SKETCHES))).alias("sketch"))
     )
     for number in range(_SKETCHES):
         alike = firsts.groupBy("toxic", F.col("sketch")[number])
         firsts = alike.agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select("toxic", "first.*")
-    return examples.join(F.broadcast(checkpointed(firsts.select("doc_id"))), "doc_id", "left_semi")
+    return examples.join(F.broadcast(checkpointed(firsts.select("doc_id").distinct())), "doc_id", "left_semi")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
