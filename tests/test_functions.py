@@ -106,6 +106,6 @@ def test_settings_survive_a_file(spark, tmp_path):
     settings = Settings(days_lookback=0, ignore_columns=("note", "é"), trigger_date_column="signup")
     settings.save(spark, str(tmp_path / "new" / "settings.json"))
     assert Settings.load(spark, str(tmp_path / "new" / "settings.json")) == settings
-    (tmp_path / "settings.yaml").write_text("days_lookback: 0\nignore_columns: [note, é]\nmodel_id: m1\n")
+    (tmp_path / "settings.yaml").write_text("days_lookback: 0\nignore_columns: [note, é]\ntrigger_date_column: signup\n")
     pytest.importorskip("yaml")
     assert Settings.load(spark, str(tmp_path / "settings.yaml")) == settings
