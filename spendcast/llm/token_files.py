@@ -112,9 +112,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, b
             yield [[field] for field in frame]
             offset += len(ids)
 
-    # The serial number lets a mass of equal rows spread over several parts.
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "serial"
-    rows = docs.select(document_id(), whole_text(), F.monotonically_increasing_id().alias("serial"))
+    # A mass of equal rows spreads by their partitions, which unlike their order are the same in a retry.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
+    rows = docs.select(document_id(), whole_text(), F.spark_partition_id().alias("origin"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_parts = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
     map_partitions(in_parts, frames, FRAMES, _TEXT_BYTES_PER_FRAME).write.options(**_WRITER_OPTIONS).parquet(path)

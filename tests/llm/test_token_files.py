@@ -87,6 +87,14 @@ def test_awkward_rows_form_one_gapless_stream_in_id_order(spark, awkward, tmp_pa
     assert [row.start for row in found] == np.cumsum([0, *(row.n_tokens for row in found[:-1])]).tolist()
 
 
+@pytest.mark.usefixtures("many_slices")
+def test_a_mass_of_equal_rows_spreads_over_parts_and_stays_whole(spark, tmp_path):
+    copies = spark.range(0, 4000, numPartitions=8).selectExpr("7 AS doc_id", "'the same' AS text")
+    write_tokens(copies, str(tmp_path / "tokens"), WORD_BPE, 2)
+    assert spark.read.parquet(str(tmp_path / "tokens")).select("part").distinct().count() >= 4
+    assert sorted(row.start for row in read_tokens(spark, str(tmp_path / "tokens")).collect()) == [*range(0, 12_000, 3)]
+
+
 def test_word_by_word_equals_whole_texts_on_odd_characters(spark, tmp_path):
     parts = [*" \t\n\x0b\x1c\x85\xa0\u2003\u0301\u200dΣİaZ7.'", "'s", "'ll", "<|endoftext|>", "<|", "한", "\u1161"]
     texts = ["".join(random.Random(number).choices(parts, k=number % 30)) for number in range(2000)]
