@@ -123,7 +123,8 @@ def fingerprint_roots(distinct: DataFrame, max_distance: int, block_size: int =
     outside = np.array([[_mask(bits) for bits in cuts] for cuts in beyond], np.int64)
     pairs = _candidate_blocks(checkpointed(_blocks(distinct, segments, block_size)))
     links = map_pieces(pairs, partial(_verified_links, outside=outside, max_distance=max_distance), LINKS)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    # A retry may span the same groups by another forest, and parts of two forests need not connect them.
+    roots = component_roots(checkpointed(links)).withColumnRenamed("node", "fingerprint")
     return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
