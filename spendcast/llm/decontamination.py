@@ -10,6 +10,8 @@ Pairs that are also close before projection are aligned with the whole item, and
 * ``excerpt``, if they share a long run of consecutive words.
 
 Words weigh by their IDF in a subsequence, so common ones that line up by chance count for little.
+An item of a few words is too small a part of any passage to be close to it, and is sought exactly.
+
 Texts are read once and never shuffled. The benchmark goes to the executors in shards of checked
 size, and a larger one takes one search of the corpus for each shard.
 """
@@ -24,9 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import from_binary, offsets_of, to_binary
+from spendcast.llm.arrays import from_binary, offsets_of, sums_of, to_binary
 from spendcast.llm.documents import KEY, keyed_rows, row_key, whole_text
 from spendcast.llm.latent import UNKNOWN, Passages, cut_passages, latent_basis, latent_directions
+from spendcast.llm.phrases import Phrases
 from spendcast.llm.sparse import SparseRows, inverse_frequencies
 from spendcast.llm.tables import stored
 from spendcast.llm.tasks import map_pieces, sum_over_pieces
@@ -42,7 +45,11 @@ _CLOSING_SHARE, _FEWEST_CLOSING_WORDS = 0.2, 4
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """The settings of a search. Overlaps are shares of the weight of an item, or of its answer."""
+    """The settings of a search. Overlaps are shares of the weight of an item, or of its answer.
+
+    An item of fewer than ``long_item_words`` words leaks only word for word, and only if words drawn
+    by their frequencies in the corpus would spell it with a probability of at most ``coincidence``.
+    """
 
     passage_words: int = 32
     rank: int = 128
@@ -52,7 +59,8 @@ class LeakSearch:
     paraphrase_overlap: float = 0.45
     answer_overlap: float = 0.6
     excerpt_words: int = 13
-    min_item_words: int = 8
+    long_item_words: int = 8
+    coincidence: float = 1e-12
     shard_bytes: int = 4 << 20
 
 
@@ -130,16 +138,22 @@ class _Searcher:
         self._shard, self._idf, self._basis = shard, idf, basis
         self._passages = shard.overlapping(shard.terms, shard.lengths)
         self._vectors = self._passages.counts.weighted(idf)
-        self._directions = latent_directions(self._vectors, basis)
         self._items = np.split(shard.terms, offsets_of(shard.lengths)[1:-1])
+        is_long = shard.lengths >= shard.search.long_item_words
+        self._searched = np.flatnonzero(is_long[self._passages.owners])
+        self._directions = latent_directions(self._vectors, basis)[self._searched]
+        words_per_use = np.expm1(idf.astype(float)) * shard.search.passage_words
+        is_telling = np.exp(-sums_of(np.log(words_per_use)[shard.terms], shard.lengths)) <= shard.search.coincidence
+        self._short = Phrases({item: self._items[item] for item in np.flatnonzero(is_telling & ~is_long).tolist()})
 
     def _candidates(self, vectors: SparseRows) -> Iterator[tuple[int, int]]:
         """The pairs of a corpus passage and a benchmark passage that pass both cosines."""
         search, directions = self._shard.search, latent_directions(vectors, self._basis)
-        step = max(1, _COSINES_AT_ONCE // len(self._directions))
+        step = 1 + _COSINES_AT_ONCE // (1 + len(self._directions))
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self._directions.T
             own, other = np.divmod(np.flatnonzero(cosines >= search.latent_cosine), len(self._directions))
+            other = self._searched[other]
             close = vectors.dots(first + own, self._vectors, other) >= search.exact_cosine
             yield from zip((first + own[close]).tolist(), other[close].tolist())
 
@@ -149,6 +163,8 @@ class _Searcher:
         terms, lengths = shard.decode(piece)
         passages, bounds = shard.overlapping(terms, lengths), offsets_of(lengths)
         best: dict[tuple[int, int], dict] = {}
+        for row, item, start in self._short.places(terms, lengths):
+            best.setdefault((row, item), dict(item_id=shard.item_ids[item], kind="copy", overlap=1.0, near_word=start))
         for own, other in self._candidates(passages.counts.weighted(self._idf)):
             row, start = int(passages.owners[own]), int(passages.starts[own])
             item, words_before = int(self._passages.owners[other]), int(self._passages.starts[other])
@@ -167,14 +183,14 @@ class _Searcher:
 
 
 def _shards(benchmark: DataFrame, search: LeakSearch) -> Iterator[_Shard]:
-    """The distinct items of enough words, about ``shard_bytes`` of them at a time."""
+    """The distinct items that have a word, about ``shard_bytes`` of them at a time."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     question = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer)
     items = question.withColumn("text", F.concat_ws(" ", "text", "answer")).distinct()
     n_shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.shard_bytes)
     for number in range(n_shards):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number).toArrow()
-        table = table.filter(plain_words(table["text"].combine_chunks()).counts >= search.min_item_words)
+        table = table.filter(plain_words(table["text"].combine_chunks()).counts > 0)
         if table.num_rows:
             table = table.sort_by([(name, "ascending") for name in table.column_names])
             words, answers = (plain_words(table[name].combine_chunks()) for name in ("text", "answer"))
@@ -208,9 +224,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in order of ``item_id``.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``. Without one, the
-    last fifth of the text stands for the answer. Case and punctuation are ignored. Items with fewer
-    than ``min_item_words`` words, as null ones, would match by chance and are left out. A null or
-    blank document is clean, repeated rows get equal results, and of tied places the first is named.
+    last fifth of the text stands for the answer. Case and punctuation are ignored. A null or blank
+    item cannot leak, and :class:`LeakSearch` says when a short one does. A null or blank document is
+    clean, repeated rows get equal results, and of tied places the first is named.
     """
     leaks = broadcast_if_small(_leaks_by_key(docs, benchmark, search))
     return docs.select(row_key(docs)).join(leaks, "key", "left").select(

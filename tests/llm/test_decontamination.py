@@ -10,6 +10,7 @@ from spendcast.llm import queries
 from spendcast.llm.arrays import from_lists, owners_of
 from spendcast.llm.decontamination import LeakSearch, common_subsequence_share, drop_contaminated, find_leaks
 from spendcast.llm.latent import cut_passages, latent_basis
+from spendcast.llm.phrases import Phrases
 from spendcast.llm.sparse import SparseRows
 from spendcast.sources.datasets import read_table
 from tests.llm.corpora import AWKWARD_ROWS, bag, documents, prose, with_clashing_columns
@@ -87,6 +88,28 @@ def test_copies_paraphrases_and_excerpts_are_told_apart(spark, frame, shard_byte
     assert found == {(0, 1): "copy", (1, 1): "paraphrase", (3, 2): "excerpt"}
 
 
+def test_phrases_are_found_wherever_they_stand_within_one_text():
+    draws = np.random.default_rng(0)
+    texts = [draws.integers(0, 4, size).astype(np.uint8) for size in (0, 1, 2, 90, 0, 5, 200)]
+    phrases = {number: draws.integers(1, 4, 1 + number % 4).astype(np.uint8) for number in range(24)}
+    expected = [
+        (row, number, start)
+        for row, text in enumerate(texts)
+        for number, phrase in phrases.items()
+        for start in range(len(text))
+        if np.array_equal(text[start : start + len(phrase)], phrase)
+    ]
+    assert sorted(Phrases(phrases).places(np.concatenate(texts), np.array(list(map(len, texts))))) == expected
+
+
+@pytest.mark.parametrize("long_items", [[], [(4, prose("item", 40))]], ids=["alone", "among long ones"])
+def test_a_short_item_leaks_word_for_word_unless_chance_could_spell_it(spark, frame, long_items):
+    benchmark = frame([(1, "Who founded Quorvath in 1811?"), (2, "of the"), (3, "Quorvath"), *long_items], ITEMS)
+    texts = ["who founded QUORVATH, in 1811", "who founded Quorvath in 1911", "in 1811 who founded Quorvath", "of the"]
+    docs = documents(spark, [(n, f"{prose(n, 500)} {text} {prose(-n, 50)}") for n, text in enumerate(texts)])
+    assert leaks_of(find_leaks(docs, benchmark)) == {(0, 1): "copy"}
+
+
 def test_the_query_flags_just_the_documents_that_share_a_long_run_with_an_item(spark, corpus_dir):
     def runs(text):
         words = "".join(letter if letter.isalnum() else " " for letter in text.lower()).split()
