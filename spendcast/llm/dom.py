@@ -28,6 +28,8 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])").findall
+# Classes such as has-sidebar, tag-social or comments-open tell of an element's state or topic, not what it is.
+_MODIFIER = re.compile(r"(?:has|with|without|no|category|tag)[-_A-Z].*|.*[-_](?:open|closed)").fullmatch
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 # No character has such a number, and Python refuses to read the longest of them.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -52,6 +54,11 @@ class _Open(NamedTuple):
     unseen: bool
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    given = (name for kind in ("id", "class", "role", "itemprop") for name in attributes.get(kind, "").split())
+    return frozenset(part.lower() for name in given if not _MODIFIER(name) for part in _NAME_PARTS(name))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -86,8 +93,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         values = {name: value or "" for name, value in attrs}
-        naming = " ".join(value for name, value in values.items() if name in ("id", "class", "role", "itemprop"))
-        names, is_link = frozenset(map(str.lower, _NAME_PARTS(naming))), tag == "a" and "href" in values
+        names, is_link = _names(values), tag == "a" and "href" in values
         if is_block:
             self.nodes.append(Node(node, tag, names))
             node = len(self.nodes) - 1

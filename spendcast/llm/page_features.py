@@ -56,11 +56,13 @@ def _furniture(nodes: list[Node], chars: np.ndarray, prose: list[float], headlin
     is_main = [node.tag == "main" or (node.tag == "h1" and inside) for node, inside in zip(nodes, in_article)]
     is_paragraph = [nodes[node.parent].tag in _PARAGRAPHS and 2 * node.link_chars < len(node.text) for node in nodes]
     holds_main, paragraphs = _totals(nodes, is_main), _totals(nodes, is_paragraph)
+    named_content = _totals(nodes, [node.tag == "article" or set() < node.names <= _CONTENT_NAMES for node in nodes])
     marks = []
     for place, (node, links) in enumerate(zip(nodes, _totals(nodes, [node.links for node in nodes]))):
         by_tag, by_name = node.tag in _FURNITURE_TAGS, node.tag == "form" or not node.names.isdisjoint(_FURNITURE_NAMES)
         by_links = links >= _MENU_LINKS and prose[place] < _MENU_PROSE_SHARE * chars[place]
-        wraps = holds_main[place] or (not by_tag and headlines[place] and 2 * prose[place] > prose[0])
+        titled = headlines[place] or (node.tag == "form" and named_content[place] and chars[place] == chars[0])
+        wraps = holds_main[place] or (not by_tag and titled and 2 * prose[place] > prose[0])
         marks.append((by_tag or by_name or (by_links and not headlines[place] + paragraphs[place])) and not wraps)
     return marks
 

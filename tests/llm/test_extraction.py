@@ -124,6 +124,21 @@ def test_layouts_that_training_never_saw(model, name):
     assert share_extracted(LAYOUTS[name], model) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout has-sidebar'><div class=entry><p>{0}</div><div class=sidebar><p>{1}</div></div>",
+        "<article class='post category-legal tag-social comments-open'><p>{0}</article><aside><p>{1}</aside>",
+        "<div class=withHeader><div role=main><p>{0}</div><div role=complementary><p>{1}</div></div>",
+        "<form id=page><div id=menu><a href=/>Home</a></div><div id=content><p>{0}</div><footer>{1}</footer></form>",
+        "<article><p>{0}</article><form><div class=content><p>{1} {1} {1}</div></form>",
+    ],
+)
+def test_an_article_without_a_headline_survives_misleading_wrappers(model, layout):
+    ((text, _),) = extraction.main_texts([layout.format(prose("article", 70), prose("other", 40))], model)
+    assert text == prose("article", 70)
+
+
 def test_labelled_pages_alone_teach_a_model_without_any_prior(frame):
     blank = TreeModel(np.zeros_like(extraction.PRIOR.weights))
     labelled = [page_of(layout, seed) for layout in LAYOUTS.values() for seed in range(20)]
