@@ -5,11 +5,17 @@ tables. All but the last return the columns that they were given. A null text is
 an empty table stays empty to the end.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.llm import decontamination, mixing, presets, simhash, toxicity
 from spendcast.llm.tables import stored
+from spendcast.session import build_session
 from spendcast.sources.datasets import read_table
+from spendcast.sources.scratch import unique_name
+from spendcast.sources.warehouse import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +58,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result as the table of its name in ``warehouse``.
+
+    Finished tables are not built again, so a job that was stopped goes on where it was; other input
+    needs another warehouse. The last table's column ``stream`` names the folder of the token files.
+    """
+    spark = warehouse.spark
+    *filters, (last, _) = STAGES
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in filters:
+        docs = warehouse.read(name) if warehouse.exists(name) else warehouse.replace(name, stage(spark, docs, data_dir))
+    if not warehouse.exists(last):
+        stream = warehouse.file_path(unique_name("tokens"))
+        warehouse.replace(last, presets.write_and_verify_tokens(docs, stream).withColumn("stream", F.lit(stream)))
+    return warehouse.read(last)
+
+
+def main() -> None:
+    """Publish a corpus, and print how many rows each stage gave and where the token files are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to resume a stopped job")
+    arguments = parser.parse_args()
+    warehouse = Warehouse(build_session("corpus pipeline"), unique_name("corpus"), arguments.output)
+    placed = publish(warehouse, arguments.tables)
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.read(name).count():,} rows")
+    for row in placed.take(1):
+        print(f"token files: {row.stream}")
+
+
+if __name__ == "__main__":
+    main()
