@@ -8,7 +8,9 @@ from pyspark import TaskContext
 import corpus_pipeline
 from spendcast.llm import queries, simhash
 from spendcast.llm.tables import stored
+from spendcast.llm.token_files import read_tokens
 from spendcast.sources.datasets import read_table, table_path
+from spendcast.sources.warehouse import Warehouse
 from tests.llm.corpora import bag
 from tests.support import data_folder
 
@@ -52,3 +54,24 @@ def test_odd_tables_run_to_the_end(request, spark, corpus_dir, tmp_path, table):
     written = corpus_pipeline.run(spark, str(tmp_path))
     assert written.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert set(ids_of(written)) == ({0, 4, 5, 6, 7, None, -(2**63), 2**63 - 1} if table == "awkward" else set())
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(divisor):
+        def stage(spark, docs, folder):
+            started.append(divisor)
+            fails = started == [2, 3]
+            return docs.where("raise_error('stopped') IS NULL" if fails else f"doc_id % {divisor} != 0")
+
+        return f"without_{divisor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(2), dropping(3), corpus_pipeline.STAGES[-1]])
+    folder = data_folder("sf0.001")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(Warehouse(spark, "stopped_job", str(tmp_path)), folder)
+    placed = corpus_pipeline.publish(Warehouse(spark, "resumed_job", str(tmp_path)), folder)
+    assert started == [2, 3, 3]
+    kept = Counter(doc_id for doc_id in ids_of(read_table(spark, folder, "documents")) if doc_id % 2 and doc_id % 3)
+    assert ids_of(placed) == ids_of(read_tokens(spark, placed.first().stream)) == kept
