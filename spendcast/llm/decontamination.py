@@ -10,15 +10,20 @@ Pairs that are also close before projection are aligned with the whole item, and
 * ``excerpt``, if they share a long run of consecutive words.
 
 Words weigh by their IDF in a subsequence, so common ones that line up by chance count for little.
-An item of a few words is too small a part of any passage to be close to it, and is sought exactly.
 
-Texts are read once and never shuffled. The benchmark goes to the executors in shards of checked
-size, and a larger one takes one search of the corpus for each shard.
+A quotation can be too small a part of its passage to be close to anything, so leaks that are word
+for word do not rest on cosines. Every long run of an item's words, and the whole of a shorter item,
+is looked up at every word of the corpus.
+
+Texts are never shuffled. The benchmark goes to the executors in shards of checked size, and the
+texts are read and encoded once for each. A latent space tells only so many passages apart, so a
+shard is split into parts that each get their own space and their own search of the encoded corpus.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import from_binary, offsets_of, sums_of, to_binary
+from spendcast.llm.arrays import from_binary, offsets_of, runs_within, sums_of, to_binary
 from spendcast.llm.documents import KEY, keyed_rows, row_key, whole_text
 from spendcast.llm.latent import UNKNOWN, Passages, cut_passages, latent_basis, latent_directions
 from spendcast.llm.phrases import Phrases
@@ -49,6 +54,7 @@ class LeakSearch:
 
     An item of fewer than ``long_item_words`` words leaks only word for word, and only if words drawn
     by their frequencies in the corpus would spell it with a probability of at most ``coincidence``.
+    Items share a latent space up to ``passages_per_dimension`` times ``rank`` passages.
     """
 
     passage_words: int = 32
@@ -62,6 +68,7 @@ class LeakSearch:
     long_item_words: int = 8
     coincidence: float = 1e-12
     shard_bytes: int = 4 << 20
+    passages_per_dimension: int = 4
 
 
 def common_subsequence_share(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> float:
@@ -100,7 +107,10 @@ def judge_leak(
 
 @dataclass(frozen=True)
 class _Shard:
-    """Some benchmark items as ``terms`` end to end. Term ``n`` is ``vocabulary[n - 1]``."""
+    """Some benchmark items as ``terms`` end to end. Term ``n`` is ``vocabulary[n - 1]``.
+
+    A part of a shard reads the corpus as the whole shard encoded it, with those terms ``renumbered``.
+    """
 
     search: LeakSearch
     item_ids: list[int | None]
@@ -108,6 +118,7 @@ class _Shard:
     terms: np.ndarray
     lengths: np.ndarray
     answer_words: np.ndarray
+    renumbered: np.ndarray | None = None
 
     @property
     def n_terms(self) -> int:
@@ -119,7 +130,8 @@ class _Shard:
         return piece["key"], to_binary(numbers.astype(self.terms.dtype)[words.codes], words.counts)
 
     def decode(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return from_binary(piece["terms"], self.terms.dtype)
+        terms, lengths = from_binary(piece["terms"], self.terms.dtype)
+        return terms if self.renumbered is None else self.renumbered[terms], lengths
 
     def overlapping(self, terms: np.ndarray, lengths: np.ndarray) -> Passages:
         size = self.search.passage_words
@@ -130,9 +142,27 @@ class _Shard:
         size = self.search.passage_words
         return cut_passages(*self.decode(piece), self.n_terms, size, size).counts
 
+    def parts(self) -> Iterator[tuple[Self, np.ndarray]]:
+        """As many items at a time as one latent space serves, and this shard's number for each of their terms."""
+        n_passages, bounds = np.bincount(self.overlapping(self.terms, self.lengths).owners), offsets_of(self.lengths)
+        for items in runs_within(n_passages, self.search.passages_per_dimension * self.search.rank):
+            terms = self.terms[bounds[items.start] : bounds[items.stop]]
+            used, renumbered = np.union1d([UNKNOWN], terms), np.full(self.n_terms, UNKNOWN, terms.dtype)
+            renumbered[used] = np.arange(len(used))
+            part = replace(
+                self,
+                item_ids=self.item_ids[items],
+                vocabulary=self.vocabulary.take(used[1:] - 1),
+                terms=renumbered[terms],
+                lengths=self.lengths[items],
+                answer_words=self.answer_words[items],
+                renumbered=renumbered,
+            )
+            yield part, used
+
 
 class _Searcher:
-    """A shard with its latent space, ready to check pieces of the encoded corpus."""
+    """A part of a shard with its latent space, ready to check pieces of the encoded corpus."""
 
     def __init__(self, shard: _Shard, idf: np.ndarray, basis: np.ndarray) -> None:
         self._shard, self._idf, self._basis = shard, idf, basis
@@ -145,6 +175,14 @@ class _Searcher:
         words_per_use = np.expm1(idf.astype(float)) * shard.search.passage_words
         is_telling = np.exp(-sums_of(np.log(words_per_use)[shard.terms], shard.lengths)) <= shard.search.coincidence
         self._short = Phrases({item: self._items[item] for item in np.flatnonzero(is_telling & ~is_long).tolist()})
+        size = shard.search.excerpt_words
+        self._quotations = Phrases(
+            {
+                (item, start): self._items[item][start : start + size]
+                for item in np.flatnonzero(is_long).tolist()
+                for start in range(max(1, shard.lengths[item] - size + 1))
+            }
+        )
 
     def _candidates(self, vectors: SparseRows) -> Iterator[tuple[int, int]]:
         """The pairs of a corpus passage and a benchmark passage that pass both cosines."""
@@ -157,17 +195,25 @@ class _Searcher:
             close = vectors.dots(first + own, self._vectors, other) >= search.exact_cosine
             yield from zip((first + own[close]).tolist(), other[close].tolist())
 
+    def _meetings(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """A row, a word of it, an item and a word of that, where passages start that are close or share a run."""
+        passages, items = self._shard.overlapping(terms, lengths), self._passages
+        for own, other in self._candidates(passages.counts.weighted(self._idf)):
+            row, start = int(passages.owners[own]), int(passages.starts[own])
+            yield row, start, int(items.owners[other]), int(items.starts[other])
+        stride = self._shard.search.passage_words // 2
+        for row, (item, words_before), start in self._quotations.places(terms, lengths):
+            yield row, start - start % stride, item, words_before - words_before % stride
+
     def leaks(self, piece: pa.RecordBatch) -> tuple:
         """For each row and item that it leaks, the place of the largest overlap."""
         shard, size = self._shard, self._shard.search.passage_words
         terms, lengths = shard.decode(piece)
-        passages, bounds = shard.overlapping(terms, lengths), offsets_of(lengths)
+        bounds = offsets_of(lengths)
         best: dict[tuple[int, int], dict] = {}
         for row, item, start in self._short.places(terms, lengths):
             best.setdefault((row, item), dict(item_id=shard.item_ids[item], kind="copy", overlap=1.0, near_word=start))
-        for own, other in self._candidates(passages.counts.weighted(self._idf)):
-            row, start = int(passages.owners[own]), int(passages.starts[own])
-            item, words_before = int(self._passages.owners[other]), int(self._passages.starts[other])
+        for row, start, item, words_before in sorted(set(self._meetings(terms, lengths))):
             so_far = best.get((row, item), {"overlap": 0})["overlap"]
             if so_far == 1:
                 continue
@@ -200,22 +246,27 @@ def _shards(benchmark: DataFrame, search: LeakSearch) -> Iterator[_Shard]:
             yield _Shard(search, table["item_id"].to_pylist(), words.distinct, terms, words.counts, answer_words)
 
 
-def _search(texts: DataFrame, shard: _Shard) -> DataFrame:
+def _search(encoded: DataFrame, part: _Shard, idf: np.ndarray, n_corpus_passages: float) -> DataFrame:
+    terms, own = encoded.select("terms"), part.overlapping(part.terms, part.lengths).counts
+    balance = max(1.0, n_corpus_passages / len(own.lengths))
+    basis = latent_basis(
+        terms, lambda piece: part.tiling(piece).weighted(idf), own.weighted(idf), balance, part.search.rank
+    )
+    searcher = encoded.sparkSession.sparkContext.broadcast(_Searcher(part, idf, basis))
+    return map_pieces(encoded, lambda piece: searcher.value.leaks(piece), _LEAKS)
+
+
+def _searches(texts: DataFrame, shard: _Shard) -> list[DataFrame]:
     encoded = stored(map_pieces(texts, shard.encode, f"{KEY}, terms binary"), "benchmark_terms")
     terms, own = encoded.select("terms"), shard.overlapping(shard.terms, shard.lengths).counts
     frequencies = sum_over_pieces(terms, lambda piece: shard.tiling(piece).frequencies(), (shard.n_terms + 1,))
     idf = inverse_frequencies(frequencies + own.frequencies()).astype(np.float32)
-    balance = max(1.0, frequencies[-1] / len(own.lengths))
-    basis = latent_basis(
-        terms, lambda piece: shard.tiling(piece).weighted(idf), own.weighted(idf), balance, shard.search.rank
-    )
-    searcher = texts.sparkSession.sparkContext.broadcast(_Searcher(shard, idf, basis))
-    return map_pieces(encoded, lambda piece: searcher.value.leaks(piece), _LEAKS)
+    return [_search(encoded, part, idf[used], frequencies[-1]) for part, used in shard.parts()]
 
 
 def _leaks_by_key(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = docs.select(row_key(docs), whole_text())
-    searches = (_search(texts, shard) for shard in _shards(benchmark, search))
+    searches = (leaks for shard in _shards(benchmark, search) for leaks in _searches(texts, shard))
     found = stacked([small_frame(docs.sparkSession, [], _LEAKS), *searches])
     return checkpointed(found.groupBy("key").agg(F.array_sort(F.collect_set("leak")).alias("leaks")))
 

@@ -4,28 +4,57 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-from spendcast.llm.arrays import offsets_of, ranges
+from spendcast.llm.arrays import offsets_of
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SLOTS_PER_PHRASE = 16
 
-class Phrases:
-    """Numbered phrases of at least one term, of the same type as the terms of the texts."""
 
-    def __init__(self, phrases: Mapping[int, np.ndarray]) -> None:
-        self._numbers: dict[bytes, list[int]] = {}
+def _extend(hashes: np.ndarray, terms: np.ndarray) -> None:
+    """Turn the hashes of some runs into those of the runs with one more term each."""
+    hashes += terms
+    hashes *= _MULTIPLIER
+
+
+class _Hashes:
+    """The hashes of equally long phrases. A table of their first bits turns most others away cheaply."""
+
+    def __init__(self, phrases: list[np.ndarray]) -> None:
+        hashes = np.ones(len(phrases), np.uint64)
+        for terms in np.transpose(phrases).astype(np.uint64):
+            _extend(hashes, terms)
+        bits = (_SLOTS_PER_PHRASE * len(phrases)).bit_length()
+        self._sorted, self._shift, self._taken = np.unique(hashes), 64 - bits, np.zeros(1 << bits, bool)
+        self._taken[hashes >> self._shift] = True
+
+    def places_in(self, hashes: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(self._taken[(hashes >> self._shift).view(np.int64)])
+        nearest = self._sorted.take(np.searchsorted(self._sorted, hashes[places]), mode="clip")
+        return places[nearest == hashes[places]]
+
+
+class Phrases[Name]:
+    """Named phrases of at least one term, of the same type as the terms of the texts."""
+
+    def __init__(self, phrases: Mapping[Name, np.ndarray]) -> None:
+        self._names: dict[bytes, list[Name]] = {}
         by_size: dict[int, list[np.ndarray]] = {}
-        for number, terms in phrases.items():
-            self._numbers.setdefault(terms.tobytes(), []).append(number)
+        for name, terms in phrases.items():
+            self._names.setdefault(terms.tobytes(), []).append(name)
             by_size.setdefault(len(terms), []).append(terms)
-        self._terms_by_place = [list(map(np.unique, np.transpose(alike))) for alike in by_size.values()]
+        self._hashes = {size: _Hashes(alike) for size, alike in by_size.items()}
 
-    def places(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def places(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, Name, int]]:
         """The text, the phrase and its first word there, wherever one stands. Earlier places come first."""
-        bounds = offsets_of(lengths)
-        for possible in self._terms_by_place:
-            size = len(possible)
-            starts = ranges(bounds[:-1], np.maximum(lengths - size + 1, 0))
-            for place, wanted in enumerate(possible):
-                starts = starts[np.isin(terms[starts + place], wanted)]
-            for start, text in zip(starts.tolist(), (np.searchsorted(bounds, starts, "right") - 1).tolist()):
-                for number in self._numbers.get(terms[start : start + size].tobytes(), ()):
-                    yield text, number, start - int(bounds[text])
+        bounds, wide, hashes = offsets_of(lengths), terms.astype(np.uint64), np.ones(len(terms) + 1, np.uint64)
+        for size in range(1, max(self._hashes, default=0) + 1):
+            hashes = hashes[:-1]
+            _extend(hashes, wide[size - 1 :])
+            if size not in self._hashes:
+                continue
+            starts = self._hashes[size].places_in(hashes)
+            texts = np.searchsorted(bounds, starts, "right") - 1
+            within = starts + size <= bounds[texts + 1]
+            for start, text in zip(starts[within].tolist(), texts[within].tolist()):
+                for name in self._names.get(terms[start : start + size].tobytes(), ()):
+                    yield text, name, start - int(bounds[text])

@@ -72,6 +72,44 @@ def test_recall_of_reworded_items_against_checking_every_pair(spark, frame):
     assert set(found) <= set(exhaustive) and len(found) >= 0.98 * len(exhaustive)
 
 
+def quoting(items, numbers):
+    """For each number, a text with 13 consecutive words of that item, or with all of a shorter one."""
+    for number in numbers:
+        words = items[number].split()
+        start = number % max(1, len(words) - 12)
+        yield number, " ".join([prose(number, number % 90), *words[start : start + 13], prose(-number, number % 70)])
+
+
+def word_for_word_leaks(rows, items):
+    def runs(text, sizes):
+        words = text.replace(".", "").split()
+        return {tuple(words[start : start + size]) for size in sizes for start in range(max(1, len(words) - size + 1))}
+
+    sought, offered = [runs(item, [13]) for item in items], [(n, runs(text, range(8, 14))) for n, text in rows]
+    return {(doc_id, item_id) for doc_id, own in offered for item_id, other in enumerate(sought) if own & other}
+
+
+def test_leaks_are_found_among_thousands_of_items(spark, frame):
+    items = [prose(("item", number), 8 + number % 31) for number in range(2000)]
+    quoted = list(quoting(items, range(0, 2000, 5)))
+    retold = [(n, f"{prose(n, n % 90)} {reworded(items[n], n, 0.2)} {prose(-n, 40)}") for n in range(1, 2000, 5)]
+    found = leaks_of(find_leaks(documents(spark, quoted + retold), frame(enumerate(items), ITEMS)))
+    exact, planted = word_for_word_leaks(quoted + retold, items), {(n, n) for n, _ in retold}
+    assert len(exact) >= len(quoted) and exact <= set(found)
+    assert len(planted & set(found)) >= 0.98 * len(planted)
+    # Among so many pairs, a few short items of mostly common words line up with a text by chance.
+    others = set(found) - exact - planted
+    assert all(found[doc, item] == "paraphrase" and len(items[item].split()) < 13 for doc, item in others)
+
+
+def test_word_for_word_leaks_need_no_close_passage(spark, frame):
+    items = [prose(("item", number), 8 + number) for number in range(100)]
+    rows = list(quoting(items, range(100)))
+    found = leaks_of(find_leaks(documents(spark, rows), frame(enumerate(items), ITEMS), LeakSearch(latent_cosine=2)))
+    assert set(found) == word_for_word_leaks(rows, items)
+    assert [found[n, n] for n in (0, 4, 5, 99)] == ["copy", "copy", "copy", "excerpt"]
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 1500])
 def test_copies_paraphrases_and_excerpts_are_told_apart(spark, frame, shard_bytes):
     question, essay = [f"ask{number}" for number in range(20)], prose("essay", 300)
