@@ -14,7 +14,7 @@ from spendcast.llm.tables import with_offsets
 from spendcast.operators.joins import salted_join
 from spendcast.sources.scratch import checkpointed
 
-MIN_CHARS = 50
+MIN_CHARS = 1
 _SPACE = " \t\x0b\x0c\r"
 
 
@@ -104,7 +104,8 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, slice_row
     hash of the text orders equal ids. Rows equal in both id and text are one document, and each
     gets its result. Lines end at ``\\n``, are numbered from 0 and compare without the white space
     around them. Blank lines neither break nor start a run, and go only from inside one. A null text
-    comes back empty, as does one that loses every line.
+    comes back empty, as does one that loses every line. By default every later copy of a line goes,
+    however short it is.
     """
     texts = docs.select(document_id(), whole_text())
     texts = texts.select(row_key(texts), "text")

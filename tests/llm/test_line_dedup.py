@@ -66,7 +66,13 @@ def test_overlapping_runs_of_few_lines(spark, min_chars):
 def test_the_query_matches_brute_force(spark, corpus_dir):
     texts = [row.text for row in sorted(read_table(spark, corpus_dir, "documents").collect())]
     found = sorted(queries.deduplicated_lines(spark, corpus_dir).collect())
-    assert [(row.text, row.n_deleted) for row in found] == without_later_copies(texts, 50)
+    assert [(row.text, row.n_deleted) for row in found] == without_later_copies(texts, 1)
+
+
+def test_short_lines_between_unique_ones_keep_only_their_first_copy(spark):
+    texts = ["one\nShare\nPrint\ntwo", "three\nShare\nfour", "five\nShare\nsix\n*\nseven\n*"]
+    found = sorted(delete_repeated_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == [texts[0], "three\nfour", "five\nsix\n*\nseven"]
 
 
 def test_awkward_rows_lose_only_what_they_repeat_themselves(awkward):
