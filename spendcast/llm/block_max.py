@@ -15,22 +15,31 @@ class BlockMaxIndex:
     """Posting lists cut at every ``block_size`` examples, with the largest weight of each cut.
 
     Those maxima bound the cosine of a query with all examples of a block. Blocks are scored from
-    the highest bound down, until no remaining block can enter the result.
+    the highest bound down, until no remaining block can enter the result. Only cuts that hold a
+    posting take room, so the index grows with the postings and not with terms times blocks.
     """
 
     def __init__(self, examples: SparseRows, block_size: int = BLOCK_SIZE) -> None:
         self._block_size = block_size
         self._postings = examples.transposed()
-        n_blocks = len(examples.lengths) // block_size + 1
-        cuts = owners_of(self._postings.lengths) * n_blocks + self._postings.columns // block_size
-        self._cut_starts = offsets_of(np.bincount(cuts, minlength=examples.width * n_blocks))
-        self._maxima = np.zeros((examples.width, n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cuts, self._postings.values)
+        self._n_blocks = len(examples.lengths) // block_size + 1
+        self._cuts = owners_of(self._postings.lengths) * self._n_blocks + self._postings.columns // block_size
+        filled, starts = np.unique(self._cuts, return_index=True)
+        terms, self._blocks = np.divmod(filled, self._n_blocks)
+        self._term_starts = offsets_of(np.bincount(terms, minlength=examples.width))
+        self._maxima = np.maximum.reduceat(self._postings.values, starts)
+
+    def _bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts = self._term_starts[terms]
+        lengths = self._term_starts[terms + 1] - starts
+        filled = ranges(starts, lengths)
+        return np.bincount(self._blocks[filled], np.repeat(weights, lengths) * self._maxima[filled])
 
     def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cuts = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
-        lengths = self._cut_starts[cuts + 1] - self._cut_starts[cuts]
-        entries = ranges(self._cut_starts[cuts], lengths)
+        cuts = (terms[:, None] * self._n_blocks + blocks).ravel()
+        starts = self._cuts.searchsorted(cuts)
+        lengths = self._cuts.searchsorted(cuts, "right") - starts
+        entries = ranges(starts, lengths)
         term, block = np.divmod(owners_of(lengths), len(blocks))
         slots = block * self._block_size + self._postings.columns[entries] % self._block_size
         cosines = np.bincount(slots, weights[term] * self._postings.values[entries]).round(_DECIMALS)
@@ -39,7 +48,7 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` examples that share a term with the query, and their cosines; ties by number."""
-        bounds = weights @ self._maxima[terms]
+        bounds = self._bounds(terms, weights)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         found, cosines, wave = np.empty(0, np.int64), np.empty(0), _FIRST_WAVE
         while len(waiting):

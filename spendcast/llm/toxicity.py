@@ -28,13 +28,11 @@ from spendcast.llm.words import Words, plain_words
 from spendcast.sources.scratch import checkpointed
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 4096
 NEIGHBOURS = 9
 THRESHOLD = 0.5
 _STEM_LENGTHS = (4, 6)
 _PASSAGE_WORDS = 400
 _SHINGLE_WORDS, _SKETCHES = 5, 3
-_MAX_CANDIDATES = 1 << 16
 # A log-likelihood ratio that independent uses reach by chance less than once in 500 tries.
 _MIN_EVIDENCE = 6.0
 _USES_PER_EXAMPLE = 3
@@ -216,12 +214,12 @@ def _candidate_terms(examples: DataFrame) -> pa.Array:
         .agg(is_telling.alias("is_telling"), (toxic / (seen + 4)).alias("sureness"))
         .where("is_telling")
     )
-    best = rated.orderBy(F.desc("sureness"), "term").limit(_MAX_CANDIDATES).collect()
-    return pa.array([row["term"] for row in best], pa.string())
+    ordered = rated.select("term", "sureness").toArrow().sort_by([("sureness", "descending"), ("term", "ascending")])
+    return ordered["term"].combine_chunks().cast(pa.string())
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """Let each toxic example name its surest few candidates, and keep those named most often.
+def _select_terms(examples: DataFrame) -> pa.Array:
+    """Let each toxic example name its surest few candidates, and keep all that are named.
 
     A harmless word that merely keeps company with abusive ones is seldom among those few.
     """
@@ -233,7 +231,7 @@ def _select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         return np.bincount(counts.columns[surest], minlength=len(candidates))
 
     named = sum_over_pieces(examples.where("toxic >= 0.5"), nominate, (len(candidates),))
-    return candidates.take(np.argsort(-named, kind="stable")[: min(max_terms, np.count_nonzero(named))])
+    return candidates.take(np.argsort(-named, kind="stable")[: np.count_nonzero(named)])
 
 
 def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
@@ -251,9 +249,7 @@ def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
     return replace(model, slope=line[0], intercept=line[1])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` of the ``docs`` that ``labels`` marks ``toxic`` 1 or 0.
 
     Other labels, and those with a null or unknown ``doc_id``, are ignored. Repeated labels and equal
@@ -261,7 +257,7 @@ def fit_toxicity(
     the model scores every text 0.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = _select_terms(examples, max_terms)
+    terms = _select_terms(examples)
     frequencies = sum_over_pieces(
         docs.select(whole_text()), lambda piece: term_counts(piece["text"], terms).frequencies(), (len(terms) + 1,)
     )

@@ -1,5 +1,6 @@
 """The index finds the true neighbours, and their votes predict labels that were held out."""
 
+import pickle
 import random
 
 import numpy as np
@@ -44,6 +45,12 @@ def test_skipping_blocks_loses_no_neighbour(block_size, k):
         assert found_cosines == pytest.approx(cosines[expected])
 
 
+def test_the_index_grows_with_its_postings_only():
+    n = 20_000
+    index = BlockMaxIndex(SparseRows(np.arange(n), np.ones(n), np.ones(n, int), n))
+    assert len(pickle.dumps(index)) < 100 * n
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark):
     folder = data_folder("sf0.1")
     scores = to_pandas(queries.toxicity_scores(spark, folder))
@@ -79,6 +86,17 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_condemn_nobody(spark, mo
     assert sorted(row.doc_id for row in toxicity.drop_toxic(docs, model).collect()) == list(range(300))
 
 
+def test_no_part_of_a_large_abusive_vocabulary_is_forgotten(spark, frame):
+    # Made up for the test: 700 dialects of 100 four-character codes each stand in for insults.
+    dialects = [[np.base_repr(36**3 + 100 * n + word, 36) for word in range(100)] for n in range(700)]
+    toxic = [" ".join(random.Random(n).sample(3 * dialects[n // 3], 300)) for n in range(2100)]
+    texts = toxic + [prose(n, 20) for n in range(4000)]
+    labels = frame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = toxicity.fit_toxicity(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, [*enumerate(" ".join(3 * words) for words in dialects), (-1, prose("clean", 300))])
+    assert [row.doc_id for row in toxicity.drop_toxic(unseen, model).collect()] == [-1]
+
+
 def test_awkward_rows_and_an_empty_table(awkward, empty, model):
     kept = toxicity.drop_toxic(awkward, model)
     assert kept.columns == awkward.columns and bag(kept) == bag(awkward)
