@@ -250,3 +250,24 @@ def test_insights_find_the_planted_effects(table, linear):
     for feature, slope in {"x1": 3, "x2": -2, "noise": 0}.items():
         curve = curves.get_group(feature)
         assert np.polyfit(curve.feature_value, curve.mean_prediction, 1)[0] == pytest.approx(slope, abs=1e-4)
+
+
+def test_fits_take_turns_when_their_rows_would_not_stay_in_memory(table, training, monkeypatch):
+    assert (training.fits_at_once(), replace(training, row_count=10**10).fits_at_once()) == (4, 1)
+    fit, events = TrainingSet.fit, []
+
+    def watched(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", watched)
+    monkeypatch.setattr("spendcast.models.training.CACHE_BYTES_PER_CORE", 1)
+    assert auto_train(table, candidates=[STUMPS, STUMPS]).leaderboard.count() == 2
+    assert events == ["start", "end"] * 2
+
+
+def test_all_numbers_are_scaled_by_one_expression(table, capsys):
+    Encoding.fit(table, for_trees=True).transform(table).explain()
+    assert capsys.readouterr().out.count("abs(") == 1
