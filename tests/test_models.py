@@ -12,15 +12,15 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TEST, TRAIN, VALIDATE
-from spendcast.models import insights, logistic
+from spendcast.models import forests, insights, logistic
 from spendcast.models.auto import auto_train, search_candidates
-from spendcast.models.encoding import Encoding
+from spendcast.models.encoding import FEATURES, Encoding
 from spendcast.models.families import TREE_FAMILIES, Candidate
 from spendcast.models.logistic import Penalty, penalty_search
 from spendcast.models.named import ModelChoice
 from spendcast.models.store import ModelNotFoundError, ModelStore
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION
-from spendcast.models.training import TrainingSet
+from spendcast.models.training import LABEL, TrainingSet
 from spendcast.models.tuning import TuningSettings, draw_candidate
 from spendcast.operators.concurrency import run_concurrently, together
 from spendcast.operators.training_rows import rows_of
@@ -271,3 +271,27 @@ def test_fits_take_turns_when_their_rows_would_not_stay_in_memory(table, trainin
 def test_all_numbers_are_scaled_by_one_expression(table, capsys):
     Encoding.fit(table, for_trees=True).transform(table).explain()
     assert capsys.readouterr().out.count("abs(") == 1
+
+
+@pytest.mark.parametrize(("depth", "rows", "sizes"), [(7, 10**9, [9]), (20, 10**4, [9]), (20, 10**6, [2, 2, 2, 2, 1])])
+def test_only_deep_forests_of_many_rows_are_grown_in_parts(depth, rows, sizes):
+    forest = Candidate("forest", {"trees": 9, "max_depth": depth}).estimator(REGRESSION, rows)
+    assert forests.part_sizes(forest, rows) == sizes
+
+
+@pytest.mark.parametrize("task", [REGRESSION, CLASSIFICATION], ids=lambda task: task.mode)
+def test_a_forest_grown_in_parts_predicts_the_mean_of_all_its_trees(table, warehouse, monkeypatch, task):
+    rows, grow, parts = TrainingSet.of(rows_of(table, TRAIN), task), forests._grown_nodes, []
+    monkeypatch.setattr(forests, "MAX_NODES_AT_ONCE", 64)
+    monkeypatch.setattr(forests, "_grown_nodes", lambda forest, vectors: parts.append(forest) or grow(forest, vectors))
+    model = rows.fit(Candidate("forest", {"trees": 3, "max_depth": 4}))
+    assert [part.getNumTrees() for part in parts] == [2, 1]
+
+    def predictions(of):
+        return to_pandas(of.predict(table)).sort_values("customer_id")[task.output].to_numpy()
+
+    vectors = rows.vectors.select(FEATURES, LABEL).withMetadata(FEATURES, {})
+    total = sum(part.getNumTrees() * predictions(replace(model, fitted=part.fit(vectors))) for part in parts)
+    np.testing.assert_allclose(predictions(model), total / 3, atol=1e-12)
+    store = ModelStore.of(warehouse)
+    assert_same_rows(store.load(store.save(model)).predict(table), model.predict(table))
