@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendcast.columns import FUTURE_VALUE, SPLIT, TRAIN
 from spendcast.models.encoding import FEATURES, Encoding, with_indicator_slots
 from spendcast.models.selection import score_features, select_above, strongest
+from spendcast.operators.joins import salted_join
 from spendcast.operators.training_rows import rows_of, sample_rows
 from tests.samples import as_frame, planted_rows
 from tests.support import assert_rows, assert_same_rows, to_pandas
@@ -108,3 +109,13 @@ def test_a_sample_ignores_the_order_of_the_rows(table):
     sample = sample_rows(table, 60)
     assert dict(sample.groupBy(SPLIT).count().collect()) == {"TRAIN": 40, "VALIDATE": 10, "TEST": 10}
     assert_same_rows(sample_rows(table.repartition(3, "x1"), 60), sample)
+
+
+def test_a_column_of_many_categories_leaves_the_others_broadcast(table, monkeypatch):
+    rows = table.withColumn("page", F.col("customer_id"))
+    fitted, joins = Encoding.fit(rows, for_trees=True), []
+    monkeypatch.setattr("spendcast.models.encoding.salted_join", lambda *given: joins.append(1) or salted_join(*given))
+    joined = replace(fitted, categories=replace(fitted.categories, broadcast_rows=10)).transform(rows)
+    assert len(joins) == 1
+    shown = ("customer_id", vector_to_array(FEATURES).cast("string").alias("vector"))
+    assert_same_rows(joined.select(*shown), fitted.transform(rows).select(*shown))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TEST, TRAIN, VALIDATE
 from spendcast.models import forests, insights, logistic
 from spendcast.models.auto import auto_train, search_candidates
-from spendcast.models.encoding import FEATURES, Encoding
+from spendcast.models.encoding import FEATURES, Encoding, fit_scales
 from spendcast.models.families import TREE_FAMILIES, Candidate
 from spendcast.models.logistic import Penalty, penalty_search
 from spendcast.models.named import ModelChoice
@@ -295,3 +295,10 @@ def test_a_forest_grown_in_parts_predicts_the_mean_of_all_its_trees(table, wareh
     np.testing.assert_allclose(predictions(model), total / 3, atol=1e-12)
     store = ModelStore.of(warehouse)
     assert_same_rows(store.load(store.save(model)).predict(table), model.predict(table))
+
+
+def test_all_families_share_one_pass_for_their_scales(table, monkeypatch):
+    passes = []
+    monkeypatch.setattr("spendcast.models.encoding.fit_scales", lambda *given: passes.append(1) or fit_scales(*given))
+    sets = TrainingSet.by_family(rows_of(table, TRAIN), CLASSIFICATION, ["logistic", "forest"])
+    assert (len(passes), sets["logistic"].encoding.width, sets["forest"].encoding.width) == (1, 7, 5)
