@@ -48,5 +48,5 @@ class ModelChoice(StoredSettings):
             rows = TrainingSet.by_family(train, task, [self.family], keep_constants=not self.selection)[self.family]
         else:
             selected = strongest(score_features(train, self.selection, self.target_column), self.n_features)
-            rows = TrainingSet.of(train, task, Encoding.fit_selected(train, selected))
+            rows = TrainingSet.of(train, task, Encoding.fit_selected(train, selected), placed=self.family != "linear")
         return rows.fit(Candidate(self.family, self.params))

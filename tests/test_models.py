@@ -302,3 +302,18 @@ def test_all_families_share_one_pass_for_their_scales(table, monkeypatch):
     monkeypatch.setattr("spendcast.models.encoding.fit_scales", lambda *given: passes.append(1) or fit_scales(*given))
     sets = TrainingSet.by_family(rows_of(table, TRAIN), CLASSIFICATION, ["logistic", "forest"])
     assert (len(passes), sets["logistic"].encoding.width, sets["forest"].encoding.width) == (1, 7, 5)
+
+
+def test_least_squares_neither_shuffles_nor_copies_the_training_rows(spark, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    rows = planted_rows(noise=2.0).drop(columns=["segment", "noise"]).assign(twin=lambda rows: 2 * rows.x1)
+    train = as_frame(spark, rows).coalesce(3)
+    training = TrainingSet.by_family(train, REGRESSION, ["linear"])["linear"]
+    training.vectors.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "x1" in plan
+
+    found = to_pandas(training.fit(Candidate("linear")).predict(train))
+    inputs = np.column_stack([np.ones(len(found)), found.x1, found.x2])
+    expected = inputs @ np.linalg.lstsq(inputs, found[FUTURE_VALUE])[0]
+    np.testing.assert_allclose(found.predicted_value, expected, atol=1e-6)
