@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.plans import tables
 from spendcast.plans.scoring import read_log
 from spendcast.queries.inputs import SHOP, WINDOW_BOUNDS, save_small_model, service_predictions
-from spendcast.session import preferring
 from spendcast.sources import schemas
 from spendcast.sources.datasets import read_table, table_path
 from spendcast.sources.warehouse import Warehouse
 from spendcast.streaming import customers, daily_checks, ingest
-from spendcast.streaming.arrivals import arriving_files
+from spendcast.streaming.arrivals import arriving_files, state_sized_for
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +44,7 @@ def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures of the arriving transactions, with repeated deliveries merged."""
     log, warehouse = _arriving(spark, data_dir, "transaction_log"), Warehouse.scratch(spark)
-    # Each partition has a state store of its own, so their number should suit the cluster.
-    with preferring(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+    with state_sized_for(spark, table_path(data_dir, "transaction_log")):
         stream = daily_checks.follow_daily_checks(log, SHOP, warehouse)
     stream.awaitTermination()
     return daily_checks.read_daily_checks(warehouse)

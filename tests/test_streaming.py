@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 from spendcast.operators.transactions import DAY
 from spendcast.plans import tables
 from spendcast.plans.scoring import read_log
-from spendcast.queries import ingest_sql, scoring_sql, streams_sql
+from spendcast.queries import ingest_sql, scoring_sql, streams, streams_sql
 from spendcast.queries.inputs import SHOP, WINDOW_BOUNDS, save_small_model, service_predictions
-from spendcast.sources import schemas
+from spendcast.sources import files, schemas
 from spendcast.sources.datasets import read_table, table_path
 from spendcast.sources.scratch import unique_name
 from spendcast.sources.warehouse import Warehouse
@@ -142,3 +142,13 @@ def test_features_that_cannot_be_merged_are_refused(spark, warehouse, tmp_path):
     log = arriving_files(spark, str(tmp_path), schemas.TRANSACTION_LOG)
     with pytest.raises(ValueError, match="Streamed features"):
         customers.follow_scoring_features(log, replace(SHOP, numeric_transforms=("median",)), warehouse)
+
+
+def test_the_daily_checks_get_more_state_stores_for_a_larger_log(spark, data_dir, warehouse, monkeypatch):
+    size = files.size_of(spark, table_path(data_dir, "transaction_log"))
+    monkeypatch.setattr("spendcast.streaming.arrivals.FILE_BYTES_PER_STATE_STORE", size / 10.5)
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    assert_matches_sql(streams.stream_daily_checks(spark, data_dir), data_dir, streams_sql.DAILY_FIGURES)
+    stores = files.list_names(spark, warehouse.file_path("streams", daily_checks.DAILY_CHECKS, "state", "0"))
+    assert sum(map(str.isdigit, stores)) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
