@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from spendcast.columns import CUSTOMER_ID, ROW_STATUS, WINDOW_COLUMNS, WINDOW_DATE, WINDOW_KEY
+from spendcast.columns import CUSTOMER_ID, ROW_STATUS, WINDOW_COLUMNS, WINDOW_DATE
 from spendcast.functions.names import named
 from spendcast.functions.numbers import round_half_even
 from spendcast.operators.feature_tables import as_of_scoring_table, training_rows_on
+from spendcast.operators.folding import DAYS, MONTH, folded, is_among, unfolded
 from spendcast.operators.frames import stacked
 from spendcast.operators.transactions import DayRange, day_of, history_of
 from spendcast.operators.windows import training_calendar
@@ -27,10 +28,10 @@ _COMPARED_DECIMALS = 6
 
 
 def _figures(table: DataFrame) -> Column:
-    """All labels and features of a row as one value that can be compared."""
+    """All labels and features of a folded row as one value that can be compared."""
     compared = []
     for field in table.schema:
-        if field.name not in WINDOW_COLUMNS:
+        if field.name not in (*WINDOW_COLUMNS, MONTH, DAYS):
             value = named(field.name)
             if isinstance(field.dataType, DoubleType):
                 value = round_half_even(value, _COMPARED_DECIMALS)
@@ -39,15 +40,23 @@ def _figures(table: DataFrame) -> Column:
 
 
 def _with_status(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    before = F.col("_before")
-    status = F.when(before.isNull(), ADDED).when(before == _figures(fresh), SAME)
+    """Compare daily rows with the folded ``stored`` ones, of which a customer has at most 31 in a month."""
+
+    def days_of(rows: Column) -> Column:
+        return F.aggregate(rows, F.lit(0), lambda days, row: days.bitwiseOR(row[DAYS]))
+
+    months = stored.groupBy(CUSTOMER_ID, MONTH)
+    earlier = months.agg(F.collect_list(F.struct(DAYS, _figures(stored).alias("figures"))).alias("_before"))
+    rows, before = folded(fresh), F.col("_before")
+    equal = F.filter(before, lambda row: row["figures"] == F.col("_now"))
     # Daily rows compress so well that their size on disk would tempt Spark to broadcast them.
-    earlier = stored.select(*WINDOW_KEY, _figures(stored).alias("_before")).hint("merge")
-    return (
-        fresh.join(earlier, list(WINDOW_KEY), "left")
-        .withColumn(ROW_STATUS, status.otherwise(CHANGED))
-        .drop("_before")
+    compared = (
+        rows.withColumn("_now", _figures(rows))
+        .join(earlier.hint("merge"), [CUSTOMER_ID, MONTH], "left")
+        .withColumns({"_stored": days_of(before), "_equal": days_of(equal)})
     )
+    status = F.when(is_among("_equal"), SAME).when(is_among("_stored"), CHANGED).otherwise(ADDED)
+    return unfolded(compared).select(*map(named, fresh.columns), status.alias(ROW_STATUS))
 
 
 def _merged_months(
@@ -68,9 +77,12 @@ def _merged_months(
     affected = checkpointed(arrived.select(customer).dropna().distinct())
     affected_ids = affected.select(customer.cast("string").alias(CUSTOMER_ID))
     rebuilt = training_rows_on(log, settings, covered & months, customers=affected)
+    # Spark would move a semi or anti join below the folding, and shuffle the daily rows for it.
+    marked = folded(stored).join(affected_ids.withColumn("_affected", F.lit(True)), CUSTOMER_ID, "left")
+    carried = unfolded(marked.where(F.isnull("_affected"))).select(*map(named, stored.columns))
     parts = [
-        _with_status(rebuilt, stored.join(affected_ids, CUSTOMER_ID, "left_semi")),
-        stored.join(affected_ids, CUSTOMER_ID, "left_anti").withColumn(ROW_STATUS, F.lit(SAME)),
+        _with_status(rebuilt, marked.where("_affected").drop("_affected")),
+        carried.withColumn(ROW_STATUS, F.lit(SAME)),
         *(training_rows_on(log, settings, days).withColumn(ROW_STATUS, F.lit(ADDED)) for days in new_days),
     ]
     return stacked(parts), months
@@ -97,7 +109,7 @@ def refresh_training_table(log: DataFrame, arrived: DataFrame, settings: Setting
         if warehouse.is_finished(table, _REFRESH):
             rows, rewritten = _merged_months(log, arrived, stored, settings, calendar)
         else:
-            rows = _with_status(training_rows_on(log, settings, calendar), stored.drop(WINDOW_MONTH))
+            rows = _with_status(training_rows_on(log, settings, calendar), folded(stored.drop(WINDOW_MONTH)))
         warehouse.mark_unfinished(table, _REFRESH)
     warehouse.replace_partitions(table, rows.withColumn(WINDOW_MONTH, F.trunc(WINDOW_DATE, "month")), WINDOW_MONTH)
     warehouse.mark_finished(table, _REFRESH)
