@@ -132,7 +132,7 @@ def first_purchase_scoring_table(
 
 
 def _with_row_statistics(
-    windows: DataFrame, rows: DataFrame, until: Column, statistics: Sequence[Column]
+    windows: DataFrame, rows: DataFrame, until: Column, statistics: Sequence[Column], row_count: int
 ) -> DataFrame:
     """Add statistics that are not merged from days. A row counts in the windows from its day ``until``.
 
@@ -143,8 +143,9 @@ def _with_row_statistics(
     days = rows.groupBy(CUSTOMER, DAY).agg(F.count("*").alias(ROWS), F.max(until).alias("_reach"))
     reached = F.filter("_dates", lambda anchor: anchor.between(F.col(DAY), F.col("_reach")))
     covered = days.join(dates, CUSTOMER).withColumn("_dates", reached).drop("_reach")
+    dated = salted_join(rows, covered, [CUSTOMER, DAY], ROWS)
     per_window = (
-        spread_by(salted_join(rows, covered, [CUSTOMER, DAY], ROWS), CUSTOMER, F.spark_partition_id())
+        spread_by(dated, CUSTOMER, F.spark_partition_id(), row_count=row_count)
         .withColumn(DAY, F.explode(F.filter("_dates", lambda anchor: anchor <= until)))
         .groupBy(CUSTOMER, DAY)
         .agg(*statistics)
@@ -184,23 +185,23 @@ def training_rows_on(
         rows = possibly_among(rows, customers.toDF(CUSTOMER), CUSTOMER)
     if triggers is not None:
         rows = possibly_among(rows, triggers, CUSTOMER)
-    days = _day_statistics(rows, features.of_rows(mergeable=True))
+    days, row_count = _day_statistics(rows, features.of_rows(mergeable=True)), log.count()
     if customers is not None:
         days = days.join(customers.toDF(CUSTOMER), CUSTOMER, "left_semi")
     if triggers is not None:
         windows = timeline.at_dates(days, triggers, settings, features)
     else:
-        windows = timeline.constant_spans(days, calendar, settings, features)
+        windows = timeline.constant_spans(days, calendar, settings, features, row_count)
     windows = features.settle(windows.where(F.col(ROWS) > 0))
     unmergeable, looked_back_on = features.of_rows(mergeable=False), rows.where(F.col(DAY) <= calendar.end)
     if unmergeable or features.wide_texts:
         windows = checkpointed(windows)
     if unmergeable:
         until = F.date_add(DAY, settings.days_lookback)
-        windows = _with_row_statistics(windows, looked_back_on, until, unmergeable)
+        windows = _with_row_statistics(windows, looked_back_on, until, unmergeable, row_count)
     if features.wide_texts:
         stays = timeline.text_stays(looked_back_on, features.wide_texts, settings.days_lookback)
-        windows = _with_row_statistics(windows, stays, F.col(timeline.UNTIL), features.of_wide_texts())
+        windows = _with_row_statistics(windows, stays, F.col(timeline.UNTIL), features.of_wide_texts(), row_count)
     labels = _labels(settings, split_by_customer(F.col(CUSTOMER)))
     windows = features.finish(windows).withColumns(labels)
     if not settings.trigger_date_column:
@@ -290,7 +291,7 @@ def label_table(log: DataFrame, settings: Settings) -> DataFrame:
     calendar = training_calendar(history_of(log, settings), settings)
     # Rows without a day stay, because their customers are owed windows too.
     rows = role_rows(log, settings).where(F.col(CUSTOMER).isNotNull())
-    spans = timeline.constant_spans(customer_days(rows), calendar, settings).withColumns(
+    spans = timeline.constant_spans(customer_days(rows), calendar, settings, row_count=log.count()).withColumns(
         {
             CUSTOMER_ID: F.col(CUSTOMER).cast("string"),
             FUTURE_CLASS: exceeds(F.col(FUTURE_VALUE), settings.return_threshold).cast("long"),

@@ -83,13 +83,14 @@ def at_dates(
 
 
 def constant_spans(
-    days: DataFrame, calendar: DayRange, settings: Settings, features: FeatureSet | None = None
+    days: DataFrame, calendar: DayRange, settings: Settings, features: FeatureSet | None = None, row_count: int = 0
 ) -> DataFrame:
     """Cut the calendar, per customer, into spans within which no statistic or label changes.
 
     They change only when an active day enters or leaves the lookback or the lookahead. So they are
     computed about three times per active day, not once per calendar day. Each span runs from its
-    day through ``UNTIL``. Without ``features``, only the future value is computed.
+    day through ``UNTIL``. Without ``features``, only the future value is computed. ``row_count``,
+    a bound on the number of ``days``, decides how many tasks share them.
     """
     day = F.col(DAY)
     is_first_row = F.row_number().over(Window.partitionBy(CUSTOMER).orderBy(DAY)) == 1
@@ -99,7 +100,7 @@ def constant_spans(
     moments = F.array(day, *(F.when(calendar.holds(change), change) for change in changes))
     measures = [name for name in days.columns if name not in (CUSTOMER, DAY)]
     timeline = (
-        spread_by(days, CUSTOMER)
+        spread_by(days, CUSTOMER, row_count=row_count)
         .withColumn("_opens", is_first_row)
         .select(CUSTOMER, *measures, F.posexplode(moments).alias("_marker", DAY))
         .where(day.isNotNull())

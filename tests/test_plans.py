@@ -130,3 +130,10 @@ def test_spreading_uses_the_sessions_number_of_tasks_or_else_every_core(spark, c
     spark.conf.unset("spark.sql.shuffle.partitions")
     cores = spark.sparkContext.defaultParallelism
     assert re.search(rf"hashpartitioning\(\S+, {cores}\)", plan_of(spread_by(spark.range(10), "id")))
+
+
+@pytest.mark.parametrize("build", [feature_tables.rolling_training_table, feature_tables.label_table])
+def test_a_longer_log_gets_more_tasks_for_its_timelines(table, plan_of, monkeypatch, build):
+    log = table("transaction_log")
+    monkeypatch.setattr("spendcast.operators.frames.SPREAD_ROWS_PER_TASK", log.count() / 36.5)
+    assert re.search(r"hashpartitioning\(_customer\S+, 37\)", plan_of(build(log, SHOP)))
