@@ -19,6 +19,9 @@ from spendcast.settings import Settings
 
 AGE = "_age"
 UNTIL = "_until"
+_ASKED = "_asked"
+# More days than lie between any two dates.
+_APART = 1 << 40
 
 
 def _or_zero(total: Column) -> Column:
@@ -51,26 +54,30 @@ def _smallest_units(rows: DataFrame) -> dict[str, float]:
     }
 
 
-def _slide(
-    timeline: DataFrame, settings: Settings, features: FeatureSet | None, *kept: str
-) -> DataFrame:
-    """For every row, the statistics of its lookback, its future value and the next row's day."""
+def _slide(timeline: DataFrame, settings: Settings, features: FeatureSet | None) -> DataFrame:
+    """For every date that is asked for, the statistics of its lookback, its future value and the next such date.
+
+    Spark adds a frame up anew whenever a row enters or leaves it. So the dates are ordered far behind
+    the active days, and their frames reach back as far: an active day's own frame is then empty, and
+    a date's frame holds no other dates.
+    """
     by_day = Window.partitionBy(CUSTOMER).orderBy("_day_number")
-    lookback = by_day.rangeBetween(-settings.days_lookback, 0)
-    lookahead = by_day.rangeBetween(1, settings.days_lookahead)
+    day_number = F.unix_date(DAY) + F.when(F.col(_ASKED), _APART).otherwise(0)
+    lookback = by_day.rangeBetween(-settings.days_lookback - _APART, -_APART)
+    lookahead = by_day.rangeBetween(1 - _APART, settings.days_lookahead - _APART)
     statistics = features.of_parts() if features else {}
     units = _smallest_units(timeline)
     counted = {name: F.rint(F.col(name).cast("double") * per_one) for name, per_one in units.items()}
-    slid = timeline.withColumns({**counted, "_day_number": F.unix_date(DAY)}).select(
+    slid = timeline.withColumns({**counted, "_day_number": day_number}).select(
         CUSTOMER,
         DAY,
-        *kept,
+        _ASKED,
         *(total.over(lookback).alias(name) for name, total in statistics.items()),
         F.sum(SPEND).over(lookahead).alias(SPEND),
         F.lead(DAY).over(by_day).alias("_next_day"),
     )
     amounts = {name: F.col(name) / per_one for name, per_one in units.items()}
-    return slid.withColumns(amounts).withColumn(FUTURE_VALUE, _or_zero(F.col(SPEND))).drop(SPEND)
+    return slid.where(_ASKED).withColumns(amounts).withColumn(FUTURE_VALUE, _or_zero(F.col(SPEND))).drop(SPEND, _ASKED)
 
 
 def at_dates(
@@ -78,8 +85,8 @@ def at_dates(
 ) -> DataFrame:
     """Lookback statistics and future value at the given distinct customers and days."""
     wanted = days.join(dates, CUSTOMER, "left_semi")
-    timeline = stacked([wanted, dates.withColumn("_asked", F.lit(True))])
-    return _slide(timeline, settings, features, "_asked").where("_asked").drop("_asked", "_next_day")
+    timeline = stacked([wanted, dates.withColumn(_ASKED, F.lit(True))])
+    return _slide(timeline, settings, features).drop("_next_day")
 
 
 def constant_spans(
@@ -94,7 +101,7 @@ def constant_spans(
     """
     day = F.col(DAY)
     is_first_row = F.row_number().over(Window.partitionBy(CUSTOMER).orderBy(DAY)) == 1
-    changes = [F.when(F.col("_opens"), calendar.start), F.date_sub(day, settings.days_lookahead)]
+    changes = [F.when(F.col("_opens"), calendar.start), day, F.date_sub(day, settings.days_lookahead)]
     if features:
         changes.append(F.date_add(day, settings.days_lookback + 1))
     moments = F.array(day, *(F.when(calendar.holds(change), change) for change in changes))
@@ -104,12 +111,13 @@ def constant_spans(
         .withColumn("_opens", is_first_row)
         .select(CUSTOMER, *measures, F.posexplode(moments).alias("_marker", DAY))
         .where(day.isNotNull())
-        .select(CUSTOMER, DAY, *(F.when(F.col("_marker") == 0, F.col(m)).alias(m) for m in measures))
+        .withColumn(_ASKED, F.col("_marker") > 0)
+        .select(CUSTOMER, DAY, _ASKED, *(F.when(~F.col(_ASKED), F.col(m)).alias(m) for m in measures))
     )
     return (
         _slide(timeline, settings, features)
         .withColumn(UNTIL, F.least(F.date_sub("_next_day", 1), calendar.end))
-        .where(calendar.holds(day) & (day <= F.col(UNTIL)))
+        .where(day <= F.col(UNTIL))
         .drop("_next_day")
     )
 
