@@ -21,11 +21,14 @@ Aggregate = Callable[[str], Column]
 
 @dataclass(frozen=True)
 class Statistic:
-    """An aggregate over rows and, if there is one, the aggregate that merges its partial results."""
+    """An aggregate over rows and, if there is one, the aggregate that merges its partial results.
+
+    Where merging takes several aggregates, ``of_parts`` names them and ``after_merge`` gets them as a struct.
+    """
 
     name: str
     of_rows: Aggregate
-    of_parts: Aggregate | None = None
+    of_parts: Callable[[str], Column | dict[str, Column]] | None = None
     after_merge: Callable[[Column], Column] | None = None
 
 
@@ -47,6 +50,14 @@ def _moments_of_rows(column: str) -> Column:
     return F.when(count > 0, _moments(count, F.avg(number), F.var_pop(number) * count))
 
 
+def _moments_of_parts(column: str) -> dict[str, Column]:
+    """Parts of a single number go through Spark's own variance, which is far faster than listing and pooling them."""
+    part = F.col(column)
+    single = F.when(part["count"] == 1, part["mean"])
+    larger = F.collect_list(F.when(part["count"] > 1, part))
+    return {"count": F.count(single), "mean": F.avg(single), "variance": F.var_pop(single), "larger": larger}
+
+
 def _pooled_moments(parts: Column) -> Column:
     """The update of Chan, Golub and LeVeque (1979), which never subtracts two large sums."""
 
@@ -55,7 +66,8 @@ def _pooled_moments(parts: Column) -> Column:
         shift = gap * (part["count"] / count)
         return _moments(count, seen["mean"] + shift, seen["squares"] + part["squares"] + gap * shift * seen["count"])
 
-    return F.when(F.size(parts) > 0, F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), pool))
+    singles = _moments(parts["count"], F.zeroifnull(parts["mean"]), F.zeroifnull(parts["variance"]) * parts["count"])
+    return F.when(parts["count"] + F.size(parts["larger"]) > 0, F.aggregate(parts["larger"], singles, pool))
 
 
 COUNT = Statistic("count", F.count, F.sum)
@@ -66,7 +78,7 @@ VALUES = Statistic(
     "values", F.collect_set, F.collect_list, lambda sets: F.array_distinct(F.flatten(sets))
 )
 FLAGS = Statistic("flags", F.bit_or, F.bit_or)
-MOMENTS = Statistic("moments", _moments_of_rows, F.collect_list, _pooled_moments)
+MOMENTS = Statistic("moments", _moments_of_rows, _moments_of_parts, _pooled_moments)
 
 
 def _spread(lost_degrees: int, power: float) -> Transform:

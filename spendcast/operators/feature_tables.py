@@ -31,6 +31,7 @@ from spendcast.operators import timeline
 from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
 from spendcast.operators.frames import spread_by
 from spendcast.operators.joins import possibly_among, salted_join
+from spendcast.operators.medians import with_medians
 from spendcast.operators.ranking import POSITION, with_position
 from spendcast.operators.transactions import (
     CUSTOMER,
@@ -193,11 +194,13 @@ def training_rows_on(
     else:
         windows = timeline.constant_spans(days, calendar, settings, features, row_count)
     windows = features.settle(windows.where(F.col(ROWS) > 0))
-    unmergeable, looked_back_on = features.of_rows(mergeable=False), rows.where(F.col(DAY) <= calendar.end)
+    looked_back_on, until = rows.where(F.col(DAY) <= calendar.end), F.date_add(DAY, settings.days_lookback)
+    if features.medians:
+        windows = with_medians(windows, looked_back_on, until, features.medians, calendar, row_count)
+    unmergeable = features.of_rows(mergeable=False, besides=features.medians)
     if unmergeable or features.wide_texts:
         windows = checkpointed(windows)
     if unmergeable:
-        until = F.date_add(DAY, settings.days_lookback)
         windows = _with_row_statistics(windows, looked_back_on, until, unmergeable, row_count)
     if features.wide_texts:
         stays = timeline.text_stays(looked_back_on, features.wide_texts, settings.days_lookback)

@@ -4,10 +4,10 @@ Training and scoring tables are built from the same ``FeatureSet``, so they cann
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
@@ -143,12 +143,19 @@ class FeatureSet:
         """The generated feature names, in table order."""
         return list(self._features)
 
-    def of_rows(self, mergeable: bool | None = None) -> list[Column]:
-        """The statistics as aggregates over rows: all, or only those that are (not) mergeable."""
+    @property
+    def medians(self) -> dict[str, str]:
+        """The statistics that are medians, by name, each with its input."""
+        return {name: source for name, (each, source) in self._statistics.items() if each.name == "median"}
+
+    def of_rows(self, mergeable: bool | None = None, besides: Collection[str] = ()) -> list[Column]:
+        """The statistics as aggregates over rows: all ``besides`` those named, or only the (not) mergeable ones."""
         return [
             statistic.of_rows(source).alias(name)
             for name, (statistic, source) in self._statistics.items()
-            if mergeable in (None, statistic.of_parts is not None) and source not in self.wide_texts
+            if mergeable in (None, statistic.of_parts is not None)
+            and source not in self.wide_texts
+            and name not in besides
         ]
 
     def of_wide_texts(self) -> list[Column]:
@@ -159,9 +166,15 @@ class FeatureSet:
             if source in self.wide_texts
         ]
 
-    def of_parts(self) -> dict[str, Column]:
-        """The mergeable statistics as aggregates over partial results, which ``settle`` must follow."""
-        return {name: each.of_parts(name) for name, (each, _) in self._statistics.items() if each.of_parts}
+    def of_parts(self, frame: WindowSpec | None = None) -> dict[str, Column]:
+        """The mergeable statistics over the partial results of a group or a ``frame``. ``settle`` must follow."""
+
+        def merged(total: Column | dict[str, Column]) -> Column:
+            if isinstance(total, dict):
+                return F.struct(*(merged(each).alias(name) for name, each in total.items()))
+            return total if frame is None else total.over(frame)
+
+        return {name: merged(each.of_parts(name)) for name, (each, _) in self._statistics.items() if each.of_parts}
 
     def settle(self, merged: DataFrame) -> DataFrame:
         """Reduce the lists that ``of_parts`` gathered, such as several days' sets, to one statistic each."""

@@ -65,14 +65,14 @@ def _slide(timeline: DataFrame, settings: Settings, features: FeatureSet | None)
     day_number = F.unix_date(DAY) + F.when(F.col(_ASKED), _APART).otherwise(0)
     lookback = by_day.rangeBetween(-settings.days_lookback - _APART, -_APART)
     lookahead = by_day.rangeBetween(1 - _APART, settings.days_lookahead - _APART)
-    statistics = features.of_parts() if features else {}
+    statistics = features.of_parts(lookback) if features else {}
     units = _smallest_units(timeline)
     counted = {name: F.rint(F.col(name).cast("double") * per_one) for name, per_one in units.items()}
     slid = timeline.withColumns({**counted, "_day_number": day_number}).select(
         CUSTOMER,
         DAY,
         _ASKED,
-        *(total.over(lookback).alias(name) for name, total in statistics.items()),
+        *(total.alias(name) for name, total in statistics.items()),
         F.sum(SPEND).over(lookahead).alias(SPEND),
         F.lead(DAY).over(by_day).alias("_next_day"),
     )

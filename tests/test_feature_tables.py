@@ -13,7 +13,8 @@ from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, RECENCY_FREQUENCY, SPL
 from spendcast.functions.transforms import MAX_FLAGGED_TEXTS
 from spendcast.operators import windows
 from spendcast.operators.feature_tables import LABELS, feature_table, label_table
-from spendcast.operators.features import detect_column_roles, find_vocabularies
+from spendcast.operators.features import FeatureSet, detect_column_roles, find_vocabularies
+from spendcast.operators.transactions import CUSTOMER, DAY, purchases
 from spendcast.queries.features import sample_monthly_windows
 from spendcast.settings import Settings
 from tests.samples import LOG_SCHEMA, TEN_DAYS, boundary_log, day
@@ -133,6 +134,32 @@ def test_rolling_rows_match_brute_force(frame, lookback, lookahead, trigger):
     assert_rows(table, brute_force_rows(rows, settings))
 
 
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize(("block_rows", "trigger"), [(1, None), (7, None), (7, "signup")])
+def test_medians_found_in_blocks_match_brute_force(frame, monkeypatch, block_rows, trigger):
+    monkeypatch.setattr("spendcast.operators.medians.BLOCK_ROWS", block_rows)
+    rows = random_rows(block_rows) + [("blank", day("01-20"), None, None, None, day("01-20"))] * 9
+    settings = Settings(
+        days_lookback=9,
+        days_lookahead=3,
+        ignore_columns=("promo",),
+        numeric_transforms=("avg", "max", "median", "var_pop"),
+        exclude_columns=("lookback_start", "lookahead_start", "lookahead_stop", SPLIT),
+        trigger_date_column=trigger,
+        wait_days=2,
+    )
+    table = feature_table(frame(rows, LOG_SCHEMA), settings, "train_rolling")
+    assert_rows(table, brute_force_rows(rows, settings))
+
+
+def test_a_median_and_another_named_aggregate_share_a_table(log):
+    def table(*transforms):
+        return feature_table(log, replace(TEN_DAYS, numeric_transforms=transforms), "train_rolling")
+
+    expected = table("median", "avg")
+    assert_same_rows(table("median", "mean").toDF(*expected.columns), expected)
+
+
 def test_features_ignore_the_future_and_labels_ignore_the_past(log):
     at = F.lit(day("02-15"))
 
@@ -173,6 +200,17 @@ def test_deviations_keep_their_precision_far_from_zero(frame):
     assert_rows(table.select("customer_id", "stddev_value"), expected, tolerance=1e-14)
 
 
+def test_only_days_of_several_numbers_are_listed_for_a_deviation(frame):
+    values = [("01-01", 1e9 + 0.25), ("01-02", 1e9 + 0.5), ("01-02", 1e9 + 1.5), ("01-03", 1e9 + 2.75)]
+    log = frame([("a", day(when), value) for when, value in values], "customer_id string, date date, value double")
+    settings = Settings(numeric_transforms=("stddev",))
+    features = FeatureSet(log.schema, settings, for_merging=True)
+    days = purchases(log, settings, features.inputs).groupBy(CUSTOMER, DAY).agg(*features.of_rows())
+    assert len(days.agg(features.of_parts()["_input0_moments"]).first()[0].larger) == 1
+    deviation = features.finish(features.merge(days, CUSTOMER)).select("stddev_value")
+    assert_rows(deviation, [(statistics.stdev(value for _, value in values),)], tolerance=1e-14)
+
+
 @pytest.mark.parametrize("count", [0, MAX_FLAGGED_TEXTS, MAX_FLAGGED_TEXTS + 1])
 def test_text_features_are_whole_on_both_sides_of_the_vocabulary_limit(frame, count):
     texts = [f"t{number:02}" for number in range(count)]

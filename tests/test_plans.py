@@ -78,6 +78,20 @@ def test_distinct_texts_are_counted_without_gathering_them_when_no_list_is_wante
     assert_same_rows(counted, feature_tables.latest_scoring_table(log, SHOP).drop("unique_list_channel"))
 
 
+def test_rolling_medians_do_not_copy_rows_for_each_of_their_windows(spark, plan_of):
+    log = spark.range(600).select(
+        (F.col("id") % 7).alias("customer_id"),
+        F.date_add(F.lit(day("01-01")), (F.col("id") % 60).cast("int")).alias("date"),
+        F.col("id").alias("value"),
+    )
+    medians, sums = (
+        plan_of(feature_tables.rolling_training_table(log, replace(TEN_DAYS, numeric_transforms=(name,))))
+        for name in ("median", "sum")
+    )
+    assert steps(medians, "Generate") == steps(sums, "Generate")
+    assert steps(medians, r"\w+Join") == 1 and "percentile" not in medians
+
+
 def test_flattening_reads_only_the_nested_fields_it_needs(table, plan_of):
     plan = plan_of(flatten_events(table("web_events")))
     assert steps(plan, "Exchange") == 0
