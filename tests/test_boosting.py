@@ -54,3 +54,21 @@ def fitted_as_mllib_would(table, task, candidate):
 def test_a_large_classifier_has_the_probabilities_of_mllib_and_can_be_saved(table, warehouse, candidate):
     model, store = fitted_as_mllib_would(table, CLASSIFICATION, candidate), ModelStore.of(warehouse)
     assert_same_rows(store.load(store.save(model)).predict(table), model.predict(table))
+
+
+def test_a_large_value_model_keeps_every_tree_while_its_stored_predictions_are_renewed(table, warehouse, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 4)
+    model = fitted_as_mllib_would(table, REGRESSION, Candidate("boosted_depthwise", {"trees": 8, "max_depth": 2}))
+    store = ModelStore.of(warehouse)
+    assert_same_rows(store.load(store.save(model)).predict(table), model.predict(table))
+
+
+def test_a_value_tree_may_have_more_nodes_than_a_byte_can_number(table):
+    model = fitted_as_mllib_would(table, REGRESSION, Candidate("boosted_depthwise", {"trees": 2, "max_depth": 8}))
+    assert model.fitted.nodes.agg(F.max("node")).first()[0] > 255
+
+
+def test_values_without_a_useful_split_give_single_leaves(table):
+    model = fitted_as_mllib_would(table.drop("x1", "x2", "visits", "segment"), REGRESSION, SAMPLED)
+    assert model.fitted.nodes.count() == 3
