@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TRAIN, VALIDATE
 from spendcast.models import boosting
+from spendcast.models.auto import auto_train
 from spendcast.models.families import Candidate
 from spendcast.models.store import ModelStore
 from spendcast.models.tasks import CLASSIFICATION, REGRESSION
 from spendcast.models.training import TrainingSet
+from spendcast.models.tuning import Search, TuningSettings
 from spendcast.operators.training_rows import rows_of
 from tests.support import assert_same_rows, to_pandas
 
@@ -72,3 +74,20 @@ def test_a_value_tree_may_have_more_nodes_than_a_byte_can_number(table):
 def test_values_without_a_useful_split_give_single_leaves(table):
     model = fitted_as_mllib_would(table.drop("x1", "x2", "visits", "segment"), REGRESSION, SAMPLED)
     assert model.fitted.nodes.count() == 3
+
+
+def test_a_tuned_trial_is_boosted_in_blocks_on_its_own_features(table, monkeypatch):
+    settings = TuningSettings(
+        target_column=FUTURE_CLASS,
+        feature_selection=True,
+        feature_selection_method="f_regression",
+        families=("boosted_depthwise",),
+        trees=(2, 2),
+        boosted_depth=(3, 3),
+    )
+    search = Search(table, settings)
+    expected = search.fit(0)
+    monkeypatch.setattr("spendcast.models.training.MIN_ROWS_IN_BLOCKS", 1)
+    found = search.fit(0)
+    assert isinstance(found.fitted, boosting.BoostedOdds)
+    np.testing.assert_allclose(predictions(found, table), predictions(expected, table), atol=1e-9)
