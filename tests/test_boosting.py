@@ -91,3 +91,12 @@ def test_a_tuned_trial_is_boosted_in_blocks_on_its_own_features(table, monkeypat
     found = search.fit(0)
     assert isinstance(found.fitted, boosting.BoostedOdds)
     np.testing.assert_allclose(predictions(found, table), predictions(expected, table), atol=1e-9)
+
+
+def test_automatic_training_finds_the_same_winner_in_blocks(table, monkeypatch):
+    entrants = [Candidate("boosted_depthwise", {"trees": 1, "max_depth": 1}), SAMPLED]
+    expected = auto_train(table, candidates=entrants).winner
+    monkeypatch.setattr("spendcast.models.training.MIN_ROWS_IN_BLOCKS", 1)
+    found = auto_train(table, candidates=entrants).winner
+    assert isinstance(found.fitted, boosting.BoostedValues) and found.params == expected.params
+    np.testing.assert_allclose(predictions(found, table), predictions(expected, table), atol=1e-9)
