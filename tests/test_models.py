@@ -297,6 +297,18 @@ def test_a_forest_grown_in_parts_predicts_the_mean_of_all_its_trees(table, wareh
     assert_same_rows(store.load(store.save(model)).predict(table), model.predict(table))
 
 
+@pytest.mark.parametrize(("room", "at_once"), [(2, 1), (7, 2), (100, 3)])
+def test_parts_grow_side_by_side_as_far_as_their_real_nodes_allow(table, monkeypatch, room, at_once):
+    vectors, run, asked = TrainingSet.of(rows_of(table, TRAIN), REGRESSION).vectors, forests.run_concurrently, []
+    stumps = Candidate("forest", {"max_depth": 1, "features_per_split": "all"}).estimator(REGRESSION, 1)
+    stumps = stumps.setFeaturesCol(FEATURES).setLabelCol(LABEL)
+    in_turn = forests.StoredForest.grow(stumps, vectors, [1, 1, 1])
+    monkeypatch.setattr(forests, "MAX_NODES_AT_ONCE", room)
+    monkeypatch.setattr(forests, "run_concurrently", lambda *given: asked.append(given[-1]) or run(*given))
+    assert_same_rows(forests.StoredForest.grow(stumps, vectors, [1, 1, 1], at_once=3).nodes, in_turn.nodes)
+    assert asked == [at_once]
+
+
 def test_all_families_share_one_pass_for_their_scales(table, monkeypatch):
     passes = []
     monkeypatch.setattr("spendcast.models.encoding.fit_scales", lambda *given: passes.append(1) or fit_scales(*given))
