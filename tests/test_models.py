@@ -316,6 +316,15 @@ def test_all_families_share_one_pass_for_their_scales(table, monkeypatch):
     assert (len(passes), sets["logistic"].encoding.width, sets["forest"].encoding.width) == (1, 7, 5)
 
 
+def test_trials_of_trees_share_one_encoding_of_the_validation_rows(table, monkeypatch):
+    passes, transform = [], Encoding.transform
+    monkeypatch.setattr(Encoding, "transform", lambda *given: passes.append(1) or transform(*given))
+    entrants = [Candidate(family, {"trees": 2, "max_depth": 2}) for family in ("forest", "boosted_depthwise")]
+    contest = auto_train(table, "classification", "maximize-f1", candidates=entrants)
+    assert len(passes) == 2
+    assert contest.leaderboard.first().figures == contest.winner.measure(rows_of(table, VALIDATE))
+
+
 def test_least_squares_neither_shuffles_nor_copies_the_training_rows(spark, configure, capsys):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     rows = planted_rows(noise=2.0).drop(columns=["segment", "noise"]).assign(twin=lambda rows: 2 * rows.x1)
