@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_CLASS, FUTURE_VALUE, SPLIT, TRAIN, VALIDATE
-from spendcast.models import boosting
+from spendcast.models import binning, boosting
 from spendcast.models.auto import auto_train
 from spendcast.models.families import Candidate
 from spendcast.models.store import ModelStore
@@ -100,3 +100,22 @@ def test_automatic_training_finds_the_same_winner_in_blocks(table, monkeypatch):
     found = auto_train(table, candidates=entrants).winner
     assert isinstance(found.fitted, boosting.BoostedValues) and found.params == expected.params
     np.testing.assert_allclose(predictions(found, table), predictions(expected, table), atol=1e-9)
+
+
+def test_the_boosted_trials_of_a_search_bin_their_rows_once(table, monkeypatch):
+    passes, bin_edges = [], binning.bin_edges
+    monkeypatch.setattr(binning, "bin_edges", lambda *given: passes.append(1) or bin_edges(*given))
+    monkeypatch.setattr("spendcast.models.training.MIN_ROWS_IN_BLOCKS", 1)
+    entrants = [Candidate("boosted_depthwise", {"trees": 1, "row_sampling": share}) for share in (0.6, 0.8, 1.0)]
+    board = auto_train(table, candidates=entrants).leaderboard
+    assert (len(passes), board.select("validate_value").distinct().count()) == (1, 3)
+
+
+def test_blocks_that_end_within_a_batch_get_the_draws_of_their_own_rows(table, configure):
+    vectors, flags = TrainingSet.of(rows_of(table, VALIDATE), REGRESSION).vectors, [F.rand(3) < 0.5, F.rand(4) < 0.9]
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "71")
+    binned = binning.BinnedRows.of(vectors, *vectors.columns, bin_count=32, seed=1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    blocks = [np.unpackbits(bits, 1, len(labels)) for _, labels, bits in binned.arrays(flags).collect()]
+    assert len(blocks) == 11
+    np.testing.assert_array_equal(np.hstack(blocks).T, vectors.select(flags).collect())
