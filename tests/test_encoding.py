@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from spendcast.columns import FUTURE_VALUE, SPLIT, TRAIN
-from spendcast.models.encoding import FEATURES, Encoding, with_indicator_slots
+from spendcast.models.encoding import FEATURES, Encoding, Scale, with_indicator_slots
 from spendcast.models.selection import score_features, select_above, strongest
 from spendcast.operators.joins import salted_join
 from spendcast.operators.training_rows import rows_of, sample_rows
@@ -119,3 +119,15 @@ def test_a_column_of_many_categories_leaves_the_others_broadcast(table, monkeypa
     assert len(joins) == 1
     shown = ("customer_id", vector_to_array(FEATURES).cast("string").alias("vector"))
     assert_same_rows(joined.select(*shown), fitted.transform(rows).select(*shown))
+
+
+@pytest.mark.parametrize("compiled", [0, 1, 3])
+def test_numbers_are_scaled_alike_by_their_own_expressions_and_by_the_loop(frame, monkeypatch, capsys, compiled):
+    monkeypatch.setattr("spendcast.models.encoding._COMPILED_COLUMNS", compiled)
+    values = [(1, 6.5, 7, 1.0), (2, float("nan"), None, 2.0), (3, float("-inf"), -1, None)]
+    rows = frame(values, "id int, a double, b bigint, c double").repartition(1)
+    encoding = Encoding({"a": Scale(1.5, 2.5), "b": Scale(3.0, 4.0), "c": Scale(1.0, 0.0)})
+    encoded = encoding.transform(rows)
+    encoded.explain()
+    assert ("- 1.5) / 2.5" in capsys.readouterr().out) == bool(compiled)
+    assert {row.id: list(row[FEATURES]) for row in encoded.collect()} == {1: [2, 1, 0], 2: [0, 0, 0], 3: [0, -1, 0]}
