@@ -29,7 +29,7 @@ from spendcast.functions.splits import split_by_customer, split_by_holdout_month
 from spendcast.functions.text import joined_in_order
 from spendcast.operators import timeline
 from spendcast.operators.features import FIRST_SEEN, LAST_SEEN, FeatureSet, find_vocabularies
-from spendcast.operators.frames import spread_by
+from spendcast.operators.frames import outgrows_cores, spread_by
 from spendcast.operators.joins import possibly_among, salted_join
 from spendcast.operators.medians import with_medians
 from spendcast.operators.ranking import POSITION, with_position
@@ -75,6 +75,23 @@ def _day_statistics(rows: DataFrame, statistics: Sequence[Column]) -> DataFrame:
     return rows.groupBy(CUSTOMER, DAY).agg(F.sum(SPEND).alias(SPEND), *statistics)
 
 
+def _timeline_days(rows: DataFrame, row_count: int, features: FeatureSet | None = None) -> DataFrame:
+    """Each customer's spend and mergeable statistics by day, from at most ``row_count`` rows.
+
+    A task holds all the days that it adds up, so a long log is first spread over more tasks. The rows
+    of each source partition are added up apart, which keeps a very busy day from landing on one task.
+    """
+    statistics = features.of_rows(mergeable=True) if features else []
+    if not outgrows_cores(rows.sparkSession, row_count):
+        return _day_statistics(rows, statistics)
+    keys = CUSTOMER, DAY, "_source"
+    spread = spread_by(rows.withColumn("_source", F.spark_partition_id()), *keys, row_count=row_count)
+    parts = spread.groupBy(*keys).agg(F.sum(SPEND).alias(SPEND), *statistics)
+    merged = [total.alias(name) for name, total in features.of_parts().items()] if features else []
+    days = _day_statistics(spread_by(parts, CUSTOMER, row_count=row_count), merged)
+    return features.settle(days) if features else days
+
+
 def _each_window(spans: DataFrame, settings: Settings) -> DataFrame:
     dates = days_between(F.col(DAY), F.col(timeline.UNTIL), settings.window_stride)
     return spans.withColumn(DAY, F.explode(dates))
@@ -186,7 +203,8 @@ def training_rows_on(
         rows = possibly_among(rows, customers.toDF(CUSTOMER), CUSTOMER)
     if triggers is not None:
         rows = possibly_among(rows, triggers, CUSTOMER)
-    days, row_count = _day_statistics(rows, features.of_rows(mergeable=True)), log.count()
+    row_count = log.count()
+    days = _timeline_days(rows, row_count, features)
     if customers is not None:
         days = days.join(customers.toDF(CUSTOMER), CUSTOMER, "left_semi")
     if triggers is not None:
@@ -293,8 +311,9 @@ def label_table(log: DataFrame, settings: Settings) -> DataFrame:
     """Both labels for every customer on every day of the training calendar, active or not."""
     calendar = training_calendar(history_of(log, settings), settings)
     # Rows without a day stay, because their customers are owed windows too.
-    rows = role_rows(log, settings).where(F.col(CUSTOMER).isNotNull())
-    spans = timeline.constant_spans(customer_days(rows), calendar, settings, row_count=log.count()).withColumns(
+    rows, row_count = role_rows(log, settings).where(F.col(CUSTOMER).isNotNull()), log.count()
+    days = _timeline_days(rows, row_count)
+    spans = timeline.constant_spans(days, calendar, settings, row_count=row_count).withColumns(
         {
             CUSTOMER_ID: F.col(CUSTOMER).cast("string"),
             FUTURE_CLASS: exceeds(F.col(FUTURE_VALUE), settings.return_threshold).cast("long"),

@@ -154,6 +154,30 @@ def test_a_longer_log_gets_more_tasks_for_its_timelines(table, plan_of, monkeypa
     assert re.search(r"hashpartitioning\(_customer\S+, 37\)", plan_of(build(log, SHOP)))
 
 
+def test_no_step_of_a_long_log_is_left_to_the_fixed_number_of_tasks(spark, folders, table, plan_of, monkeypatch):
+    expected = sample_monthly_windows(spark, folders["small"])
+    monkeypatch.setattr("spendcast.operators.frames.SPREAD_ROWS_PER_TASK", table("transaction_log").count() / 36.5)
+    monkeypatch.setattr(feature_tables, "outgrows_cores", lambda *_: True)
+    found = sample_monthly_windows(spark, folders["small"])
+    assert re.findall(r"hashpartitioning\([^)]+, (\d+)\)", plan_of(found)) == ["37", "37"]
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("build", [feature_tables.rolling_training_table, feature_tables.label_table])
+def test_days_that_are_added_up_in_parts_give_the_same_windows(spark, monkeypatch, build):
+    log = spark.range(0, 600, 1, 5).selectExpr(
+        "nullif(id % 4, 3) AS customer_id",
+        "date_add(DATE '2024-01-01', int(nullif(id % 31, 7))) AS tx_time",
+        "CAST(nullif(id % 13, 0) / 4 AS decimal(12, 2)) AS value",
+        "string(nullif(id % 7, 0)) AS channel",
+    )
+    settings = replace(SHOP, days_lookback=5, days_lookahead=5, numeric_transforms=("avg", "max", "sum", "stddev"))
+    expected = build(log.union(log), settings)
+    monkeypatch.setattr(feature_tables, "outgrows_cores", lambda *_: True)
+    assert expected.count()
+    assert_same_rows(build(log.union(log), settings), expected)
+
+
 def test_monthly_windows_are_sampled_in_the_tasks_that_built_them(spark, folders, table, plan_of, monkeypatch):
     monkeypatch.setattr("spendcast.operators.frames.SPREAD_ROWS_PER_TASK", table("transaction_log").count() / 36.5)
     plan = plan_of(sample_monthly_windows(spark, folders["small"]))
