saved_settings_to_predictions: read only the split that is used

Symptom: Training one linear model read the whole daily training table four times.
Evidence: Scaling, counting, fitting and validating each read all 31,374,475 rows made from a log of 2.4 million, because every file mixed all splits. Least squares used the count only to see that there were rows.
Fix: build_feature_table can store the table partitioned by split, without a sort, and this job does so. A named linear model checks that a row exists instead of counting them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3255 -> 3127 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.41 GB, longest task 80 -> 110 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 17519 -> 16898 s, shuffle 17.27 -> 17.33 GB, spill 0.69 -> 0.28 GB, read 38.31 -> 26.45 GB, longest task 86 -> 101 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3106 -> 2775 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.14 GB, longest task 84 -> 92 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -43,10 +43,13 @@ class ModelChoice(StoredSettings):
 
     def fit(self, train: DataFrame) -> Model:
         """Select, encode and fit, all from the given rows alone."""
-        task = task_for_target(self.target_column)
+        task, iterative = task_for_target(self.target_column), self.family != "linear"
         if self.selection in (None, "variance"):
-            rows = TrainingSet.by_family(train, task, [self.family], keep_constants=not self.selection)[self.family]
+            rows = TrainingSet.by_family(
+                train, task, [self.family], keep_constants=not self.selection, counted=iterative
+            )[self.family]
         else:
             selected = strongest(score_features(train, self.selection, self.target_column), self.n_features)
-            rows = TrainingSet.of(train, task, Encoding.fit_selected(train, selected), placed=self.family != "linear")
+            encoding = Encoding.fit_selected(train, selected)
+            rows = TrainingSet.of(train, task, encoding, placed=iterative, counted=iterative)
         return rows.fit(Candidate(self.family, self.params))

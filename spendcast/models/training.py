@@ -94,20 +94,24 @@ class TrainingSet:
     task: Task
     encoding: Encoding
     vectors: DataFrame
-    row_count: int
+    row_count: int | None
     _binnings: dict[tuple[int, int], BinnedRows] = field(default_factory=dict, init=False, repr=False, compare=False)
     _binning_lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
-    def of(cls, train: DataFrame, task: Task, encoding: Encoding | None = None, placed: bool = True) -> Self:
+    def of(
+        cls, train: DataFrame, task: Task, encoding: Encoding | None = None, placed: bool = True, counted: bool = True
+    ) -> Self:
         """Encode the given rows, which must be those that may influence the model.
 
         Rows are placed and ordered by their key, so a seeded fit does not depend on how the table
         was stored. The vectors are checkpointed, so no later pass goes back to the table. Least
         squares needs neither, so for it they need not be ``placed``, and nothing is shuffled or written.
+        Nor does it use their number, so they need not be ``counted``, which saves a pass.
         """
-        row_count = train.count()
-        if not row_count:
+        row_count = train.count() if counted else None
+        is_empty = row_count == 0 if counted else train.isEmpty()
+        if is_empty:
             raise ValueError("There are no training rows")
         encoding = encoding or Encoding.fit(train)
         if not encoding.width:
@@ -131,6 +135,7 @@ class TrainingSet:
         families: Collection[str],
         excluded: Collection[str] = (),
         keep_constants: bool = True,
+        counted: bool = True,
     ) -> dict[str, Self]:
         """The given rows as each of the model families takes them. The tree families share one set."""
         learned = Encoding.fit(train, excluded, for_trees=True)
@@ -138,7 +143,7 @@ class TrainingSet:
         def encoded(for_trees: bool) -> Self:
             encoding = learned if for_trees else learned.with_indicators()
             placed = for_trees or "logistic" in families
-            return cls.of(train, task, encoding if keep_constants else encoding.without_constants(), placed)
+            return cls.of(train, task, encoding if keep_constants else encoding.without_constants(), placed, counted)
 
         kinds = list({family in TREE_FAMILIES for family in families})
         sets = dict(zip(kinds, together(train.sparkSession, *(partial(encoded, kind) for kind in kinds))))

@@ -4,16 +4,21 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from spendcast.columns import SPLIT, SPLITS
 from spendcast.operators.checks import data_summary, require_suitable
 from spendcast.operators.feature_tables import TRAINING_TABLES, feature_table
 from spendcast.operators.features import detect_column_roles
 from spendcast.operators.frames import with_rounded_doubles
 from spendcast.operators.transactions import DayRange
 from spendcast.plans import tables
+from spendcast.session import preferring
 from spendcast.settings import Settings
 from spendcast.sources import files
 from spendcast.sources.warehouse import Warehouse
 
+# A task keeps a file open for each split. Spark would sort its rows on reaching this number of files.
+_FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": str(len(SPLITS) + 1)}
+
 
 @dataclass(frozen=True)
 class PassedChecks:
@@ -39,15 +44,22 @@ def build_feature_table(
     warehouse: Warehouse,
     kind: str = "train_first_purchase",
     history: DayRange | None = None,
+    by_split: bool = False,
 ) -> DataFrame:
     """Replace the training or the scoring table, whichever ``kind`` is, and return it.
 
     A training table's settings are kept, with the column roles that were found, for its models.
+    ``by_split`` partitions it by its split, which then is its last column, so that each pass of
+    training or evaluation reads only its own split's files.
     """
     rows = feature_table(log, settings, kind, history)
     if kind not in TRAINING_TABLES:
         return warehouse.replace(tables.SCORING, rows)
-    table = warehouse.replace(tables.TRAINING, rows)
+    if by_split:
+        with preferring(warehouse.spark, _FILE_PER_SPLIT):
+            table = warehouse.replace(tables.TRAINING, rows, [SPLIT])
+    else:
+        table = warehouse.replace(tables.TRAINING, rows)
     resolved = replace(settings, column_roles=detect_column_roles(log.schema, settings))
     resolved.save(warehouse.spark, warehouse.file_path(tables.SETTINGS_FILE))
     return table

@@ -6,10 +6,14 @@ from datetime import date, timedelta
 
 import pytest
 
+from spendcast.columns import SPLIT, TRAIN
+from spendcast.models.named import ModelChoice
 from spendcast.operators import feature_tables
 from spendcast.operators.checks import data_summary
-from tests.samples import TEN_DAYS
-from tests.support import assert_rows
+from spendcast.operators.training_rows import rows_of
+from spendcast.plans.features import build_feature_table
+from tests.samples import TEN_DAYS, as_frame, planted_rows
+from tests.support import assert_rows, assert_same_rows
 
 SCHEMA = "customer_id string, date date, value double, receipt string"
 # Day numbers change their sign within these sixty days.
@@ -73,3 +77,22 @@ def test_wide_texts_of_odd_rows_reach_exactly_their_windows(frame, monkeypatch,
                 expected.append((customer, window, len(texts), " ".join(texts).strip() if texts else None))
     table = feature_tables.rolling_training_table(frame(ROWS, SCHEMA), replace(TEN_DAYS, days_lookback=lookback))
     assert_rows(table.select("customer_id", "window_date", "n_distinct_receipt", "unique_list_receipt"), expected)
+
+
+@pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
+def test_a_table_stored_by_split_has_the_same_rows_and_is_read_by_split(frame, warehouse, capsys, rows):
+    log = frame(rows, SCHEMA).drop("receipt")
+    expected = feature_tables.rolling_training_table(log, TEN_DAYS)
+    table = build_feature_table(log, TEN_DAYS, warehouse, "train_rolling", by_split=True)
+    assert_same_rows(table.select(*expected.columns), expected)
+    rows_of(table, TRAIN).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*{SPLIT}\S* = {TRAIN}", capsys.readouterr().out)
+
+
+def test_a_named_linear_model_makes_two_passes_and_still_refuses_an_empty_table(spark, watched):
+    rows = planted_rows().drop(columns="segment")
+    train, read = watched(as_frame(spark, rows).repartition(4))
+    ModelChoice("linear").fit(train)
+    assert read.value < 2.5 * len(rows)
+    with pytest.raises(ValueError, match="no training rows"):
+        ModelChoice("linear").fit(rows_of(train, "no such split"))
